@@ -82,7 +82,7 @@ def connection_health(messages: DataFrame) -> DataFrame:
         classify_messages(messages)
         .groupBy("connection_id", F.col("received_at").alias("first_at"))
         .agg(*[tally.alias(name) for name, tally in tallies.items()])
-        .withColumns({"last_at": F.col("first_at"), "silence": F.lit(None).cast("long")})
+        .withColumns({"last_at": F.col("first_at"), "silence": F.when(F.col("messages") > 1, 0)})
     )
     for period in (period_no("first_at", SECOND), period_no("first_at", DAY), F.lit(0)):
         in_order = Window.partitionBy("period", "connection_id").orderBy("first_at")

@@ -26,7 +26,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bars rebuilt from captured trades into the archive, and tell each bar's origin."""
     recorded = _bars(spark, data_dir)
     archive = BarArchive(new_folder(spark, "backfilled-archive"))
-    archive.replace_dates(recorded)
+    archive.replace_dates(recorded.dropDuplicates(list(BAR_KEY)))
     rebuilt = maintenance.backfill_archive(read_table(spark, data_dir, "captured_trades"), archive)
     return (
         archive.read(spark)

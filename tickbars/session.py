@@ -10,12 +10,15 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Results do not depend on the zone; it only decides how times are printed.
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and parallelism come from ``spark-submit``."""
+    """The running session, or a new one. Master, memory and parallelism are ``spark-submit``'s."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
