@@ -60,6 +60,17 @@ def test_after_compaction_only_the_snapshot_is_read(spark, table):
     assert_rows(table.read(spark), [("a", 2), ("b", 1)])
 
 
+def test_an_upsert_during_compaction_is_not_lost(spark, table):
+    class OvertakenTable(KeyedTable):
+        def _resolve(self, spark, current):
+            table.upsert(pairs(spark, ("a", 2)))
+            return super()._resolve(spark, current)
+
+    table.upsert(pairs(spark, ("a", 1), ("b", 1)))
+    assert len(OvertakenTable(**vars(table)).compact(spark)) == 1
+    assert_rows(table.read(spark), [("a", 2), ("b", 1)])
+
+
 def test_a_batch_is_stored_once_per_run(spark, tmp_path):
     path = str(tmp_path / "log")
     assert_rows(read_batches(spark, path, PAIR), [])

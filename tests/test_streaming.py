@@ -81,7 +81,7 @@ def test_closed_minutes_are_emitted_once_and_leave_the_state(spark, inbox, archi
     reports = inbox.drain(BarJob(archive).outputs(inbox.stream()))
     assert_rows(counts(archive.read(spark)), [(at(0), 2), (at(120), 2)])
     assert [report.late_drops for report in reports] == [0, 0, 1, 0]
-    assert reports[-1].state_rows == 1
+    assert sum(report.released_state_rows for report in reports) == 2
 
 
 def test_a_batch_without_usable_trades_writes_nothing_to_the_store(inbox, job, tmp_path):

@@ -3,9 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickbars.functions.numbers import finite
-
 _DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_MAYBE_UNQUOTED = r'^([-+\d{\["]|true|false|NaN|INF|Inf)'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -13,11 +12,16 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def quoted_text(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for numbers, objects and the like."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def if_quoted(value: Column, json_text: Column, field: str) -> Column:
+    """The value of a field that was read as text, or null if it is no JSON string.
+
+    Read as text, ``12`` and ``"12"`` come out alike. The few values that could be either are
+    parsed a second time, as variants, which keep their type but cost more.
+    """
+    variant = F.from_json(json_text, f"`{field}` variant")[field]
+    return F.when(~value.rlike(_MAYBE_UNQUOTED) | (F.schema_of_variant(variant) == "STRING"), value)
 
 
 def decimal_number(text: Column) -> Column:
-    """The finite number that the text spells. A bare cast would also take ``1d`` or ``0x1p3``."""
-    return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
+    """The number that the text spells in decimals. A bare cast would also take ``NaN`` or ``1d``."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))

@@ -14,10 +14,19 @@ _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)
 _WITHOUT_SECONDS = r"^(.{16})(?!:)"
 
 
+def is_epoch_ms(millis: Column | str) -> Column:
+    """Whether a number of milliseconds since the epoch falls on a calendar date."""
+    return as_column(millis).between(_EARLIEST_MS, _LATEST_MS)
+
+
 def from_epoch_ms(millis: Column | str) -> Column:
     """The instant of an epoch time in milliseconds; null if no calendar date has it."""
-    millis = as_column(millis)
-    return F.when(millis.between(_EARLIEST_MS, _LATEST_MS), F.timestamp_millis(millis))
+    return F.when(is_epoch_ms(millis), F.timestamp_millis(millis))
+
+
+def floor_epoch_ms(millis: Column | str, seconds: int) -> Column:
+    """``floor_time`` for an epoch time that has passed ``is_epoch_ms``."""
+    return F.timestamp_millis(as_column(millis) - F.pmod(millis, F.lit(seconds * 1000)))
 
 
 def floor_time(instant: Column | str, seconds: Column | int) -> Column:
@@ -54,5 +63,6 @@ def parse_iso(text: Column | str) -> Column:
     A bare cast would also take dates alone, and would read times without a zone as local ones.
     """
     text = as_column(text)
-    complete = F.regexp_replace(text, _WITHOUT_SECONDS, "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp_ltz"))
+    spellings = text, F.regexp_replace(text, _WITHOUT_SECONDS, "$1:00")
+    instant = F.coalesce(*[spelling.try_cast("timestamp_ltz") for spelling in spellings])
+    return F.when(text.rlike(_ISO_INSTANT), instant)

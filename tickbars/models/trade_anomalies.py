@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickbars.functions import first_true
 from tickbars.functions.numbers import is_positive
 from tickbars.functions.times import HOUR, from_epoch_ms, period_no
-from tickbars.operators.quantiles import QUARTILES, quantiles
+from tickbars.operators.decoding import is_placed
+from tickbars.operators.quantiles import NARROW_VALUE_BITS, QUARTILES, quantiles
 from tickbars.operators.summaries import GroupSummary
 from tickbars.schemas import CAPTURED_TRADE
 
@@ -31,9 +32,8 @@ def anomaly_features(trades: DataFrame) -> DataFrame:
     """
     keys = ["symbol", "hour"]
     hourly = trades.withColumn("hour", period_no(from_epoch_ms("trade_time"), HOUR))
-    levels = quantiles(
-        hourly.where(is_positive("price")).dropna(subset=keys), keys, "price", {"level": 50}
-    )
+    priced = hourly.where(is_placed() & is_positive("price"))
+    levels = quantiles(priced, keys, "price", {"level": 50}, coarse_bits=NARROW_VALUE_BITS)
     return (
         GroupSummary.of(levels, keys, weight="n")
         .join_to(hourly, "left")

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tickbars.functions.numbers import finite, round_exact
-from tickbars.functions.times import MINUTE, add_seconds, floor_time, from_epoch_ms, iso_text
+from tickbars.functions.times import (
+    MINUTE,
+    add_seconds,
+    floor_epoch_ms,
+    floor_time,
+    from_epoch_ms,
+    is_epoch_ms,
+    iso_text,
+)
 from tickbars.schemas import BAR, BAR_ITEM
 
 DEFAULT_WIDTH_SECONDS = MINUTE
@@ -119,43 +127,34 @@ def condense(trades: DataFrame, seconds: int = MINUTE, by: Sequence[str] = ()) -
     """
     if MINUTE % seconds:
         raise ValueError(f"{seconds} seconds do not divide a minute")
-    rows = (
-        trades.withColumns(
-            {
-                "event_time": floor_time(from_epoch_ms("trade_time"), seconds),
-                "price": finite("price"),
-                "quantity": finite("quantity"),
-                "ticks": _whole_ticks(F.col("price")),
-            }
-        )
-        .where(F.isnotnull("event_time"))
-        .withColumn(
-            "place",
-            F.shiftleft(F.pmod("trade_time", F.lit(MINUTE * 1000)), _ID_BITS + _TICK_BITS)
-            + F.shiftleft(_low_bits("trade_id", _ID_BITS), _TICK_BITS)
-            + _low_bits("ticks", _TICK_BITS),
-        )
-    )
+    price, quantity, ticks = F.col("price"), F.col("quantity"), F.col("ticks")
     high_bits = {
         "id_block": F.shiftright("trade_id", _ID_BITS),
-        "tick_block": F.shiftright("ticks", _TICK_BITS),
-        "odd_price": F.when(F.isnull("ticks"), F.col("price")),
+        "tick_block": F.shiftright(ticks, _TICK_BITS),
+        "odd_price": F.when(ticks.isNull(), price),
     }
-    order = ("trade_time", "trade_id", "price")
+    place = (
+        F.shiftleft(F.pmod("trade_time", F.lit(seconds * 1000)), _ID_BITS + _TICK_BITS)
+        + F.shiftleft(_low_bits(F.col("trade_id"), _ID_BITS), _TICK_BITS)
+        + _low_bits(ticks, _TICK_BITS)
+    )
     return (
-        rows.withColumns(high_bits)
+        trades.where(is_epoch_ms("trade_time"))
+        .withColumns({"price": finite(price), "quantity": finite(quantity), "ticks": _ticks(price)})
+        .withColumns({"event_time": floor_epoch_ms("trade_time", seconds), **high_bits})
         .groupBy("symbol", "event_time", *by, *high_bits)
         .agg(
-            F.struct(*[F.min_by(name, "place").alias(name) for name in order]).alias("first"),
-            F.struct(*[F.max_by(name, "place").alias(name) for name in order]).alias("last"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.sum("quantity").alias("volume"),
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
+            F.max(price).alias("high"),
+            F.min(price).alias("low"),
+            F.sum(quantity).alias("volume"),
             F.count("*").alias("trade_count"),
-            F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
-            F.sum("price").alias("price_sum"),
-            F.count("price").alias("price_count"),
+            F.sum(price * quantity).alias("turnover"),
+            F.sum(price).alias("price_sum"),
+            F.count(price).alias("price_count"),
         )
+        .withColumns({end: _trade_at(F.col(end)) for end in ("first", "last")})
         .drop(*high_bits)
     )
 
@@ -177,11 +176,24 @@ def with_stored_numbers(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR.names).withColumns(rounded)
 
 
-def _whole_ticks(price: Column) -> Column:
+def _ticks(price: Column) -> Column:
+    """The price as a whole number of ticks, if that gives it back exactly."""
     ticks = F.rint(price * _TICKS_PER_UNIT)
     exact = (F.abs(ticks) < 2.0**53) & (ticks / _TICKS_PER_UNIT == price)
     return F.when(exact, ticks.cast("long"))
 
 
-def _low_bits(name: str, bits: int) -> Column:
-    return F.coalesce(F.col(name).bitwiseAND(2**bits - 1), F.lit(0))
+def _trade_at(place: Column) -> Column:
+    """The time, id and price that a place stands for, with its piece's high bits put back."""
+    trade_time = F.unix_millis("event_time") + F.shiftright(place, _ID_BITS + _TICK_BITS)
+    low_id = _low_bits(F.shiftright(place, _TICK_BITS), _ID_BITS)
+    ticks = F.shiftleft("tick_block", _TICK_BITS) + _low_bits(place, _TICK_BITS)
+    return F.struct(
+        trade_time.alias("trade_time"),
+        (F.shiftleft("id_block", _ID_BITS) + low_id).alias("trade_id"),
+        F.coalesce("odd_price", ticks / _TICKS_PER_UNIT).alias("price"),
+    )
+
+
+def _low_bits(value: Column, bits: int) -> Column:
+    return F.coalesce(value.cast("long").bitwiseAND(2**bits - 1), F.lit(0))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import first_true
-from tickbars.functions.json_values import quoted_text, utf8_text
+from tickbars.functions.json_values import if_quoted, utf8_text
 from tickbars.functions.numbers import finite, is_finite
-from tickbars.functions.times import from_epoch_ms
-from tickbars.schemas import CAPTURED_TRADE, TRADE, record
+from tickbars.functions.times import from_epoch_ms, is_epoch_ms
+from tickbars.schemas import CAPTURED_TRADE, TRADE
 
 
 def with_json_object(
@@ -39,17 +39,15 @@ def with_json_object(
 
 def decode_trades(frame: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add the named trade fields, and ``decodable``: whether the text is one whole object."""
-    layout, values = {}, {}
-    for name in fields:
-        kind, value = CAPTURED_TRADE[name].dataType, F.col("_trade")[name]
-        if kind == T.StringType():
-            # Read as a string, a number or an object would be turned into text.
-            kind, value = T.VariantType(), quoted_text(value)
-        elif kind == T.DoubleType():
-            value = finite(value)
-        layout[name], values[name] = kind, value
+    layout = T.StructType([CAPTURED_TRADE[name] for name in fields])
+    values = {name: F.col("_trade")[name] for name in fields}
+    for name, value in values.items():
+        if layout[name].dataType == T.StringType():
+            values[name] = if_quoted(value, text, name)
+        elif layout[name].dataType == T.DoubleType():
+            values[name] = finite(value)
     return (
-        with_json_object(frame, text, record(**layout), "_trade")
+        with_json_object(frame, text, layout, "_trade")
         .withColumns({**values, "decodable": F.col("_trade").isNotNull()})
         .drop("_trade")
     )
@@ -84,10 +82,14 @@ def validate_records(records: DataFrame) -> DataFrame:
     return decode_records(records).withColumn("reason", reason)
 
 
+def is_placed() -> Column:
+    """Whether a typed trade has a symbol and a time. Parquet scans can apply this themselves."""
+    return F.col("symbol").isNotNull() & is_epoch_ms("trade_time")
+
+
 def is_usable() -> Column:
     """Whether a typed trade has all that a bar needs: symbol, time, finite price and quantity."""
-    timed = from_epoch_ms("trade_time").isNotNull()
-    return F.isnotnull("symbol") & timed & is_finite("price") & is_finite("quantity")
+    return is_placed() & is_finite("price") & is_finite("quantity")
 
 
 def usable_trades(records: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ A trade is a frame of type ``match``. It names a product, quotes its numbers and
 time. Everything here works on batches and streams.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import first_true
-from tickbars.functions.json_values import decimal_number, quoted_text
+from tickbars.functions.json_values import decimal_number, if_quoted
+from tickbars.functions.numbers import finite
 from tickbars.functions.symbols import product_symbol
 from tickbars.functions.times import parse_iso
 from tickbars.operators.decoding import with_json_object
@@ -22,7 +23,7 @@ EXCERPT_LENGTH = 200
 # Numbers are read as text, which takes them quoted or not.
 _FRAME = record(
     type=T.StringType(),
-    product_id=T.VariantType(),
+    product_id=T.StringType(),
     price=T.StringType(),
     size=T.StringType(),
     side=T.StringType(),
@@ -43,7 +44,7 @@ def normalise_messages(messages: DataFrame) -> DataFrame:
     """
     frame = F.col("_frame")
     fields = F.struct(
-        quoted_text(frame["product_id"]).alias("product_id"),
+        if_quoted(frame["product_id"], F.col("message_text"), "product_id").alias("product_id"),
         decimal_number(frame["price"]).alias("price"),
         decimal_number(frame["size"]).alias("quantity"),
         F.unix_millis(parse_iso(frame["time"])).alias("trade_time"),
@@ -52,8 +53,8 @@ def normalise_messages(messages: DataFrame) -> DataFrame:
     )
     flaw = first_true(
         bad_product=F.isnull("product_id"),
-        bad_price=F.isnull("price"),
-        bad_size=F.isnull("quantity"),
+        bad_price=finite("price").isNull(),
+        bad_size=finite("quantity").isNull(),
         bad_time=F.isnull("trade_time"),
         bad_side=F.isnull("buyer_maker"),
         bad_trade_id=F.isnull("trade_id"),
@@ -89,7 +90,7 @@ def rejected_messages(normalised: DataFrame) -> DataFrame:
 
 def control_messages(classified: DataFrame) -> DataFrame:
     """Subscription confirmations and errors, shortened for the operator's log."""
-    return classified.where(F.col("message_type").isin(SUBSCRIPTIONS_TYPE, ERROR_TYPE)).select(
+    return classified.where(_is_control()).select(
         "message_id",
         "connection_id",
         "received_at",
@@ -98,6 +99,15 @@ def control_messages(classified: DataFrame) -> DataFrame:
     )
 
 
+def is_worth_logging() -> Column:
+    """Whether a normalised message is a rejected one or a control message."""
+    return F.isnotnull("reason") | _is_control()
+
+
+def _is_control() -> Column:
+    return F.col("message_type").isin(SUBSCRIPTIONS_TYPE, ERROR_TYPE)
+
+
 def _with_frame(messages: DataFrame, layout: T.StructType) -> DataFrame:
     return with_json_object(messages, F.col("message_text"), layout, "_frame").withColumns(
         {"decodable": F.col("_frame").isNotNull(), "message_type": F.col("_frame.type")}

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_positive
-from tickbars.functions.times import HOUR, MINUTE, floor_time, from_epoch_ms
+from tickbars.functions.times import HOUR, MINUTE, floor_epoch_ms, floor_time
+from tickbars.operators.decoding import is_placed
 
 
 def order_flow(trades: DataFrame) -> DataFrame:
@@ -59,11 +60,8 @@ def price_against_vwap(trades: DataFrame) -> DataFrame:
 
 
 def _sized_trades(trades: DataFrame) -> DataFrame:
-    return (
-        trades.where(is_positive("quantity"))
-        .withColumn("window_start", floor_time(from_epoch_ms("trade_time"), MINUTE))
-        .where(F.isnotnull("symbol") & F.isnotnull("window_start"))
-    )
+    sized = trades.where(is_placed() & is_positive("quantity"))
+    return sized.withColumn("window_start", floor_epoch_ms("trade_time", MINUTE))
 
 
 def _volume_where(condition: Column) -> Column:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_finite
-from tickbars.functions.times import HOUR, floor_time, from_epoch_ms
-from tickbars.operators.quantiles import QUARTILES, quantiles
+from tickbars.functions.times import HOUR, floor_epoch_ms
+from tickbars.operators.decoding import is_placed
+from tickbars.operators.quantiles import NARROW_VALUE_BITS, QUARTILES, quantiles
 from tickbars.operators.summaries import GroupSummary
-from tickbars.workspace import checkpoint_measuring
+from tickbars.workspace import checkpoint_measuring, materialize
 
 FENCE_REACH = 1.5
 
@@ -39,14 +40,26 @@ def is_outlier() -> Column:
     return (F.col("price") < F.col("lower_fence")) | (F.col("price") > F.col("upper_fence"))
 
 
-def price_fences(
-    trades: DataFrame, keys: Sequence[str] = ("symbol",), weight: str | None = None
-) -> DataFrame:
-    """Per group: the number of finite ``prices``, their exact quartiles and the fences."""
-    exact = quantiles(priced_trades(trades), keys, "price", QUARTILES, weight)
+def price_histogram(trades: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """How many ``trades`` each group has at each finite price, computed once and saved.
+
+    Prices move in ticks, so this is far smaller than the trades and spares them further passes.
+    """
+    counts = priced_trades(trades).groupBy(*keys, "price").agg(F.count("*").alias("trades"))
+    return materialize(counts, "price-histogram")
+
+
+def histogram_fences(histogram: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Per group of a ``price_histogram``: its number of ``prices``, exact quartiles and fences."""
+    exact = quantiles(histogram, keys, "price", QUARTILES, "trades", NARROW_VALUE_BITS)
     return with_fences(exact.withColumnRenamed("n", "prices"))
 
 
+def price_fences(trades: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The ``histogram_fences`` of trades."""
+    return histogram_fences(price_histogram(trades, keys), keys)
+
+
 def join_fences(
     trades: DataFrame, fences: DataFrame, keys: Sequence[str] = ("symbol",)
 ) -> DataFrame:
@@ -70,13 +83,11 @@ def approximate_quartiles(trades: DataFrame) -> DataFrame:
 
 def outlier_counts(trades: DataFrame) -> DataFrame:
     """Each symbol's quartiles and fences, and how many of its prices are ``outliers``."""
-    fences = price_fences(trades)
+    histogram = price_histogram(trades)
+    fences = histogram_fences(histogram)
     figures = [F.first(name).alias(name) for name in fences.columns if name != "symbol"]
-    return (
-        join_fences(trades, fences)
-        .groupBy("symbol")
-        .agg(*figures, F.count_if(is_outlier()).alias("outliers"))
-    )
+    outliers = F.sum(F.when(is_outlier(), F.col("trades")).otherwise(0)).alias("outliers")
+    return join_fences(histogram, fences).groupBy("symbol").agg(*figures, outliers)
 
 
 def with_total_outliers(counts: DataFrame) -> DataFrame:
@@ -88,9 +99,7 @@ def with_total_outliers(counts: DataFrame) -> DataFrame:
 def hourly_outliers(trades: DataFrame) -> DataFrame:
     """The trades outside the fences of their own symbol and hour, which slow drift never is."""
     keys = ("symbol", "hour_start")
-    timed = trades.withColumn("hour_start", floor_time(from_epoch_ms("trade_time"), HOUR)).where(
-        F.isnotnull("hour_start")
-    )
+    timed = trades.where(is_placed()).withColumn("hour_start", floor_epoch_ms("trade_time", HOUR))
     return (
         join_fences(timed, price_fences(timed, keys), keys)
         .where(is_outlier())

@@ -3,8 +3,8 @@
 Spark's exact ``percentile`` gathers a group's distinct values in one task's memory. Here a first
 pass counts values in coarse cells and keeps only the cells that hold a wanted rank; a second pass
 counts the distinct values inside those. If a kept cell is still large, a pass over finer cells
-comes between the two. Every pass is a hash aggregation, so only counts are shuffled, and no
-window sees more than about four million of them.
+comes between the two. Every pass is a hash aggregation, so only counts are shuffled, and the
+precision of a double bounds how many of them any window sees.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +16,12 @@ from tickbars.operators.summaries import GroupSummary
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 
-# Significant bits of the cells in each pass. A double has 53, so each step adds 22 at most.
-_COARSE_BITS, _FINE_BITS = 9, 31
+# Significant bits of the first pass's cells. They decide only the speed: values that span powers of
+# ten, like sizes, are best served by wide cells, and values within a few percent by narrow ones.
+WIDE_VALUE_BITS, NARROW_VALUE_BITS = 9, 13
+
+# A double has 53 bits, so no later pass splits a cell into more than 2^22 parts.
+_FINE_BITS = 31
 _LARGEST_SORTED_CELL = 2**22
 _LARGEST_SPLITTABLE = 1e290
 
@@ -28,6 +32,7 @@ def quantiles(
     value: str,
     percents: Mapping[str, int],
     weight: str | None = None,
+    coarse_bits: int = WIDE_VALUE_BITS,
 ) -> DataFrame:
     """Per group: ``n``, and for each named percent p the value at rank n*p/100, rounded up.
 
@@ -35,7 +40,7 @@ def quantiles(
     frame is read two or three times, so materialize it if it is costly.
     """
     ranks = {name: F.expr(f"(n * {percent} + 99) div 100") for name, percent in percents.items()}
-    return values_at_ranks(frame, keys, value, ranks, weight)
+    return values_at_ranks(frame, keys, value, ranks, weight, coarse_bits)
 
 
 def interpolated_quantiles(
@@ -58,6 +63,7 @@ def values_at_ranks(
     value: str,
     ranks: Mapping[str, Column],
     weight: str | None = None,
+    coarse_bits: int = WIDE_VALUE_BITS,
     largest_sorted_cell: int = _LARGEST_SORTED_CELL,
 ) -> DataFrame:
     """Per group: its size ``n`` and its values at ascending ranks, counted from 1.
@@ -71,7 +77,7 @@ def values_at_ranks(
         {"cell": F.lit(0.0), "below": F.lit(0), "n": F.lit(None).cast("long")}
     )
     fine = _round_to_bits(_clamp(F.col("value").cast("double")), _FINE_BITS)
-    for cell in (_round_to_bits(fine, _COARSE_BITS), fine):
+    for cell in (_round_to_bits(fine, coarse_bits), fine):
         kept = GroupSummary.of(
             _cells_holding(candidates, keys, cell, ranks),
             [*keys, "cell"],

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_positive
-from tickbars.functions.times import HOUR, from_epoch_ms, period_no, utc_date
+from tickbars.functions.times import HOUR, period_no, utc_date
+from tickbars.operators.decoding import is_placed
 
 # A HyperLogLog sketch of 2^14 registers takes 16 KB at most; its standard error is 0.8%.
 _HLL_BITS = 14
@@ -64,6 +65,4 @@ def estimate_size_percentiles(sketches: DataFrame) -> DataFrame:
 
 
 def _timed(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("event_time", from_epoch_ms("trade_time")).where(
-        F.isnotnull("symbol") & F.isnotnull("event_time")
-    )
+    return trades.where(is_placed()).withColumn("event_time", F.timestamp_millis("trade_time"))

@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, from_epoch_ms, period_no
+from tickbars.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_epoch_ms,
+    floor_time,
+    is_epoch_ms,
+    period_no,
+)
 from tickbars.operators.decoding import decode_records
 from tickbars.operators.feed import ERROR_TYPE, MATCH_TYPE, classify_messages
 from tickbars.operators.profiling import lag_summary, side_by_side
@@ -24,8 +33,8 @@ def route_lag(topic_records: DataFrame, shard_records: DataFrame) -> DataFrame:
     """Per route and hour of trade time: how long records took to arrive."""
     timed = (
         decode_records(both_routes(topic_records, shard_records), ["trade_time"])
-        .withColumn("hour_start", floor_time(from_epoch_ms("trade_time"), HOUR))
-        .where(F.isnotnull("hour_start"))
+        .where(is_epoch_ms("trade_time"))
+        .withColumn("hour_start", floor_epoch_ms("trade_time", HOUR))
     )
     lag_ms = F.unix_millis("arrived_at") - F.col("trade_time")
     return lag_summary(timed, ["route", "hour_start"], lag_ms)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tickbars.operators.outliers import (
     FENCE_REACH,
+    histogram_fences,
     is_outlier,
     join_fences,
-    price_fences,
-    priced_trades,
+    price_histogram,
 )
 from tickbars.operators.summaries import GroupSummary
-from tickbars.workspace import materialize
 
 # A histogram of this many distinct prices takes some 50 MB in a task.
 _PRICES_PER_TASK = 1_000_000
@@ -32,10 +31,7 @@ def stable_price_ranges(trades: DataFrame, prices_per_task: int = _PRICES_PER_TA
     The work is done on each symbol's histogram of prices. One of at most ``prices_per_task``
     entries is trimmed to the end inside a task; larger ones are trimmed by the whole cluster.
     """
-    histogram = materialize(
-        priced_trades(trades).groupBy("symbol", "price").agg(F.count("*").alias("trades")),
-        "price-histogram",
-    )
+    histogram = price_histogram(trades)
     sizes = histogram.groupBy("symbol").count().where(F.col("count") > prices_per_task)
     large = GroupSummary.of(sizes, ["symbol"], weight="count", symbols=F.count("*"))
     if not large.measures["symbols"]:
@@ -93,7 +89,7 @@ def _trim_once(remaining: DataFrame) -> GroupSummary:
     price, trades = F.when(~is_outlier(), F.col("price")), F.col("trades")
     kept = F.sum(F.when(~is_outlier(), trades))
     ranges = (
-        join_fences(remaining, price_fences(remaining, weight="trades"))
+        join_fences(remaining, histogram_fences(remaining))
         .groupBy("symbol")
         .agg(
             kept.alias("kept"),

@@ -11,6 +11,7 @@ from tickbars.folders import SUCCESS_MARK, Folder, marking_writer
 from tickbars.schemas import BAR_ITEM, BAR_KEY, record
 from tickbars.workspace import empty_frame
 
+# Folders sort by number, and a snapshot after the changes of the same number.
 _PREFIX, _CHANGES, _SNAPSHOT = "revision=", "changes", "snapshot"
 
 
@@ -36,7 +37,24 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. Filters on keys reach the files, and a snapshot is not regrouped."""
+        return self._resolve(spark, self._current_revisions(spark))
+
+    def compact(self, spark: SparkSession) -> list[str]:
+        """Fold the upserts so far into a snapshot in key order; return the folders it supersedes.
+
+        The snapshot takes the number of the last upsert in it, so the writer can go on meanwhile.
+        """
         current = self._current_revisions(spark)
+        if not current:
+            return []
+        snapshot = f"{current[-1].rpartition('-')[0]}-{_SNAPSHOT}"
+        if snapshot not in current:
+            rows = self._resolve(spark, current).orderBy(*self.keys)
+            marking_writer(rows).parquet(snapshot, mode="overwrite")
+        folders = [f"{self.path}/{name}" for name in Folder(spark, self.path).names(_PREFIX)]
+        return [folder for folder in folders if folder < snapshot]
+
+    def _resolve(self, spark: SparkSession, current: Sequence[str]) -> DataFrame:
         if len(current) <= 1:
             return self._scan(spark, current).drop("revision")
         base, changes = self._scan(spark, current[:1]), self._scan(spark, current[1:])
@@ -49,12 +67,6 @@ class KeyedTable:
             .unionByName(newest.select(*self.keys, "values.*"))
         )
 
-    def compact(self, spark: SparkSession) -> list[str]:
-        """Fold all upserts into one snapshot in key order; return the folders no longer needed."""
-        superseded = Folder(spark, self.path).names(_PREFIX)
-        self.load(self.read(spark).orderBy(*self.keys))
-        return [f"{self.path}/{name}" for name in superseded]
-
     def _add_revision(self, rows: DataFrame, kind: str) -> None:
         taken = Folder(rows.sparkSession, self.path).names(_PREFIX)
         number = int(taken[-1].removeprefix(_PREFIX).partition("-")[0]) + 1 if taken else 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
-from tickbars.functions.times import floor_time, from_epoch_ms
+from tickbars.functions.times import floor_epoch_ms
 from tickbars.operators.bars import (
     DEFAULT_LATENESS_SECONDS,
     DEFAULT_WIDTH_SECONDS,
@@ -23,6 +23,7 @@ from tickbars.streaming.console import show_changed_bars
 from tickbars.streaming.latency import observe_arrivals
 from tickbars.streaming.runner import Output
 from tickbars.streaming.trades import without_resends
+from tickbars.workspace import persisted
 
 _TALLY = record(window_start=TimestampType(), trades=LongType())
 
@@ -69,9 +70,9 @@ class BarJob:
             outputs.append(archiving(self._bars(trades), self.archive))
         if self.store:
             watched = observe_arrivals(trades) if self.measure_latency else trades
-            outputs.append(Output.handling("store", self._bars(watched), self._publish, "update"))
+            outputs.append(Output.on_changes("store", self._bars(watched), self._publish))
         if self.intake:
-            outputs.append(Output.handling("intake", self._verdicts(records), self._account))
+            outputs.append(Output.on_batches("intake", records, self._account))
         return outputs
 
     def late_trades(self, spark: SparkSession) -> DataFrame:
@@ -103,16 +104,14 @@ class BarJob:
         if self.shown_bars:
             show_changed_bars(bars, batch, self.shown_bars)
 
-    def _verdicts(self, records: DataFrame) -> DataFrame:
-        """A rejected record in full, or else just the window that its trade belongs to."""
-        window_start = floor_time(from_epoch_ms("trade_time"), self.width_seconds)
-        return validate_records(records).select(
-            F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason")).alias("rejected"),
-            F.when(F.isnull("reason"), window_start).alias("window_start"),
+    def _account(self, records: DataFrame, batch: Batch) -> None:
+        valid = F.isnull("reason")
+        verdicts = validate_records(records).select(
+            F.when(~valid, F.struct(*records.columns, "reason")).alias("rejected"),
+            F.when(valid, floor_epoch_ms("trade_time", self.width_seconds)).alias("window_start"),
         )
-
-    def _account(self, verdicts: DataFrame, batch: Batch) -> None:
-        rejected = verdicts.where(F.isnull("window_start")).select("rejected.*")
-        append_batch(rejected, self.quarantine_path, batch)
-        tallies = verdicts.groupBy("window_start").agg(F.count("*").alias("trades")).dropna()
-        append_batch(tallies, self.tally_path, batch)
+        with persisted(verdicts):
+            rejected = verdicts.where(F.isnull("window_start")).select("rejected.*")
+            append_batch(rejected, self.quarantine_path, batch)
+            tallies = verdicts.groupBy("window_start").agg(F.count("*").alias("trades")).dropna()
+            append_batch(tallies, self.tally_path, batch)

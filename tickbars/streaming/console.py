@@ -30,4 +30,4 @@ def bar_monitor(records: DataFrame, history_path: str | None = None, rows: int =
             append_batch(bars, history_path, batch)
 
     live_bars = build_bars(with_event_time(usable_trades(records), DEFAULT_LATENESS_SECONDS))
-    return Output.handling("monitor", live_bars, show, "update")
+    return Output.on_changes("monitor", live_bars, show)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickbars.folders import Folder
 from tickbars.operators import feed
@@ -12,7 +13,8 @@ from tickbars.sinks.batches import Batch, append_batch
 from tickbars.sinks.capture_files import append_captured_trades
 from tickbars.sinks.keyed_table import KeyedTable
 from tickbars.sinks.topic import Topic, keyed_records
-from tickbars.streaming.runner import Output
+from tickbars.streaming.runner import BatchHandler, Output
+from tickbars.workspace import persisted
 
 _RECEIPT_ORDER = ("received_at", "message_id")
 
@@ -31,9 +33,18 @@ class FeedLog:
     def quarantine_path(self) -> str:
         return f"{self.path}/quarantine"
 
-    def append(self, normalised: DataFrame, batch: Batch) -> None:
-        append_batch(feed.control_messages(normalised), self.control_path, batch)
-        append_batch(feed.rejected_messages(normalised), self.quarantine_path, batch)
+    def output(self, name: str, normalised: DataFrame, then: BatchHandler | None = None) -> Output:
+        """Log each batch of normalised messages and ``then`` hand it on, parsing it only once."""
+
+        def handle(rows: DataFrame, batch: Batch) -> None:
+            with persisted(rows):
+                append_batch(feed.control_messages(rows), self.control_path, batch)
+                append_batch(feed.rejected_messages(rows), self.quarantine_path, batch)
+                if then:
+                    then(rows, batch)
+
+        needed_text = F.when(feed.is_worth_logging(), F.col("message_text"))
+        return Output.on_batches(name, normalised.withColumn("message_text", needed_text), handle)
 
 
 def feed_to_topic(
@@ -42,24 +53,22 @@ def feed_to_topic(
     """Publish the trades of listed products as JSON keyed by symbol, in their order of receipt."""
 
     def publish(normalised: DataFrame, batch: Batch) -> None:
-        feed_log.append(normalised, batch)
         trades = feed.accepted_trades(normalised, watchlist)
         topic.publish(keyed_records(trades, trade_json(), _RECEIPT_ORDER), batch)
 
-    return [Output.handling("publish", feed.normalise_messages(messages), publish)]
+    return [feed_log.output("publish", feed.normalise_messages(messages), publish)]
 
 
 def feed_to_capture(messages: DataFrame, capture_path: str, feed_log: FeedLog) -> list[Output]:
     """Append every trade, stamped with its time of receipt, to JSON-lines files in that order."""
 
     def capture(normalised: DataFrame, batch: Batch) -> None:
-        feed_log.append(normalised, batch)
         trades = feed.accepted_trades(normalised).orderBy(*_RECEIPT_ORDER)
         append_captured_trades(trades, capture_path, batch)
 
     # Readers can then be started before the first trade has come.
     Folder(messages.sparkSession, capture_path).create()
-    return [Output.handling("capture", feed.normalise_messages(messages), capture)]
+    return [feed_log.output("capture", feed.normalise_messages(messages), capture)]
 
 
 def feed_to_bars(
@@ -73,5 +82,5 @@ def feed_to_bars(
     trades = with_event_time(feed.accepted_trades(normalised), lateness_seconds)
     return [
         Output.upserting("bars", build_bars(trades), bars),
-        Output.handling("log", normalised, feed_log.append),
+        feed_log.output("log", normalised.where(feed.is_worth_logging())),
     ]

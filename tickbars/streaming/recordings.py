@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from tickbars.folders import Folder
 from tickbars.functions.times import period_no
-from tickbars.session import default_settings
 from tickbars.sources.streams import folder_stream
 from tickbars.streaming.runner import BatchReport, Output, RunSettings, run
 from tickbars.workspace import new_folder
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# A batch reads one period only, so its files are made finely splittable to keep all cores busy.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def run_by_arrival(
@@ -28,13 +28,12 @@ def run_by_arrival(
     """
     spark = records.sparkSession
     path = new_folder(spark, "arrivals")
-    records.withColumn("period", period_no("arrived_at", period_seconds)).write.parquet(
-        path, partitionBy="period"
-    )
+    dated = records.withColumn("period", period_no("arrived_at", period_seconds))
+    dated.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy="period")
     periods = sorted(int(name.partition("=")[2]) for name in Folder(spark, path).names("period="))
     reports = []
     for period in periods:
         stream = folder_stream(spark, f"{path}/period={period}", records.schema)
-        with default_settings(spark, {_IDLE_BATCHES: str(period == periods[-1])}):
-            reports += run(spark, job(stream), RunSettings(checkpoints, trigger=None))
+        settings = RunSettings(checkpoints, trigger=None, close_when_idle=period == periods[-1])
+        reports += run(spark, job(stream), settings)
     return reports

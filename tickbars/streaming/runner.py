@@ -1,6 +1,7 @@
 """Running the outputs of a streaming job together: if one fails, all stop."""
 
 import logging
+import threading
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ DEFAULT_TRIGGER = "1 minute"
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+# A query copies the session's settings when it starts, so jobs start one at a time.
+_STARTING = threading.Lock()
 _REPORTS_KEPT = 10_000
 _POLL_SECONDS = 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -30,6 +33,8 @@ _STATE_SETTINGS = {
     # State lives off the heap and on disk, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state would cost a look-up for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Without this, every trade of a symbol would be shuffled to the task that owns its sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -46,11 +51,13 @@ class RunSettings:
     """Where a job keeps its checkpoints, and how often it takes a batch.
 
     Without a ``trigger`` the job processes what is waiting and ends. A later run with the same
-    checkpoints goes on from there, unfinished aggregates included.
+    checkpoints goes on from there, unfinished aggregates included. With ``close_when_idle`` a
+    window is closed as soon as the watermark allows, and not only when more records come.
     """
 
     checkpoints: str
     trigger: str | None = DEFAULT_TRIGGER
+    close_when_idle: bool = True
 
 
 @dataclass(frozen=True)
@@ -71,22 +78,30 @@ class Output:
     @classmethod
     def upserting(cls, name: str, rows: DataFrame, table: KeyedTable) -> "Output":
         """Upsert the rows that each batch changed."""
-        return cls.handling(name, rows, lambda changed, batch: table.upsert(changed), "update")
+        return cls.on_changes(name, rows, lambda changed, batch: table.upsert(changed))
 
     @classmethod
-    def handling(
+    def on_changes(cls, name: str, rows: DataFrame, handler: BatchHandler) -> "Output":
+        """Hand the rows of an aggregate that a batch changed, if there are any, to a function."""
+
+        def unless_empty(changed: DataFrame, batch: Batch) -> None:
+            with persisted(changed):
+                # Counting runs every partition, and each has to run to save its state.
+                if changed.count():
+                    handler(changed, batch)
+
+        return cls.on_batches(name, rows, unless_empty, mode="update")
+
+    @classmethod
+    def on_batches(
         cls, name: str, rows: DataFrame, handler: BatchHandler, mode: str = "append"
     ) -> "Output":
-        """Hand each batch that has rows to a function. It is computed once, however often used."""
+        """Hand each batch to a function, which must cope with getting a batch again."""
 
         def writer(run: str) -> DataStreamWriter:
-            def handle(batch_rows: DataFrame, batch_id: int) -> None:
-                with persisted(batch_rows):
-                    # Counting runs every partition, which a stateful query needs to save its state.
-                    if batch_rows.count():
-                        handler(batch_rows, Batch(run, batch_id))
-
-            return rows.writeStream.outputMode(mode).foreachBatch(handle)
+            return rows.writeStream.outputMode(mode).foreachBatch(
+                lambda batch_rows, batch_id: handler(batch_rows, Batch(run, batch_id))
+            )
 
         return cls(name, writer)
 
@@ -103,7 +118,7 @@ class BatchReport:
     batch_id: int
     input_rows: int
     late_drops: int
-    state_rows: int
+    released_state_rows: int
     started_at: datetime
     finished_at: datetime
     observed: Mapping[str, Row]
@@ -116,7 +131,7 @@ class BatchReport:
             progress.batchId,
             progress.numInputRows,
             sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-            sum(state.numRowsTotal for state in progress.stateOperators),
+            sum(state.numRowsRemoved for state in progress.stateOperators),
             started_at,
             started_at + timedelta(milliseconds=progress.batchDuration),
             progress.observedMetrics,
@@ -166,7 +181,7 @@ class RunningJob:
         log.log(
             logging.WARNING if report.late_drops else logging.INFO,
             "%(output)s, batch %(batch_id)d: %(input_rows)d rows read, "
-            "%(late_drops)d late drops, %(state_rows)d rows of state",
+            "%(late_drops)d late drops, %(released_state_rows)d rows of state released",
             vars(report),
         )
 
@@ -179,7 +194,7 @@ def running(
     job = RunningJob()
     trigger = {"processingTime": settings.trigger} if settings.trigger else {"availableNow": True}
     try:
-        with default_settings(spark, _stream_defaults(spark, settings)):
+        with _STARTING, default_settings(spark, _stream_defaults(spark, settings)):
             for output in outputs:
                 location = f"{settings.checkpoints}/{output.name}"
                 writer = output.writer(_run_name(spark, location)).trigger(**trigger)
@@ -198,11 +213,13 @@ def run(spark: SparkSession, outputs: Sequence[Output], settings: RunSettings) -
 
 
 def _stream_defaults(spark: SparkSession, settings: RunSettings) -> dict[str, str]:
-    # State is partitioned for good at the first start, and is never coalesced at run time.
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if Folder(spark, settings.checkpoints).is_local and spark.sparkContext.master.startswith("local"):
-        return {**_STATE_SETTINGS, **_LOCAL_DISK_SETTINGS, **cores}
-    return _STATE_SETTINGS
+    idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(settings.close_when_idle)}
+    context = spark.sparkContext
+    if not (context.master.startswith("local") and Folder(spark, settings.checkpoints).is_local):
+        return {**_STATE_SETTINGS, **idle}
+    # Partitions of state are never coalesced, and Spark's default of 200 would swamp one machine.
+    cores = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return {**_STATE_SETTINGS, **idle, **_LOCAL_DISK_SETTINGS, **cores}
 
 
 def _run_name(spark: SparkSession, checkpoint: str) -> str:

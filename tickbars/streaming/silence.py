@@ -43,7 +43,7 @@ class SilenceWatch:
         )
         return [
             Output.appending("alerts", alerts, f"{self.path}/alerts"),
-            Output.handling("sightings", trades, self._note_sightings),
+            Output.on_batches("sightings", trades, self._note_sightings),
         ]
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickbars.session import default_settings
+
 
 def unique_name() -> str:
     """A name that no other call gives, and that sorts by the time of the call."""
@@ -22,19 +24,19 @@ def unique_name() -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder. Only a local session may fall back on its own disk."""
+    """The cluster's shared folder. Only a local session may fall back on its own disk."""
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickbars-"))
-    return context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder inside the shared one."""
-    return f"{shared_folder(spark)}/{purpose}-{unique_name()}"
+    return f"{shared_folder(spark)}/tickbars/{purpose}-{unique_name()}"
 
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
@@ -64,11 +66,13 @@ def checkpoint_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFram
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame that several writes share. Blocks lost with an executor are computed again."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+    # The cache lives for a few reads only, and compressing it would cost more than they do.
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with default_settings(frame.sparkSession, uncompressed):
+        try:
+            yield frame.persist()
+        finally:
+            frame.unpersist()
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
