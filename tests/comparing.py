@@ -33,9 +33,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     expected = database.sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_rows(result, rows_of(expected))
 
 

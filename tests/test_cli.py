@@ -60,3 +60,23 @@ def test_the_bar_job_takes_a_batch_a_minute_and_the_monitor_two():
     assert options.run_settings(job).trigger == "1 minute"
     assert options.run_settings(monitor).trigger == "30 seconds"
     assert options.topic_sink(monitor) == KafkaTopic("broker.test:9092", "trades", {"a": "b=c"})
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "feed-bars --feed DATA/feed_messages.parquet --log ~/log --output ~/out",
+        "last-trades --shard-folder DATA/shard_records.parquet --output ~/out",
+        "merged-bars --topic-folder DATA/topic_records.parquet "
+        "--shard-folder DATA/shard_records.parquet --archive ~/out",
+        "monitor --topic-folder DATA/topic_records.parquet --history ~/out",
+        "quality-counts --topic-folder DATA/topic_records.parquet --output ~/out",
+        "silence-alerts --topic-folder DATA/topic_records.parquet --output ~/out",
+        "sliding-vwap --topic-folder DATA/topic_records.parquet --output ~/out",
+        "unique-trades --shard-folder DATA/shard_records.parquet --output ~/out",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_stream_command_fills_its_table(spark, tickbars, data_root, tmp_path, line):
+    tickbars(line.replace("DATA", f"{data_root}/sf0.001") + " --checkpoints ~/checkpoints --once")
+    assert spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True).count() > 0

@@ -31,7 +31,7 @@ NOT_ONE_OBJECT = [
 
 
 def lines_frame(spark, *texts, file_name="f"):
-    rows = [{"file_name": file_name, "line_no": n, "line_text": text} for n, text in enumerate(texts)]
+    rows = [{"file_name": file_name, "line_text": text} for text in texts]
     return frame(spark, schemas.CAPTURE_LINE, rows)
 
 
@@ -77,7 +77,8 @@ def test_order_padding_and_unknown_fields_do_not_matter(spark):
 
 def test_encoding_and_decoding_is_an_exact_round_trip(spark):
     rows = [trade(0, 0.1 + 0.2, 1e-9, 2**63 - 1, 'é"\\\n📉'), trade(None, None, None, None, None)]
-    encoded = trades_frame(spark, rows).select(decoding.trade_json().cast("binary").alias("payload"))
+    payload = decoding.trade_json().cast("binary").alias("payload")
+    encoded = trades_frame(spark, rows).select(payload)
     decoded = decoding.decode_records(encoded).select(*schemas.TRADE.names)
     assert [row.asDict() for row in decoded.collect()] == rows
 
@@ -89,7 +90,7 @@ def test_blank_lines_are_no_records_but_corrupt_ones_are(spark):
 
 def test_validation_puts_every_record_on_one_side(spark, tmp_path):
     passing = trade(0, -1.0, 0.0, None, "")
-    failing = [b"\xff", {}, trade(None, "1"), trade(0, 1.0, None), {**trade(0), "trade_time": 2**62}]
+    failing = [b"\xff", {}, trade(None, "1"), trade(0, 1.0, None), trade(0, trade_time=2**62)]
     records = topic_frame(spark, [*failing, passing])
     result = validate(records, str(tmp_path / "trades"), str(tmp_path / "quarantine"))
     reasons = ["undecodable", "bad_symbol", "bad_price", "bad_quantity", "bad_trade_time"]

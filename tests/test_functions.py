@@ -116,7 +116,8 @@ def test_a_time_beyond_the_calendar_is_null_and_no_error(spark):
 def test_decimal_numbers_are_read_strictly(spark):
     sound = {"1.5": 1.5, "-2": -2.0, "1e-3": 0.001, ".5": 0.5, "2.5E+2": 250.0}
     unsound = ("1,5", "NaN", "Infinity", "1e999", "1d", "0x1p3", "", "n/a")
-    assert_maps(spark, numbers.finite(decimal_number(F.col("x"))), {**sound, **dict.fromkeys(unsound)})
+    read = numbers.finite(decimal_number(F.col("x")))
+    assert_maps(spark, read, {**sound, **dict.fromkeys(unsound)})
 
 
 def test_symbols_lose_ascii_hyphens_and_labels_their_first_usd(spark):

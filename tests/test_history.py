@@ -71,7 +71,7 @@ def test_the_running_vwap_starts_again_at_midnight(spark):
 @pytest.mark.parametrize("span", [20, 6])
 def test_moving_averages_equal_pandas_across_full_and_sparse_days(spark, either_join, span):
     chance = random.Random(2)
-    minutes = [*range(0, 1460), *sorted(chance.sample(range(1460, 9000), 12))]
+    minutes = [*range(0, 4400), *sorted(chance.sample(range(4400, 12_000), 12))]
     closes = pd.Series([chance.uniform(50, 150) for _ in minutes], [at(60 * m) for m in minutes])
     recent = closes.rolling(f"{span}min")
     spreads = [None if math.isnan(spread) else spread for spread in recent.apply(pd.Series.std)]
@@ -106,7 +106,8 @@ def test_movers_are_ranked_by_size_then_symbol(spark):
     bars = [bar(0, close, symbol, open=10.0) for symbol, close in closes.items()]
     movers = indicators.top_movers(bars_frame(spark, bars), places=2)
     assert_rows(
-        movers.select("direction", "place", "symbol"), [("up", 1, "B"), ("up", 2, "a"), ("down", 1, "D")]
+        movers.select("direction", "place", "symbol"),
+        [("up", 1, "B"), ("up", 2, "a"), ("down", 1, "D")],
     )
 
 

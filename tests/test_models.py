@@ -39,7 +39,8 @@ def ordinary_trades(seed, count):
 
 def features_frame(spark, points):
     columns = dict(zip(symbol_tiers.FEATURES, np.transpose(points), strict=True))
-    return spark.createDataFrame(pa.table({"symbol": list(map(str, range(len(points)))), **columns}))
+    names = [f"S{n}" for n in range(len(points))]
+    return spark.createDataFrame(pa.table({"symbol": names, **columns}))
 
 
 def test_the_forecast_beats_its_baseline_on_the_held_out_date(spark, tmp_path):
@@ -114,7 +115,8 @@ def test_id_sketches_of_separate_runs_combine_without_double_counting(spark, tmp
         rows = [trade(seconds, trade_id=n) for n in [*ids, None]]
         saved = update_id_sketches(trades_frame(spark, rows), str(tmp_path / "ids"))
     estimates = {row.period_name: row for row in sketches.estimate_unique_trades(saved).collect()}
-    expected = {"2024-05-06": (20_000, 20_000), "2024-05-07": (20_000, 20_000), "all": (40_000, 30_000)}
+    one_date = (20_000, 20_000)
+    expected = {"2024-05-06": one_date, "2024-05-07": one_date, "all": (40_000, 30_000)}
     assert estimates.keys() == expected.keys()
     for period, (records, unique) in expected.items():
         assert estimates[period].records == records

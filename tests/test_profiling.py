@@ -31,11 +31,13 @@ def test_overview_counts_null_as_a_symbol(spark):
 def test_distinct_ids_are_exact_for_ids_of_any_size(spark):
     ids = [None, None, -(2**63), -65, -64, -1, -1, 0, 63, 63, 64, 2**63 - 1]
     rows = [trade(0, trade_id=n) for n in ids] + [trade(0, trade_id=None, symbol=None)]
-    assert_rows(duplicates.distinct_trade_ids(trades_frame(spark, rows)), [("A", 8, 9), (None, 0, 1)])
+    counts = duplicates.distinct_trade_ids(trades_frame(spark, rows))
+    assert_rows(counts, [("A", 8, 9), (None, 0, 1)])
 
 
 def test_symbol_stats_pass_over_numbers_that_are_not_finite(spark):
-    rows = [trade(0, 1.0), trade(0, 3.0, INF), trade(0, NAN, 2.0, 2), trade(0, None, None, None, None)]
+    blank = trade(0, None, None, None, None)
+    rows = [trade(0, 1.0), trade(0, 3.0, INF), trade(0, NAN, 2.0, 2), blank]
     assert_rows(
         profiling.symbol_stats(trades_frame(spark, rows)),
         [("A", 3, 2, 1.0, 3.0, 2.0, math.sqrt(2), 1.5), (None, 1, 0, *[None] * 5)],
@@ -86,7 +88,10 @@ def test_a_price_on_the_fence_is_no_outlier(spark, either_join):
     counts = outliers.outlier_counts(trades_frame(spark, [*spread, *pegged, trade(0, symbol=None)]))
     assert_rows(
         outliers.with_total_outliers(counts),
-        [("A", 8, 2.0, 3.0, 4.0, 2.0, -1.0, 7.0, 1, 2), ("B", 4, 1.0, 1.0, 1.0, 0.0, 1.0, 1.0, 1, 2)],
+        [
+            ("A", 8, 2.0, 3.0, 4.0, 2.0, -1.0, 7.0, 1, 2),
+            ("B", 4, 1.0, 1.0, 1.0, 0.0, 1.0, 1.0, 1, 2),
+        ],
     )
 
 

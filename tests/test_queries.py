@@ -3,6 +3,7 @@
 import bisect
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -37,12 +38,27 @@ def database(data_dir):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def results(spark, data_dir):
+    return run_side_by_side(spark, queries_with_sql(), data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in TABLES.items():
         (folder / f"{name}.parquet").mkdir()
         pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet" / "part.parquet")
-    return str(folder)
+    return run_side_by_side(spark, all_queries(), str(folder))
+
+
+def run_side_by_side(spark, names, data_dir):
+    """Each query's finished future. Sharing a session saves time, and must change no result."""
+
+    def run(name):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 def sorted_values(database, column, condition):
@@ -66,13 +82,13 @@ def assert_items_round_these_bars(items, bars):
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_query_equals_its_sql(spark, data_dir, database, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), database, equivalent_sql(name))
+def test_query_equals_its_sql(results, database, name):
+    assert_matches_sql(results[name].result(), database, equivalent_sql(name))
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(empty_results, name):
+    assert empty_results[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_the_shards_store_holds_every_bar_rounded(spark, data_dir, database):
@@ -106,7 +122,8 @@ def test_bars_without_resends_count_each_trade_once(spark, data_dir, database):
     bars = {row[:2]: row[8] for row in rows_of(streams.stream_dedup_bars(spark, data_dir))}
     trades = database.sql(
         "SELECT symbol, list(DISTINCT date_trunc('minute', to_timestamp(trade_time // 1000))) "
-        f"FROM ({equivalent_sql('parts/decoded_shards')}) WHERE {equivalent_sql('parts/is_usable')} "
+        f"FROM ({equivalent_sql('parts/decoded_shards')}) "
+        f"WHERE {equivalent_sql('parts/is_usable')} "
         "GROUP BY symbol, trade_id, if(trade_id IS NULL, (trade_time, price, quantity), NULL)"
     ).fetchall()
     certain, possible = defaultdict(int), defaultdict(int)

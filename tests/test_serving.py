@@ -37,7 +37,8 @@ def test_requests_are_upper_cased_but_not_trimmed(spark, either_join):
 
 
 def test_headlines_come_from_the_latest_item_alone(spark):
-    bars = [bar(0), bar(1, 2.0, open=3.0, volume=1.23456), bar(0, 5.0, "B"), bar(1, -1.0, "B", open=None)]
+    older = [bar(0), bar(0, 5.0, "B")]
+    bars = [*older, bar(1, 2.0, open=3.0, volume=1.23456), bar(1, -1.0, "B", open=None)]
     headlines = serving.headlines(items_frame(spark, bars))
     assert_rows(
         headlines.select("symbol", "change_pct", "direction", "change_shown", "volume_shown"),
@@ -50,13 +51,14 @@ def test_each_listed_symbol_has_two_charts_with_one_headline_each(spark):
     charts = serving.dashboard_charts(items, watchlist_frame(spark, "A-USD", "A-USD", "B-USD"))
     assert charts.count() == 120
     assert_rows(
-        charts.where("headline").select("label", "chart_range", "bar_no", "time_label", "direction"),
+        charts.where("headline")["label", "chart_range", "bar_no", "time_label", "direction"],
         [("A", "earliest", 60, "00:50", "up"), ("A", "latest", 60, "01:00", "up")],
     )
 
 
 def test_the_directory_is_in_code_point_order(spark):
-    trades = trades_frame(spark, [trade(0, symbol=name) for name in ("a", "", "BUSD", "BUSD", None)])
+    traded = ("a", "", "BUSD", "BUSD", None)
+    trades = trades_frame(spark, [trade(0, symbol=symbol) for symbol in traded])
     assert_rows(
         serving.symbol_directory(trades, watchlist_frame(spark, "É-USD", "B-USD", "B-USD")),
         [

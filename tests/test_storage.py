@@ -1,3 +1,5 @@
+import pickle
+from contextlib import nullcontext
 from decimal import Decimal
 
 import pytest
@@ -11,6 +13,7 @@ from tickbars.operators import reconciling
 from tickbars.operators.bars import store_items
 from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.batches import Batch, append_batch, read_batches
+from tickbars.sinks.dynamo import DynamoStore
 from tickbars.sinks.keyed_table import KeyedTable, bar_store
 
 PAIR = schemas.record(key=T.StringType(), value=T.LongType())
@@ -71,6 +74,23 @@ def test_an_upsert_during_compaction_is_not_lost(spark, table):
     assert_rows(table.read(spark), [("a", 2), ("b", 1)])
 
 
+def test_items_reach_dynamo_as_decimals_and_without_absent_numbers(spark, tmp_path):
+    class FolderTable:
+        """Takes puts like a boto3 table, and leaves each item in a file named by its key."""
+
+        def batch_writer(self):
+            return nullcontext(self)
+
+        def put_item(self, **request):
+            (tmp_path / request["Item"]["symbol"]).write_bytes(pickle.dumps(request["Item"]))
+
+    items = store_items(bars_frame(spark, [bar(0, 2.675), bar(0, symbol="B", vwap=None)]))
+    DynamoStore(FolderTable).upsert(items.repartition(3))
+    first, second = (pickle.loads((tmp_path / symbol).read_bytes()) for symbol in "AB")
+    assert (first["window_start"], first["vwap"]) == ("2024-05-06T23:50:00Z", Decimal("2.67"))
+    assert first.keys() - second.keys() == {"vwap"}
+
+
 def test_a_batch_is_stored_once_per_run(spark, tmp_path):
     path = str(tmp_path / "log")
     assert_rows(read_batches(spark, path, PAIR), [])
@@ -103,7 +123,8 @@ def test_a_backfill_rewrites_only_its_dates_and_can_be_repeated(spark, archive,
     archive.replace_dates(bars_frame(spark, [bar(0), bar(10), bar(11), bar(11, symbol=None)]))
     other_date = data_files(tmp_path / "archive" / "bar_date=2024-05-06")
     for _ in range(2):
-        maintenance.backfill_archive(trades_frame(spark, [trade(660, 2.0), trade(720, 3.0)]), archive)
+        trades = trades_frame(spark, [trade(660, 2.0), trade(720, 3.0)])
+        maintenance.backfill_archive(trades, archive)
         assert_rows(
             archive.read(spark).select("symbol", "window_start", "close"),
             [
@@ -136,9 +157,13 @@ def test_a_streams_archive_is_not_rewritten(spark, archive, tmp_path):
 
 
 def test_differences_are_found_and_only_missing_or_stale_items_are_repaired(spark, tmp_path):
-    archived = bars_frame(spark, [*[bar(n, 2.675, trade_count=5) for n in range(6)], bar(0, symbol=None)])
-    counts_and_closes = {1: (5, 2.67), 2: (4, 1.0), 3: (None, 1.0), 4: (6, 1.0), 5: (5, None), 6: (1, 1.0)}
-    held = [bar(n, close, trade_count=count) for n, (count, close) in counts_and_closes.items()]
+    final = [bar(minute, 2.675, trade_count=5) for minute in range(6)]
+    archived = bars_frame(spark, [*final, bar(0, symbol=None)])
+    counts_and_closes = [(5, 2.67), (4, 1.0), (None, 1.0), (6, 1.0), (5, None), (1, 1.0)]
+    held = [
+        bar(minute, close, trade_count=count)
+        for minute, (count, close) in enumerate(counts_and_closes, start=1)
+    ]
     store = bar_store(str(tmp_path / "store"))
     store.load(store_items(bars_frame(spark, held)))
     assert_rows(

@@ -45,7 +45,7 @@ def appended(inbox, rows):
     return inbox.spark.read.schema(rows.schema).parquet(f"{inbox.folder}-table")
 
 
-def test_the_bar_job_resumes_in_mid_minute_and_accounts_for_every_record(spark, inbox, job, tmp_path):
+def test_the_bar_job_resumes_in_mid_minute_and_loses_no_record(spark, inbox, job, tmp_path):
     first = [trade(1, 1.0), trade(0.5, 3.0), trade(90, 5.0)]
     inbox.send(*first, b"{cut")
     inbox.drain(job.outputs(inbox.stream()))
@@ -56,7 +56,8 @@ def test_the_bar_job_resumes_in_mid_minute_and_accounts_for_every_record(spark,
     reports = inbox.drain(job.outputs(inbox.stream()))
     in_batch = rows_of(build_bars(trades_frame(spark, first + second)))
     assert_rows(job.archive.read(spark).drop("bar_date"), in_batch[:2])
-    assert_rows(job.store.read(spark).select("high", "trade_count").selectExpr("int(high)", "trade_count"), [(3, 2), (5, 2), (1, 1)])
+    stored = job.store.read(spark).selectExpr("int(high)", "trade_count")
+    assert_rows(stored, [(3, 2), (5, 2), (1, 1)])
     assert_rows(job.late_trades(spark), [(1, at(0), 2)])
     assert_rows(
         spark.read.parquet(job.quarantine_path).select("reason"), [("undecodable",), ("bad_price",)]
@@ -126,6 +127,11 @@ def test_a_trade_is_remembered_across_a_restart_but_not_for_ever(inbox):
     )
 
 
+def test_a_trade_time_of_zero_is_not_late_in_a_first_batch(inbox):
+    inbox.send(trade(0, trade_time=0))
+    assert_rows(appended(inbox, trades.unique_trades(inbox.stream())).select("trade_time"), [(0,)])
+
+
 def test_merged_routes_count_a_trade_once_while_its_bar_is_open(spark, inbox, archive, tmp_path):
     shards = Inbox(spark, tmp_path / "shards")
 
@@ -156,7 +162,8 @@ def test_a_late_trade_never_overwrites_the_last_price(inbox):
 
 
 def test_quality_counts_take_records_however_late(inbox):
-    inbox.deliver(topic_record(None), topic_record(trade(0), arrived=30), topic_record({}, arrived=9000))
+    on_time = topic_record(trade(0), arrived=30)
+    inbox.deliver(topic_record(None), on_time, topic_record({}, arrived=9000))
     inbox.deliver(topic_record(trade(0), arrived=30.000001), topic_record(trade(0, "1.5")))
     assert_rows(
         upserted(inbox, quality.quality_counts(inbox.stream()), ["topic", "minute_start"]),
@@ -171,7 +178,8 @@ def test_an_outlier_is_alerted_once_across_a_restart(spark, inbox, either_join):
     appended(inbox, quality.outlier_alerts(inbox.stream(), fences))
     inbox.send(trade(0, -2.0, symbol="B"))
     alerts = appended(inbox, quality.outlier_alerts(inbox.stream(), fences))
-    assert_rows(alerts.select("price", "breach", "fence"), [(7.5, "high", 7.0), (-2.0, "low", -1.0)])
+    breaches = alerts.select("price", "breach", "fence")
+    assert_rows(breaches, [(7.5, "high", 7.0), (-2.0, "low", -1.0)])
 
 
 def test_a_silence_is_alerted_before_the_symbol_trades_again(spark, inbox, tmp_path):

@@ -41,7 +41,8 @@ def test_only_earlier_minutes_of_arrival_make_a_trade_late(spark, either_join):
 
 
 def test_offset_gaps_stay_within_a_partition(spark):
-    records = [topic_record(None, offset, arrived=n) for n, offset in enumerate((65535, 65536, 70000))]
+    offsets = (65535, 65536, 70000)
+    records = [topic_record(None, offset, arrived=n) for n, offset in enumerate(offsets)]
     assert_rows(
         gaps.offset_gaps(records_frame(spark, [*records, topic_record(None, 5, partition_no=1)])),
         [("t", 0, 65537, 69999, 4463, at(1), at(2))],
@@ -75,10 +76,11 @@ def test_the_top_key_of_a_shard_breaks_ties_by_code_point(spark):
 
 def test_the_longest_silence_is_found_within_and_across_seconds_and_days(spark):
     received = {1: [0.1, 0.35, 0.4], 2: [0, 1.5, 2], 3: [0, 599, 90_000.5], 4: [3, 3], 5: [8]}
+    contents = (match(price=None), {"type": "error"}, "{")
     messages = [
         message(content, received=seconds, connection_id=connection)
         for connection, moments in received.items()
-        for seconds, content in zip(moments, (match(price=None), {"type": "error"}, "{"), strict=False)
+        for seconds, content in zip(moments, contents, strict=False)
     ]
     assert_rows(
         transport.connection_health(frame(spark, schemas.FEED_MESSAGE, messages)),

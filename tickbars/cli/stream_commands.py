@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tickbars.functions.times import MINUTE
 from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, DEFAULT_WIDTH_SECONDS
 from tickbars.schemas import BAR, BAR_KEY, FEED_MESSAGE
 from tickbars.sinks.archive import BarArchive
+from tickbars.sinks.dynamo import DynamoStore, open_table
 from tickbars.sinks.keyed_table import KeyedTable, bar_store
 from tickbars.sources.capture_files import stream_capture_lines
 from tickbars.sources.streams import folder_stream
@@ -33,9 +35,11 @@ _LATENESS = option(
 
 
 def _bar_job_options(parser: ArgumentParser) -> None:
+    store = parser.add_mutually_exclusive_group(required=True)
+    store.add_argument("--store", metavar="PATH", help="keyed store of live bars")
+    store.add_argument("--dynamo", nargs=2, metavar=("TABLE", "REGION"), help="DynamoDB instead")
     for add in (
         _ARCHIVE,
-        path("store", "keyed store of live bars"),
         path("intake", "folder for the quarantine and the tallies of trades"),
         _WIDTH,
         _LATENESS,
@@ -161,7 +165,7 @@ def running_profile(spark: SparkSession, args: Namespace) -> None:
 def _bar_job(args: Namespace) -> BarJob:
     return BarJob(
         BarArchive(args.archive),
-        bar_store(args.store),
+        bar_store(args.store) if args.store else DynamoStore(partial(open_table, *args.dynamo)),
         args.intake,
         shown_bars=args.show,
         width_seconds=args.width,

@@ -23,5 +23,5 @@ def if_quoted(value: Column, json_text: Column, field: str) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """The number that the text spells in decimals. A bare cast would also take ``NaN`` or ``1d``."""
+    """The number that the text spells in decimals. A bare cast would also take ``0x1p3``."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))

@@ -1,4 +1,4 @@
-"""The names of a traded product: ``ABC-USD`` at the exchange, ``ABCUSD`` here, ``ABC`` on screen."""
+"""The names of a product: ``ABC-USD`` at the exchange, ``ABCUSD`` here, ``ABC`` on screen."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -11,6 +11,7 @@ from tickbars.operators.decoding import is_usable, validate_records
 from tickbars.operators.duplicates import first_copies, surplus_copies
 from tickbars.operators.outliers import is_outlier, join_fences, price_fences
 from tickbars.schemas import CAPTURED_TRADE, TRADE
+from tickbars.session import concurrently
 from tickbars.workspace import materialize, persisted, save_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ class Validation:
 
 
 def validate(records: DataFrame, trades_path: str, quarantine_path: str) -> Validation:
-    """Write valid topic or shard records as typed trades, and the others untouched with a reason."""
+    """Write valid topic or shard records as typed trades, and the rest untouched with a reason."""
     valid = F.isnull("reason")
     checked = (
         validate_records(records)
@@ -55,15 +56,24 @@ def build_clean_bars(
     complete = is_usable() & F.isnotnull("trade_id")
     candidates = trades.where(complete)
     firsts = materialize(first_copies(candidates), "first-copies")
-    fenced = join_fences(firsts, price_fences(firsts))
+    spark = trades.sparkSession
+    fenced, surplus = concurrently(
+        spark,
+        lambda: join_fences(firsts, price_fences(firsts)),
+        lambda: surplus_copies(candidates, firsts),
+    )
     removed = {
         "incomplete": trades.where(~complete.eqNullSafe(True)).withColumn("copies", F.lit(1)),
-        "duplicate": surplus_copies(candidates, firsts),
+        "duplicate": surplus,
         "outlier": fenced.where(is_outlier()).withColumn("copies", F.lit(1)),
     }
     incomplete, duplicate, outlier = (
         rows.select(*CAPTURED_TRADE.names, "copies", F.lit(reason).alias("reason"))
         for reason, rows in removed.items()
     )
-    save_table(incomplete.union(duplicate).union(outlier), quarantine_path)
-    return save_table(build_bars(fenced.where(~is_outlier()), width_seconds), bars_path)
+    bars, _ = concurrently(
+        spark,
+        lambda: save_table(build_bars(fenced.where(~is_outlier()), width_seconds), bars_path),
+        lambda: save_table(incomplete.union(duplicate).union(outlier), quarantine_path),
+    )
+    return bars

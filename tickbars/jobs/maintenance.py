@@ -9,7 +9,7 @@ from tickbars.operators.decoding import is_usable
 from tickbars.operators.history import merge_bars
 from tickbars.operators.reconciling import due_items
 from tickbars.schemas import BAR, BAR_KEY
-from tickbars.sinks.archive import DATE_COLUMN, BarArchive
+from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.keyed_table import KeyedTable
 from tickbars.workspace import checkpoint_measuring
 
@@ -28,11 +28,11 @@ def compact_archive(bars: DataFrame, archive: BarArchive) -> None:
     fingerprint = F.struct(F.count("*"), F.bit_xor(F.xxhash64(*BAR.names)))
     distinct, expected = checkpoint_measuring(
         bars.dropDuplicates(list(BAR_KEY)),
-        dates=F.collect_set(F.unix_date(utc_date("window_start"))),
+        dates=F.collect_set(utc_date("window_start")),
         fingerprint=fingerprint,
     )
     archive.replace_dates(distinct)
-    (found,) = _on_dates(archive.read(spark), expected["dates"]).agg(fingerprint).first()
+    (found,) = archive.read(spark, expected["dates"]).agg(fingerprint).first()
     if tuple(found) != tuple(expected["fingerprint"]):
         raise BarsLostError(
             f"{archive.path} should hold {expected['fingerprint'][0]} bars for the dates written, "
@@ -50,9 +50,9 @@ def backfill_archive(trades: DataFrame, archive: BarArchive) -> DataFrame:
     archive.recover(spark)
     rebuilt, touched = checkpoint_measuring(
         build_bars(trades.where(is_usable())),
-        dates=F.collect_set(F.unix_date(utc_date("window_start"))),
+        dates=F.collect_set(utc_date("window_start")),
     )
-    archive.replace_dates(merge_bars(_on_dates(archive.read(spark), touched["dates"]), rebuilt))
+    archive.replace_dates(merge_bars(archive.read(spark, touched["dates"]), rebuilt))
     return rebuilt
 
 
@@ -64,7 +64,3 @@ def repair_store(bars: DataFrame, store: KeyedTable) -> DataFrame:
     if measured["items"]:
         store.upsert(due)
     return due
-
-
-def _on_dates(archived: DataFrame, epoch_days: list[int]) -> DataFrame:
-    return archived.where(F.unix_date(DATE_COLUMN).isin(epoch_days))

@@ -9,6 +9,7 @@ from tickbars.operators import profiling
 from tickbars.operators.decoding import captured_trades
 from tickbars.operators.duplicates import distinct_trade_ids
 from tickbars.operators.outliers import outlier_counts
+from tickbars.session import concurrently
 from tickbars.sources.capture_files import read_capture_lines
 from tickbars.workspace import checkpoint, materialize, save_table
 
@@ -46,14 +47,22 @@ def profile_capture(spark: SparkSession, capture_path: str, output_path: str) ->
     line is a record of nulls, and an empty capture gives a profile of no records.
     """
     trades = materialize(captured_trades(read_capture_lines(spark, capture_path)), "capture")
-    ids = checkpoint(distinct_trade_ids(trades))
-    stats = save_table(profiling.symbol_stats(trades, ids), f"{output_path}/symbol_stats")
-    fences = save_table(outlier_counts(trades), f"{output_path}/fences")
-    nulls = save_table(profiling.null_report(trades), f"{output_path}/nulls")
+
+    def save_stats() -> tuple[DataFrame, DataFrame]:
+        ids = checkpoint(distinct_trade_ids(trades))
+        return ids, save_table(profiling.symbol_stats(trades, ids), f"{output_path}/symbol_stats")
+
+    (ids, stats), fences, nulls, lag = concurrently(
+        spark,
+        save_stats,
+        lambda: save_table(outlier_counts(trades), f"{output_path}/fences"),
+        lambda: save_table(profiling.null_report(trades), f"{output_path}/nulls"),
+        lambda: checkpoint(profiling.capture_lag(trades)),
+    )
     figures = profiling.side_by_side(
         [],
         profiling.overview(trades),
-        profiling.capture_lag(trades),
+        lag,
         ids.agg(_total("unique_keys")),
         fences.agg(_total("outliers")),
         nulls.agg(_total("nulls")),

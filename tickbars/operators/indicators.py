@@ -4,6 +4,8 @@ No window spans a symbol's whole history. Each covers one day, plus a copy of as
 the day before as the indicator looks back.
 """
 
+import math
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -97,19 +99,13 @@ def _with_exponential_mean(bars: DataFrame, span: int) -> DataFrame:
     )
     days = solved.groupBy("symbol", "bar_date").agg(
         F.count("*").alias("bars"),
+        F.min_by("close", "window_start").alias("first_close"),
         F.struct(
-            F.min_by("close", "window_start").alias("first_close"),
             F.max_by("fresh", "window_start").alias("fresh"),
             F.min("fading").alias("fading"),
         ).alias("day"),
     )
-    in_order = Window.partitionBy("symbol").orderBy("bar_date")
-    opening = F.aggregate(
-        F.collect_list("day").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first("day.first_close").over(in_order),
-        lambda mean, day: day["fresh"] + day["fading"] * mean,
-    )
-    openings = days.select("symbol", "bar_date", "bars", opening.alias("opening"))
+    openings = _opening_means(days, memory=math.ceil(math.log(sys.float_info.min, 1 - gain)))
     return (
         GroupSummary.of(openings, ["symbol", "bar_date"], weight="bars")
         .join_to(solved)
@@ -117,6 +113,30 @@ def _with_exponential_mean(bars: DataFrame, span: int) -> DataFrame:
     )
 
 
+def _opening_means(days: DataFrame, memory: int) -> DataFrame:
+    """The exponential mean before each day's first bar.
+
+    After ``memory`` bars a weight is too small for a double, so older days need not be folded.
+    """
+    in_order = Window.partitionBy("symbol").orderBy("bar_date")
+    remembered = Window.partitionBy("symbol").orderBy("bars_so_far").rangeBetween(-memory, 0)
+    closing = F.aggregate(
+        F.collect_list("day").over(remembered),
+        "first_close",
+        lambda mean, day: day["fresh"] + day["fading"] * mean,
+    )
+    history = {
+        "bars_so_far": F.sum("bars").over(in_order),
+        "first_close": F.first("first_close").over(in_order),
+    }
+    opening = F.coalesce(F.lag("closing").over(in_order), "first_close")
+    return (
+        days.withColumns(history)
+        .withColumn("closing", closing)
+        .select("symbol", "bar_date", "bars", opening.alias("opening"))
+    )
+
+
 def daily_volatility(bars: DataFrame) -> DataFrame:
     """Per symbol and date: realised volatility, and the deepest fall from a peak of that date."""
     peak = F.max("close").over(minutes_back(0).rowsBetween(Window.unboundedPreceding, 0))
@@ -154,7 +174,7 @@ def volume_spikes(bars: DataFrame) -> DataFrame:
 
 
 def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
-    """Each hour's strongest risers and fallers. Copies change no open or close, so they may stay."""
+    """Each hour's strongest risers and fallers. Copies change no open or close, so they stay."""
     moves = (
         bars.where(F.isnotnull("symbol") & is_positive("open") & is_positive("close"))
         .groupBy("symbol", floor_time("window_start", HOUR).alias("hour_start"))

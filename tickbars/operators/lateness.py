@@ -21,7 +21,7 @@ DEFAULT_ALLOWANCES_SECONDS = (0, 30, 60, 120, 300, 1800)
 def allowance_audit(
     trades: DataFrame, allowances_seconds: Sequence[int] = DEFAULT_ALLOWANCES_SECONDS
 ) -> DataFrame:
-    """For each allowance: how many of the trades would be late, and how many bars would miss one."""
+    """For each allowance: how many trades would be late, and how many bars would miss one."""
     late = {seconds: f"late_after_{seconds}" for seconds in allowances_seconds}
     bars = (
         _overdue_pieces(trades)

@@ -9,10 +9,12 @@ from tickbars.operators.summaries import GroupSummary
 from tickbars.workspace import checkpoint
 
 # Positions that agree but for this many low bits share a block. The last pass has one block.
-_BLOCK_BITS = (16, 40, None)
+_BLOCK_BITS = (16, 32, 48, None)
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each group's rows from 1 in the given order. Keys must not be null.
 
     A range sort cuts every group into slices of even size, and each slice learns from the sizes of
@@ -44,8 +46,8 @@ def with_next(
     position and the ``carry`` columns; it is null for the group's last row.
 
     Rows first meet their neighbours within a block of 65,536 positions. Only a block's two edge
-    rows go on to meet those of other blocks, in a wider block, so every window is bounded however
-    dense or sparse the positions are.
+    rows go on to meet those of other blocks, in a block 65,536 times as wide. So no window has
+    more than 131,072 rows, however dense or sparse the positions are.
     """
     at, edge = F.col(position), F.col("_edge")
     itself = F.struct(position, *carry)

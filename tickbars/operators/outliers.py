@@ -10,7 +10,7 @@ from tickbars.functions.times import HOUR, floor_epoch_ms
 from tickbars.operators.decoding import is_placed
 from tickbars.operators.quantiles import NARROW_VALUE_BITS, QUARTILES, quantiles
 from tickbars.operators.summaries import GroupSummary
-from tickbars.workspace import checkpoint_measuring, materialize
+from tickbars.workspace import checkpoint, checkpoint_measuring
 
 FENCE_REACH = 1.5
 
@@ -46,7 +46,7 @@ def price_histogram(trades: DataFrame, keys: Sequence[str] = ("symbol",)) -> Dat
     Prices move in ticks, so this is far smaller than the trades and spares them further passes.
     """
     counts = priced_trades(trades).groupBy(*keys, "price").agg(F.count("*").alias("trades"))
-    return materialize(counts, "price-histogram")
+    return checkpoint(counts)
 
 
 def histogram_fences(histogram: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

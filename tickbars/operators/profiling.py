@@ -1,4 +1,4 @@
-"""Data-quality figures for captured trades. Repeated rows count, and null is a symbol of its own."""
+"""Data-quality figures for captured trades. Repeats count, and null is a symbol of its own."""
 
 from collections.abc import Sequence
 from functools import reduce

@@ -116,7 +116,8 @@ def _cells_holding(
 
 
 def _read_ranks(cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
-    found = [F.min(F.when(_holds(rank), F.col("least"))).alias(name) for name, rank in ranks.items()]
+    value = F.col("least")
+    found = [F.min(F.when(_holds(rank), value)).alias(name) for name, rank in ranks.items()]
     return cells.groupBy(*keys).agg(F.max("n").alias("n"), *found)
 
 

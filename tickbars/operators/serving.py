@@ -68,7 +68,7 @@ def answer_requests(
         .agg(F.collect_list(F.struct("bar_no", *_SERVED)).alias("bars"))
         .join(asked.groupBy("symbol").count(), "symbol")
     )
-    # Requests are tiny and their answers are not, so the size of the input would give too few tasks.
+    # Requests are tiny and their answers are not, so the input's size would give too few tasks.
     tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         GroupSummary.of(charts, ["symbol"], weight="count")

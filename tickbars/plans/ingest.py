@@ -26,7 +26,8 @@ def feed_to_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = stream_table(spark, data_dir, "feed_messages")
     watchlist = read_table(spark, data_dir, "watchlist")
     sandbox.drain(feed_to_topic(messages, watchlist, topic, FeedLog(sandbox / "log")))
-    return decode_records(topic.read(spark)).select(F.col("record_key").cast("string"), *TRADE.names)
+    published = decode_records(topic.read(spark))
+    return published.select(F.col("record_key").cast("string"), *TRADE.names)
 
 
 def feed_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH fields AS (
     SELECT file_name, field.key AS field_name, field.type
     FROM ({{parts/decoded_lines}}) AS line, json_each(line.doc) AS field
-    QUALIFY row_number() OVER (PARTITION BY file_name, line_no, field.key ORDER BY field.id DESC) = 1
+    QUALIFY field.id = max(field.id) OVER (PARTITION BY file_name, line_no, field.key)
 )
 SELECT
     field_name,

@@ -6,7 +6,9 @@ WITH RECURSIVE trims AS (
     UNION ALL
     SELECT symbol, rounds + 1, total, inside
     FROM (
-        SELECT *, [p FOR p IN prices IF p BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)] AS inside
+        SELECT
+            *,
+            [p FOR p IN prices IF p BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)] AS inside
         FROM (
             SELECT *, prices[(len(prices) + 3) // 4] AS q1, prices[(3 * len(prices) + 3) // 4] AS q3
             FROM trims

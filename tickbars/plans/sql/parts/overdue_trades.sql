@@ -7,7 +7,8 @@ fronts AS (
     SELECT
         arrival_minute,
         max(max(trade_time))
-            OVER (ORDER BY arrival_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front_ms
+            OVER (ORDER BY arrival_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS front_ms
     FROM arrivals
     GROUP BY arrival_minute
 )

@@ -21,6 +21,7 @@ from tickbars.streaming import console, quality, trades
 from tickbars.streaming.bar_job import BarJob, archiving
 from tickbars.streaming.feed_jobs import FeedLog, feed_to_bars
 from tickbars.streaming.recordings import run_by_arrival
+from tickbars.streaming.runner import BatchReport
 from tickbars.streaming.silence import SilenceWatch
 
 # When the recovery drill stops the job: in the middle of a minute, during the midnight rush.
@@ -72,9 +73,15 @@ def topic_bars_restart(
     sandbox = Sandbox(spark, "restart-drill")
     job = BarJob(BarArchive(sandbox / "archive"))
     recorded = read_table(spark, data_dir, "topic_records")
+
+    def run_and_stop() -> list[BatchReport]:
+        return sandbox.drain(job.outputs(folder_stream(spark, sandbox / "topic", TOPIC_RECORD)))
+
     for arrived in (F.col("arrived_at") < stop_at, F.col("arrived_at") >= stop_at):
         recorded.where(arrived).write.parquet(sandbox / "topic", mode="append")
-        sandbox.drain(job.outputs(folder_stream(spark, sandbox / "topic", TOPIC_RECORD)))
+        run_and_stop()
+    if any(report.input_rows for report in run_and_stop()):
+        raise RuntimeError("the resumed job read records that it had already processed")
     return job.archive.read(spark).select(*BAR.names).drop("window_end", "avg_price")
 
 

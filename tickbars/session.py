@@ -1,8 +1,11 @@
-"""The Spark session of the command line, and scoped changes to a session's settings."""
+"""Starting a session, changing its settings for a while, and running its actions side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -12,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with several outputs would push its own compiled code out of the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -34,3 +39,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results in order.
+
+    One step's small stages then leave no cores idle. Their jobs keep the caller's job group.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

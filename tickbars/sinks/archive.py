@@ -1,6 +1,8 @@
 """The archive of final bars: Parquet, with a folder per UTC date."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
@@ -27,11 +29,12 @@ class BarArchive:
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All bars with their ``bar_date``. A filter on that column skips whole folders."""
+    def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
+        """The bars with their ``bar_date``. Given ``dates``, only those folders are read."""
         if not Folder(spark, self.path).exists():
             return empty_frame(spark, _DATED_BAR)
-        return spark.read.schema(_DATED_BAR).parquet(self.path)
+        bars = spark.read.schema(_DATED_BAR).parquet(self.path)
+        return bars if dates is None else bars.where(bars[DATE_COLUMN].isin(list(dates)))
 
     def replace_dates(self, bars: DataFrame) -> None:
         """Make these bars the whole content of their dates; they may derive from this archive.

@@ -18,7 +18,9 @@ from tickbars.workspace import save_table
 MAX_CALL_RECORDS, MAX_CALL_BYTES = 500, 5 * 2**20
 
 # An accepted record, with the size of the call that first carried it and how often it was refused.
-RECEIPT = T.StructType([*SHARD_RECORD, *record(call_size=T.IntegerType(), refusals=T.IntegerType())])
+RECEIPT = T.StructType(
+    [*SHARD_RECORD, *record(call_size=T.IntegerType(), refusals=T.IntegerType())]
+)
 
 Record = tuple[str, bytes]
 Placement = tuple[str, str]
@@ -28,7 +30,7 @@ class ShardClient(Protocol):
     """A connection to a sharded stream."""
 
     def put(self, stream_name: str, records: list[Record]) -> list[Placement | None]:
-        """Offer (key, payload) pairs. Each gets its (shard, sequence number), or None if refused."""
+        """Offer (key, payload) pairs. Each gets a (shard, sequence number), or None if refused."""
 
 
 class KinesisClient:

@@ -22,7 +22,11 @@ def folder_stream(
 
 
 def file_stream(
-    spark: SparkSession, path: str, file_format: str, schema: StructType, files_per_batch: int | None
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType,
+    files_per_batch: int | None,
 ) -> DataFrame:
     """Stream files, oldest first and each once. ``path`` may also be a single file."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -42,7 +46,8 @@ class KafkaSource:
     topic: str
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = True
-    extra_options: Mapping[str, str] = field(default_factory=dict)
+    extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def options(self) -> dict[str, str]:
         return {
@@ -54,7 +59,9 @@ class KafkaSource:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_records(spark.readStream.load(format="kafka", **self.options()))
+        """The records, in offset ranges small enough that a busy partition takes many tasks."""
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.as_records(reader.load(format=self.connector, **self.options()))
 
     @staticmethod
     def as_records(delivered: DataFrame) -> DataFrame:
@@ -77,6 +84,7 @@ class KinesisSource:
     region: str
     starting_position: str = "LATEST"
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kinesis"
 
     def options(self) -> dict[str, str]:
         return {
@@ -88,7 +96,9 @@ class KinesisSource:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_records(spark.readStream.load(format="kinesis", **self.options()))
+        """The records, spread out first so that no single task has to decode a busy shard."""
+        records = self.as_records(spark.readStream.load(format=self.connector, **self.options()))
+        return records.repartition("sequence_number")
 
     @staticmethod
     def as_records(delivered: DataFrame) -> DataFrame:

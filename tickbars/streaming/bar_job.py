@@ -1,4 +1,4 @@
-"""The main job: from topic or shard records to an archive of final bars and a store of live ones."""
+"""The main job: from streamed records to an archive of final bars and a store of live ones."""
 
 from dataclasses import dataclass
 
@@ -18,6 +18,7 @@ from tickbars.operators.decoding import usable_trades, validate_records
 from tickbars.schemas import record
 from tickbars.sinks.archive import DATE_COLUMN, BarArchive, with_bar_date
 from tickbars.sinks.batches import Batch, append_batch, read_batches
+from tickbars.sinks.dynamo import DynamoStore
 from tickbars.sinks.keyed_table import KeyedTable
 from tickbars.streaming.console import show_changed_bars
 from tickbars.streaming.latency import observe_arrivals
@@ -47,7 +48,7 @@ class BarJob:
     """
 
     archive: BarArchive | None = None
-    store: KeyedTable | None = None
+    store: KeyedTable | DynamoStore | None = None
     intake: str | None = None
     shown_bars: int = 0
     width_seconds: int = DEFAULT_WIDTH_SECONDS

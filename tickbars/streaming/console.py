@@ -21,7 +21,9 @@ def show_changed_bars(bars: DataFrame, batch: Batch, rows: int = SHOWN_BARS) ->
     bars.orderBy(F.desc("window_start"), "symbol").show(rows, truncate=False)
 
 
-def bar_monitor(records: DataFrame, history_path: str | None = None, rows: int = SHOWN_BARS) -> Output:
+def bar_monitor(
+    records: DataFrame, history_path: str | None = None, rows: int = SHOWN_BARS
+) -> Output:
     """Show changed bars batch by batch; with ``history_path``, also keep every change there."""
 
     def show(bars: DataFrame, batch: Batch) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import MINUTE
+from tickbars.functions.times import MINUTE, from_epoch_ms
 from tickbars.operators.bars import (
     DEFAULT_LATENESS_SECONDS,
     DEFAULT_WIDTH_SECONDS,
@@ -24,9 +24,12 @@ def without_resends(trades: DataFrame, memory_seconds: int) -> DataFrame:
     dropped as late, first copies too. Trades without an id are told apart by their content.
     """
     content = F.when(F.isnull("trade_id"), F.struct("trade_time", "price", "quantity"))
+    # The first watermark is the epoch itself, which would make a trade time of 0 late at once.
+    event_ms = F.when(F.col("trade_time") == 0, 1).otherwise(F.col("trade_time"))
     return (
-        with_event_time(thin_copies(trades), memory_seconds)
-        .withColumn("content", content)
+        thin_copies(trades)
+        .withColumns({"event_time": from_epoch_ms(event_ms), "content": content})
+        .withWatermark("event_time", f"{memory_seconds} seconds")
         .dropDuplicatesWithinWatermark([*TRADE_KEY, "content"])
         .drop("content")
     )
