@@ -9,10 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tickbars.operators.ordering import number_rows, with_next
-from tickbars.operators.quantiles import interpolated_quantiles, quantiles, values_at_ranks
+from tickbars.operators.ordering import number_places, with_next, with_places
+from tickbars.operators.quantiles import (
+    interpolated_quantiles,
+    quantiles,
+    rough_quantiles,
+    values_at_ranks,
+)
 from tickbars.operators.summaries import BROADCAST_BYTES_SETTING, GroupSummary
 from tickbars.session import default_settings
+from tickbars.workspace import checkpoint
 
 CHANCE = random.Random(11)
 GROUPS = {
@@ -51,6 +57,12 @@ def test_interpolated_quantiles_equal_numpy(spark):
     )
 
 
+def test_rough_quantiles_are_right_to_their_bits(spark):
+    wide = grouped_frame(spark, {"wide": GROUPS["wide"]})
+    found = rough_quantiles(wide, ["key"], "x", {"upper": 90}, bits=4).first()
+    assert found.upper == pytest.approx(sorted(GROUPS["wide"])[899], rel=2**-3)
+
+
 def test_weights_count_as_repeats_and_longs_stay_exact(spark):
     histogram = spark.createDataFrame(pa.table({"x": [-3, 2**60 + 1, 2**60], "times": [50, 1, 49]}))
     found = quantiles(histogram, [], "x", {"a": 50, "b": 99, "c": 100}, weight="times")
@@ -79,8 +91,9 @@ def test_a_hot_group_is_not_shuffled_when_its_summary_is_too_large_to_broadcast(
 def test_rows_are_numbered_across_slices(spark, either_join):
     groups = {"hot": random.Random(1).sample(range(10**6), 900), "cold": [5, 3], "": [7]}
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(grouped_frame(spark, groups), ["key"], ["x"], "place")
-        assert numbered.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+        placed = checkpoint(with_places(grouped_frame(spark, groups), ["key"], ["x"], "place"))
+    assert placed.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+    numbered = number_places(placed, ["key"], "place", "number").drop("place")
     assert_rows(
         numbered, [(key, x, n) for key, xs in groups.items() for n, x in enumerate(sorted(xs), 1)]
     )

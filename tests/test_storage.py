@@ -1,6 +1,7 @@
 import pickle
 from contextlib import nullcontext
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
@@ -183,9 +184,14 @@ def test_differences_are_found_and_only_missing_or_stale_items_are_repaired(spar
     assert closes == [Decimal("2.67")] * 4 + [1, None, 1]
 
 
-def test_intermediate_results_lie_in_the_configured_shared_folder(spark):
-    saved = workspace.materialize(pairs(spark, ("a", 1)), "test")
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in saved.inputFiles())
+def test_an_intermediate_table_lies_in_the_shared_folder_and_only_it_is_removed(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    workspace.save_table(pairs(spark, ("a", 1)), workspace.new_folder(spark, "test"))
+    before = data_files(shared)
+    with workspace.materialized(pairs(spark, ("b", 2)), "test") as saved:
+        assert_rows(saved, [("b", 2)])
+        assert data_files(shared).keys() > before.keys()
+    assert data_files(shared) == before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

@@ -19,7 +19,7 @@ from tickbars.sinks.keyed_table import bar_store
 from tickbars.sinks.shards import KinesisClient, RehearsalClient, ShardStream
 from tickbars.sources.capture_files import read_capture_lines
 from tickbars.streaming.bar_job import BarJob
-from tickbars.workspace import materialize, save_table
+from tickbars.workspace import materialized, save_table
 
 command = options.Commands()
 
@@ -65,7 +65,8 @@ def capture_to_shards(spark: SparkSession, args: Namespace) -> None:
 @command(_CAPTURE, path("output", "table of bars to overwrite"), _QUARANTINE)
 def clean_bars(spark: SparkSession, args: Namespace) -> None:
     """Build bars from capture files without incomplete, repeated or outlying trades."""
-    build_clean_bars(materialize(_trades(spark, args), "capture"), args.output, args.quarantine)
+    with materialized(_trades(spark, args), "capture") as trades:
+        build_clean_bars(trades, args.output, args.quarantine)
 
 
 @command(path("source", "Parquet bars to read, such as a stream's archive"), _ARCHIVE)

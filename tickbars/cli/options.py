@@ -40,7 +40,7 @@ class Commands:
 
 def option(name: str, meaning: str, **details: Any) -> Options:
     """A single option; ``details`` go to ``add_argument``."""
-    shown = f"{meaning} (default: %(default)s)" if "default" in details else meaning
+    shown = f"{meaning} (default: %(default)s)" if details.get("default") else meaning
     return lambda parser: parser.add_argument(name, help=shown, **details)
 
 

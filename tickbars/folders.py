@@ -1,5 +1,9 @@
 """Folders on any file system that Spark can write to: local disks, HDFS and object stores."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARK = "_SUCCESS"
@@ -42,6 +46,16 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """Make a new folder of a random name inside this one, and remove just that afterwards."""
+        child = self._path_type(self._path, f"{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
     def mark(self, name: str) -> None:
         """Leave an empty file of this name."""
         self._files.createNewFile(self._path_type(self._path, name))

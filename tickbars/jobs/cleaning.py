@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.operators.bars import DEFAULT_WIDTH_SECONDS, build_bars
@@ -12,7 +12,7 @@ from tickbars.operators.duplicates import first_copies, surplus_copies
 from tickbars.operators.outliers import is_outlier, join_fences, price_fences
 from tickbars.schemas import CAPTURED_TRADE, TRADE
 from tickbars.session import concurrently
-from tickbars.workspace import materialize, persisted, save_table
+from tickbars.workspace import materialized, persisted, save_table
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +53,28 @@ def build_clean_bars(
     All other rows go to the quarantine as ``incomplete``, ``duplicate`` or ``outlier``. Its
     ``copies`` and the bars' ``trade_count`` add up to the rows of the input.
     """
+    spark = trades.sparkSession
     complete = is_usable() & F.isnotnull("trade_id")
     candidates = trades.where(complete)
-    firsts = materialize(first_copies(candidates), "first-copies")
-    spark = trades.sparkSession
-    fenced, surplus = concurrently(
-        spark,
-        lambda: join_fences(firsts, price_fences(firsts)),
-        lambda: surplus_copies(candidates, firsts),
-    )
-    removed = {
-        "incomplete": trades.where(~complete.eqNullSafe(True)).withColumn("copies", F.lit(1)),
-        "duplicate": surplus,
-        "outlier": fenced.where(is_outlier()).withColumn("copies", F.lit(1)),
-    }
-    incomplete, duplicate, outlier = (
-        rows.select(*CAPTURED_TRADE.names, "copies", F.lit(reason).alias("reason"))
-        for reason, rows in removed.items()
-    )
-    bars, _ = concurrently(
-        spark,
-        lambda: save_table(build_bars(fenced.where(~is_outlier()), width_seconds), bars_path),
-        lambda: save_table(incomplete.union(duplicate).union(outlier), quarantine_path),
-    )
+    with materialized(first_copies(candidates), "first-copies") as firsts:
+        fenced, surplus = concurrently(
+            spark,
+            lambda: join_fences(firsts, price_fences(firsts)),
+            lambda: surplus_copies(candidates, firsts),
+        )
+        removed = (
+            _set_aside(trades.where(~complete.eqNullSafe(True)), "incomplete", F.lit(1))
+            .union(_set_aside(surplus, "duplicate", F.col("copies")))
+            .union(_set_aside(fenced.where(is_outlier()), "outlier", F.lit(1)))
+        )
+        bars, _ = concurrently(
+            spark,
+            lambda: save_table(build_bars(fenced.where(~is_outlier()), width_seconds), bars_path),
+            lambda: save_table(removed, quarantine_path),
+        )
     return bars
+
+
+def _set_aside(trades: DataFrame, reason: str, copies: Column) -> DataFrame:
+    verdict = copies.alias("copies"), F.lit(reason).alias("reason")
+    return trades.select(*CAPTURED_TRADE.names, *verdict)

@@ -11,7 +11,7 @@ from tickbars.operators.duplicates import distinct_trade_ids
 from tickbars.operators.outliers import outlier_counts
 from tickbars.session import concurrently
 from tickbars.sources.capture_files import read_capture_lines
-from tickbars.workspace import checkpoint, materialize, save_table
+from tickbars.workspace import checkpoint, materialized, save_table
 
 _LAG_FIGURES = ("avg_lag_ms", *profiling.LAG_PERCENTILES)
 
@@ -46,7 +46,14 @@ def profile_capture(spark: SparkSession, capture_path: str, output_path: str) ->
     The text is parsed once; every figure is then read from the columns that it needs. A corrupt
     line is a record of nulls, and an empty capture gives a profile of no records.
     """
-    trades = materialize(captured_trades(read_capture_lines(spark, capture_path)), "capture")
+    lines = read_capture_lines(spark, capture_path)
+    with materialized(captured_trades(lines), "capture") as trades:
+        return profile_trades(trades, output_path)
+
+
+def profile_trades(trades: DataFrame, output_path: str) -> CaptureProfile:
+    """Profile captured trades that are already typed and cheap to read, such as a Parquet table."""
+    spark = trades.sparkSession
 
     def save_stats() -> tuple[DataFrame, DataFrame]:
         ids = checkpoint(distinct_trade_ids(trades))

@@ -11,7 +11,7 @@ from tickbars.functions import first_true
 from tickbars.functions.numbers import is_positive
 from tickbars.functions.times import HOUR, from_epoch_ms, period_no
 from tickbars.operators.decoding import is_placed
-from tickbars.operators.quantiles import NARROW_VALUE_BITS, QUARTILES, quantiles
+from tickbars.operators.quantiles import QUARTILES, rough_quantiles
 from tickbars.operators.summaries import GroupSummary
 from tickbars.schemas import CAPTURED_TRADE
 
@@ -22,6 +22,8 @@ LEAST_SPREADS = {"price_move": 0.001, "size": 0.25, "lag": 0.25}
 ANOMALY_THRESHOLD, TOP_SCORE = 6.0, 1000.0
 
 _NORMAL_IQR = 1.349
+# Price levels are found to about 0.01% and quartiles of features to 0.5%, in one pass each.
+_LEVEL_BITS, _FEATURE_BITS = 14, 8
 
 
 def anomaly_features(trades: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def anomaly_features(trades: DataFrame) -> DataFrame:
     keys = ["symbol", "hour"]
     hourly = trades.withColumn("hour", period_no(from_epoch_ms("trade_time"), HOUR))
     priced = hourly.where(is_placed() & is_positive("price"))
-    levels = quantiles(priced, keys, "price", {"level": 50}, coarse_bits=NARROW_VALUE_BITS)
+    levels = rough_quantiles(priced, keys, "price", {"level": 50}, _LEVEL_BITS)
     return (
         GroupSummary.of(levels, keys, weight="n")
         .join_to(hourly, "left")
@@ -55,7 +57,7 @@ def fit_usual_behaviour(features: DataFrame) -> DataFrame:
         for figure, value in (("centre", F.col("median")), ("spread", spread)):
             figures.append(F.max(F.when(F.col("feature") == name, value)).alias(f"{name}_{figure}"))
     return (
-        quantiles(values, ["symbol", "feature"], "value", QUARTILES)
+        rough_quantiles(values, ["symbol", "feature"], "value", QUARTILES, _FEATURE_BITS)
         .groupBy("symbol")
         .agg(F.max("n").alias("trades"), *figures)
     )

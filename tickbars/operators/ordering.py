@@ -6,34 +6,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.operators.summaries import GroupSummary
-from tickbars.workspace import checkpoint
 
+# A monotonically increasing id counts the rows of a task in its low bits, and tasks above them.
+_PLACE_BITS = 33
 # Positions that agree but for this many low bits share a block. The last pass has one block.
 _BLOCK_BITS = (16, 32, 48, None)
 
 
-def number_rows(
+def with_places(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 in the given order. Keys must not be null.
+    """Sort the rows and give each a place: a number that rises within its group, with gaps.
 
-    A range sort cuts every group into slices of even size, and each slice learns from the sizes of
-    the earlier ones where to start counting. The only window runs over one row per slice.
+    The range sort cuts a large group into slices of even size, one per task.
     """
-    sliced = checkpoint(
-        frame.orderBy(*keys, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-    slices = sliced.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
+    return frame.orderBy(*keys, *order).withColumn(name, F.monotonically_increasing_id())
+
+
+def number_places(
+    placed: DataFrame, keys: Sequence[str], place: str, name: str, parts: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows from 1 without gaps, from the saved result of ``with_places``.
+
+    Within a slice, places have no gaps. So each slice only has to learn from the sizes of the
+    earlier ones where to start counting, and no row is sorted again. If the rows come from several
+    sorts, ``parts`` tells those apart and orders them. Keys must not be null.
+    """
+    slice_order = [*parts, "_slice"]
+    sliced = placed.withColumn("_slice", F.shiftright(place, _PLACE_BITS))
+    slices = sliced.groupBy(*keys, *slice_order).agg(
+        F.count("*").alias("_rows"), F.max(place).alias("_last_place")
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(*slice_order))
     shifts = slices.withColumn("_shift", rows_so_far - F.col("_last_place"))
     return (
-        GroupSummary.of(shifts, [*keys, "_slice"], weight="_rows")
+        GroupSummary.of(shifts, [*keys, *slice_order], weight="_rows")
         .join_to(sliced)
-        .select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(name))
+        .select(*placed.columns, (F.col(place) + F.col("_shift")).alias(name))
     )
 
 

@@ -37,10 +37,18 @@ def quantiles(
     """Per group: ``n``, and for each named percent p the value at rank n*p/100, rounded up.
 
     Keys must not be null and values must be finite. A row counts ``weight`` times, or once. The
-    frame is read two or three times, so materialize it if it is costly.
+    frame is read two or three times, so checkpoint it if it is costly.
     """
-    ranks = {name: F.expr(f"(n * {percent} + 99) div 100") for name, percent in percents.items()}
-    return values_at_ranks(frame, keys, value, ranks, weight, coarse_bits)
+    return values_at_ranks(frame, keys, value, _ranks_of(percents), weight, coarse_bits)
+
+
+def rough_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bits: int
+) -> DataFrame:
+    """``quantiles`` from the first pass alone, so right only to this many significant bits."""
+    rows, ranks = _weighted_values(frame, keys, value, None), _ranks_of(percents)
+    cells = _cells_holding(_in_one_cell(rows), keys, _round_to_bits(_clamped(), bits), ranks)
+    return _read_ranks(cells, keys, ranks)
 
 
 def interpolated_quantiles(
@@ -70,13 +78,9 @@ def values_at_ranks(
 
     Each rank is an expression of ``n``.
     """
-    rows = frame.select(
-        *keys, F.col(value).alias("value"), (F.col(weight) if weight else F.lit(1)).alias("weight")
-    )
-    candidates = rows.withColumns(
-        {"cell": F.lit(0.0), "below": F.lit(0), "n": F.lit(None).cast("long")}
-    )
-    fine = _round_to_bits(_clamp(F.col("value").cast("double")), _FINE_BITS)
+    rows = _weighted_values(frame, keys, value, weight)
+    candidates = _in_one_cell(rows)
+    fine = _round_to_bits(_clamped(), _FINE_BITS)
     for cell in (_round_to_bits(fine, coarse_bits), fine):
         kept = GroupSummary.of(
             _cells_holding(candidates, keys, cell, ranks),
@@ -92,6 +96,22 @@ def values_at_ranks(
     return _read_ranks(_cells_holding(candidates, keys, F.col("value"), ranks), keys, ranks)
 
 
+def _ranks_of(percents: Mapping[str, int]) -> dict[str, Column]:
+    return {name: F.expr(f"(n * {percent} + 99) div 100") for name, percent in percents.items()}
+
+
+def _weighted_values(
+    frame: DataFrame, keys: Sequence[str], value: str, weight: str | None
+) -> DataFrame:
+    times = F.col(weight) if weight else F.lit(1)
+    return frame.select(*keys, F.col(value).alias("value"), times.alias("weight"))
+
+
+def _in_one_cell(rows: DataFrame) -> DataFrame:
+    """Where the search starts: one cell, with no values ``below`` it and ``n`` still unknown."""
+    return rows.withColumns({"cell": F.lit(0.0), "below": F.lit(0), "n": F.lit(None).cast("long")})
+
+
 def _cells_holding(
     candidates: DataFrame, keys: Sequence[str], part: Column, ranks: Mapping[str, Column]
 ) -> DataFrame:
@@ -125,7 +145,9 @@ def _holds(rank: Column) -> Column:
     return (rank - F.col("below")).between(1, F.col("size"))
 
 
-def _clamp(value: Column) -> Column:
+def _clamped() -> Column:
+    """The value as a double that is small enough for ``_round_to_bits`` not to overflow."""
+    value = F.col("value").cast("double")
     return F.greatest(F.least(value, F.lit(_LARGEST_SPLITTABLE)), F.lit(-_LARGEST_SPLITTABLE))
 
 

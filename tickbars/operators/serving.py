@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import change_pct, direction
 from tickbars.functions.symbols import display_label, product_symbol
-from tickbars.operators.ordering import number_rows
+from tickbars.operators.ordering import number_places, with_places
 from tickbars.operators.summaries import GroupSummary
+from tickbars.workspace import checkpoint
 
 ChartRange = Literal["earliest", "latest"]
 
@@ -128,7 +129,8 @@ def symbol_directory(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every traded or listed symbol with its number of records, numbered in code point order."""
     traded = trades.where(F.isnotnull("symbol")).groupBy("symbol").count()
     known = traded.join(listed_symbols(watchlist), "symbol", "full")
-    return number_rows(known, [], ["symbol"], "sort_no").select(
+    placed = checkpoint(with_places(known, [], ["symbol"], "place"))
+    return number_places(placed, [], "place", "sort_no").select(
         "symbol",
         "sort_no",
         display_label("symbol").alias("label"),

@@ -64,7 +64,7 @@ def capture_to_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(sandbox / "topic")
     republish.capture_to_topic(spark, sandbox / "capture", topic, sandbox / "quarantine")
     fields = [name for name in CAPTURED_TRADE.names if name != "symbol"]
-    return decode_records(topic.read(spark), fields).select(
+    return decode_records(topic.read_numbered(spark), fields).select(
         F.col("record_key").cast("string"), "send_order", *fields
     )
 

@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.folders import Folder
-from tickbars.operators.ordering import number_rows
+from tickbars.operators.ordering import number_places, with_places
 from tickbars.schemas import record
 from tickbars.sinks.batches import Batch, append_batch, read_batches
-from tickbars.workspace import new_folder
+from tickbars.workspace import checkpoint, scratch_folder
 
-KEYED_RECORD = record(record_key=T.BinaryType(), payload=T.BinaryType(), send_order=T.LongType())
+KEYED_RECORD = record(record_key=T.BinaryType(), payload=T.BinaryType(), record_offset=T.LongType())
 
 
 def keyed_records(trades: DataFrame, value: Column, order: Sequence[str]) -> DataFrame:
-    """Records with the symbol as key, and in ``send_order`` their place among that key's."""
+    """Records with the symbol as key, whose ``record_offset`` rises in the given order."""
     records = trades.select(
         F.col("symbol").cast("binary").alias("record_key"),
         value.cast("binary").alias("payload"),
         *order,
     )
-    return number_rows(records, ["record_key"], order, "send_order").select(*KEYED_RECORD.names)
+    return with_places(records, ["record_key"], order, "record_offset").select(*KEYED_RECORD.names)
 
 
 class Topic(Protocol):
@@ -43,9 +43,13 @@ class FolderTopic:
         append_batch(records.withColumn("arrived_at", F.current_timestamp()), self.path, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records. Those of one key are in order by ``run``, ``batch_id``, ``send_order``."""
+        """All records, each with the batch that published it."""
         return read_batches(spark, self.path, KEYED_RECORD)
 
+    def read_numbered(self, spark: SparkSession) -> DataFrame:
+        """All records, each with ``send_order``: its position among those of its key, from 1."""
+        return _with_send_order(self.read(spark), parts=["run", "batch_id"])
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -70,23 +74,28 @@ class KafkaTopic:
         }
 
     def publish(self, records: DataFrame, batch: Batch) -> None:
-        for wave in self._waves(records):
-            self.send(
-                wave.repartition("record_key")
-                .sortWithinPartitions("send_order")
-                .select(F.col("record_key").alias("key"), F.col("payload").alias("value"))
-            )
+        saved = checkpoint(records)
+        if saved.count() <= self.records_per_wave:
+            self._send_wave(saved)
+            return
+        spark = records.sparkSession
+        wave = F.expr(f"(send_order - 1) div {self.records_per_wave}")
+        with scratch_folder(spark, "waves") as path:
+            _with_send_order(saved).withColumn("wave", wave).write.parquet(path, partitionBy="wave")
+            for number in range(len(Folder(spark, path).names("wave="))):
+                self._send_wave(spark.read.schema(KEYED_RECORD).parquet(f"{path}/wave={number}"))
 
     def send(self, messages: DataFrame) -> None:
         """Write rows of ``key`` and ``value``, each partition in its order."""
         messages.write.save(format="kafka", mode="append", **self.options())
 
-    def _waves(self, records: DataFrame) -> list[DataFrame]:
-        if records.where(F.col("send_order") > self.records_per_wave).isEmpty():
-            return [records]
-        spark = records.sparkSession
-        path = new_folder(spark, "waves")
-        wave = F.expr(f"(send_order - 1) div {self.records_per_wave}")
-        records.withColumn("wave", wave).write.parquet(path, partitionBy="wave")
-        count = len(Folder(spark, path).names("wave="))
-        return [spark.read.schema(KEYED_RECORD).parquet(f"{path}/wave={n}") for n in range(count)]
+    def _send_wave(self, records: DataFrame) -> None:
+        self.send(
+            records.repartition("record_key")
+            .sortWithinPartitions("record_offset")
+            .select(F.col("record_key").alias("key"), F.col("payload").alias("value"))
+        )
+
+
+def _with_send_order(records: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
+    return number_places(records, ["record_key"], "record_offset", "send_order", parts)

@@ -8,7 +8,7 @@ from tickbars.folders import Folder
 from tickbars.functions.times import period_no
 from tickbars.sources.streams import folder_stream
 from tickbars.streaming.runner import BatchReport, Output, RunSettings, run
-from tickbars.workspace import new_folder
+from tickbars.workspace import scratch_folder
 
 # A batch reads one period only, so its files are made finely splittable to keep all cores busy.
 _ROW_GROUP_BYTES = 4 * 2**20
@@ -27,13 +27,15 @@ def run_by_arrival(
     checkpoints for one period after another, and closes what it can after the last.
     """
     spark = records.sparkSession
-    path = new_folder(spark, "arrivals")
     dated = records.withColumn("period", period_no("arrived_at", period_seconds))
-    dated.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy="period")
-    periods = sorted(int(name.partition("=")[2]) for name in Folder(spark, path).names("period="))
     reports = []
-    for period in periods:
-        stream = folder_stream(spark, f"{path}/period={period}", records.schema)
-        settings = RunSettings(checkpoints, trigger=None, close_when_idle=period == periods[-1])
-        reports += run(spark, job(stream), settings)
+    with scratch_folder(spark, "arrivals") as path:
+        writer = dated.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(path, partitionBy="period")
+        folders = Folder(spark, path).names("period=")
+        periods = sorted(int(name.removeprefix("period=")) for name in folders)
+        for period in periods:
+            stream = folder_stream(spark, f"{path}/period={period}", records.schema)
+            settings = RunSettings(checkpoints, trigger=None, close_when_idle=period == periods[-1])
+            reports += run(spark, job(stream), settings)
     return reports

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
-The folder is the one named by ``spark.checkpoint.dir``. Nothing here deletes from it: give it an
-expiry rule, as for any checkpoint folder.
+The folder is the one named by ``spark.checkpoint.dir``. Give it an expiry rule: a result that is
+still lazy when a function returns keeps its checkpoints there.
 """
 
 import tempfile
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickbars.folders import Folder
 from tickbars.session import default_settings
 
 
@@ -39,17 +40,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tickbars/{purpose}-{unique_name()}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path in the shared folder. What is written to it is removed when the block ends."""
+    with Folder(spark, f"{shared_folder(spark)}/tickbars").temporary_child(purpose) as made:
+        yield f"{made}/data"
+
+
+@contextmanager
+def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A large frame, computed once as Parquet, so that each pass in the block reads few columns."""
+    with scratch_folder(frame.sparkSession, purpose) as path:
+        yield save_table(frame, path)
+
+
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it read back."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large frame once, as Parquet, so that later passes read only their columns."""
-    return save_table(frame, new_folder(frame.sparkSession, purpose))
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, keeping its partitions as they are."""
     shared_folder(frame.sparkSession)
