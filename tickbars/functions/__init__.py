@@ -1,5 +1,9 @@
 """Column expressions, built from Spark's own functions and safe under ANSI mode."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions)
+
+
 def first_true(**conditions: Column) -> Column:
     """The name of the first condition that holds, or null if none does."""
     return F.coalesce(*[F.when(holds, F.lit(name)) for name, holds in conditions.items()])

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.functions import any_of
 from tickbars.functions.numbers import finite
 from tickbars.operators.summaries import GroupSummary
 from tickbars.schemas import CAPTURED_TRADE, TRADE, TRADE_KEY
@@ -68,7 +69,7 @@ def distinct_trade_ids(trades: DataFrame) -> DataFrame:
 
 def duplicate_report(trades: DataFrame) -> DataFrame:
     """Per symbol: how many rows are repeats, and how many trades have copies that disagree."""
-    disagree = F.array_contains(F.array(*map(_varies, TRADE_CONTENT)), True)
+    disagree = any_of(map(_varies, TRADE_CONTENT))
     per_trade = (
         with_finite_numbers(trades)
         .groupBy(*TRADE_KEY)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickbars.functions import any_of
 from tickbars.functions.numbers import finite, is_finite
 from tickbars.functions.times import MINUTE, floor_time, period_no, utc_date
 from tickbars.schemas import BAR, BAR_KEY
@@ -39,13 +40,12 @@ def rule_breaches(bars: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), *[finite(F.first(name)).alias(name) for name in AMOUNTS]
     )
     low, high, volume = F.col("low"), F.col("high"), F.col("volume")
-    required = F.array(*[F.isnull(name) for name in AMOUNTS if name != "vwap"])
+    missing = any_of(F.isnull(name) for name in AMOUNTS if name != "vwap")
     inner = ("open", "close", "vwap", "avg_price")
     rules = {
         "no_symbol": F.isnull("symbol"),
         "repeated": F.col("copies") > 1,
-        "missing_value": F.array_contains(required, True)
-        | (F.isnull("vwap") & ~volume.eqNullSafe(0)),
+        "missing_value": missing | (F.isnull("vwap") & ~volume.eqNullSafe(0)),
         "non_positive_price": low <= 0,
         "negative_volume": volume < 0,
         "outside_range": (low - F.least(*inner) > _RANGE_TOLERANCE * F.abs(low))
@@ -66,9 +66,8 @@ def merge_bars(existing: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def merge_origins(existing: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The key of each rebuilt bar, and its ``origin``: ``replaced`` or ``inserted``."""
     replaced = existing.select(*BAR_KEY).distinct().withColumn("origin", F.lit("replaced"))
-    return rebuilt.select(*BAR_KEY).join(replaced, list(BAR_KEY), "left").fillna(
-        "inserted", ["origin"]
-    )
+    origins = rebuilt.select(*BAR_KEY).join(replaced, list(BAR_KEY), "left")
+    return origins.fillna({"origin": "inserted"})
 
 
 def roll_up(bars: DataFrame, widths_minutes: Sequence[int]) -> DataFrame:

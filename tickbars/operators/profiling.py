@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.functions import any_of
 from tickbars.functions.numbers import is_finite
 from tickbars.operators.duplicates import distinct_trade_ids, with_finite_numbers
 from tickbars.operators.outliers import outlier_counts
@@ -134,7 +135,7 @@ def quality_scores(trades: DataFrame, by_symbol: bool = True) -> DataFrame:
 
     ``score`` grants the points for completeness in full; ``measured_score`` makes them earned.
     """
-    complete = reduce(Column.__and__, map(F.isnotnull, TRADE.names))
+    complete = ~any_of(map(F.isnull, TRADE.names))
     counts = [
         with_finite_numbers(trades)
         .groupBy("symbol")

@@ -132,7 +132,7 @@ def _cells_holding(
         "least",
         "greatest",
     )
-    return placed.where(F.array_contains(F.array(*map(_holds, ranks.values())), True))
+    return placed.where(F.exists(F.array(*ranks.values()), _holds))
 
 
 def _read_ranks(cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickbars.functions import any_of
 from tickbars.workspace import checkpoint, checkpoint_measuring
 
 BROADCAST_BYTES_SETTING = "spark.tickbars.broadcastBytes"
@@ -63,7 +64,7 @@ class GroupSummary:
         if how == "inner":
             return joined
         # Rows with a null key match nothing, and may be a hot group of their own.
-        keyless = rows.where(F.array_contains(F.array(*map(F.isnull, self.keys)), True))
+        keyless = rows.where(any_of(map(F.isnull, self.keys)))
         return joined.unionByName(keyless, allowMissingColumns=True)
 
 
