@@ -17,10 +17,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
-            # These three only shorten the many tiny jobs of the tests.
+            # These two only shorten the many tiny jobs of the tests.
             "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with a half-hour offset and summer time shows up any reliance on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",

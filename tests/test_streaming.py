@@ -70,6 +70,14 @@ def test_the_bar_job_resumes_in_mid_minute_and_loses_no_record(spark, inbox, job
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+def test_a_new_checkpoint_may_not_take_over_an_archive(spark, inbox, archive, tmp_path):
+    inbox.send(trade(0), trade(90))
+    inbox.drain(BarJob(archive).outputs(inbox.stream()))
+    elsewhere = RunSettings(str(tmp_path / "new-checkpoints"), trigger=None)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run(spark, BarJob(archive).outputs(inbox.stream()), elsewhere)
+
+
 def test_a_bar_is_not_final_a_millisecond_early(spark, inbox, archive):
     inbox.send(trade(0), trade(89.999), trade(500, price=None))
     inbox.drain(BarJob(archive).outputs(inbox.stream()))

@@ -79,7 +79,8 @@ class BarJob:
     def late_trades(self, spark: SparkSession) -> DataFrame:
         """How many trades came too late for each archived window, and in which batch of the intake.
 
-        Whatever a window received beyond the trades in its archived bars was dropped.
+        Whatever a window received beyond the trades in its archived bars was dropped. If the job
+        ran with ``drop_resends``, that includes the resent copies.
         """
         bars = self.archive.read(spark)
         archived = bars.groupBy("window_start").agg(F.sum("trade_count").alias("archived"))

@@ -62,7 +62,11 @@ class RunSettings:
 
 @dataclass(frozen=True)
 class Output:
-    """One streaming query of a job. ``writer`` is given the name of the checkpoint's run."""
+    """One streaming query of a job.
+
+    ``writer`` is given the name of the run: one that is chosen when the query first starts, and
+    stays the same for as long as its checkpoint lives.
+    """
 
     name: str
     writer: Callable[[str], DataStreamWriter]
@@ -72,8 +76,14 @@ class Output:
         cls, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     ) -> "Output":
         """Append each final row exactly once to a Parquet table."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return cls(name, lambda run: writer.partitionBy(*partition_by))
+
+        def writer(run: str) -> DataStreamWriter:
+            # Spark would take a new checkpoint's batches for ones it has written, and skip them.
+            if _first_claim(Folder(rows.sparkSession, f"{path}/_run"), run) != run:
+                raise ValueError(f"{path} belongs to another checkpoint; use that or a new table")
+            return rows.writeStream.format("parquet").options(path=path).partitionBy(*partition_by)
+
+        return cls(name, writer)
 
     @classmethod
     def upserting(cls, name: str, rows: DataFrame, table: KeyedTable) -> "Output":
@@ -197,7 +207,8 @@ def running(
         with _STARTING, default_settings(spark, _stream_defaults(spark, settings)):
             for output in outputs:
                 location = f"{settings.checkpoints}/{output.name}"
-                writer = output.writer(_run_name(spark, location)).trigger(**trigger)
+                run_name = _first_claim(Folder(spark, f"{location}/run"), unique_name())
+                writer = output.writer(run_name).trigger(**trigger)
                 job.queries[output.name] = writer.start(checkpointLocation=location)
         yield job
     finally:
@@ -222,9 +233,8 @@ def _stream_defaults(spark: SparkSession, settings: RunSettings) -> dict[str, st
     return {**_STATE_SETTINGS, **idle, **_LOCAL_DISK_SETTINGS, **cores}
 
 
-def _run_name(spark: SparkSession, checkpoint: str) -> str:
-    """A name that is chosen at a checkpoint's first start and lives as long as the checkpoint."""
-    names = Folder(spark, f"{checkpoint}/run")
-    if not names.names():
-        names.mark(unique_name())
-    return names.names()[0]
+def _first_claim(folder: Folder, name: str) -> str:
+    """Leave the name in the folder if it holds none yet, and return the one that it holds."""
+    if not folder.names():
+        folder.mark(name)
+    return folder.names()[0]
