@@ -1,15 +1,19 @@
 """Properties of the plans that results do not show, but that decide the cost at scale."""
 
+import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import bar, bars_frame
+from tests.rows import arrow_table, bar, bars_frame, topic_record
 from tickbars.operators import serving
 from tickbars.operators.bars import store_items
 from tickbars.plans.catalog import all_queries
+from tickbars.schemas import TOPIC_RECORD
 from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.keyed_table import bar_store
+from tickbars.sources.tables import read_for_decoding
 
 
 @pytest.fixture
@@ -92,3 +96,12 @@ def test_reading_some_dates_of_the_archive_skips_the_other_folders(spark, plan_o
     one_date = archive.read(spark, dates=[bar(10)["window_start"].date()])
     assert one_date.count() == 1
     assert re.search(r"PartitionFilters: \[.*bar_date", plan_of(one_date))
+
+
+def test_only_a_table_with_too_few_splits_is_shuffled_for_decoding(spark, plan_of, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for megabytes, shuffled in ((0, False), (3, cores > 2), (2 * cores, False)):
+        records = [topic_record(os.urandom(2**20)) for _ in range(megabytes)]
+        pq.write_table(arrow_table(TOPIC_RECORD, records), tmp_path / "topic_records.parquet")
+        plan = plan_of(read_for_decoding(spark, str(tmp_path), "topic_records"))
+        assert ("Exchange" in operators(plan)) == shuffled

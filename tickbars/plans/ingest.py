@@ -14,7 +14,7 @@ from tickbars.sinks.capture_files import restore_capture_files, restore_capture_
 from tickbars.sinks.shards import RehearsalClient, ShardStream
 from tickbars.sinks.topic import FolderTopic
 from tickbars.sources.capture_files import read_capture_lines
-from tickbars.sources.tables import read_table, stream_table
+from tickbars.sources.tables import read_for_decoding, read_table, stream_table
 from tickbars.streaming.feed_jobs import FeedLog, feed_to_capture, feed_to_topic
 from tickbars.workspace import new_folder, save_table
 
@@ -40,20 +40,20 @@ def feed_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sound matches as typed trades, each with the message that it came from."""
-    normalised = feed.normalise_messages(read_table(spark, data_dir, "feed_messages"))
+    normalised = feed.normalise_messages(read_for_decoding(spark, data_dir, "feed_messages"))
     return feed.accepted_trades(normalised).select("message_id", *CAPTURED_TRADE.names)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the feed messages that cannot be turned into trades, each with the reason."""
-    normalised = feed.normalise_messages(read_table(spark, data_dir, "feed_messages"))
+    normalised = feed.normalise_messages(read_for_decoding(spark, data_dir, "feed_messages"))
     saved = save_table(feed.rejected_messages(normalised), new_folder(spark, "feed-quarantine"))
     return saved.select("message_id", "connection_id", "reason")
 
 
 def feed_control_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's subscription confirmations and errors, for the operator's log."""
-    messages = read_table(spark, data_dir, "feed_messages")
+    messages = read_for_decoding(spark, data_dir, "feed_messages")
     return feed.control_messages(feed.classify_messages(messages))
 
 
@@ -81,14 +81,14 @@ def capture_to_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topic_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as a typed trade with its event time and its place in the log."""
-    trades = with_event_time(decode_records(read_table(spark, data_dir, "topic_records")))
+    trades = with_event_time(decode_records(read_for_decoding(spark, data_dir, "topic_records")))
     return trades.select(*TOPIC_POSITION, *TRADE.names, "event_time")
 
 
 def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split topic records into typed trades and a quarantine, and list the rejected ones."""
     sandbox = Sandbox(spark, "topic-validation")
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_for_decoding(spark, data_dir, "topic_records")
     quarantine = validate(records, sandbox / "trades", sandbox / "quarantine").quarantine
     payload_bytes = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
     return quarantine.select(*TOPIC_POSITION, "reason", payload_bytes.alias("payload_bytes"))

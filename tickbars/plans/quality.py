@@ -8,7 +8,7 @@ from tickbars.models import trade_anomalies
 from tickbars.operators import census, duplicates, gaps, outliers, profiling, sketches, trimming
 from tickbars.plans.sandbox import Sandbox
 from tickbars.sinks.capture_files import restore_capture_files
-from tickbars.sources.tables import read_table
+from tickbars.sources.tables import read_for_decoding, read_table
 from tickbars.workspace import new_folder, save_table
 
 
@@ -25,7 +25,7 @@ def capture_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that the capture files really hold."""
-    return census.field_census(read_table(spark, data_dir, "capture_lines"))
+    return census.field_census(read_for_decoding(spark, data_dir, "capture_lines"))
 
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.operators import gaps, lateness, reconciling, transport
 from tickbars.operators.decoding import usable_trades
-from tickbars.sources.tables import read_table
+from tickbars.sources.tables import read_for_decoding, read_table
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_records")
+    return read_for_decoding(spark, data_dir, "topic_records")
 
 
 def _shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "shard_records")
+    return read_for_decoding(spark, data_dir, "shard_records")
 
 
 def topic_shard_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +37,19 @@ def late_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that the broker lost."""
-    return gaps.offset_gaps(_topic(spark, data_dir))
+    return gaps.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's throughput and bursts, minute by minute."""
-    return transport.topic_throughput(_topic(spark, data_dir))
+    return transport.topic_throughput(read_table(spark, data_dir, "topic_records"))
 
 
 def shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load on each shard, and the symbol that makes it hot."""
-    return transport.shard_load(_shards(spark, data_dir))
+    return transport.shard_load(read_table(spark, data_dir, "shard_records"))
 
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed connection's traffic, errors and longest silence."""
-    return transport.connection_health(read_table(spark, data_dir, "feed_messages"))
+    return transport.connection_health(read_for_decoding(spark, data_dir, "feed_messages"))
