@@ -30,6 +30,13 @@ NOT_ONE_OBJECT = [
 ]
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
 def lines_frame(spark, *texts, file_name="f"):
     rows = [{"file_name": file_name, "line_text": text} for text in texts]
     return frame(spark, schemas.CAPTURE_LINE, rows)
@@ -48,6 +55,22 @@ def test_anything_but_one_whole_object_gives_only_nulls(spark):
     )
 
 
+def test_damaged_text_is_an_object_exactly_if_python_says_so(spark):
+    sound = r'{"symbol": "\u00c9", "price": 1.5, "trade_id": ["7", {"a": 1}], "other": {"b": [2]}}'
+    texts = [
+        sound[:cut] + inserted + sound[cut + removed :]
+        for cut in range(len(sound))
+        for removed in (0, 1, 5, len(sound))
+        for inserted in ("", *'"\\,:{}[]x0\t')
+    ]
+    objects = [text for text in texts if is_json_object(text)]
+    lines = lines_frame(spark, *texts)
+    decoded = decoding.decode_lines(lines).where("decodable")
+    assert_rows(decoded.select("line_text"), [(text,) for text in objects])
+    fields = sum(len(json.loads(text)) for text in objects)
+    assert_rows(field_census(lines).groupBy().sum("records"), [(fields,)])
+
+
 def test_a_mistyped_field_is_null_and_the_others_are_kept(spark):
     wrong = {
         "symbol": [12, -1.5, True, {"a": 1}, ["A"], float("nan")],

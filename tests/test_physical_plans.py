@@ -44,9 +44,9 @@ def test_trades_are_hashed_and_not_sorted_before_their_first_shuffle(plan_of, na
 
 
 @pytest.mark.parametrize("name", ["decode_topic_trades", "feed_trades", "capture_schema_census"])
-def test_each_text_is_parsed_once_and_without_python(plan_of, name):
+def test_fields_are_parsed_once_and_without_python(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(ArrayType") == 1
+    assert len(re.findall(r"from_json\(ArrayType\((?!StructType\(\))", plan)) == 1
     assert not re.search("Python|Arrow|Pandas", " ".join(operators(plan)))
 
 

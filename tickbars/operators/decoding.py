@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickbars.functions import first_true
+from tickbars.functions import any_of, first_true
 from tickbars.functions.json_values import if_quoted, utf8_text
 from tickbars.functions.numbers import finite, is_finite
 from tickbars.functions.times import from_epoch_ms, is_epoch_ms
@@ -27,8 +27,9 @@ def with_json_object(
     is then taken out by a generator, because filters cannot be pushed below one. Behind a plain
     projection, each filter on a field would parse the text again.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(framed, T.ArrayType(layout), {"allowSingleQuotes": "false"})
+    elements = _elements(text, layout)
+    if isinstance(layout, T.StructType):
+        elements = _unless_damaged(elements, text, layout.names)
     whole = (F.size("_elements") == 2) & F.get("_elements", 1).isNull()
     return (
         frame.withColumn("_elements", elements)
@@ -100,3 +101,23 @@ def usable_trades(records: DataFrame) -> DataFrame:
 def trade_json(fields: Sequence[str] = tuple(TRADE.names)) -> Column:
     """The JSON text of a typed trade, with exactly these fields."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _elements(text: Column, layout: T.DataType) -> Column:
+    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    return F.from_json(framed, T.ArrayType(layout), {"allowSingleQuotes": "false"})
+
+
+def _unless_damaged(elements: Column, text: Column, fields: Sequence[str]) -> Column:
+    """Make the parsed object null if its text has broken syntax inside one of the wanted fields.
+
+    The parser takes such a fault for a mistyped field. So a text that gave a null, and only such a
+    text, is parsed again with no field wanted, where the fault fails it as a whole.
+    """
+    sound = _elements(text, T.StructType()).isNotNull()
+
+    def checked(element: Column, index: Column) -> Column:
+        gave_null = any_of(element[field].isNull() for field in fields)
+        return F.when((index > 0) | ~gave_null | sound, element)
+
+    return F.transform(elements, checked)
