@@ -1,6 +1,7 @@
 """Writing capture files: JSON lines with one captured trade each."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickbars.operators.decoding import trade_json
 from tickbars.schemas import CAPTURED_TRADE
@@ -15,11 +16,16 @@ def append_captured_trades(trades: DataFrame, path: str, batch: Batch) -> None:
 def restore_capture_files(lines: DataFrame, path: str) -> None:
     """Turn a table of capture lines back into files, in a folder per ``file_name``.
 
-    Nothing is shuffled, so a file that spans several input splits comes out in several parts.
+    Folders are named by a hash, which any file system accepts. Nothing is shuffled, so a file that
+    spans several input splits comes out in several parts.
     """
-    lines.sortWithinPartitions("file_name", "line_no").select(
-        "file_name", "line_text"
-    ).write.partitionBy("file_name").text(path)
+    (
+        lines.withColumn("file", F.xxhash64("file_name"))
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line_text")
+        .write.partitionBy("file")
+        .text(path)
+    )
 
 
 def restore_capture_in_order(lines: DataFrame, path: str) -> None:
