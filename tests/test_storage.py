@@ -194,6 +194,14 @@ def test_an_intermediate_table_lies_in_the_shared_folder_and_only_it_is_removed(
     assert data_files(shared) == before
 
 
+def test_a_table_is_overwritten_but_no_other_folder(spark, tmp_path):
+    for value in (1, 2):
+        saved = workspace.save_table(pairs(spark, ("a", value)), str(tmp_path / "table"))
+    with pytest.raises(ValueError, match="no table to overwrite"):
+        workspace.save_table(pairs(spark, ("a", 3)), str(tmp_path))
+    assert_rows(saved, [("a", 2)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

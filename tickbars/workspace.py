@@ -55,7 +55,13 @@ def materialized(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it read back."""
+    """Overwrite a Parquet table and return it read back.
+
+    Spark would wipe whatever lies at a mistyped path, so anything but its own files is refused.
+    """
+    names = Folder(frame.sparkSession, path).names()
+    if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
+        raise ValueError(f"{path} is no table to overwrite: it holds {foreign[0]}")
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
