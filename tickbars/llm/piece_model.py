@@ -1,6 +1,6 @@
 """A SentencePiece model file: its pieces, their scores, and how it prepares a text."""
 
-import re
+import itertools
 import struct
 from collections.abc import Iterator
 
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from tickbars.llm.arrays import binary_column, flat_bytes, offsets_of
-from tickbars.llm.word_cache import SPACE, before_spaces, nowhere
+from tickbars.llm.word_cache import SEPARATORS, SPACE, between
 
 SPACE_MARK = "▁"
 # Values and field numbers of the file's protocol buffer format.
@@ -51,9 +51,7 @@ class PieceModel:
         self.byte_ids = {
             int(self.pieces[n][1:-1], 16): n for n, kind in enumerate(self.kinds) if kind == BYTE
         }
-        # Words can be encoded apart unless some piece reaches from one into the next.
-        spans_words = any(re.search("[^ ] ", piece) for piece in self.ids)
-        self.cuts = nowhere if spans_words else before_spaces
+        self.cuts = between(self._pre_token_bounds())
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         """Normalise texts as the library does before it looks for pieces."""
@@ -64,6 +62,15 @@ class PieceModel:
         led = (np.diff(offsets) > 0) & self.adds_space
         return binary_column(np.insert(data, offsets[:-1][led], SPACE), offsets + offsets_of(led))
 
+    def _pre_token_bounds(self) -> np.ndarray:
+        """The byte pairs with a separator that no piece holds, nor any run of unknown characters."""
+        known = SEPARATORS & [bool(self.byte_ids) or chr(value) in self.ids for value in range(256)]
+        bounds = known[:, None] | known
+        held = {pair for piece in self.ids for pair in itertools.pairwise(piece.encode())}
+        for pair in held:
+            bounds[pair] = False
+        return bounds
+
 
 def library_for_prepared_text(content: bytes) -> sentencepiece.SentencePieceProcessor:
     """The library with normalisation off. In a protocol buffer, an appended setting overrides."""

@@ -32,10 +32,11 @@ _PIECE_ENDS = ""
 def count_tokens(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: the ``keep`` columns, ``n_pre_tokens``, ``n_tokens`` and ``log_probability``.
 
-    A pre-token is a word with the spaces before it. The last two columns describe the most
-    probable segmentation under ``piece_log_probabilities``; among equally probable ones, that with
-    the longer last piece. No begin or end id is counted. A character without a piece counts as its
-    bytes if the model has byte pieces; otherwise a run of them is one token.
+    Pre-tokens end beside spaces and punctuation, wherever no piece could reach across. The last
+    two columns describe the most probable segmentation under ``piece_log_probabilities``; among
+    equally probable ones, that with the longer last piece. No begin or end id is counted. A
+    character without a piece counts as its bytes if the model has byte pieces; otherwise a run of
+    them is one token.
 
     A null or empty text counts 0, and a text of any length counts in full. Every row gets its
     result, whatever its id, also a repeated one. No rows give no rows.

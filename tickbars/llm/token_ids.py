@@ -2,7 +2,6 @@
 
 import itertools
 import os
-import re
 from collections.abc import Callable
 from functools import partial
 
@@ -16,8 +15,9 @@ from tickbars.llm.vocabularies import read_vocabulary
 from tickbars.llm.word_cache import SPACE, WordCache, nowhere
 
 _WORDS_AT_ONCE = 4096
-# A tokenizer that looks across spaces splits this text differently as a whole and word by word.
-_PROBE = " It's one of the  12 345 (Élan) 'll ... in a\n\n b \t c 中 文 ́x ! ? end  "
+# Every three of these in a row make the text on which a way of cutting is tried out.
+_PROBE_PARTS = (" ", "\n", "\t", "\u00a0", "a", "Bc", "é", "中", "\u0301", "12", ".", ",", "!", "'s")
+_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class TextEncoder:
@@ -33,7 +33,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        cuts = _after_words if _works_word_by_word(tokenizer) else nowhere
+        cuts = next(cuts for cuts in (_around_words, _after_words, nowhere) if _suits(tokenizer, cuts))
         self._words = WordCache(partial(_encode_words, tokenizer), cuts)
         self._end_id = end_id
 
@@ -60,26 +60,48 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
 
 
 def _after_words(data: np.ndarray) -> np.ndarray:
-    """Cut before a space unless the character before it may be white space too.
+    """Cut before a space unless the character before it may be white space too."""
+    return (data == SPACE) & _follows_print(data)
+
+
+def _around_words(data: np.ndarray) -> np.ndarray:
+    """Also cut around a lone line break, and between an ASCII letter and punctuation."""
+    follows_print, is_break = _follows_print(data), data == ord("\n")
+    cut = ((data == SPACE) | is_break) & follows_print
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    cut[1:] |= (is_break & follows_print)[:-1] & is_letter[1:]
+    cut[1:] |= is_letter[:-1] & _PUNCTUATION.take(data[1:])
+    return cut
+
+
+def _follows_print(data: np.ndarray) -> np.ndarray:
+    """Where the character before is surely no white space.
 
     In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1 to E3.
     """
-    cut = data == SPACE
-    cut[1:] &= data[:-1] > SPACE
-    cut[2:] &= data[:-2] != 0xC2
-    cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return cut
+    follows = np.zeros(len(data), bool)
+    follows[1:] = data[:-1] > SPACE
+    follows[2:] &= data[:-2] != 0xC2
+    follows[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    return follows
+
 
+def _suits(tokenizer: Tokenizer, cuts: Callable[[np.ndarray], np.ndarray]) -> bool:
+    """Whether the cuts leave the tokenizer's special tokens and its pre-tokens as they are."""
 
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(one.rstrip or " " in one.content for one in added):
-        return False
+    def parts_of(text: str) -> list[str]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return [str(part, "utf-8") for part in np.split(data, np.flatnonzero(cuts(data)))]
 
     def pre_tokens(text: str) -> list[str]:
         if tokenizer.normalizer is not None:
             text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is None:
+            return [text]
         return [pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    words = re.split(r"(?<=\S)(?= )", _PROBE)
-    return pre_tokens(_PROBE) == [pre_token for word in words for pre_token in pre_tokens(word)]
+    for added in tokenizer.get_added_tokens_decoder().values():
+        if len(parts_of(added.content + " " * added.rstrip)) > 1:
+            return False
+    probe = "".join(itertools.chain.from_iterable(itertools.product(_PROBE_PARTS, repeat=3)))
+    return pre_tokens(probe) == [one for part in parts_of(probe) for one in pre_tokens(part)]

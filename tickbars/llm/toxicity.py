@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickbars.llm.arrays import flat_lists, flat_values, owners, per_worker, short_runs
 from tickbars.llm.documents import doc_id, unicode_text
 from tickbars.llm.paired_logistic import Entries, fit_paired_logistic, sigmoid
-from tickbars.llm.word_cache import WordCache
+from tickbars.llm.word_cache import SEPARATORS, WordCache, between
 from tickbars.workspace import checkpoint
 
 # Names of groups of people. Those in one row can stand for one another in a sentence.
@@ -156,7 +156,8 @@ class TermReader:
     def __init__(self, wanted: frozenset[int] | None = None):
         self._wanted = wanted
         self._words = regex.compile(_WORD)
-        self._cache = WordCache(lambda words: list(map(self._hashes, words)))
+        after_words = between(~SEPARATORS[:, None] & SEPARATORS)
+        self._cache = WordCache(lambda words: list(map(self._hashes, words)), after_words)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         lists = []

@@ -8,16 +8,23 @@ import pyarrow as pa
 from tickbars.llm.arrays import binary_column, flat_bytes, short_runs
 
 SPACE = 0x20
+# The bytes that are whole characters, but neither letters nor digits.
+SEPARATORS = np.array([value < 128 and not chr(value).isalnum() for value in range(256)])
 _CACHE_BYTES = 96 * 2**20
 # What a dictionary entry and its two objects take besides their content.
 _ENTRY_BYTES = 130
 
 
-def before_spaces(data: np.ndarray) -> np.ndarray:
-    """Cut before each run of spaces, so that a word carries the spaces that lead it."""
-    cut = data == SPACE
-    cut[1:] &= data[:-1] != SPACE
-    return cut
+def between(pairs: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Cuts between two bytes a and b wherever ``pairs[a, b]`` is true."""
+    by_both_bytes = pairs.T.ravel()
+
+    def cuts(data: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data), bool)
+        cut[1:] = by_both_bytes.take(np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=1))
+        return cut
+
+    return cuts
 
 
 def nowhere(data: np.ndarray) -> np.ndarray:
@@ -35,7 +42,7 @@ class WordCache:
     def __init__(
         self,
         translate: Callable[[list[str]], list[bytes]],
-        cuts: Callable[[np.ndarray], np.ndarray] = before_spaces,
+        cuts: Callable[[np.ndarray], np.ndarray],
         max_bytes: int = _CACHE_BYTES,
     ):
         self._translate, self._cuts, self._max_bytes = translate, cuts, max_bytes
