@@ -24,6 +24,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickbars.llm.anchors import Segments, anchored_segments
 from tickbars.llm.arrays import (
@@ -71,19 +73,22 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be at least 8")
     data = text_or_empty().cast("binary").alias("data")
     total_bytes = docs.agg(F.sum(F.octet_length(data))).first()[0] or 0
-    steps = _Steps(min_bytes, max(1, math.ceil(total_bytes / group_bytes)), frequent_above)
+    n_parts = max(1, math.ceil(total_bytes / group_bytes))
 
     # The three passes over ``groups`` read the same shuffle files.
     emptied = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), ""))
-    group = F.pmod(F.xxhash64(doc_id(), data), F.lit(steps.n_parts)).cast("int").alias("group")
+    group = F.pmod(F.xxhash64(doc_id(), data), F.lit(n_parts)).cast("int").alias("group")
     rows = docs.select(group, doc_id(), data, emptied.alias("document"))
     groups = rows.groupBy("group")
+    carried = rows.select("doc_id", "document").schema.toNullable()
+    cut_schema = StructType([*carried, *StructType.fromDDL(_CUT_SCHEMA)])
+    steps = _Steps(min_bytes, n_parts, frequent_above, to_arrow_schema(cut_schema))
 
     def in_buckets(messages: DataFrame, step: Callable) -> DataFrame:
         delivered = messages.groupBy("target")
         return delivered.applyInArrow(lambda key, mail: step(key, mail), _MESSAGE_SCHEMA)
 
-    def in_groups(messages: DataFrame, step: Callable, schema: str) -> DataFrame:
+    def in_groups(messages: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         delivered = groups.cogroup(messages.groupBy("target"))
         return delivered.applyInArrow(lambda key, own, mail: step(key, own, mail), schema)
 
@@ -91,8 +96,7 @@ def remove_repeated_passages(
     ratings = in_buckets(anchors, steps.rate_anchors)
     segments = in_groups(ratings, steps.send_segments, _MESSAGE_SCHEMA)
     matches = in_buckets(segments, steps.find_matches)
-    carried = rows.select("doc_id", "document").schema.toNullable().toDDL()
-    cut = in_groups(matches, steps.cut_spans, f"{carried}, {_CUT_SCHEMA}")
+    cut = in_groups(matches, steps.cut_spans, cut_schema)
 
     document = F.col("document")
     text = F.coalesce("mended", F.col("kept").cast("string"))
@@ -122,6 +126,7 @@ class _Steps:
     width: int
     n_parts: int
     frequent_above: int
+    cut_schema: pa.Schema
 
     def send_anchors(self, key: tuple, docs: pa.Table) -> pa.Table:
         """Each distinct anchor once, and apart from them how many documents have it, up to 255."""
@@ -191,7 +196,7 @@ class _Steps:
                 "kept": binary_column(group.data[stays], kept_offsets),
                 "mended": _mended_texts(group, start, end, span_offsets),
             }
-        )
+        ).cast(self.cut_schema)
 
     def _anchor_names(self, segments: Segments) -> np.ndarray:
         """The anchor's bucket in the high half, and in the low half what the bucket calls it."""
