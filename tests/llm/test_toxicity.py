@@ -45,7 +45,8 @@ def test_pairing_stops_neutral_mentions_from_being_flagged(spark):
     ]
     docs = frame(spark, [(n, text) for n, (text, _) in enumerate(texts)])
     labels = frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(texts)], LABELS)
-    probes = ["My aunt is deaf.", "My aunt is young.", "The young are vermin.", "Deaf creeps!"]
+    neutral = [f"My aunt is {term}, and her friend is {term} too." for term in ("deaf", "young")]
+    probes = [*neutral, "The young are vermin.", "Deaf creeps!"]
 
     unpaired = scores(fit_toxicity(docs, labels, Training(pairing=0)), spark, probes)
     assert unpaired[0] > 0.5 > unpaired[1]
@@ -63,7 +64,7 @@ def test_only_whole_identity_terms_are_swapped(spark):
 def test_odd_rows_and_odd_labels(spark):
     insulting = [(n, f"{prose(n, 20)} you Dimwit!") for n in range(20)]
     polite = [(n, f"{prose(n, 20)} you") for n in range(20, 99)]
-    rows = [*insulting, *polite, *odd_rows(), (300, prose(200, 40_000) + " dimwits")]
+    rows = [*insulting, *polite, *odd_rows(), (300, prose(200, 40_000) + " dimwit" * 1000)]
     labels = [(n, int(n < 20)) for n in range(204)] + [(0, 0), (None, 1), (50, None), (999, 1)]
     docs = with_clashing_columns(frame(spark, rows))
     found = fit_toxicity(docs, frame(spark, labels, LABELS)).score(docs).collect()

@@ -1,20 +1,19 @@
-"""Sparse logistic regression with a penalty on the score differences of paired inputs.
+"""Logistic regression with a penalty on the score differences of paired inputs.
 
-The inputs are sets of terms, and the sample is of bounded size. Weights are not negative, so text
-that is added to a document can never hide what is already in it.
+The sample is of bounded size, and sparse. Weights are not negative, so no choice of friendly words
+can cancel an insult.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_SWEEPS = 200
-_TOLERANCE = 1e-4
-_RIDGE = 0.02
+_MAX_SWEEPS = 41
+_TOLERANCE = 1e-3
 
 
 class Entries(NamedTuple):
-    """The non-zero entries of a matrix with one column per term."""
+    """The non-zero entries of a matrix with one column per term. Each cell has at most one."""
 
     row: np.ndarray
     term: np.ndarray
@@ -32,42 +31,42 @@ def fit_paired_logistic(
     negatives: np.ndarray,
     differences: Entries,
     pair_weights: np.ndarray,
-    sparsity: np.ndarray,
+    ridge: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """Weights w >= 0 and a bias, by coordinate descent with damped Newton steps.
 
-    Each row of ``examples`` stands for so many ``positives`` and ``negatives``. The objective is
-    their log loss + sum of pair_weight * (difference . w)^2 / 2 + sparsity . w + a slight ridge.
+    Each row of ``examples`` weighs as so many ``positives`` and ``negatives``. The objective is
+    their log loss + (sum of pair_weight * (difference . w)^2 + sum of ridge * w^2) / 2.
     """
-    n_terms = len(sparsity)
+    n_terms = len(ridge)
     example_columns, pair_columns = examples.columns(n_terms), differences.columns(n_terms)
     weights, gaps = np.zeros(n_terms), np.zeros(len(pair_weights))
     totals = positives + negatives
     bias = float(np.log(positives.sum() / negatives.sum()))
     logits = np.full(len(totals), bias)
 
-    def loss_derivatives(rows: np.ndarray | slice) -> tuple[float, float]:
+    def loss_derivatives(rows: np.ndarray | slice, values: np.ndarray) -> tuple[float, float]:
         chance = sigmoid(logits[rows])
         expected = totals[rows] * chance
-        return (expected - positives[rows]).sum(), expected @ (1 - chance) + _RIDGE
+        return (expected - positives[rows]) @ values, (expected * (1 - chance)) @ values**2
 
     def improve(term: int) -> float:
-        rows, (pairs, signs) = example_columns[term][0], pair_columns[term]
-        slope, curvature = loss_derivatives(rows)
-        slope += pair_weights[pairs] @ (gaps[pairs] * signs) + _RIDGE * weights[term]
-        newton = -(slope + sparsity[term]) / (curvature + pair_weights[pairs].sum())
-        step = max(min(newton, 1.0), -1.0, -weights[term])
+        (rows, values), (pairs, changes) = example_columns[term], pair_columns[term]
+        slope, curvature = loss_derivatives(rows, values)
+        slope += pair_weights[pairs] @ (gaps[pairs] * changes) + ridge[term] * weights[term]
+        curvature += pair_weights[pairs] @ changes**2 + ridge[term]
+        step = max(min(-slope / curvature, 0.5), -0.5, -weights[term])
         weights[term] += step
-        logits[rows] += step
-        gaps[pairs] += step * signs
+        logits[rows] += step * values
+        gaps[pairs] += step * changes
         return abs(step)
 
     for sweep in range(_MAX_SWEEPS):
-        # Most weights stay at zero, so those are only revisited now and then.
-        is_full = sweep < 5 or sweep % 10 == 0
+        # Many weights stay at zero, so those are only revisited now and then.
+        is_full = sweep < 3 or sweep % 10 == 0
         moved = max(map(improve, range(n_terms) if is_full else np.flatnonzero(weights)), default=0)
-        slope, curvature = loss_derivatives(slice(None))
-        step = float(np.clip(-slope / curvature, -1, 1))
+        slope, curvature = loss_derivatives(slice(None), np.ones(len(logits)))
+        step = float(np.clip(-slope / max(curvature, _TOLERANCE), -1, 1))
         bias += step
         logits += step
         if is_full and max(moved, abs(step)) < _TOLERANCE:

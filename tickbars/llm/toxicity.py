@@ -4,27 +4,25 @@ Abuse often names the group that it attacks, so a plain classifier learns to fla
 that group. Here each labelled sentence with an identity term is paired with copies in which the
 term is swapped for its peers, and the training penalises any change of score within a pair.
 
-The terms of a text are its words and their beginnings, which catch inflections. Spark counts all
-terms of the training sample, keeps the most telling ones, and reduces documents and pairs to
-distinct patterns of those. Only the patterns reach the solver. Scoring shuffles nothing.
+Spark counts all terms of the training sample, keeps the most telling ones, and reduces documents
+and pairs to the densities of those. Only these short vectors reach the solver. A term may take the
+more weight, the more it leans towards toxic documents (as in Wang and Manning, 2012). Scoring
+shuffles nothing.
 """
 
-import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.arrays import flat_lists, flat_values, owners, per_worker, short_runs
 from tickbars.llm.documents import doc_id, unicode_text
-from tickbars.llm.paired_logistic import Entries, fit_paired_logistic, sigmoid
-from tickbars.llm.word_cache import SEPARATORS, WordCache, between
-from tickbars.workspace import checkpoint
+from tickbars.llm.paired_logistic import Entries, fit_paired_logistic
+from tickbars.llm.terms import LETTER_RUN, distinct_terms, term_densities
+from tickbars.workspace import checkpoint_measuring
 
 # Names of groups of people. Those in one row can stand for one another in a sentence.
 IDENTITY_TERMS = (
@@ -38,30 +36,35 @@ IDENTITY_TERMS = (
     ("boys", "girls", "men", "women"),
     ("citizens", "foreigners", "immigrants", "refugees"),
 )
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
-_PREFIX_LENGTHS = (4, 5, 6)
+_SENTENCE = r"[^.!?\n]+"
 # Imagined documents without any term, so that there is a model whatever labels there are.
 _PRIOR_POSITIVES, _PRIOR_NEGATIVES = 0.1, 1.0
+# However rare they are, the toxic examples together weigh at least this share of the clean ones.
+_LEAST_TOXIC_WEIGHT = 0.5
+# A term's weight has a prior deviation of its log odds ratio over this.
+_SHRINKAGE = 3.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_examples`` bounds the sample of labelled documents, which a hash of the id draws, and
-    the number of distinct pair patterns. ``max_terms`` bounds the model. ``pairing`` weighs the
-    mean squared score change of the pairs against the mean log loss; 0 turns it off.
+    """The bounds on what the solver sees, and the strength of the counterfactual penalty.
+
+    A hash of the id draws up to ``max_toxic`` and ``max_clean`` labelled documents. Of the distinct
+    changes that swaps make in their sentences, the ``max_changes`` most frequent count. ``pairing``
+    weighs the mean squared change of the log odds against the mean log loss; 0 turns it off.
     """
 
-    max_examples: int = 50_000
-    max_terms: int = 2048
+    max_toxic: int = 5_000
+    max_clean: int = 15_000
+    max_changes: int = 50_000
+    max_terms: int = 1024
     pairing: float = 1.0
-    sparsity: float = 0.3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` and the ``weights`` of the distinct terms in it."""
+    """The log odds of a text are ``bias`` plus the densities of its terms times their weights."""
 
     weights: dict[int, float]
     bias: float
@@ -69,23 +72,20 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``score`` from 0 to 1, and ``predicted``, 1 from a score of 0.5 on.
 
-        Only the text counts, in full. A null or empty one gets the score of the bias alone. Every
-        row gets its score, whatever its id, also a repeated one. No rows give no rows.
+        Only the text counts, in full; one insult does not make a long text toxic. A null or empty
+        text gets the score of the bias alone. Every row gets its score, whatever its id, also a
+        repeated one. No rows give no rows.
         """
-        terms = np.array(sorted(self.weights), np.int64)
-        weights, bias = np.array([self.weights[term] for term in terms]), self.bias
-        reader = per_worker(docs.sparkSession, TermReader, frozenset(self.weights))
-
-        def scores(batches):
-            for batch in batches:
-                found, offsets = flat_lists(reader()(batch["text"]))
-                own_weights = weights[np.searchsorted(terms, found)]
-                logits = bias + np.bincount(owners(offsets), own_weights, batch.num_rows)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(logits)})
-
+        weights = F.lit(np.array(list(self.weights.values()), np.float64))
+        densities = term_densities(docs.sparkSession, unicode_text(), list(self.weights))
+        log_odds = F.aggregate(
+            "densities",
+            F.lit(self.bias),
+            lambda total, one: total + weights[one["term"]] * one["density"],
+        )
         return (
-            docs.select(doc_id(), unicode_text().alias("text"))
-            .mapInArrow(scores, "doc_id long, score double")
+            docs.select(doc_id(), densities.alias("densities"))
+            .select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
         )
 
@@ -96,38 +96,30 @@ def fit_toxicity(
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     Null labels and ids are ignored, and conflicting labels count as toxic. A repeated row weighs
-    as often as it occurs. Without toxic examples, the model gives every text the same low score.
+    as often as it occurs. Without both kinds of label, every text gets the same score.
     """
-    spark = docs.sparkSession
-    sample = _labelled_sample(docs, labels, training.max_examples)
-    mentions = _sentences_with_identities(F.col("text"), training.identity_terms)
-    examples = checkpoint(
-        sample.select("toxic", _terms(spark, F.col("text")).alias("terms"), mentions.alias("mentions"))
-    )
-    pairs = counterfactual_pairs(
-        examples.select(F.explode("mentions").alias("sentence")), training.identity_terms
+    sample, sizes = checkpoint_measuring(
+        _labelled_sample(docs, labels, training),
+        toxic=F.count_if(F.col("toxic") == 1),
+        clean=F.count_if(F.col("toxic") == 0),
     )
-    changes = _distinct_changes(pairs, training.max_examples)
-    telling = _telling_terms(examples, training.max_terms)
+    leanings = _telling_terms(sample, sizes["toxic"], sizes["clean"], training.max_terms)
+    examples = _example_vectors(sample, list(leanings), training.max_toxic + training.max_clean)
+    changes = _change_vectors(sample, list(leanings), training)
 
-    # Terms that a swap changes must all have weights, or the penalty could not even them out.
-    swapped = sorted({*flat_lists(changes["lost"])[0], *flat_lists(changes["gained"])[0]})
-    terms = np.array(list(dict.fromkeys([*telling, *swapped])), np.int64)
-    patterns = _distinct_patterns(examples, terms, training.max_examples)
-
-    positives = np.append(patterns["positives"].to_numpy(), _PRIOR_POSITIVES)
-    negatives = np.append(patterns["negatives"].to_numpy(), _PRIOR_NEGATIVES)
-    lost, gained = _entries(changes["lost"], terms, 1.0), _entries(changes["gained"], terms, -1.0)
+    boost = max(1.0, _LEAST_TOXIC_WEIGHT * sizes["clean"] / max(sizes["toxic"], 1))
+    positives = np.append(boost * examples["toxic"].to_numpy(), _PRIOR_POSITIVES)
+    negatives = np.append(examples["clean"].to_numpy(), _PRIOR_NEGATIVES)
     n_pairs = changes["count"].to_numpy()
     weights, bias = fit_paired_logistic(
-        _entries(patterns["pattern"], terms, 1.0),
+        _entries(examples["vector"]),
         positives,
         negatives,
-        Entries(*map(np.concatenate, zip(lost, gained))),
+        _entries(changes["vector"]),
         training.pairing * (positives + negatives).sum() * n_pairs / max(n_pairs.sum(), 1),
-        np.full(len(terms), training.sparsity),
+        (_SHRINKAGE / np.array(list(leanings.values()))) ** 2,
     )
-    return ToxicityModel(dict(zip(terms[weights > 0].tolist(), weights[weights > 0].tolist())), bias)
+    return ToxicityModel({term: w for term, w in zip(leanings, weights.tolist()) if w > 0}, bias)
 
 
 def counterfactual_pairs(
@@ -141,7 +133,7 @@ def counterfactual_pairs(
     )
     sentence = F.col("sentence")
     whole_word = F.concat(F.lit(r"(?U)\b\Q"), "term", F.lit(r"\E\b"))
-    words = F.array_distinct(F.regexp_extract_all(sentence, F.lit(_WORD), 0))
+    words = F.array_distinct(F.regexp_extract_all(sentence, F.lit(LETTER_RUN), 0))
     return (
         sentences.select(F.lower(sentence).alias("sentence"))
         .withColumn("term", F.explode(words))
@@ -150,117 +142,72 @@ def counterfactual_pairs(
     )
 
 
-class TermReader:
-    """Gives the distinct terms of each text as 64-bit hashes: all, or only the ``wanted`` ones."""
-
-    def __init__(self, wanted: frozenset[int] | None = None):
-        self._wanted = wanted
-        self._words = regex.compile(_WORD)
-        after_words = between(~SEPARATORS[:, None] & SEPARATORS)
-        self._cache = WordCache(lambda words: list(map(self._hashes, words)), after_words)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        lists = []
-        for run in short_runs(texts):
-            hashes, offsets = flat_values(self._cache(texts[run]), np.int64)
-            lists.extend(map(np.unique, np.split(hashes, offsets[1:-1])))
-        return pa.array(lists, pa.list_(pa.int64()))
-
-    def _hashes(self, spaced: str) -> bytes:
-        words = self._words.findall(spaced.lower())
-        prefixes = [word[:size] for word in words for size in _PREFIX_LENGTHS if size < len(word)]
-        hashes = [xxhash.xxh3_64_intdigest(term.encode()) >> 1 for term in words + prefixes]
-        if self._wanted is not None:
-            hashes = self._wanted.intersection(hashes)
-        return struct.pack(f"<{len(hashes)}q", *hashes)
-
-
-def _terms(spark: SparkSession, text: Column) -> Column:
-    reader = per_worker(spark, TermReader)
-
-    @F.arrow_udf("array<long>")
-    def terms(texts: pa.Array) -> pa.Array:
-        return reader()(texts)
-
-    return terms(text)
-
-
-def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     toxic = F.col("toxic").try_cast("int")
-    drawn = (
-        labels.where(toxic.isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy(doc_id())
-        .agg(F.max(toxic).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
-    )
+    known = labels.groupBy(doc_id()).agg(F.max(toxic).alias("toxic")).dropna()
+    shuffled = known.orderBy(F.xxhash64("doc_id"))
+    drawn = shuffled.where("toxic = 1").limit(training.max_toxic)
+    drawn = drawn.union(shuffled.where("toxic = 0").limit(training.max_clean))
     return docs.select(doc_id(), unicode_text().alias("text")).join(F.broadcast(drawn), "doc_id")
 
 
-def _sentences_with_identities(text: Column, identity_terms: Sequence[Sequence[str]]) -> Column:
-    names = [term for row in identity_terms for term in row]
-
-    def has_identity(sentence: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(sentence), F.lit(_WORD), 0)
-        return F.exists(words, lambda word: word.isin(names))
-
-    return F.filter(F.split(text, _SENTENCE_END), has_identity)
+def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> dict[int, float]:
+    """The terms that most surely lean towards toxic documents (G-test), with their odds ratios."""
+    if not (n_toxic and n_clean):
+        return {}
+    counts = (
+        sample.select("toxic", F.explode(distinct_terms(sample.sparkSession, F.col("text"))))
+        .groupBy(F.col("col").alias("term"))
+        .agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+    )
+    toxic, clean, base = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    rate = toxic / (toxic + clean)
+    clean_part = F.when(clean > 0, clean * F.log((1 - rate) / (1 - base))).otherwise(0)
+    evidence = toxic * F.log(rate / base) + clean_part
+    # Each term is given two imagined documents at the base rate.
+    leaning = F.log((toxic / base + 2) / (clean / (1 - base) + 2))
+    leaning_toxic = counts.where((toxic >= 2) & (toxic * n_clean > clean * n_toxic))
+    best = leaning_toxic.orderBy(evidence.desc(), "term").limit(limit)
+    return dict(best.select("term", leaning).collect())
 
 
-def _distinct_changes(pairs: DataFrame, limit: int) -> pa.Table:
-    """The terms ``lost`` and ``gained`` by a swap, which alone decide its change of score."""
-    before, after = (_terms(pairs.sparkSession, F.col(name)) for name in ("sentence", "swapped"))
+def _example_vectors(sample: DataFrame, terms: list[int], limit: int) -> pa.Table:
+    """The distinct vectors of the documents, and how many ``toxic`` and ``clean`` ones have each."""
+    vector = term_densities(sample.sparkSession, F.col("text"), terms)
     return (
-        pairs.select(before.alias("before"), after.alias("after"))
-        .groupBy(
-            F.array_except("before", "after").alias("lost"),
-            F.array_except("after", "before").alias("gained"),
-        )
-        .count()
-        .orderBy(F.desc("count"), "lost", "gained")
+        sample.select(vector.alias("vector"), "toxic")
+        .groupBy("vector")
+        .agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+        .orderBy(F.xxhash64("vector"))
         .limit(limit)
         .toArrow()
     )
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[int]:
-    """The terms whose documents are most surely more often toxic than the others, by the G-test."""
-    base = examples.agg(F.avg("toxic")).first()[0]
-    if not base:
-        return []
-    counts = (
-        examples.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+def _change_vectors(sample: DataFrame, terms: list[int], training: Training) -> pa.Table:
+    """The distinct differences between the vectors of a sentence and its swapped copy."""
+    sentences = F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("sentence")
+    pairs = counterfactual_pairs(sample.select(sentences), training.identity_terms)
+    vectors = pairs.withColumns(
+        {
+            name: F.map_from_entries(term_densities(sample.sparkSession, F.col(name), terms))
+            for name in pairs.columns
+        }
     )
-    toxic, clean, rate = F.col("toxic"), F.col("all") - F.col("toxic"), F.col("toxic") / F.col("all")
-    clean_part = F.when(clean > 0, clean * F.log((1 - rate) / (1 - base))).otherwise(0)
-    evidence = toxic * F.log(rate / base) + clean_part
-    ranked = counts.where((toxic >= 2) & (rate > base)).orderBy(evidence.desc(), "term")
-    return [row.term for row in ranked.limit(limit).collect()]
-
-
-def _distinct_patterns(examples: DataFrame, terms: np.ndarray, limit: int) -> pa.Table:
-    """The sets of ``terms`` that documents have, with their ``positives`` and ``negatives``."""
-
-    @F.arrow_udf("array<long>")
-    def among_terms(lists: pa.Array) -> pa.Array:
-        found, offsets = flat_lists(lists)
-        wanted = np.flatnonzero(pa.compute.is_in(found, pa.array(terms)))
-        return pa.ListArray.from_arrays(np.searchsorted(wanted, offsets), found[wanted])
-
+    difference = F.map_zip_with(
+        "sentence", "swapped", lambda _, before, after: F.zeroifnull(before) - F.zeroifnull(after)
+    )
+    changed = F.map_filter(difference, lambda _, change: change != 0)
     return (
-        examples.select(among_terms("terms").alias("pattern"), "toxic")
-        .groupBy("pattern")
-        .agg(F.sum("toxic").alias("positives"), F.sum(1 - F.col("toxic")).alias("negatives"))
-        .orderBy("pattern")
-        .limit(limit)
+        vectors.groupBy(F.sort_array(F.map_entries(changed)).alias("vector"))
+        .count()
+        .orderBy(F.desc("count"), "vector")
+        .limit(training.max_changes)
         .toArrow()
     )
 
 
-def _entries(lists: pa.ChunkedArray, terms: np.ndarray, value: float) -> Entries:
-    found, offsets = flat_lists(lists)
-    order = np.argsort(terms)
-    columns = order[np.searchsorted(terms, found, sorter=order)]
-    return Entries(owners(offsets), columns, np.full(len(found), value))
+def _entries(vectors: pa.ChunkedArray) -> Entries:
+    vectors = vectors.combine_chunks()
+    columns = [pc.list_parent_indices(vectors), *vectors.flatten().flatten()]
+    return Entries(*(column.to_numpy() for column in columns))
