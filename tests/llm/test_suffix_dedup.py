@@ -9,13 +9,14 @@ from hypothesis import strategies as st
 
 from tests.llm import plain
 from tests.llm.corpora import bag, frame, odd_rows, prose, with_clashing_columns
-from tickbars.llm import queries
+from tickbars.llm import queries, suffix_dedup
 from tickbars.llm.anchors import anchored_segments
 from tickbars.llm.arrays import offsets_of, ranges
 from tickbars.llm.suffix_arrays import longest_previous_factors, suffix_array
 from tickbars.llm.suffix_dedup import remove_repeated_passages
+from tickbars.session import default_settings
 
-FEW_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"aaaaaaaa", b"\0\0\0\0"])).map(b"".join)
+FEW_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 8, bytes(4)])).map(b"".join)
 
 
 def removals(docs, **options):
@@ -64,6 +65,15 @@ def test_many_short_overlapping_matches(spark, width):
     assert found == bag(plain.without_shared_passages(rows, width))
 
 
+def test_a_bucket_that_overflows_loses_no_match(spark, monkeypatch):
+    chance = random.Random(0)
+    rows = [(n, "".join(chance.choices("ab", k=40)) + "c" * (n % 30)) for n in range(200)]
+    monkeypatch.setattr(suffix_dedup, "_SEGMENT_BYTES_PER_TEXT_BYTE", 0)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = removals(frame(spark, rows), min_bytes=12, group_bytes=3000)
+    assert found == bag(plain.without_shared_passages(rows, 12))
+
+
 def test_the_text_loses_the_rest_of_a_character_that_is_cut(spark):
     shared = prose(0, 20)
     docs = frame(spark, [(1, f"ä{shared}é"), (2, f"<Ĥ{shared}è>"), (3, None)])

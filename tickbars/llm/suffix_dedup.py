@@ -3,20 +3,21 @@
 One suffix array over a corpus fits nowhere, and shuffling every suffix would move many times the
 text. But equal windows have equal anchors (see ``anchors``), so the suffixes fall into buckets
 that can be sorted apart, and most need no sorting at all. The documents are shuffled once, into
-groups of a few megabytes. The groups and as many buckets then exchange packed messages:
+groups of a few megabytes. Groups and buckets then exchange packed messages:
 
 1. Groups send their anchors, 32 bits each, and buckets answer which occur in several documents.
 2. Groups send the segments of those anchors. Each bucket builds the suffix array of the windows
    in them, derives the longest-previous-factor array, and answers with the spans to remove.
 3. Groups cut the spans out of their texts.
 
-Hashes only decide where bytes meet; every match is between the bytes themselves. A group sends a
-segment for just one of its documents, so copies cannot flood a bucket. A very frequent anchor has
-many different segments, so its windows are dealt out one by one instead.
+Hashes only decide where bytes meet; every match is between the bytes themselves. Three things keep
+a hot passage from flooding a bucket. A group sends a segment for just one of its documents. The
+windows of a very frequent anchor are dealt out one by one. And a bucket that still overflows
+searches what it has, and goes on without the segments that were matched in full.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,8 +52,12 @@ _PLACE = np.dtype([("group", "<i4"), ("start", "<u4"), ("windows", "<u4")])
 _HEAD = np.dtype([("doc_id", "<i8"), ("place", _PLACE), ("lane", "u1")])
 _UNIQUE, _SHARED, _FREQUENT = 0, 1, 2
 # A bucket builds one suffix array for each lane. In the extra lane travel matches already known.
-_LANES = 16
-_KNOWN_LANE = _LANES
+_LANES_PER_GROUP, _KNOWN_LANE = 16, 255
+# Fewer buckets make longer messages. This many groups' segments fit a task if all text is shared.
+_GROUPS_PER_BUCKET = 4
+_SEGMENT_BYTES_PER_TEXT_BYTE = 6
+# What a row takes besides its text, so that no number of empty texts can swell a group.
+_ROW_BYTES = 128
 
 
 def remove_repeated_passages(
@@ -72,30 +77,42 @@ def remove_repeated_passages(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     data = text_or_empty().cast("binary").alias("data")
-    total_bytes = docs.agg(F.sum(F.octet_length(data))).first()[0] or 0
-    n_parts = max(1, math.ceil(total_bytes / group_bytes))
+    total_bytes = docs.agg(F.sum(F.octet_length(data) + _ROW_BYTES)).first()[0] or 0
+    n_groups = max(1, math.ceil(total_bytes / group_bytes))
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = min(n_groups, max(math.ceil(n_groups / _GROUPS_PER_BUCKET), 2 * n_tasks))
 
     # The three passes over ``groups`` read the same shuffle files.
     emptied = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), ""))
-    group = F.pmod(F.xxhash64(doc_id(), data), F.lit(n_parts)).cast("int").alias("group")
+    group = F.pmod(F.xxhash64(doc_id(), data), F.lit(n_groups)).cast("int").alias("group")
     rows = docs.select(group, doc_id(), data, emptied.alias("document"))
     groups = rows.groupBy("group")
     carried = rows.select("doc_id", "document").schema.toNullable()
     cut_schema = StructType([*carried, *StructType.fromDDL(_CUT_SCHEMA)])
-    steps = _Steps(min_bytes, n_parts, frequent_above, to_arrow_schema(cut_schema))
+    steps = _Steps(
+        width=min_bytes,
+        n_buckets=n_buckets,
+        n_lanes=_LANES_PER_GROUP * n_groups // n_buckets,
+        bucket_bytes=group_bytes * _GROUPS_PER_BUCKET * _SEGMENT_BYTES_PER_TEXT_BYTE,
+        frequent_above=frequent_above,
+        cut_schema=to_arrow_schema(cut_schema),
+    )
 
-    def in_buckets(messages: DataFrame, step: Callable) -> DataFrame:
-        delivered = messages.groupBy("target")
-        return delivered.applyInArrow(lambda key, mail: step(key, mail), _MESSAGE_SCHEMA)
+    def find_matches(
+        key: tuple[pa.Scalar, ...], mail: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return steps.find_matches(key, mail)
 
     def in_groups(messages: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         delivered = groups.cogroup(messages.groupBy("target"))
         return delivered.applyInArrow(lambda key, own, mail: step(key, own, mail), schema)
 
     anchors = groups.applyInArrow(lambda key, own: steps.send_anchors(key, own), _MESSAGE_SCHEMA)
-    ratings = in_buckets(anchors, steps.rate_anchors)
+    ratings = anchors.groupBy("target").applyInArrow(
+        lambda key, mail: steps.rate_anchors(key, mail), _MESSAGE_SCHEMA
+    )
     segments = in_groups(ratings, steps.send_segments, _MESSAGE_SCHEMA)
-    matches = in_buckets(segments, steps.find_matches)
+    matches = segments.groupBy("target").applyInArrow(find_matches, _MESSAGE_SCHEMA)
     cut = in_groups(matches, steps.cut_spans, cut_schema)
 
     document = F.col("document")
@@ -121,10 +138,12 @@ class _Group:
 
 @dataclass(frozen=True)
 class _Steps:
-    """What a task does for one group or one bucket. There are ``n_parts`` of each."""
+    """What a task does for one group or one bucket."""
 
     width: int
-    n_parts: int
+    n_buckets: int
+    n_lanes: int
+    bucket_bytes: int
     frequent_above: int
     cut_schema: pa.Schema
 
@@ -163,18 +182,17 @@ class _Steps:
             sent += [self._post(key, group, singles), self._post_known(key, copies)]
         return pa.concat_tables(sent)
 
-    def find_matches(self, key: tuple, messages: pa.Table) -> pa.Table:
-        heads = _unpacked(messages["body"]).view(_HEAD)
-        known = heads["lane"] == _KNOWN_LANE
-        found, heads = [heads["place"][known]], heads[~known]
-        sizes = heads["place"]["windows"] + self.width - 1
-        contents = binary_column(_unpacked(messages["content"]), offsets_of(sizes))
-        for lane in np.unique(heads["lane"]):
-            in_lane = np.flatnonzero(heads["lane"] == lane)
-            found.append(self._matched_runs(heads[in_lane], contents.take(in_lane)))
-        places = np.concatenate(found)
-        places = places[np.argsort(places["group"], kind="stable")]
-        return _messages(key, places["group"], places)
+    def find_matches(self, key: tuple, mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heads, text, limit = np.empty(0, _HEAD), np.empty(0, np.uint8), self.bucket_bytes
+        for messages in mail:
+            if heads.nbytes + text.nbytes > limit:
+                places, heads, text = self._search(heads, text)
+                limit = max(limit, 2 * (heads.nbytes + text.nbytes))
+                yield from _messages(key, places["group"], places).to_batches()
+            heads = np.concatenate([heads, _unpacked(messages["body"]).view(_HEAD)])
+            text = np.concatenate([text, _unpacked(messages["content"])])
+        places, _, _ = self._search(heads, text)
+        yield from _messages(key, places["group"], places).to_batches()
 
     def cut_spans(self, key: tuple, docs: pa.Table, messages: pa.Table) -> pa.Table:
         group = _Group(docs)
@@ -200,7 +218,7 @@ class _Steps:
 
     def _anchor_names(self, segments: Segments) -> np.ndarray:
         """The anchor's bucket in the high half, and in the low half what the bucket calls it."""
-        return (segments.anchor >> 32) % self.n_parts << 32 | segments.anchor & 0xFFFFFFFF
+        return (segments.anchor >> 32) % self.n_buckets << 32 | segments.anchor & 0xFFFFFFFF
 
     def _fold_copies(self, group: _Group, segments: Segments) -> tuple[Segments, Segments]:
         """The segments to send, and those that an earlier document of the group has as a whole."""
@@ -211,16 +229,33 @@ class _Steps:
 
     def _post(self, key: tuple, group: _Group, segments: Segments) -> pa.Table:
         segments = segments.select(np.argsort(self._anchor_names(segments) >> 32, kind="stable"))
-        heads = _heads(key, segments, group.doc_ids[segments.row], segments.anchor % _LANES)
+        heads = _heads(key, segments, group.doc_ids[segments.row], segments.anchor % self.n_lanes)
         contents = segments.contents(group.data, self.width)
         return _packed(_messages(key, self._anchor_names(segments) >> 32, heads, contents))
 
     def _post_known(self, key: tuple, copies: Segments) -> pa.Table:
         heads = _heads(key, copies, 0, _KNOWN_LANE)
-        return _packed(_messages(key, heads["place"]["group"], heads))
+        return _packed(_messages(key, heads["place"]["group"] % self.n_buckets, heads))
+
+    def _search(self, heads: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The matched places by group, and the heads and text of the segments with any others."""
+        known = heads["lane"] == _KNOWN_LANE
+        found, heads = [heads["place"][known]], heads[~known]
+        contents = binary_column(text, offsets_of(heads["place"]["windows"] + self.width - 1))
+        is_left = np.ones(len(heads), bool)
+        for lane in np.unique(heads["lane"]):
+            in_lane = np.flatnonzero(heads["lane"] == lane)
+            runs, wholly_matched = self._matched_runs(heads[in_lane], contents.take(in_lane))
+            found.append(runs)
+            is_left[in_lane[wholly_matched]] = False
+        places = np.concatenate(found)
+        places = places[np.argsort(places["group"], kind="stable")]
+        return places, heads[is_left], flat_bytes(contents.filter(is_left))[0]
 
-    def _matched_runs(self, heads: np.ndarray, contents: pa.Array) -> np.ndarray:
-        """The places of the runs of windows whose longest previous factor is the whole window."""
+    def _matched_runs(self, heads: np.ndarray, contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the runs of windows whose longest previous factor is the whole window,
+        and the segments that are one such run.
+        """
         # A segment that repeats within one document is sorted once, and shares its result.
         same = contents.dictionary_encode().indices.to_numpy()
         order = np.lexsort([heads["doc_id"], same])
@@ -243,11 +278,14 @@ class _Steps:
         runs = heads["place"][segment]
         runs["start"] = runs["start"] + first - window_offsets[segment]
         runs["windows"] = count
-        return runs
+        return runs, order[segment[count == windows[segment]]]
 
 
 def _messages(
-    key: tuple, targets: np.ndarray, records: np.ndarray, contents: pa.Array | np.ndarray | None = None
+    key: tuple,
+    targets: np.ndarray,
+    records: np.ndarray,
+    contents: pa.Array | np.ndarray | None = None,
 ) -> pa.Table:
     """One message for each run of equal ``targets``, with its records and their contents."""
     bounds = np.flatnonzero(np.append(changes(targets), True))
@@ -285,9 +323,9 @@ def _packed(messages: pa.Table) -> pa.Table:
     return pa.table({"target": messages["target"], "source": messages["source"], **packed})
 
 
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+def _unpacked(column: pa.Array) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(map(decompress, column.to_numpy())), np.uint8)
+    return np.frombuffer(b"".join(map(decompress, column.to_numpy(zero_copy_only=False))), np.uint8)
 
 
 def _merged(
