@@ -66,8 +66,9 @@ def frame(spark, rows, schema="doc_id long, text string", partitions=3):
 
 
 def with_clashing_columns(docs):
-    extra = {name: F.lit(name) for name in CLASHING}
-    return docs.withColumns({"n_chars": F.length("text").cast("long"), "odd.name": F.lit(1), **extra})
+    extra = {name: F.lit(name) for name in (*CLASHING, "odd.name")}
+    tags = F.create_map(F.lit("seen"), F.timestamp_seconds(F.lit(0)))
+    return docs.withColumns({"n_chars": F.length("text").cast("long"), "tags": tags, **extra})
 
 
 def bag(rows):

@@ -10,7 +10,8 @@ def model_file(scores, model_type, squeezes_spaces=False):
         return bytes([8 * number + 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return sized(1, sized(1, text.encode()) + struct.pack("<BfBB", 8 * 2 + 5, score, 8 * 3, kind))
+        score_and_kind = struct.pack("<BfBB", 8 * 2 + 5, score, 8 * 3, kind)
+        return sized(1, sized(1, text.encode()) + score_and_kind)
 
     special = piece("<unk>", 0, UNKNOWN) + piece("<s>", 0, CONTROL) + piece("</s>", 0, CONTROL)
     normal = b"".join(piece(text, score, NORMAL) for text, score in scores.items())

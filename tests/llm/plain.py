@@ -21,7 +21,8 @@ def lower_ascii(text):
 def fingerprint(text, width=3):
     tokens = words(lower_ascii(text))
     starts = range(max(len(tokens) - width + 1, 1)) if tokens else []
-    hashes = [xxhash.xxh64(" ".join(tokens[i : i + width]).encode(), 42).intdigest() for i in starts]
+    shingles = [" ".join(tokens[start : start + width]) for start in starts]
+    hashes = [xxhash.xxh64(shingle.encode(), 42).intdigest() for shingle in shingles]
     columns = zip(*(f"{one:064b}" for one in hashes))
     return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in columns), 2)
 

@@ -24,8 +24,8 @@ def without_lines(rows):
 
 
 def without_passages(rows):
-    remains = plain.without_shared_passages(rows)
-    return [(row[0], row[1] and left[3].decode(errors="ignore")) for row, left in zip(rows, remains)]
+    remains = (kept.decode(errors="ignore") for *_, kept in plain.without_shared_passages(rows))
+    return [(doc_id, text and left) for (doc_id, text), left in zip(rows, remains)]
 
 
 def passing_base_rules(rows):

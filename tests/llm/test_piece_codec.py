@@ -76,8 +76,8 @@ def test_decoding_any_ids(codec, library, lists):
 
 @pytest.mark.parametrize("squeezes_spaces", [False, True])
 def test_tied_scores_unknown_characters_and_pieces_across_words(squeezes_spaces):
-    scores = {"aa": -1, "ab": -1, "ba": -1, "b▁": -2, "▁a": -3, "aab": -3, "a": -9, "b": -9, "▁": -9}
-    content = model_file(scores, MERGES, squeezes_spaces)
+    scores = {"aa": -1, "ab": -1, "ba": -1, "b▁": -2, "▁a": -3, "aab": -3}
+    content = model_file(scores | dict.fromkeys("ab▁", -9), MERGES, squeezes_spaces)
     codec, library = PieceCodec(content, 100), SentencePieceProcessor(model_proto=content)
 
     @given(st.lists(st.text("ab x.")))

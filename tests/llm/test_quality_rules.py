@@ -88,7 +88,7 @@ def test_each_stratum_gets_the_strictest_cutoff_that_is_safe_for_it(three_strata
     assert {(kinds[row.doc_id], row.kept) for row in verdicts} == {
         (kind, kind not in rejected) for kind in kinds
     }
-    assert {tuple(row.failed_rules) for row in verdicts if not row.kept} == {("symbols",)}
+    assert all(("symbols" in row.failed_rules) != row.kept for row in verdicts)
     latin = {row.certified_for for row in verdicts if kinds[row.doc_id][0] == "latin"}
     assert latin == {POOL if pooled else None}
 

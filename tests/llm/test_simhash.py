@@ -40,7 +40,8 @@ def test_no_rows(spark):
 @pytest.mark.parametrize("radius", [2, 5])
 def test_a_crowded_bucket_is_sharded_without_losing_links(spark, radius):
     chance = random.Random(radius)
-    prints = {-1 ^ sum(1 << bit for bit in chance.sample(range(63), radius + 1)) for _ in range(400)}
+    flips = [chance.sample(range(63), radius + 1) for _ in range(400)]
+    prints = {-1 ^ sum(1 << bit for bit in bits) for bits in flips}
     distinct = frame(spark, [(one,) for one in prints], "fingerprint long")
     links = near_links(distinct, radius, shard_size=8).collect()
     assert plain.components(prints, links) == plain.near_components(prints, radius)
@@ -83,7 +84,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 
 def test_a_hot_group_is_joined_in_many_tasks(spark):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 8000, -1).otherwise(F.col("id")))
+    rows = spark.range(9000).selectExpr("id", "if(id < 8000, -1, id) AS key")
     sizes = rows.groupBy("key").agg(F.count("*").alias("n_rows"))
     with default_settings(spark, {**SEPARATE_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = SaltedGroups.of(sizes, ["key"]).join_to(rows, ["id"])

@@ -79,7 +79,8 @@ def test_counts_under_a_unigram_model_equal_the_librarys(spark, tmp_path):
 
 
 def test_totals_are_close_to_those_of_the_merge_encoder(spark, data_dir, recorded, path):
-    totals = token_totals(queries.read_table(spark, data_dir, "documents"), path, ["lang"]).collect()
+    docs = queries.read_table(spark, data_dir, "documents")
+    totals = token_totals(docs, path, ["lang"]).collect()
     encoded = SentencePieceProcessor(model_file=path).encode([text for _, text in recorded])
     assert sum(row.n_documents for row in totals) == len(recorded)
     assert sum(row.n_tokens for row in totals) == pytest.approx(sum(map(len, encoded)), rel=0.06)

@@ -64,4 +64,5 @@ def test_no_queries_or_no_candidates(spark):
 def test_pruning_loses_no_candidate_above_the_threshold(matrix, threshold):
     query, vectors = matrix[0], matrix[1:]
     ids, scores = PostingLists(np.arange(len(vectors)), vectors).above(query, threshold)
-    assert list(zip(ids, scores)) == [pair for pair in enumerate(vectors @ query) if pair[1] > threshold]
+    expected = [(n, score) for n, score in enumerate(vectors @ query) if score > threshold]
+    assert list(zip(ids, scores)) == expected

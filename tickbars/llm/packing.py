@@ -74,7 +74,7 @@ def pack_documents(
 
 
 def placed_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with its place in its document and in its sequence, and its own ``ids``."""
+    """One row per piece, with its place in its document and its sequence, and its ``ids``."""
     width = ID_TYPE.itemsize
     own_ids = F.col("ids").substr(F.col("offset") * width + 1, F.col("length") * width)
     return sequences.select("sequence_id", "ids", F.inline("pieces")).select(

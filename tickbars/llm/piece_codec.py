@@ -55,7 +55,9 @@ def encode_documents(
     return docs.select(doc_id(), unicode_text().alias("text")).mapInArrow(encode, schema)
 
 
-def decoded_text(spark: SparkSession, ids: Column, model_path: str, check_every: int = 100) -> Column:
+def decoded_text(
+    spark: SparkSession, ids: Column, model_path: str, check_every: int = 100
+) -> Column:
     """The text of any ids of the model, such as generated ones. Null ids give an empty text."""
     codec = per_worker(spark, PieceCodec, read_vocabulary(model_path), check_every)
 

@@ -63,7 +63,7 @@ class PieceModel:
         return binary_column(np.insert(data, offsets[:-1][led], SPACE), offsets + offsets_of(led))
 
     def _pre_token_bounds(self) -> np.ndarray:
-        """The byte pairs with a separator that no piece holds, nor any run of unknown characters."""
+        """The byte pairs with a separator that no piece and no run of unknowns can hold."""
         known = SEPARATORS & [bool(self.byte_ids) or chr(value) in self.ids for value in range(256)]
         bounds = known[:, None] | known
         held = {pair for piece in self.ids for pair in itertools.pairwise(piece.encode())}

@@ -158,8 +158,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, control: RiskControl) -> D
     proposal = _propose(examples.where("proposes"), len(control.rules))
     tests = _holdout_tests(examples.where("good AND NOT proposes"), proposal, control)
 
-    outcome = F.struct("relaxation", "n_rejected", "p_value")
-    best = tests.groupBy("stratum", "n_good").agg(F.min(F.when(F.col("passes"), outcome)).alias("best"))
+    passed = F.when(F.col("passes"), F.struct("relaxation", "n_rejected", "p_value"))
+    best = tests.groupBy("stratum", "n_good").agg(F.min(passed).alias("best"))
     relaxed = [F.lit(rung).cast("int") + F.col("best.relaxation") for rung in proposal]
     rungs = [F.when(rung <= RUNGS, rung) for rung in relaxed]
     cutoffs = [rule.cutoff(rung).alias(rule.name) for rule, rung in zip(control.rules, rungs)]

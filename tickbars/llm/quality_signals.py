@@ -83,4 +83,5 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(placed), repeated_starts), covered))
+    all_starts = _let(F.sort_array(placed), repeated_starts)
+    return F.when(all_differ, 0).otherwise(_let(all_starts, covered))

@@ -1,7 +1,7 @@
 """The terms of a text, as 63-bit hashes: its words in lower case, and their stems."""
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -40,7 +40,7 @@ def distinct_terms(spark: SparkSession, text: Column) -> Column:
 
 
 def term_densities(spark: SparkSession, text: Column, terms: Sequence[int]) -> Column:
-    """An array of (``term``, ``density``) for those ``terms`` that occur, by their list position."""
+    """An array of (``term``, ``density``) for the ``terms`` that occur, by list position."""
     numbers = {term: number for number, term in enumerate(terms)}
     cache = per_worker(spark, partial(_word_cache, partial(_listed_numbers, numbers)))
 
@@ -60,9 +60,11 @@ def term_densities(spark: SparkSession, text: Column, terms: Sequence[int]) -> C
     return densities(text)
 
 
-def _word_cache(translate) -> WordCache:
-    after_words = between(~SEPARATORS[:, None] & SEPARATORS)
-    return WordCache(lambda new: [translate(_WORDS.findall(one.lower())) for one in new], after_words)
+def _word_cache(translate: Callable[[list[str]], bytes]) -> WordCache:
+    def translate_all(stretches: list[str]) -> list[bytes]:
+        return [translate(_WORDS.findall(stretch.lower())) for stretch in stretches]
+
+    return WordCache(translate_all, between(~SEPARATORS[:, None] & SEPARATORS))
 
 
 def _hashes(words: list[str]) -> list[int]:

@@ -33,7 +33,8 @@ class TextEncoder:
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        cuts = next(cuts for cuts in (_around_words, _after_words, nowhere) if _suits(tokenizer, cuts))
+        finest_first = (_around_words, _after_words, nowhere)
+        cuts = next(cuts for cuts in finest_first if _suits(tokenizer, cuts))
         self._words = WordCache(partial(_encode_words, tokenizer), cuts)
         self._end_id = end_id
 

@@ -138,7 +138,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
 
 def _dealt(vectors: DataFrame, name: str, part_rows: int) -> tuple[DataFrame, int]:
     """One vector per id, dealt by hash into parts of about ``part_rows``; and the part count."""
-    unique = vectors.dropna(subset="vec_id").groupBy("vec_id").agg(F.min("weights").alias("weights"))
+    unique = vectors.groupBy("vec_id").agg(F.min("weights").alias("weights")).dropna()
     saved, measured = checkpoint_measuring(unique, rows=F.count("*"))
     n_parts = max(1, math.ceil(measured["rows"] / part_rows))
     return saved.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")), n_parts

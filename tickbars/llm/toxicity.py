@@ -172,7 +172,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) ->
 
 
 def _example_vectors(sample: DataFrame, terms: list[int], limit: int) -> pa.Table:
-    """The distinct vectors of the documents, and how many ``toxic`` and ``clean`` ones have each."""
+    """The distinct vectors, and how many ``toxic`` and ``clean`` documents have each."""
     vector = term_densities(sample.sparkSession, F.col("text"), terms)
     return (
         sample.select(vector.alias("vector"), "toxic")
