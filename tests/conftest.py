@@ -7,6 +7,10 @@ from tickbars.operators.summaries import BROADCAST_BYTES_SETTING
 from tickbars.session import build_session, default_settings
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# On a local disk the default manager starts several processes for each file that it renames.
+LOCAL_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +21,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
-            # These two only shorten the many tiny jobs of the tests.
+            # These three only shorten the many tiny jobs of the tests.
             "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.streaming.checkpointFileManagerClass": LOCAL_CHECKPOINTS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with a half-hour offset and summer time shows up any reliance on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -32,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the recorded tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -27,6 +27,7 @@ def test_from_the_feed_through_the_topic_to_the_dashboard(spark, tickbars, tmp_p
     tickbars(f"feed-to-topic --feed ~/feed --products A-USD {topic} --log ~/log --checkpoints ~/a")
     tickbars(f"topic-bars {topic} {BAR_OUTPUTS} --checkpoints ~/b")
     assert_rows(archived(spark, tmp_path / "archive"), [(at(0), 2)])
+    assert "AUSD" in capsys.readouterr().out
 
     tickbars("compact-store --store ~/store")
     tickbars("dashboard --store ~/store --products A-USD --output ~/charts")
@@ -38,13 +39,16 @@ def test_from_the_feed_through_the_topic_to_the_dashboard(spark, tickbars, tmp_p
 def test_from_a_capture_through_the_shards_to_a_repaired_store(spark, tickbars, tmp_path, capsys):
     tickbars("feed-capture --feed ~/feed --capture ~/capture --log ~/log --checkpoints ~/a --once")
     tickbars("capture-to-shards --capture ~/capture --quarantine ~/unsent --receipts ~/shards")
-    tickbars(f"shard-bars --shard-folder ~/shards {BAR_OUTPUTS} --checkpoints ~/b --once")
-    tickbars("compact-archive --source ~/archive --archive ~/history")
-    assert_rows(archived(spark, tmp_path / "history"), [(at(0), 2)])
+    shards = "--shard-folder ~/shards --max-fetch 3"
+    tickbars(f"shard-bars {shards} {BAR_OUTPUTS} --checkpoints ~/b --once")
+    assert_rows(archived(spark, tmp_path / "archive"), [(at(0), 2)])
 
-    tickbars("backfill --capture ~/capture --archive ~/history")
-    assert_rows(archived(spark, tmp_path / "history"), [(at(0), 2), (at(60), 1)])
-    tickbars("repair-store --archive ~/history --store ~/new-store")
+    tickbars("backfill --capture ~/capture --archive ~/archive")
+    tickbars("compact-archive --archive ~/archive")
+    assert_rows(archived(spark, tmp_path / "archive"), [(at(0), 2), (at(60), 1)])
+    tickbars("ledger --intake ~/intake")
+    assert "trades_open" in capsys.readouterr().out
+    tickbars("repair-store --archive ~/archive --store ~/new-store")
     assert "2 items repaired" in capsys.readouterr().out
 
 

@@ -7,7 +7,7 @@ from tests.rows import at, frame, match, message, ms, topic_frame, trade, trades
 from tickbars import schemas
 from tickbars.jobs.cleaning import validate
 from tickbars.operators import decoding, feed
-from tickbars.operators.census import field_census
+from tickbars.operators.census import field_census, field_nulls
 
 SOUND = json.dumps(trade(0)).encode()
 NOT_ONE_OBJECT = [
@@ -21,6 +21,8 @@ NOT_ONE_OBJECT = [
     SOUND + b" x",
     SOUND + b"}",
     SOUND + b"]",
+    SOUND + b",null] junk",
+    SOUND + b",{}]",
     SOUND + SOUND,
     SOUND + b"," + SOUND,
     SOUND + b"," + SOUND + b"]",
@@ -190,3 +192,18 @@ def test_census_counts_a_repeated_name_by_its_last_value(spark):
         field_census(lines.union(lines_frame(spark, '{"\\u0061": "y"}', "{}", file_name="B"))),
         [("", "integer", 1, 1, "b"), ("a", "string", 3, 2, "B")],
     )
+
+
+def test_a_text_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    text = json.dumps(match()) + ",null] junk"
+    assert_rows(normalised(spark, text).select("reason"), [("undecodable",)])
+    assert_rows(decoding.decode_lines(lines_frame(spark, text)).select("decodable"), [(False,)])
+    assert_rows(field_census(lines_frame(spark, text)), [])
+
+
+def test_nulls_are_counted_for_every_field_found(spark):
+    lines = ['{"a": 0, "b": null}', '{"a": 1, "\\u0061": null, "A": ""}', "{cut", '{"a": {}}']
+    assert_rows(
+        field_nulls(lines_frame(spark, *lines, " \t")),
+        [("a", 4, 2, 50.0, False), ("b", 4, 4, 0.0, False), ("A", 4, 3, 25.0, False)],
+    )

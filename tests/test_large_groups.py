@@ -78,14 +78,16 @@ def test_a_summary_joins_like_a_plain_join(spark, either_join, how):
     assert_rows(joined, rows_of(rows.join(counts, "key", how)))
 
 
-def test_a_hot_group_is_not_shuffled_when_its_summary_is_too_large_to_broadcast(spark):
-    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+def test_a_hot_group_is_not_shuffled_when_its_summary_is_too_large_to_broadcast(spark, capsys):
+    key = F.expr("if(id % 3 = 0, 'hot', if(id = 1, repeat('x', 999), hex(id)))")
     rows = spark.range(3000, numPartitions=6).select(key.alias("key"))
-    limits = {BROADCAST_BYTES_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {BROADCAST_BYTES_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, limits):
         joined = GroupSummary.of(rows.groupBy("key").count(), ["key"], "count").join_to(rows)
-        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = -1").select("task")
-        assert tasks.distinct().count() == 6
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 'hot'")
+        assert tasks.select("task").distinct().count() == 6
+        joined.explain()
+    assert "TakeOrderedAndProject" not in capsys.readouterr().out
 
 
 def test_rows_are_numbered_across_slices(spark, either_join):

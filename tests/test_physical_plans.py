@@ -1,19 +1,17 @@
 """Properties of the plans that results do not show, but that decide the cost at scale."""
 
-import os
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import arrow_table, bar, bars_frame, topic_record
+from tests.rows import bar, bars_frame, trade, trades_frame
 from tickbars.operators import serving
-from tickbars.operators.bars import store_items
+from tickbars.operators.bars import PIECE, store_items
 from tickbars.plans.catalog import all_queries
-from tickbars.schemas import TOPIC_RECORD
 from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.keyed_table import bar_store
-from tickbars.sources.tables import read_for_decoding
+from tickbars.streaming.bar_job import BarJob
+from tickbars.workspace import empty_frame
 
 
 @pytest.fixture
@@ -90,18 +88,30 @@ def test_a_look_up_reaches_every_file_of_the_store(spark, plan_of, tmp_path):
     assert pushed and all("EqualTo(symbol,A)" in filters for filters in pushed)
 
 
-def test_reading_some_dates_of_the_archive_skips_the_other_folders(spark, plan_of, tmp_path):
+def test_a_read_of_the_store_scans_the_changes_once(spark, plan_of, tmp_path):
+    store = bar_store(str(tmp_path / "store"))
+    for minute in range(3):
+        store.upsert(store_items(bars_frame(spark, [bar(minute)])))
+    items = store.read(spark)
+    assert len(items.collect()) == 3
+    assert plan_of(items).split("Initial Plan")[0].count("Scan parquet") == 2
+
+
+def test_reading_some_dates_of_the_archive_skips_the_other_folders(spark, tmp_path):
     archive = BarArchive(str(tmp_path / "archive"))
     archive.replace_dates(bars_frame(spark, [bar(0), bar(10)]))
     one_date = archive.read(spark, dates=[bar(10)["window_start"].date()])
     assert one_date.count() == 1
-    assert re.search(r"PartitionFilters: \[.*bar_date", plan_of(one_date))
+    assert ["bar_date=2024-05-07" in file for file in one_date.inputFiles()] == [True]
+
 
+def test_the_dashboard_reads_only_listed_symbols(plan_of):
+    pushed = re.findall("PushedFilters: .*", plan_of("dashboard_refresh_job"))
+    assert pushed and all("In(symbol, " in filters for filters in pushed)
 
-def test_only_a_table_with_too_few_splits_is_shuffled_for_decoding(spark, plan_of, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for megabytes, shuffled in ((0, False), (3, cores > 2), (2 * cores, False)):
-        records = [topic_record(os.urandom(2**20)) for _ in range(megabytes)]
-        pq.write_table(arrow_table(TOPIC_RECORD, records), tmp_path / "topic_records.parquet")
-        plan = plan_of(read_for_decoding(spark, str(tmp_path), "topic_records"))
-        assert ("Exchange" in operators(plan)) == shuffled
+
+def test_the_bar_job_does_not_sort_raw_trades(spark, plan_of):
+    no_bars = empty_frame(spark, PIECE).selectExpr("*", "0L AS added")
+    steps = operators(plan_of(BarJob("").merge(trades_frame(spark, [trade(0)]), no_bars, 0)))
+    first_stage = steps[: steps.index("Exchange")]
+    assert first_stage[-1] == "HashAggregate" and "Sort" not in first_stage

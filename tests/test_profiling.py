@@ -3,13 +3,12 @@ import math
 import random
 import statistics
 
-import pytest
-
 from tests.comparing import assert_rows
 from tests.rows import INF, NAN, at, ms, trade, trades_frame
 from tickbars.jobs.profile import profile_capture
 from tickbars.operators import duplicates, gaps, outliers, profiling
 from tickbars.operators.trimming import stable_price_ranges
+from tickbars.session import default_settings
 
 
 def brute_force_trim(prices):
@@ -76,12 +75,6 @@ def test_only_copies_that_differ_in_content_conflict(spark):
     assert_rows(report, [("A", 7, 3, 4, 400 / 7, 3, 1)])
 
 
-def test_thinning_leaves_one_copy_per_task_and_all_trades_without_id(spark):
-    rows = [trade(0)] * 500 + [trade(0, symbol="B"), *[trade(n, trade_id=None) for n in range(2)]]
-    thinned = duplicates.thin_copies(trades_frame(spark, rows).coalesce(1))
-    assert_rows(thinned.select("symbol", "trade_id"), [("A", 1), ("B", 1), *[("A", None)] * 2])
-
-
 def test_a_price_on_the_fence_is_no_outlier(spark, either_join):
     spread = [trade(0, price) for price in (-1.0, 2.0, 2.0, 3.0, 4.0, 4.0, 7.0, 7.5, NAN)]
     pegged = [trade(0, price, symbol="B") for price in (1.0, 1.0, 1.0, 1.01)]
@@ -103,8 +96,7 @@ def test_hourly_outliers_are_judged_against_their_own_hour(spark):
     )
 
 
-@pytest.mark.parametrize("prices_per_task", [10**6, 10])
-def test_trimming_equals_brute_force_in_a_task_and_on_the_cluster(spark, prices_per_task):
+def test_trimming_equals_brute_force_when_a_symbol_spans_several_tasks(spark):
     chance = random.Random(3)
     prices = {
         "many": [round(chance.lognormvariate(0, 0.7), 1) for _ in range(300)],
@@ -114,7 +106,8 @@ def test_trimming_equals_brute_force_in_a_task_and_on_the_cluster(spark, prices_
     rows = [trade(0, price, symbol=symbol) for symbol, xs in prices.items() for price in [*xs, NAN]]
     expected = [(symbol, *brute_force_trim(xs)) for symbol, xs in prices.items()]
     assert expected[0][1] > 1
-    assert_rows(stable_price_ranges(trades_frame(spark, rows), prices_per_task), expected)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(stable_price_ranges(trades_frame(spark, rows)), expected)
 
 
 def test_lag_percentiles_are_actual_lags(spark):
@@ -154,3 +147,11 @@ def test_the_profile_survives_corrupt_lines_and_skips_an_absent_lag(spark, tmp_p
     profile.show()
     report = capsys.readouterr().out
     assert "Price fences by symbol" in report and "Capture lag" not in report
+
+
+def test_the_report_shows_every_symbol_and_every_field_found(spark, tmp_path, capsys):
+    lines = [json.dumps(trade(0, symbol=f"SYMBOL{n}", venue=None)) for n in range(60)]
+    (tmp_path / "capture.jsonl").write_text("\n".join(lines))
+    profile_capture(spark, str(tmp_path / "capture.jsonl"), str(tmp_path / "profile")).show()
+    report = capsys.readouterr().out
+    assert report.count("SYMBOL") == 2 * 60 and "venue | 60 | 60 | 0.0 | false" in report

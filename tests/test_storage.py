@@ -1,5 +1,6 @@
 import pickle
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,15 +8,17 @@ import pytest
 from pyspark.sql import types as T
 
 from tests.comparing import assert_rows, rows_of
-from tests.rows import NAN, at, bar, bars_frame, frame, trade, trades_frame
+from tests.rows import NAN, Inbox, at, bar, bars_frame, frame, trade, trades_frame
 from tickbars import schemas, workspace
-from tickbars.jobs import maintenance
-from tickbars.operators import reconciling
+from tickbars.folders import Folder
+from tickbars.jobs import maintenance, sketch_tables
+from tickbars.operators import reconciling, sketches
 from tickbars.operators.bars import store_items
 from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.batches import Batch, append_batch, read_batches
 from tickbars.sinks.dynamo import DynamoStore
 from tickbars.sinks.keyed_table import KeyedTable, bar_store
+from tickbars.streaming.runner import Output
 
 PAIR = schemas.record(key=T.StringType(), value=T.LongType())
 
@@ -28,6 +31,21 @@ def data_files(folder):
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
 
+@contextmanager
+def stopping_before_commit(after=0):
+    """The job in the block dies when it has written its files and renamed ``after`` folders."""
+    left, move = iter(range(after)), Folder.move_to
+
+    def move_or_die(folder, path):
+        if next(left, None) is None:
+            raise InterruptedError
+        move(folder, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_die)
+        yield
+
+
 @pytest.fixture
 def table(tmp_path):
     return KeyedTable(str(tmp_path / "table"), PAIR, ["key"])
@@ -47,10 +65,10 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, table):
         assert_rows(table.read(spark), [("a", None), ("b", 1), ("c", 2), (None, 3)])
 
 
-def test_an_unfinished_upsert_is_not_seen(spark, table, tmp_path):
+def test_an_unfinished_upsert_is_not_seen(spark, table):
     table.upsert(pairs(spark, ("a", 1)))
-    table.upsert(pairs(spark, ("a", 2)))
-    max((tmp_path / "table").glob("*/_SUCCESS")).unlink()
+    with stopping_before_commit():
+        table.upsert(pairs(spark, ("a", 2)))
     table.upsert(pairs(spark, ("b", 3)))
     assert_rows(table.read(spark), [("a", 1), ("b", 3)])
 
@@ -58,7 +76,11 @@ def test_an_unfinished_upsert_is_not_seen(spark, table, tmp_path):
 def test_after_compaction_only_the_snapshot_is_read(spark, table):
     table.upsert(pairs(spark, ("a", 1), ("b", 1)))
     table.upsert(pairs(spark, ("a", 2)))
+    with stopping_before_commit():
+        table.compact(spark)
+    assert_rows(table.read(spark), [("a", 2), ("b", 1)])
     superseded = table.compact(spark)
+    assert table.compact(spark) == superseded
     assert len(superseded) == 2
     assert not [file for file in table.read(spark).inputFiles() if "changes" in file]
     assert_rows(table.read(spark), [("a", 2), ("b", 1)])
@@ -75,6 +97,20 @@ def test_an_upsert_during_compaction_is_not_lost(spark, table):
     assert_rows(table.read(spark), [("a", 2), ("b", 1)])
 
 
+@pytest.mark.parametrize("snapshot_rows", [1, 50_000])
+def test_after_hundreds_of_upserts_a_read_touches_few_folders(spark, table, snapshot_rows):
+    table = replace(table, max_folders=4)
+    table.load(spark.range(snapshot_rows).selectExpr("md5(string(id)) AS key", "-1L AS value"))
+    logged = spark.range(200).selectExpr("id AS batch", "string(id % 7) AS key", "id AS value")
+    table.upsert_batches(logged.union(logged), "batch")
+    for value in range(200, 205):
+        table.upsert(pairs(spark, (str(value % 7), value)))
+        assert len({Path(file).parent for file in table.read(spark).inputFiles()}) <= 4
+    assert_rows(table.read(spark).where("value >= 0"), [(str(n % 7), n) for n in range(198, 205)])
+    assert table.read(spark).count() == snapshot_rows + 7
+    assert any("=fold" in file for file in table.read(spark).inputFiles()) == (snapshot_rows > 1)
+
+
 def test_items_reach_dynamo_as_decimals_and_without_absent_numbers(spark, tmp_path):
     class FolderTable:
         """Takes puts like a boto3 table, and leaves each item in a file named by its key."""
@@ -85,8 +121,11 @@ def test_items_reach_dynamo_as_decimals_and_without_absent_numbers(spark, tmp_pa
         def put_item(self, **request):
             (tmp_path / request["Item"]["symbol"]).write_bytes(pickle.dumps(request["Item"]))
 
-    items = store_items(bars_frame(spark, [bar(0, 2.675), bar(0, symbol="B", vwap=None)]))
-    DynamoStore(FolderTable).upsert(items.repartition(3))
+    keyless = [bar(0, symbol=symbol) for symbol in ("", "X" * 2049)]
+    bars = bars_frame(spark, [bar(0, 2.675), bar(0, symbol="B", vwap=None), *keyless])
+    quarantine = bar_store(str(tmp_path / "keyless"))
+    DynamoStore(FolderTable, quarantine).upsert(store_items(bars).repartition(3))
+    assert quarantine.read(spark).count() == 2
     first, second = (pickle.loads((tmp_path / symbol).read_bytes()) for symbol in "AB")
     assert (first["window_start"], first["vwap"]) == ("2024-05-06T23:50:00Z", Decimal("2.67"))
     assert first.keys() - second.keys() == {"vwap"}
@@ -95,19 +134,46 @@ def test_items_reach_dynamo_as_decimals_and_without_absent_numbers(spark, tmp_pa
 def test_a_batch_is_stored_once_per_run(spark, tmp_path):
     path = str(tmp_path / "log")
     assert_rows(read_batches(spark, path, PAIR), [])
-    append_batch(pairs(spark, ("partial", 0)), path, Batch("first", 0))
-    next((tmp_path / "log").rglob("_SUCCESS")).unlink()
+    with stopping_before_commit():
+        append_batch(pairs(spark, ("partial", 0)), path, Batch("first", 0))
+    assert_rows(read_batches(spark, path, PAIR), [])
     for batch in (Batch("first", 0), Batch("first", 0), Batch("second", 0)):
         append_batch(pairs(spark, ("a", 1)), path, batch)
     assert_rows(read_batches(spark, path, PAIR), [("a", 1, "first", 0), ("a", 1, "second", 0)])
 
 
+def test_a_streaming_reader_gets_a_retried_batch_once(spark, tmp_path):
+    log, read = Inbox(spark, tmp_path / "log", PAIR), []
+    reader = Output.on_batches("reader", log.stream(), lambda rows, _: read.extend(rows_of(rows)))
+    with stopping_before_commit():
+        append_batch(pairs(spark, ("a", 1)), str(log.folder), Batch("run", 0))
+    log.drain([reader])
+    assert read == []
+    for _ in range(2):
+        append_batch(pairs(spark, ("a", 1)), str(log.folder), Batch("run", 0))
+        log.drain([reader])
+    assert read == [("a", 1)]
+
+
+def test_sketches_add_up_over_loads_with_late_trades(spark, tmp_path):
+    first = [*(trade(0, trade_id=n) for n in range(100)), trade(0, symbol="B")]
+    second = [*(trade(7200, trade_id=n) for n in range(100, 110)), trade(1, trade_id=110)]
+    for load, rows in (("first", first), ("second", second), ("second", second)):
+        trades = trades_frame(spark, rows)
+        ids = sketch_tables.add_id_sketches(trades, str(tmp_path / "ids"), load)
+        sizes = sketch_tables.add_size_sketches(trades, str(tmp_path / "sizes"), load)
+    unique = sketches.estimate_unique_trades(ids).where("period_name = 'all'")
+    assert_rows(unique, [("A", "all", 111, 111), ("B", "all", 1, 1)])
+    counted = sketches.estimate_size_percentiles(sizes).select("symbol", "trades", "active_hours")
+    assert_rows(counted, [("A", 111, 2), ("B", 1, 1)])
+
+
 def test_compaction_drops_only_copies_and_can_run_in_place(spark, archive, tmp_path):
     distinct = bars_frame(spark, [bar(0, NAN), bar(0, symbol=None), bar(10, -1.0)])
     maintenance.compact_archive(distinct.union(distinct), archive)
     maintenance.compact_archive(archive.read(spark), archive)
     assert_rows(archive.read(spark).drop("bar_date"), rows_of(distinct))
-    assert len(list((tmp_path / "archive").glob("bar_date=*/*.parquet"))) == 2
+    assert len(archive.read(spark).inputFiles()) == 2
 
 
 def test_compaction_notices_a_lost_bar(spark, archive):
@@ -136,25 +202,29 @@ def test_a_backfill_rewrites_only_its_dates_and_can_be_repeated(spark, archive,
     assert other_date == data_files(tmp_path / "archive" / "bar_date=2024-05-06") != {}
 
 
-def test_a_backfill_that_stopped_while_swapping_a_date_loses_no_bar(spark, archive, tmp_path):
-    class StoppingArchive(BarArchive):
-        def _overwrite_dates(self, bars):
-            for file in data_files(tmp_path / "archive" / "bar_date=2024-05-06"):
-                file.unlink()
-            raise InterruptedError
+def test_a_stop_between_two_dates_loses_no_bar(spark, archive):
+    def closes():
+        return archive.read(spark).select("window_start", "close")
 
-    archive.replace_dates(bars_frame(spark, [bar(0), bar(1)]))
-    trades = trades_frame(spark, [trade(60, 2.0)])
-    with pytest.raises(InterruptedError):
-        maintenance.backfill_archive(trades, StoppingArchive(archive.path))
+    archive.replace_dates(bars_frame(spark, [bar(0), bar(1), bar(10)]))
+    trades = trades_frame(spark, [trade(60, 2.0), trade(660, 3.0)])
+    with stopping_before_commit(after=1):
+        maintenance.backfill_archive(trades, archive)
     maintenance.backfill_archive(trades, archive)
-    assert_rows(archive.read(spark).select("window_start", "close"), [(at(0), 10.0), (at(60), 2.0)])
-
-
-def test_a_streams_archive_is_not_rewritten(spark, archive, tmp_path):
-    (tmp_path / "archive" / "_spark_metadata").mkdir(parents=True)
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        archive.replace_dates(bars_frame(spark, [bar(0)]))
+    with stopping_before_commit(after=1):
+        archive.compact(spark)
+    assert_rows(closes(), [(at(0), 10.0), (at(60), 2.0), (at(600), 10.0), (at(660), 3.0)])
+
+
+def test_appends_go_on_after_a_backfill_and_a_compaction(spark, archive):
+    archive.upsert(bars_frame(spark, [bar(0), bar(1)]))
+    maintenance.backfill_archive(trades_frame(spark, [trade(0, 2.0)]), archive)
+    released = archive.compact(spark)
+    assert len(released) == 2 and archive.compact(spark) == released
+    assert len(archive.read(spark).inputFiles()) == 1
+    archive.upsert(bars_frame(spark, [bar(2)]))
+    closes = archive.read(spark).select("window_start", "close")
+    assert_rows(closes, [(at(0), 2.0), (at(60), 10.0), (at(120), 10.0)])
 
 
 def test_differences_are_found_and_only_missing_or_stale_items_are_repaired(spark, tmp_path):

@@ -1,22 +1,21 @@
 """The corrupt payloads here are made up for the tests."""
 
 import json
-from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows
 from tests.rows import Inbox, at, ms, topic_record, trade, trades_frame
-from tickbars.operators.bars import build_bars
+from tickbars.operators.bars import build_bars, with_watermark
+from tickbars.operators.decoding import usable_trades
 from tickbars.operators.outliers import price_fences
 from tickbars.sinks.archive import BarArchive
-from tickbars.sinks.keyed_table import KeyedTable, bar_store
+from tickbars.sinks.keyed_table import KeyedTable
 from tickbars.sources.capture_files import stream_capture_lines
 from tickbars.streaming import console, quality, trades
-from tickbars.streaming.bar_job import BarJob, archiving
-from tickbars.streaming.latency import latency_summary
-from tickbars.streaming.runner import Output, RunSettings, run
+from tickbars.streaming.bar_job import archiving
+from tickbars.streaming.resends import ResendFilter
+from tickbars.streaming.runner import Output
 from tickbars.streaming.silence import SilenceWatch
 
 
@@ -25,13 +24,14 @@ def archive(tmp_path):
     return BarArchive(str(tmp_path / "archive"))
 
 
-@pytest.fixture
-def job(archive, tmp_path):
-    return BarJob(archive, bar_store(str(tmp_path / "store")), str(tmp_path / "intake"))
+def watermarked_bars(inbox, width_seconds=60):
+    return build_bars(with_watermark(usable_trades(inbox.stream()), 30), width_seconds)
 
 
-def counts(bars):
-    return bars.select("window_start", "trade_count")
+def without_resends(inbox):
+    unique = ResendFilter(f"{inbox.folder}-table")
+    inbox.drain([unique.output(inbox.stream())])
+    return unique.read(inbox.spark).select("symbol", "trade_id", "trade_time")
 
 
 def upserted(inbox, rows, keys):
@@ -45,99 +45,40 @@ def appended(inbox, rows):
     return inbox.spark.read.schema(rows.schema).parquet(f"{inbox.folder}-table")
 
 
-def test_the_bar_job_resumes_in_mid_minute_and_loses_no_record(spark, inbox, job, tmp_path):
-    first = [trade(1, 1.0), trade(0.5, 3.0), trade(90, 5.0)]
-    inbox.send(*first, b"{cut")
-    inbox.drain(job.outputs(inbox.stream()))
-    assert_rows(counts(job.archive.read(spark)), [(at(0), 2)])
-
-    second, late = [trade(61, 4.0), trade(150)], [trade(2, 99.0), trade(3, 99.0)]
-    inbox.send(*second, *late, trade(0, "1.5"))
-    reports = inbox.drain(job.outputs(inbox.stream()))
-    in_batch = rows_of(build_bars(trades_frame(spark, first + second)))
-    assert_rows(job.archive.read(spark).drop("bar_date"), in_batch[:2])
-    stored = job.store.read(spark).selectExpr("int(high)", "trade_count")
-    assert_rows(stored, [(3, 2), (5, 2), (1, 1)])
-    assert_rows(job.late_trades(spark), [(1, at(0), 2)])
-    assert_rows(
-        spark.read.parquet(job.quarantine_path).select("reason"), [("undecodable",), ("bad_price",)]
-    )
-    assert sum(report.input_rows for report in reports if report.output == "archive") == 5
-    assert any(report.late_drops for report in reports)
-
-    written = set(tmp_path.rglob("*.parquet"))
-    assert inbox.drain(job.outputs(inbox.stream())) == []
-    assert set(tmp_path.rglob("*.parquet")) == written
-
-
-def test_a_new_checkpoint_may_not_take_over_an_archive(spark, inbox, archive, tmp_path):
-    inbox.send(trade(0), trade(90))
-    inbox.drain(BarJob(archive).outputs(inbox.stream()))
-    elsewhere = RunSettings(str(tmp_path / "new-checkpoints"), trigger=None)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        run(spark, BarJob(archive).outputs(inbox.stream()), elsewhere)
-
-
-def test_a_bar_is_not_final_a_millisecond_early(spark, inbox, archive):
-    inbox.send(trade(0), trade(89.999), trade(500, price=None))
-    inbox.drain(BarJob(archive).outputs(inbox.stream()))
-    assert_rows(archive.read(spark), [])
-
-
 def test_closed_minutes_are_emitted_once_and_leave_the_state(spark, inbox, archive):
     for batch in ([trade(0), trade(120)], [trade(2), trade(121)], [trade(3), trade(300)]):
         inbox.send(*batch)
-    reports = inbox.drain(BarJob(archive).outputs(inbox.stream()))
-    assert_rows(counts(archive.read(spark)), [(at(0), 2), (at(120), 2)])
+    reports = inbox.drain([archiving(watermarked_bars(inbox), archive)])
+    bars = archive.read(spark).select("window_start", "trade_count")
+    assert_rows(bars, [(at(0), 2), (at(120), 2)])
     assert [report.late_drops for report in reports] == [0, 0, 1, 0]
     assert sum(report.released_state_rows for report in reports) == 2
 
 
-def test_a_batch_without_usable_trades_writes_nothing_to_the_store(inbox, job, tmp_path):
-    inbox.send(b"plain text")
-    inbox.drain(BarJob(store=job.store).outputs(inbox.stream()))
-    assert not (tmp_path / "store").exists()
-
-
-def test_a_failing_output_ends_the_job_and_its_batch_is_retried(spark, inbox, job):
-    class FailingAfterWrite(KeyedTable):
-        def upsert(self, rows):
-            super().upsert(rows)
-            raise OSError("the store went away")
-
-    inbox.send(trade(0), trade(1))
-    failing = BarJob(job.archive, FailingAfterWrite(**vars(job.store)))
-    endless = RunSettings(f"{inbox.folder}-checkpoints", trigger="1 second")
-    with pytest.raises(StreamingQueryException, match="the store went away"):
-        run(spark, failing.outputs(inbox.stream()), endless)
-    assert spark.streams.active == []
-    inbox.drain(BarJob(store=job.store).outputs(inbox.stream()))
-    assert_rows(counts(job.store.read(spark)), [("2024-05-06T23:50:00Z", 2)])
-
-
-def test_the_bar_job_can_count_resends_once(spark, inbox, archive):
-    inbox.send(trade(1), trade(2), trade(3, trade_id=None), trade(4, trade_id=None))
-    inbox.send(trade(1), trade(4, trade_id=None), trade(5, trade_id=2), trade(90, trade_id=3))
-    inbox.drain(BarJob(archive, drop_resends=True).outputs(inbox.stream()))
-    assert_rows(counts(archive.read(spark)), [(at(0), 4)])
+def test_no_trade_of_a_first_batch_is_behind_the_watermark(inbox):
+    inbox.send(*(trade(0, trade_time=time) for time in (-(7 * 10**12), -1, 0, 10**6)))
+    bars = appended(inbox, watermarked_bars(inbox, width_seconds=7))
+    starts = bars.selectExpr("unix_millis(window_start)")
+    assert_rows(starts, [(-(7 * 10**12),), (-7000,), (0,)])
 
 
 def test_a_trade_is_remembered_across_a_restart_but_not_for_ever(inbox):
     inbox.send(trade(0), trade(0), trade(0, None, symbol="B"), trade(0, trade_id=None))
-    appended(inbox, trades.unique_trades(inbox.stream()))
+    without_resends(inbox)
     inbox.send(trade(29), trade(300, trade_id=2))
-    appended(inbox, trades.unique_trades(inbox.stream()))
+    without_resends(inbox)
     inbox.send(trade(301))
-    passed = appended(inbox, trades.unique_trades(inbox.stream()))
     assert_rows(
-        passed.select("symbol", "trade_id", "trade_time"),
+        without_resends(inbox),
         [("A", 1, ms(0)), ("B", 1, ms(0)), ("A", 2, ms(300)), ("A", 1, ms(301))],
     )
 
 
-def test_a_trade_time_of_zero_is_not_late_in_a_first_batch(inbox):
-    inbox.send(trade(0, trade_time=0))
-    assert_rows(appended(inbox, trades.unique_trades(inbox.stream())).select("trade_time"), [(0,)])
+def test_a_first_copy_is_passed_on_however_late(inbox):
+    inbox.send(trade(0, trade_time=0), trade(9000, trade_id=2))
+    inbox.send(trade(9001, trade_id=2))
+    inbox.send(trade(1, trade_id=3), trade(1, trade_id=3))
+    assert_rows(without_resends(inbox), [("A", 1, 0), ("A", 2, ms(9000)), ("A", 3, ms(1))])
 
 
 def test_merged_routes_count_a_trade_once_while_its_bar_is_open(spark, inbox, archive, tmp_path):
@@ -214,22 +155,15 @@ def test_the_running_profile_reads_each_file_once(spark, inbox):
     assert_rows(profile(), [("A", 2, 1.0, 3.0, 2.0, 2**0.5, 1.5, ms(9)), (None, 2, *[None] * 6)])
 
 
-def test_the_monitor_prints_the_newest_bars_in_full(inbox, capsys):
+def test_the_monitor_prints_every_changed_bar(inbox, capsys):
+    inbox.send(*(trade(0, symbol=f"SYMBOL{n}") for n in range(25)))
+    inbox.drain([console.bar_monitor(inbox.stream())])
+    assert capsys.readouterr().out.count("SYMBOL") == 25
+
+
+def test_a_limited_monitor_prints_the_newest_bars_in_full_and_counts_the_rest(inbox, capsys):
     long_symbol = "LONG" * 20
     inbox.send(trade(0, symbol="OLDER"), trade(60, symbol=long_symbol))
-    inbox.drain([console.bar_monitor(inbox.stream(), rows=1)])
+    inbox.drain([console.bar_monitor(inbox.stream(), most=1)])
     shown = capsys.readouterr().out
-    assert long_symbol in shown and "OLDER" not in shown
-
-
-def test_latency_runs_from_arrival_until_the_batch_is_stored(spark, inbox, job):
-    start = datetime.now(UTC)
-    waits = [timedelta(0)] * 90 + [timedelta(hours=1)] * 10
-    inbox.deliver(*[topic_record(trade(0), arrived_at=start - wait) for wait in waits])
-    reports = inbox.drain(BarJob(store=job.store, measure_latency=True).outputs(inbox.stream()))
-    elapsed_ms = (datetime.now(UTC) - start) / timedelta(milliseconds=1)
-    summary = latency_summary(spark, reports).first()
-    assert (summary.trades, summary.batches) == (100, 1)
-    assert 0 < summary.busy_seconds * 1000 <= summary.p50_delay_ms <= elapsed_ms
-    assert summary.p95_delay_ms == summary.max_delay_ms == summary.p50_delay_ms + 3_600_000
-    assert summary.trades_per_minute == pytest.approx(6000 / summary.busy_seconds)
+    assert long_symbol in shown and "OLDER" not in shown and "and 1 more" in shown

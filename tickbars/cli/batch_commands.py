@@ -6,17 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.cli import options
-from tickbars.cli.options import option, path
+from tickbars.cli.options import SHOW, option, path
 from tickbars.jobs import maintenance, republish
 from tickbars.jobs.cleaning import build_clean_bars
 from tickbars.jobs.profile import profile_capture
 from tickbars.operators import serving
 from tickbars.operators.decoding import captured_trades
 from tickbars.plans.catalog import all_queries
+from tickbars.printing import print_rows
 from tickbars.schemas import BAR
 from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.keyed_table import bar_store
-from tickbars.sinks.shards import KinesisClient, RehearsalClient, ShardStream
+from tickbars.sinks.shards import KINESIS_KEY_LENGTHS, KinesisClient, RehearsalClient, ShardStream
 from tickbars.sources.capture_files import read_capture_lines
 from tickbars.streaming.bar_job import BarJob
 from tickbars.workspace import materialized, save_table
@@ -27,16 +28,17 @@ _CAPTURE = path("capture", "a JSON-lines capture file, or a folder of them")
 _QUARANTINE = path("quarantine", "table to overwrite with what was set aside")
 _ARCHIVE = path("archive", "archive of final bars")
 _STORE = path("store", "keyed store of live bars")
+_INTAKE = path("intake", "the bar job's intake folder")
 _RESULT = (
     option("--output", "overwrite this Parquet table instead of printing", metavar="PATH"),
-    option("--show", "rows to print", type=int, default=serving.CHART_BARS),
+    SHOW,
 )
 
 
-@command(_CAPTURE, path("output", "folder for the profile's tables"))
+@command(_CAPTURE, path("output", "folder for the profile's tables"), SHOW)
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Profile capture files: counts, duplicates, nulls, outliers, lag and a quality score."""
-    profile_capture(spark, args.capture, args.output).show()
+    profile_capture(spark, args.capture, args.output).show(args.show)
 
 
 @command(_CAPTURE, options.topic, _QUARANTINE, option("--run-name", "repeat it to retry a run"))
@@ -56,7 +58,8 @@ def capture_to_topic(spark: SparkSession, args: Namespace) -> None:
 def capture_to_shards(spark: SparkSession, args: Namespace) -> None:
     """Send capture files to the sharded stream, resending what it refuses."""
     if args.region:
-        stream = ShardStream(args.stream, partial(KinesisClient.connect, args.region))
+        connect = partial(KinesisClient.connect, args.region)
+        stream = ShardStream(args.stream, connect, key_lengths=KINESIS_KEY_LENGTHS)
     else:
         stream = ShardStream(args.stream, RehearsalClient, pause_seconds=0)
     republish.capture_to_shards(spark, args.capture, stream, args.quarantine, args.receipts)
@@ -69,16 +72,22 @@ def clean_bars(spark: SparkSession, args: Namespace) -> None:
         build_clean_bars(trades, args.output, args.quarantine)
 
 
-@command(path("source", "Parquet bars to read, such as a stream's archive"), _ARCHIVE)
+@command(_ARCHIVE)
 def compact_archive(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite bars by date into few files, without the copies of retried writes."""
+    """Rewrite the archive's changed dates into few files, and list the folders to expire."""
+    print(*BarArchive(args.archive).compact(spark), sep="\n")
+
+
+@command(path("source", "a Parquet table of bars"), _ARCHIVE)
+def import_bars(spark: SparkSession, args: Namespace) -> None:
+    """Make a table's bars, without copies, the whole content of their dates in an archive."""
     bars = spark.read.schema(BAR).parquet(args.source)
     maintenance.compact_archive(bars, BarArchive(args.archive))
 
 
 @command(_CAPTURE, _ARCHIVE)
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild bars from capture files and merge them into a compacted archive."""
+    """Rebuild bars from capture files and merge them into an archive."""
     maintenance.backfill_archive(_trades(spark, args), BarArchive(args.archive))
 
 
@@ -95,11 +104,17 @@ def compact_store(spark: SparkSession, args: Namespace) -> None:
     print(*bar_store(args.store).compact(spark), sep="\n")
 
 
-@command(_ARCHIVE, path("intake", "the bar job's intake folder"), *_RESULT)
+@command(_INTAKE, *_RESULT)
 def late_trades(spark: SparkSession, args: Namespace) -> None:
     """Count the trades that the bar job dropped because their bar was already final."""
-    job = BarJob(BarArchive(args.archive), intake=args.intake)
-    _deliver(job.late_trades(spark).orderBy("window_start", "batch_id"), args)
+    dropped = BarJob(args.intake).late_trades(spark)
+    _deliver(dropped.orderBy("window_start", "run", "batch_id"), args)
+
+
+@command(_INTAKE, *_RESULT)
+def ledger(spark: SparkSession, args: Namespace) -> None:
+    """Show for each batch of the bar job what it read, wrote, dropped and left open."""
+    _deliver(BarJob(args.intake).ledger.read(spark).orderBy("run", "batch_id"), args)
 
 
 @command(_STORE, options.products, *_RESULT)
@@ -138,4 +153,4 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         save_table(result, args.output)
     else:
-        result.show(args.show, truncate=False)
+        print_rows(result, args.show)

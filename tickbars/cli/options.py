@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbars.schemas import SHARD_RECORD, TOPIC_RECORD, WATCHLIST_ENTRY
 from tickbars.sinks.topic import FolderTopic, KafkaTopic, Topic
-from tickbars.sources.streams import KafkaSource, KinesisSource, folder_stream
+from tickbars.sources.streams import KafkaSource, KinesisSource, limited_folder_stream
 from tickbars.streaming.runner import DEFAULT_TRIGGER, RunSettings
 
 Options = Callable[[ArgumentParser], Any]
@@ -60,6 +60,9 @@ def schedule(trigger: str = DEFAULT_TRIGGER) -> Options:
     return add
 
 
+SHOW = option("--show", "print at most so many rows of a table (default: all)", type=int)
+
+
 def run_settings(args: Namespace) -> RunSettings:
     return RunSettings(args.checkpoints, None if args.once else args.trigger)
 
@@ -73,10 +76,11 @@ def topic(parser: ArgumentParser) -> None:
     _connector_option("--kafka-option")(parser)
 
 
-def topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+def topic_stream(spark: SparkSession, args: Namespace, limit: int | None = None) -> DataFrame:
     if args.topic_folder:
-        return folder_stream(spark, args.topic_folder, TOPIC_RECORD)
-    return KafkaSource(args.kafka, args.topic, extra_options=dict(args.kafka_option)).stream(spark)
+        return limited_folder_stream(spark, args.topic_folder, TOPIC_RECORD, limit)
+    extra = dict(args.kafka_option)
+    return KafkaSource(args.kafka, args.topic, extra_options=extra, fetch_limit=limit).stream(spark)
 
 
 def topic_sink(args: Namespace) -> Topic:
@@ -94,10 +98,11 @@ def shards(parser: ArgumentParser) -> None:
     _connector_option("--kinesis-option")(parser)
 
 
-def shard_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+def shard_stream(spark: SparkSession, args: Namespace, limit: int | None = None) -> DataFrame:
     if args.shard_folder:
-        return folder_stream(spark, args.shard_folder, SHARD_RECORD)
-    source = KinesisSource(args.stream, args.region, extra_options=dict(args.kinesis_option))
+        return limited_folder_stream(spark, args.shard_folder, SHARD_RECORD, limit)
+    extra = dict(args.kinesis_option)
+    source = KinesisSource(args.stream, args.region, extra_options=extra, fetch_limit=limit)
     return source.stream(spark)
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.cli import options
-from tickbars.cli.options import option, path, schedule
+from tickbars.cli.options import SHOW, option, path, schedule
 from tickbars.functions.times import MINUTE
 from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, DEFAULT_WIDTH_SECONDS
 from tickbars.schemas import BAR, BAR_KEY, FEED_MESSAGE
@@ -15,16 +15,18 @@ from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.dynamo import DynamoStore, open_table
 from tickbars.sinks.keyed_table import KeyedTable, bar_store
 from tickbars.sources.capture_files import stream_capture_lines
-from tickbars.sources.streams import folder_stream
+from tickbars.sources.streams import limited_folder_stream
 from tickbars.streaming import console, feed_jobs, quality, trades
 from tickbars.streaming.bar_job import BarJob, archiving
 from tickbars.streaming.feed_jobs import FeedLog
+from tickbars.streaming.resends import ResendFilter
 from tickbars.streaming.runner import Output, run
 from tickbars.streaming.silence import SilenceWatch
 
 command = options.Commands()
 
 _FEED = path("feed", "folder of Parquet files with the exchange's messages")
+_FETCH = option("--max-fetch", "most records in a batch; the rest is deferred", type=int)
 _FEED_LOG = path("log", "folder for control messages and the quarantine")
 _ARCHIVE = path("archive", "archive of final bars")
 _TABLE = path("output", "table to keep up to date")
@@ -40,10 +42,12 @@ def _bar_job_options(parser: ArgumentParser) -> None:
     store.add_argument("--dynamo", nargs=2, metavar=("TABLE", "REGION"), help="DynamoDB instead")
     for add in (
         _ARCHIVE,
-        path("intake", "folder for the quarantine and the tallies of trades"),
+        path("intake", "folder for the quarantine, the ledger and the open bars"),
         _WIDTH,
         _LATENESS,
-        option("--show", "changed bars to print per batch", type=int, default=0),
+        SHOW,
+        _FETCH,
+        option("--max-lead", "quarantine trades dated so many seconds after arrival", type=int),
         option("--drop-resends", "count each symbol and trade id once", action="store_true"),
         schedule(),
     ):
@@ -53,13 +57,13 @@ def _bar_job_options(parser: ArgumentParser) -> None:
 @command(options.topic, _bar_job_options)
 def topic_bars(spark: SparkSession, args: Namespace) -> None:
     """Turn the trade topic into an archive of final bars and a store of live ones."""
-    _run(spark, args, _bar_job(args).outputs(options.topic_stream(spark, args)))
+    _run_bar_job(spark, args, options.topic_stream(spark, args, args.max_fetch))
 
 
 @command(options.shards, _bar_job_options)
 def shard_bars(spark: SparkSession, args: Namespace) -> None:
     """Turn the sharded trade stream into an archive of final bars and a store of live ones."""
-    _run(spark, args, _bar_job(args).outputs(options.shard_stream(spark, args)))
+    _run_bar_job(spark, args, options.shard_stream(spark, args, args.max_fetch))
 
 
 @command(options.topic, options.shards, _ARCHIVE, _WIDTH, _LATENESS, schedule())
@@ -70,18 +74,19 @@ def merged_bars(spark: SparkSession, args: Namespace) -> None:
     _run(spark, args, [archiving(bars, BarArchive(args.archive))])
 
 
-@command(_FEED, options.products, options.topic, _FEED_LOG, schedule())
+@command(_FEED, _FETCH, options.products, options.topic, _FEED_LOG, schedule())
 def feed_to_topic(spark: SparkSession, args: Namespace) -> None:
     """Publish the exchange feed's trades of listed products, keyed by symbol."""
     listed, topic = options.watchlist(spark, args), options.topic_sink(args)
-    _run(spark, args, feed_jobs.feed_to_topic(_feed(spark, args), listed, topic, FeedLog(args.log)))
+    messages = _feed(spark, args, args.max_fetch)
+    _run(spark, args, feed_jobs.feed_to_topic(messages, listed, topic, FeedLog(args.log)))
 
 
-@command(_FEED, path("capture", "folder of JSON-lines files to add to"), _FEED_LOG, schedule())
+@command(_FEED, _FETCH, path("capture", "folder of JSON lines to add to"), _FEED_LOG, schedule())
 def feed_capture(spark: SparkSession, args: Namespace) -> None:
     """Record every trade of the exchange feed in JSON-lines files."""
-    outputs = feed_jobs.feed_to_capture(_feed(spark, args), args.capture, FeedLog(args.log))
-    _run(spark, args, outputs)
+    messages = _feed(spark, args, args.max_fetch)
+    _run(spark, args, feed_jobs.feed_to_capture(messages, args.capture, FeedLog(args.log)))
 
 
 @command(_FEED, _TABLE, _FEED_LOG, _LATENESS, schedule())
@@ -94,7 +99,7 @@ def feed_bars(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     options.topic,
-    option("--show", "changed bars to print per batch", type=int, default=console.SHOWN_BARS),
+    SHOW,
     option("--history", "also keep every change here", metavar="PATH"),
     schedule(console.MONITOR_TRIGGER),
 )
@@ -141,7 +146,8 @@ def sliding_vwap(spark: SparkSession, args: Namespace) -> None:
 @command(options.shards, _TABLE, _LATENESS, schedule())
 def unique_trades(spark: SparkSession, args: Namespace) -> None:
     """Append the sharded stream's trades without those that were resent."""
-    _append(spark, args, trades.unique_trades(options.shard_stream(spark, args), args.lateness))
+    records = options.shard_stream(spark, args)
+    _run(spark, args, [ResendFilter(args.output).output(records, args.lateness)])
 
 
 @command(options.shards, _TABLE, schedule())
@@ -162,20 +168,30 @@ def running_profile(spark: SparkSession, args: Namespace) -> None:
     _upsert(spark, args, quality.running_symbol_stats(lines), ["symbol"])
 
 
-def _bar_job(args: Namespace) -> BarJob:
-    return BarJob(
-        BarArchive(args.archive),
-        bar_store(args.store) if args.store else DynamoStore(partial(open_table, *args.dynamo)),
+def _run_bar_job(spark: SparkSession, args: Namespace, records: DataFrame) -> None:
+    if args.store:
+        store = bar_store(args.store)
+    else:
+        store = DynamoStore(partial(open_table, *args.dynamo), bar_store(f"{args.intake}/keyless"))
+    job = BarJob(
         args.intake,
-        shown_bars=args.show,
+        BarArchive(args.archive),
+        store,
+        show_bars=args.show != 0,
+        most_shown=args.show,
         width_seconds=args.width,
         lateness_seconds=args.lateness,
         drop_resends=args.drop_resends,
+        max_lead_seconds=args.max_lead,
+        fetch_limit=args.max_fetch,
     )
+    if args.max_fetch:
+        job.catch_up(records, args.checkpoints)
+    _run(spark, args, job.outputs(records))
 
 
-def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return folder_stream(spark, args.feed, FEED_MESSAGE)
+def _feed(spark: SparkSession, args: Namespace, limit: int | None = None) -> DataFrame:
+    return limited_folder_stream(spark, args.feed, FEED_MESSAGE, limit)
 
 
 def _append(spark: SparkSession, args: Namespace, rows: DataFrame) -> None:

@@ -4,14 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-SUCCESS_MARK = "_SUCCESS"
-
-
-def marking_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that leaves ``SUCCESS_MARK`` when all files are in place, on any cluster."""
-    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -23,8 +16,9 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
-    def is_local(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
+    def size(self) -> int:
+        """The bytes in all files under it."""
+        return self._files.getContentSummary(self._path).getLength()
 
     @property
     def is_file(self) -> bool:
@@ -33,9 +27,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def holds(self, name: str) -> bool:
-        return self._files.exists(self._path_type(self._path, name))
-
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         if not self.exists():
@@ -46,6 +37,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_to(self, path: str) -> None:
+        """Rename this folder to an unused path. That is one step, but not on flat object stores."""
+        target = self._path_type(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"could not put {path} in place; is another job writing there?")
+
     @contextmanager
     def temporary_child(self, purpose: str) -> Iterator[str]:
         """Make a new folder of a random name inside this one, and remove just that afterwards."""

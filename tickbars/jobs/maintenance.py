@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tickbars.functions.times import utc_date
 from tickbars.operators.bars import build_bars
 from tickbars.operators.decoding import is_usable
-from tickbars.operators.history import merge_bars
 from tickbars.operators.reconciling import due_items
 from tickbars.schemas import BAR, BAR_KEY
 from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.keyed_table import KeyedTable
-from tickbars.workspace import checkpoint_measuring
+from tickbars.workspace import checkpoint, checkpoint_measuring
 
 
 class BarsLostError(RuntimeError):
@@ -24,7 +23,6 @@ def compact_archive(bars: DataFrame, archive: BarArchive) -> None:
     The dates are then read back, and must match the number and the checksum of the distinct bars.
     """
     spark = bars.sparkSession
-    archive.recover(spark)
     fingerprint = F.struct(F.count("*"), F.bit_xor(F.xxhash64(*BAR.names)))
     distinct, expected = checkpoint_measuring(
         bars.dropDuplicates(list(BAR_KEY)),
@@ -43,16 +41,11 @@ def compact_archive(bars: DataFrame, archive: BarArchive) -> None:
 def backfill_archive(trades: DataFrame, archive: BarArchive) -> DataFrame:
     """Rebuild one-minute bars from trades and merge them into the archive; return those bars.
 
-    A rebuilt bar replaces the archived one of its symbol and minute. Only the dates that have
-    rebuilt bars are read and rewritten, and running the job again changes nothing.
+    A rebuilt bar replaces the archived one of its symbol and minute. Nothing in the archive is read
+    or rewritten, and running the job again changes no bar.
     """
-    spark = trades.sparkSession
-    archive.recover(spark)
-    rebuilt, touched = checkpoint_measuring(
-        build_bars(trades.where(is_usable())),
-        dates=F.collect_set(utc_date("window_start")),
-    )
-    archive.replace_dates(merge_bars(archive.read(spark, touched["dates"]), rebuilt))
+    rebuilt = checkpoint(build_bars(trades.where(is_usable())))
+    archive.upsert(rebuilt)
     return rebuilt
 
 

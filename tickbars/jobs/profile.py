@@ -1,14 +1,16 @@
 """The capture profiler: how much was recorded, and how far it can be trusted."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators import profiling
+from tickbars.operators.census import field_nulls
 from tickbars.operators.decoding import captured_trades
 from tickbars.operators.duplicates import distinct_trade_ids
 from tickbars.operators.outliers import outlier_counts
+from tickbars.printing import print_rows
 from tickbars.session import concurrently
 from tickbars.sources.capture_files import read_capture_lines
 from tickbars.workspace import checkpoint, materialized, save_table
@@ -24,31 +26,41 @@ class CaptureProfile:
     symbol_stats: DataFrame
     fences: DataFrame
     nulls: DataFrame
+    found_fields: DataFrame | None = None
 
-    def show(self, symbols: int = 50) -> None:
-        """Print the report, with the busiest symbols. Lag is left out if none was measured."""
+    def show(self, most: int | None = None) -> None:
+        """Print the report, busiest symbols first. Lag is left out if none was measured."""
         sections = {
             "Summary": self.summary.drop(*_LAG_FIGURES),
             "Statistics by symbol": self.symbol_stats.orderBy(F.desc("records"), "symbol"),
             "Price fences by symbol": self.fences.orderBy(F.desc("prices"), "symbol"),
             "Missing values by field": self.nulls,
+            "Absent or null values by field found": self.found_fields,
             "Capture lag": self.summary.select(*_LAG_FIGURES).dropna(),
         }
         for title, table in sections.items():
-            if not table.isEmpty():
+            if table is not None and not table.isEmpty():
                 print(title)
-                table.show(symbols, truncate=False)
+                print_rows(table, most)
 
 
 def profile_capture(spark: SparkSession, capture_path: str, output_path: str) -> CaptureProfile:
     """Profile JSON-lines capture files, and overwrite the profile's tables under ``output_path``.
 
-    The text is parsed once; every figure is then read from the columns that it needs. A corrupt
-    line is a record of nulls, and an empty capture gives a profile of no records.
+    The trades are parsed once, and every figure is then read from the columns that it needs. A
+    pass beside that finds all fields, unknown ones too. A corrupt line is a record of nulls, and an
+    empty capture gives a profile of no records.
     """
     lines = read_capture_lines(spark, capture_path)
-    with materialized(captured_trades(lines), "capture") as trades:
-        return profile_trades(trades, output_path)
+
+    def of_trades() -> CaptureProfile:
+        with materialized(captured_trades(lines), "capture") as trades:
+            return profile_trades(trades, output_path)
+
+    profile, found_fields = concurrently(
+        spark, of_trades, lambda: save_table(field_nulls(lines), f"{output_path}/found_fields")
+    )
+    return replace(profile, found_fields=found_fields)
 
 
 def profile_trades(trades: DataFrame, output_path: str) -> CaptureProfile:

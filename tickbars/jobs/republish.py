@@ -71,7 +71,7 @@ def capture_to_shards(
     receipts_path: str,
 ) -> Delivery:
     """Send the lines from where they are read, without a shuffle, and save their receipts."""
-    with _sendable_lines(spark, capture_path, quarantine_path) as lines:
+    with _sendable_lines(spark, capture_path, quarantine_path, stream.key_lengths) as lines:
         records = lines.select(
             F.col("symbol").alias("partition_key"),
             F.col("line_text").cast("binary").alias("payload"),
@@ -84,13 +84,17 @@ def capture_to_shards(
 
 @contextmanager
 def _sendable_lines(
-    spark: SparkSession, capture_path: str, quarantine_path: str
+    spark: SparkSession,
+    capture_path: str,
+    quarantine_path: str,
+    key_lengths: tuple[int, int] | None = None,
 ) -> Iterator[DataFrame]:
     lines = read_ordered_capture_lines(spark, capture_path)
     reason = first_true(
         undecodable=~F.col("decodable"),
         bad_symbol=F.isnull("symbol"),
         bad_trade_time=F.isnull("trade_time"),
+        bad_key=~F.length("symbol").between(*key_lengths) if key_lengths else F.lit(False),
     )
     checked = decode_lines(lines, ["symbol", "trade_time"]).select(
         *lines.columns, "symbol", reason.alias("reason")

@@ -1,25 +1,25 @@
-"""Tables of sketches that grow date by date, so that new trades need no pass over old ones."""
+"""Tables of sketches that grow load by load, so that new trades need no pass over old ones.
+
+A load adds its own sketches and changes no other, so it may hold any trades, late ones included.
+Sketches of the same symbol and period are merged when they are read.
+"""
 
 from pyspark.sql import DataFrame
 
-from tickbars.folders import Folder
 from tickbars.operators.sketches import daily_id_sketches, hourly_size_sketches
+from tickbars.sinks.batches import Batch, append_batch, read_batches
 
 
-def update_id_sketches(trades: DataFrame, path: str) -> DataFrame:
-    """Summarise the trade ids of whole dates, replace those dates, and return the whole table."""
-    return _replace_periods(daily_id_sketches(trades), path, "trade_date")
+def add_id_sketches(trades: DataFrame, path: str, load: str) -> DataFrame:
+    """Add the trade ids of a named load, unless it was added before; return the whole table."""
+    return _add_load(daily_id_sketches(trades), path, load)
 
 
-def update_size_sketches(trades: DataFrame, path: str) -> DataFrame:
-    """Summarise the trade sizes of whole hours, replace those hours, and return the whole table."""
-    return _replace_periods(hourly_size_sketches(trades), path, "epoch_hour")
+def add_size_sketches(trades: DataFrame, path: str, load: str) -> DataFrame:
+    """Add the trade sizes of a named load, unless it was added before; return the whole table."""
+    return _add_load(hourly_size_sketches(trades), path, load)
 
 
-def _replace_periods(sketches: DataFrame, path: str, period: str) -> DataFrame:
-    spark = sketches.sparkSession
-    Folder(spark, path).create()
-    sketches.hint("rebalance", period).write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy=period
-    )
-    return spark.read.schema(sketches.schema).parquet(path)
+def _add_load(sketches: DataFrame, path: str, load: str) -> DataFrame:
+    append_batch(sketches, path, Batch(load, 0))
+    return read_batches(sketches.sparkSession, path, sketches.schema).select(*sketches.columns)

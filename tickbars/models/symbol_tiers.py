@@ -16,7 +16,7 @@ FEATURES = ("log_bars", "log_trades", "mean_range")
 _SYMBOLS_PER_TASK = 100_000
 # Means differ in their last bits with the order of rows. Rounded points do not.
 _POINT_DECIMALS = 9
-_SEEDS = range(10)
+_SEEDS, _MAX_STEPS = range(10), 200
 
 
 def symbol_features(bars: DataFrame) -> DataFrame:
@@ -66,10 +66,11 @@ def _standardised(name: str, spread: Row) -> Column:
 
 
 def _fit(points: DataFrame, tiers: int) -> KMeansModel:
-    """Run k-means to convergence, and start again in the rare case that a tier ends up empty."""
+    """Run k-means, and start again if it does not settle or leaves a tier empty."""
     for seed in _SEEDS:
-        model = KMeans(k=tiers, seed=seed, initSteps=3, maxIter=200, tol=1e-6).fit(points)
+        model = KMeans(k=tiers, seed=seed, initSteps=3, maxIter=_MAX_STEPS, tol=1e-6).fit(points)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == tiers or filled == points.select("features").distinct().count():
-            break
-    return model
+        all_filled = filled == tiers or filled == points.select("features").distinct().count()
+        if all_filled and model.summary.numIter < _MAX_STEPS:
+            return model
+    raise RuntimeError(f"k-means settled on no {tiers} tiers from {len(_SEEDS)} starts")

@@ -3,8 +3,8 @@
 Open and close follow trade time, then trade id, then price, with nulls first. A bar therefore
 never depends on how its trades were ordered or partitioned.
 
-A bar is merged from *pieces*: summaries of some of its trades, which combine in any order. On a
-stream each trade is a piece. In a batch, trades are first condensed into far fewer pieces.
+A bar is merged from *pieces*: summaries of some of its trades, which combine in any order. Under a
+watermark each trade is a piece. In a batch, trades are first condensed into far fewer pieces.
 """
 
 import math
@@ -12,10 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, TimestampType
 
 from tickbars.functions.numbers import finite, round_exact
 from tickbars.functions.times import (
+    DAY,
     MINUTE,
     add_seconds,
     floor_epoch_ms,
@@ -24,7 +25,7 @@ from tickbars.functions.times import (
     is_epoch_ms,
     iso_text,
 )
-from tickbars.schemas import BAR, BAR_ITEM
+from tickbars.schemas import BAR, BAR_ITEM, record
 
 DEFAULT_WIDTH_SECONDS = MINUTE
 DEFAULT_LATENESS_SECONDS = 30
@@ -33,25 +34,58 @@ DEFAULT_LATENESS_SECONDS = 30
 _ID_BITS, _TICK_BITS = 13, 34
 _TICKS_PER_UNIT = 1e8
 
+# Spark's first watermark is the epoch, and all before it is late. So streams run on a clock that
+# is ahead by more than the time from the year 1 to the epoch.
+_STREAM_LEAD_SECONDS = 720_000 * DAY
+
+_END_TRADE = record(trade_time=LongType(), trade_id=LongType(), price=DoubleType())
+PIECE = record(
+    symbol=StringType(),
+    event_time=TimestampType(),
+    first=_END_TRADE,
+    last=_END_TRADE,
+    **dict.fromkeys(("high", "low", "volume", "turnover", "price_sum"), DoubleType()),
+    **dict.fromkeys(("trade_count", "price_count"), LongType()),
+)
+
+
+def with_event_time(trades: DataFrame) -> DataFrame:
+    """Add ``event_time``, the instant of ``trade_time``."""
+    return trades.withColumn("event_time", from_epoch_ms("trade_time"))
+
+
+def with_watermark(trades: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Add ``stream_time`` to a stream, with a watermark that trails it by ``lateness_seconds``."""
+    clock = add_seconds(from_epoch_ms("trade_time"), _STREAM_LEAD_SECONDS)
+    return trades.withColumn("stream_time", clock).withWatermark(
+        "stream_time", f"{lateness_seconds} seconds"
+    )
+
+
+def stream_window(width_seconds: int, step_seconds: int = 0, of: str = "stream_time") -> Column:
+    """Windows on the clock of ``with_watermark`` that are aligned to the epoch in trade time."""
+    step = step_seconds or width_seconds
+    offset = _STREAM_LEAD_SECONDS % step
+    return F.window(of, f"{width_seconds} seconds", f"{step} seconds", f"{offset} seconds")
 
-def with_event_time(trades: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
-    """Add ``event_time``, and on a stream a watermark that trails it by ``lateness_seconds``."""
-    timed = trades.withColumn("event_time", from_epoch_ms("trade_time"))
-    if lateness_seconds is None:
-        return timed
-    return timed.withWatermark("event_time", f"{lateness_seconds} seconds")
+
+def with_window_bounds(windowed: DataFrame) -> DataFrame:
+    """Add ``window_start`` and ``window_end`` in trade time, from the column ``window``."""
+    lead = _STREAM_LEAD_SECONDS if windowed.isStreaming else 0
+    return windowed.withColumns(
+        {f"window_{bound}": add_seconds(f"window.{bound}", -lead) for bound in ("start", "end")}
+    )
 
 
 def build_bars(trades: DataFrame, width_seconds: int = DEFAULT_WIDTH_SECONDS) -> DataFrame:
-    """The bars of a batch or a stream of trades. A stream must come from ``with_event_time``.
+    """The bars of a batch or a stream of trades. A stream must come from ``with_watermark``.
 
     Every trade with a time counts, so validate first if that is wanted. NaN and infinite numbers
     count as null, and ``vwap`` is null where the volume is zero.
     """
     if trades.isStreaming:
-        pieces = trade_pieces(trades, "event_time")
-    else:
-        pieces = condense(trades, math.gcd(width_seconds, MINUTE))
+        return window_bars(trade_pieces(trades, "stream_time"), stream_window(width_seconds))
+    pieces = condense(trades, math.gcd(width_seconds, MINUTE))
     return window_bars(pieces, F.window("event_time", f"{width_seconds} seconds"))
 
 
@@ -65,33 +99,39 @@ def build_bars_by_width(trades: DataFrame, widths_seconds: Sequence[int]) -> Dat
     )
     return (
         pieces.groupBy("window_start", "symbol", width)
-        .agg(*bar_measures())
+        .agg(*merged_piece())
         .withColumn("window_end", add_seconds("window_start", width))
-        .select(width, *BAR.names)
+        .select(width, "symbol", "window_start", "window_end", *bar_numbers())
     )
 
 
 def window_bars(pieces: DataFrame, window: Column) -> DataFrame:
     """Merge pieces into one bar per symbol and time window."""
-    return (
-        pieces.groupBy("symbol", window.alias("window"))
-        .agg(*bar_measures())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select(*BAR.names)
-    )
+    merged = pieces.groupBy("symbol", window.alias("window")).agg(*merged_piece())
+    return with_window_bounds(merged).select("symbol", "window_start", "window_end", *bar_numbers())
+
+
+def merged_piece() -> list[Column]:
+    """The aggregates that turn a group of pieces into one."""
+    sums = ("volume", "trade_count", "turnover", "price_sum", "price_count")
+    return [
+        *(F.min(name).alias(name) for name in ("first", "low")),
+        *(F.max(name).alias(name) for name in ("last", "high")),
+        *(F.sum(name).alias(name) for name in sums),
+    ]
 
 
-def bar_measures() -> list[Column]:
-    """The aggregates that turn a group of pieces into the numbers of a bar."""
+def bar_numbers() -> list[Column]:
+    """The numbers of a bar, from the piece that has all its trades."""
     return [
-        F.min("first")["price"].alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max("last")["price"].alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum("trade_count").alias("trade_count"),
-        F.try_divide(F.sum("turnover"), F.sum("volume")).alias("vwap"),
-        F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("avg_price"),
+        F.col("first.price").alias("open"),
+        F.col("high"),
+        F.col("low"),
+        F.col("last.price").alias("close"),
+        F.col("volume"),
+        F.col("trade_count"),
+        F.try_divide("turnover", "volume").alias("vwap"),
+        F.try_divide("price_sum", "price_count").alias("avg_price"),
     ]
 
 

@@ -11,7 +11,37 @@ _STRING_MARK = "s"
 
 
 def field_census(lines: DataFrame) -> DataFrame:
-    """Per top-level field and kind of value: its lines, its files and the first of those files.
+    """Per top-level field and kind of value: its lines, its files and the first of those files."""
+    kind = _value_kind(F.col("value")).alias("value_kind")
+    per_file = _fields(lines, "file_name").groupBy("field_name", kind, "file_name").count()
+    return per_file.groupBy("field_name", "value_kind").agg(
+        F.sum("count").alias("records"),
+        F.count("*").alias("files"),
+        F.min("file_name").alias("first_file"),
+    )
+
+
+def field_nulls(lines: DataFrame) -> DataFrame:
+    """For every top-level field that any line has: in how many records it is absent or null.
+
+    Every line that is not blank is a record, and an unreadable one has no fields.
+    """
+    records = F.lit(lines.where(F.col("line_text").rlike(r"\S")).count()).cast("long")
+    present = F.count("value")
+    return (
+        _fields(lines)
+        .groupBy("field_name")
+        .agg(
+            records.alias("records"),
+            (records - present).alias("nulls"),
+            (100 * present / records).alias("completeness_pct"),
+            (present == records).alias("clean"),
+        )
+    )
+
+
+def _fields(lines: DataFrame, *keep: str) -> DataFrame:
+    """A row of ``field_name`` and marked ``value`` per field; of a repeated name, only the last.
 
     Objects are read as maps of text, where ``"1.5"`` and ``1.5`` would look alike. So every JSON
     string, names included, is first given a mark after its opening quote.
@@ -21,19 +51,11 @@ def field_census(lines: DataFrame) -> DataFrame:
     names = F.map_keys("fields")
     fields = objects.withColumn(
         "names_if_repeated", F.when(F.size(F.array_distinct(names)) < F.size(names), names)
-    ).select("file_name", "names_if_repeated", F.posexplode("fields"))
+    ).select(*keep, "names_if_repeated", F.posexplode("fields"))
     later_names = F.slice("names_if_repeated", F.col("pos") + 2, F.size("names_if_repeated"))
-    per_file = (
-        fields.where(F.isnull("names_if_repeated") | ~F.array_contains(later_names, F.col("key")))
-        .groupBy("key", _value_kind(F.col("value")).alias("value_kind"), "file_name")
-        .count()
-    )
+    is_last = F.isnull("names_if_repeated") | ~F.array_contains(later_names, F.col("key"))
     field_name = F.substr("key", F.lit(len(_STRING_MARK) + 1)).alias("field_name")
-    return per_file.groupBy(field_name, "value_kind").agg(
-        F.sum("count").alias("records"),
-        F.count("*").alias("files"),
-        F.min("file_name").alias("first_file"),
-    )
+    return fields.where(is_last).select(*keep, field_name, "value")
 
 
 def _value_kind(value: Column) -> Column:

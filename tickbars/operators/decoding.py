@@ -4,6 +4,7 @@ Decoding drops no row and never fails. A field that is missing or of the wrong t
 the others are kept; text that is not one whole JSON object gives only nulls.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from tickbars.functions.numbers import finite, is_finite
 from tickbars.functions.times import from_epoch_ms, is_epoch_ms
 from tickbars.schemas import CAPTURED_TRADE, TRADE
 
+# A field name that no text can know, and so none can supply.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
 
 def with_json_object(
     frame: DataFrame, text: Column, layout: T.StructType | T.MapType, name: str
@@ -23,14 +27,16 @@ def with_json_object(
     """Add the parsed text as column ``name``; it is null unless the text is one whole object.
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed as the first of
-    two array elements: the closing null is reached only if nothing else comes between. The object
-    is then taken out by a generator, because filters cannot be pushed below one. Behind a plain
-    projection, each filter on a field would parse the text again.
+    two array elements: the second, an end mark, is reached only if nothing comes between. The
+    object is then taken out by a generator, because filters cannot be pushed below one. Behind a
+    plain projection, each filter on a field would parse the text again.
     """
-    elements = _elements(text, layout)
     if isinstance(layout, T.StructType):
-        elements = _unless_damaged(elements, text, layout.names)
-    whole = (F.size("_elements") == 2) & F.get("_elements", 1).isNull()
+        marked = T.StructType([*layout, T.StructField(_END_MARK, T.BooleanType())])
+        elements = _unless_damaged(_elements(text, marked), text, layout.names)
+    else:
+        elements = _elements(text, layout)
+    whole = (F.size("_elements") == 2) & F.get("_elements", 1)[_END_MARK].isNotNull()
     return (
         frame.withColumn("_elements", elements)
         .withColumn(name, F.explode_outer(F.when(whole, F.slice("_elements", 1, 1))))
@@ -71,14 +77,21 @@ def captured_trades(lines: DataFrame) -> DataFrame:
     return decode_lines(lines.where(F.col("line_text").rlike(r"\S"))).select(*CAPTURED_TRADE.names)
 
 
-def validate_records(records: DataFrame) -> DataFrame:
-    """Decode records and add the ``reason`` why each cannot go into a bar, or null if it can."""
+def validate_records(records: DataFrame, max_lead_seconds: int | None = None) -> DataFrame:
+    """Decode records and add the ``reason`` why each cannot go into a bar, or null if it can.
+
+    Given ``max_lead_seconds``, a trade may be dated at most that long after its ``arrived_at``.
+    """
+    too_early = F.lit(False)
+    if max_lead_seconds is not None:
+        too_early = F.col("trade_time") > F.unix_millis("arrived_at") + 1000 * max_lead_seconds
     reason = first_true(
         undecodable=~F.col("decodable"),
         bad_symbol=F.isnull("symbol"),
         bad_price=F.isnull("price"),
         bad_quantity=F.isnull("quantity"),
         bad_trade_time=from_epoch_ms("trade_time").isNull(),
+        dated_after_arrival=too_early,
     )
     return decode_records(records).withColumn("reason", reason)
 
@@ -104,7 +117,7 @@ def trade_json(fields: Sequence[str] = tuple(TRADE.names)) -> Column:
 
 
 def _elements(text: Column, layout: T.DataType) -> Column:
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
     return F.from_json(framed, T.ArrayType(layout), {"allowSingleQuotes": "false"})
 
 

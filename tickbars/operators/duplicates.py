@@ -1,16 +1,12 @@
 """Repeated trades. Rows that share symbol and trade id are one trade; null equals null in both."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions import any_of
 from tickbars.functions.numbers import finite
 from tickbars.operators.summaries import GroupSummary
-from tickbars.schemas import CAPTURED_TRADE, TRADE, TRADE_KEY
+from tickbars.schemas import CAPTURED_TRADE, TRADE_KEY
 
 # What two copies of a trade should agree on, and the order in which copies are preferred.
 TRADE_CONTENT = ("price", "quantity", "trade_time", "buyer_maker")
@@ -86,24 +82,6 @@ def duplicate_report(trades: DataFrame) -> DataFrame:
     )
 
 
-def thin_copies(trades: DataFrame) -> DataFrame:
-    """Drop copies of a trade that lie close together, without a shuffle or any state.
-
-    Streaming de-duplication has no partial step of its own. With this one before it, a trade that
-    is resent without end cannot flood the one task that owns its key. Trades without an id stay.
-    """
-    return trades.select(*TRADE.names).mapInArrow(_first_of_each_key, TRADE)
-
-
-def _first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.table({**{key: batch[key] for key in TRADE_KEY}, "row": np.arange(len(batch))})
-        firsts = keys.group_by(TRADE_KEY, use_threads=False).aggregate([("row", "min")])
-        keep = batch["trade_id"].is_null().to_numpy(zero_copy_only=False)
-        keep[firsts["row_min"].to_numpy()] = True
-        yield batch.filter(pa.array(keep))
-
-
 def _varies(name: str) -> Column:
     partly_null = F.count(name).between(1, F.count("*") - 1)
     return partly_null | ~F.min(name).eqNullSafe(F.max(name))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import MINUTE, period_no
-from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, bar_measures, condense
+from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, bar_numbers, condense, merged_piece
 from tickbars.operators.summaries import GroupSummary
 from tickbars.workspace import checkpoint
 
@@ -50,7 +50,8 @@ def corrected_bars(
     return (
         _overdue_pieces(trades)
         .groupBy("symbol", F.col("event_time").alias("window_start"))
-        .agg(_late_trades(allowance_seconds).alias("late_trades"), *bar_measures())
+        .agg(_late_trades(allowance_seconds).alias("late_trades"), *merged_piece())
+        .select("symbol", "window_start", "late_trades", *bar_numbers())
         .where(F.isnotnull("late_trades"))
     )
 

@@ -17,6 +17,8 @@ ChartRange = Literal["earliest", "latest"]
 CHART_BARS = 60
 CHANGE_DECIMALS, VOLUME_DECIMALS = 3, 4
 
+# A watchlist is kept by hand. One longer than this is joined instead.
+_LONGEST_FILTER = 10_000
 _AMOUNTS = ("open", "high", "low", "close", "volume", "vwap")
 _SERVED = ("window_start", *_AMOUNTS, "trade_count")
 
@@ -29,9 +31,12 @@ def listed_symbols(watchlist: DataFrame) -> DataFrame:
 
 
 def only_listed(frame: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The rows whose symbol is on the watchlist."""
+    """The rows whose symbol is on the watchlist, by a filter that reaches the files."""
     listed = watchlist.select(product_symbol("product_id").alias("symbol"))
-    return frame.join(listed, "symbol", "left_semi")
+    symbols = [row.symbol for row in listed.take(_LONGEST_FILTER + 1)]
+    if len(symbols) > _LONGEST_FILTER:
+        return frame.join(listed, "symbol", "left_semi")
+    return frame.where(F.col("symbol").isin(symbols))
 
 
 def chart_bars(
@@ -61,18 +66,18 @@ def look_up(items: DataFrame, symbol: str, chart_range: ChartRange = "latest") -
 def answer_requests(
     requests: DataFrame, items: DataFrame, chart_range: ChartRange = "earliest"
 ) -> DataFrame:
-    """``look_up`` in bulk: a row per request and bar. Each symbol's chart is built once."""
+    """``look_up`` in bulk: a row per request and bar. Only requested symbols are ranked."""
     asked = requests.select("request_id", F.upper("symbol").alias("symbol"))
+    wanted = GroupSummary.of(asked.groupBy("symbol").count(), ["symbol"], weight="count")
     charts = (
-        chart_bars(items, chart_range)
+        chart_bars(wanted.join_to(items), chart_range)
         .groupBy("symbol")
         .agg(F.collect_list(F.struct("bar_no", *_SERVED)).alias("bars"))
-        .join(asked.groupBy("symbol").count(), "symbol")
     )
     # Requests are tiny and their answers are not, so the input's size would give too few tasks.
     tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        GroupSummary.of(charts, ["symbol"], weight="count")
+        GroupSummary.of(wanted.join_to(charts), ["symbol"], weight="count")
         .join_to(asked.repartition(tasks, "request_id"))
         .select("request_id", "symbol", F.inline("bars"))
     )

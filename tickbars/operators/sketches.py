@@ -53,7 +53,7 @@ def estimate_size_percentiles(sketches: DataFrame) -> DataFrame:
     """Each symbol's typical and large trade sizes, from ``hourly_size_sketches``."""
     merged = sketches.groupBy("symbol").agg(
         F.sum("trades").alias("trades"),
-        F.count("*").alias("active_hours"),
+        F.count_distinct("epoch_hour").alias("active_hours"),
         F.kll_merge_agg_double("sizes", _KLL_SIZE).alias("sizes"),
     )
     return merged.withColumns(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars.functions import any_of
-from tickbars.workspace import checkpoint, checkpoint_measuring
+from tickbars.workspace import checkpoint_measuring
 
 BROADCAST_BYTES_SETTING = "spark.tickbars.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -33,11 +33,10 @@ class GroupSummary:
 
         ``keys`` must identify a row. The column ``weight`` tells how many rows the group has.
         """
-        row_bytes = sum(_field_bytes(field) for field in frame.schema)
         saved, measured = checkpoint_measuring(
             frame,
-            total_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)),
-            widest_row=F.max(row_bytes),
+            total_bytes=F.coalesce(F.sum(_row_bytes(frame)), F.lit(0)),
+            total_weight=F.sum(weight),
             **measures,
         )
         return cls(saved, list(keys), weight, measured)
@@ -46,8 +45,8 @@ class GroupSummary:
         """Give each row the summary of its group, by an ``inner`` or a ``left`` join.
 
         A summary within the broadcast budget is broadcast, and the rows stay where they are. Of a
-        larger one only the k heaviest groups are, as many as fit. Each of the other groups holds
-        less than one k-th of the rows, so they can be shuffled without skew.
+        larger one, only the groups whose share of the rows is at least the share of the budget that
+        they take: those fit together. Each other group is so small that shuffling it is no skew.
         """
         budget = int(
             rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
@@ -55,8 +54,8 @@ class GroupSummary:
         if self.measures["total_bytes"] <= budget:
             return rows.join(F.broadcast(self.frame), self.keys, how)
 
-        fitting = budget // self.measures["widest_row"]
-        heavy = F.broadcast(checkpoint(self.frame.orderBy(F.desc(self.weight)).limit(fitting)))
+        share = F.try_divide(self.weight, F.lit(self.measures["total_weight"]))
+        heavy = F.broadcast(self.frame.where(share * budget >= _row_bytes(self.frame)))
         light_rows = rows.join(heavy, self.keys, "left_anti").dropna(subset=self.keys)
         joined = rows.join(heavy, self.keys).unionByName(
             light_rows.join(self.frame, self.keys, how)
@@ -68,6 +67,10 @@ class GroupSummary:
         return joined.unionByName(keyless, allowMissingColumns=True)
 
 
+def _row_bytes(frame: DataFrame) -> Column:
+    return sum(_field_bytes(field) for field in frame.schema)
+
+
 def _field_bytes(field: T.StructField) -> Column:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
         content = F.col(field.name)

@@ -1,103 +1,80 @@
-"""Removing price outliers again and again, since wild prices can hide milder ones."""
+"""Removing price outliers again and again, since wild prices can hide milder ones.
+
+Each symbol's histogram of prices is ranked once. What is left after any number of trims is a range
+of those ranks, so a trim needs no sort: one aggregate looks up the quartiles by rank, and another
+finds the ranks inside their fences. All symbols are trimmed in step.
+"""
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.operators.outliers import (
-    FENCE_REACH,
-    histogram_fences,
-    is_outlier,
-    join_fences,
-    price_histogram,
-)
+from tickbars.operators.outliers import is_outlier, price_histogram, with_fences
 from tickbars.operators.summaries import GroupSummary
+from tickbars.workspace import checkpoint
 
-# A histogram of this many distinct prices takes some 50 MB in a task.
-_PRICES_PER_TASK = 1_000_000
 
-_RESULT = (
-    "symbol string, rounds int, kept long, removed long, "
-    "min_price double, max_price double, avg_price double"
-)
+def stable_price_ranges(trades: DataFrame) -> DataFrame:
+    """Per symbol: the prices left when one more trim would remove none, and how many it took."""
+    ranked = _with_ranks(price_histogram(trades))
+    remaining = ranked.withColumns({"below": F.lit(0), "kept": F.col("total")})
+    finished = []
+    while True:
+        ranges = _trim_once(remaining)
+        stable = ranges.frame.where(~F.col("trimmed")).withColumn("rounds", F.lit(len(finished)))
+        finished.append(stable)
+        if not ranges.measures["unfinished"]:
+            break
+        in_range = F.col("price").between(F.col("min_price"), F.col("max_price"))
+        remaining = ranges.join_to(ranked).where(F.col("trimmed") & in_range)
+    return reduce(DataFrame.union, finished).select(
+        "symbol", "rounds", "kept", "removed", "min_price", "max_price", "avg_price"
+    )
 
 
-def stable_price_ranges(trades: DataFrame, prices_per_task: int = _PRICES_PER_TASK) -> DataFrame:
-    """Per symbol: the prices left when one more trim would remove none, and how many it took.
+def _with_ranks(histogram: DataFrame) -> DataFrame:
+    """Add the ``rank`` of each price's last trade, and the symbol's ``total``.
 
-    The work is done on each symbol's histogram of prices. One of at most ``prices_per_task``
-    entries is trimmed to the end inside a task; larger ones are trimmed by the whole cluster.
+    A range sort cuts a large symbol into slices, and each slice is summed on its own.
     """
-    histogram = price_histogram(trades)
-    sizes = histogram.groupBy("symbol").count().where(F.col("count") > prices_per_task)
-    large = GroupSummary.of(sizes, ["symbol"], weight="count", symbols=F.count("*"))
-    if not large.measures["symbols"]:
-        return _trim_in_tasks(histogram)
-    small = large.join_to(histogram, "left").where(F.isnull("count")).drop("count")
-    return _trim_in_tasks(small).unionByName(_trim_on_cluster(large.join_to(histogram)))
-
-
-def _trim_in_tasks(histogram: DataFrame) -> DataFrame:
-    return histogram.groupBy("symbol").applyInArrow(_trim_histogram, _RESULT)
-
-
-def _trim_histogram(histogram: pa.Table) -> pa.Table:
-    ordered = histogram.sort_by("price")
-    prices, trades = ordered["price"].to_numpy(), ordered["trades"].to_numpy()
-    total, trims = trades.sum(), 0
-    while True:
-        ranks = trades.cumsum()
-        q1, q3 = prices[ranks.searchsorted([ranks[-1] / 4, 3 * ranks[-1] / 4])]
-        reach = FENCE_REACH * (q3 - q1)
-        inside = (prices >= q1 - reach) & (prices <= q3 + reach)
-        if inside.all():
-            break
-        prices, trades, trims = prices[inside], trades[inside], trims + 1
-    return pa.table(
-        {
-            "symbol": histogram["symbol"][:1],
-            "rounds": pa.array([trims], pa.int32()),
-            "kept": [ranks[-1]],
-            "removed": [total - ranks[-1]],
-            "min_price": [prices[0]],
-            "max_price": [prices[-1]],
-            "avg_price": [np.average(prices, weights=trades)],
-        }
+    in_order = histogram.orderBy("symbol", "price")
+    sliced = checkpoint(in_order.withColumn("slice", F.spark_partition_id()))
+    symbol, size = Window.partitionBy("symbol"), F.col("size")
+    slices = (
+        sliced.groupBy("symbol", "slice")
+        .agg(F.sum("trades").alias("size"), F.count("*").alias("prices"))
+        .withColumn("earlier", F.sum(size).over(symbol.orderBy("slice")) - size)
+        .withColumn("total", F.sum(size).over(symbol))
     )
+    within = F.sum("trades").over(Window.partitionBy("symbol", "slice").orderBy("price"))
+    placed = GroupSummary.of(slices, ["symbol", "slice"], weight="prices").join_to(sliced)
+    rank = (F.col("earlier") + within).alias("rank")
+    return checkpoint(placed.select("symbol", "price", "trades", "total", rank))
 
 
-def _trim_on_cluster(histogram: DataFrame) -> DataFrame:
-    """Trim all symbols in step. What is left of each is just a range of its histogram."""
-    histogram = histogram.select("symbol", "price", "trades")
-    remaining = histogram.withColumn("removed", F.lit(0))
-    finished = []
-    while True:
-        ranges = _trim_once(remaining)
-        stable = ranges.frame.where(~F.col("trimmed")).drop("trimmed")
-        finished.append(stable.withColumn("rounds", F.lit(len(finished))))
-        if not ranges.measures["unfinished"]:
-            return reduce(DataFrame.unionByName, finished)
-        remaining = ranges.join_to(histogram).where(
-            F.col("trimmed") & F.col("price").between(F.col("min_price"), F.col("max_price"))
-        )
+def _trim_once(remaining: DataFrame) -> GroupSummary:
+    """Trim the ``kept`` prices of each symbol, which follow ``below`` removed ones in rank."""
+    price, trades, rank = F.col("price"), F.col("trades"), F.col("rank")
 
+    def quartile(number: int) -> Column:
+        reached = 4 * (rank - F.col("below")) >= number * F.col("kept")
+        return F.min(F.when(reached, price)).alias(f"q{number}")
 
-def _trim_once(remaining: DataFrame) -> GroupSummary:
-    price, trades = F.when(~is_outlier(), F.col("price")), F.col("trades")
-    kept = F.sum(F.when(~is_outlier(), trades))
+    quartiles = remaining.groupBy("symbol").agg(quartile(1), quartile(3), F.count("*").alias("n"))
+    fences = GroupSummary.of(with_fences(quartiles), ["symbol"], weight="n")
     ranges = (
-        join_fences(remaining, histogram_fences(remaining))
+        fences.join_to(remaining)
+        .where(~is_outlier())
         .groupBy("symbol")
         .agg(
-            kept.alias("kept"),
-            (F.max("removed") + F.sum(trades) - kept).alias("removed"),
+            F.min(rank - trades).alias("below"),
+            F.sum(trades).alias("kept"),
+            (F.max("total") - F.sum(trades)).alias("removed"),
             F.min(price).alias("min_price"),
             F.max(price).alias("max_price"),
-            (F.sum(price * trades) / kept).alias("avg_price"),
-            F.bool_or(is_outlier()).alias("trimmed"),
+            (F.sum(price * trades) / F.sum(trades)).alias("avg_price"),
+            (F.sum(trades) < F.max("kept")).alias("trimmed"),
         )
     )
     return GroupSummary.of(ranges, ["symbol"], weight="kept", unfinished=F.count_if("trimmed"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.jobs.profile import profile_capture
-from tickbars.jobs.sketch_tables import update_id_sketches, update_size_sketches
+from tickbars.jobs.sketch_tables import add_id_sketches, add_size_sketches
 from tickbars.models import trade_anomalies
 from tickbars.operators import census, duplicates, gaps, outliers, profiling, sketches, trimming
 from tickbars.plans.sandbox import Sandbox
 from tickbars.sinks.capture_files import restore_capture_files
-from tickbars.sources.tables import read_for_decoding, read_table
+from tickbars.sources.tables import read_table
 from tickbars.workspace import new_folder, save_table
 
 
@@ -25,7 +25,12 @@ def capture_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that the capture files really hold."""
-    return census.field_census(read_for_decoding(spark, data_dir, "capture_lines"))
+    return census.field_census(read_table(spark, data_dir, "capture_lines"))
+
+
+def capture_field_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls of every field found in the capture files, also of those that no trade has."""
+    return census.field_nulls(read_table(spark, data_dir, "capture_lines"))
 
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +107,15 @@ def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_trades_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trades per symbol by date and for all time, from saved daily sketches."""
-    saved = update_id_sketches(_trades(spark, data_dir), new_folder(spark, "id-sketches"))
+    path = new_folder(spark, "id-sketches")
+    saved = add_id_sketches(_trades(spark, data_dir), path, load="capture")
     return sketches.estimate_unique_trades(saved)
 
 
 def trade_size_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's typical and large trade sizes, from saved hourly sketches."""
-    saved = update_size_sketches(_trades(spark, data_dir), new_folder(spark, "size-sketches"))
+    path = new_folder(spark, "size-sketches")
+    saved = add_size_sketches(_trades(spark, data_dir), path, load="capture")
     return sketches.estimate_size_percentiles(saved)
 
 

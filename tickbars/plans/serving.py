@@ -3,19 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.operators import serving
+from tickbars.sinks.keyed_table import KeyedTable, bar_store
 from tickbars.sources.tables import read_table
+from tickbars.workspace import new_folder
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_bars")
 
 
+def _live_store(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """A copy of the store as a running job leaves it: a snapshot, and upserts not yet folded."""
+    store = bar_store(new_folder(spark, "live-store"))
+    store.load(_items(spark, data_dir))
+    store.upsert_batches(read_table(spark, data_dir, "store_upserts"), "batch_no")
+    return store
+
+
 def serve_requested_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chart request, the first 60 stored bars of its symbol, whatever case was typed."""
     requests = read_table(spark, data_dir, "chart_requests")
     return serving.answer_requests(requests, _items(spark, data_dir), "earliest")
 
 
+def serve_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the chart requests from a store whose latest upserts are not yet compacted."""
+    requests = read_table(spark, data_dir, "chart_requests")
+    return serving.answer_requests(requests, _live_store(spark, data_dir).read(spark), "earliest")
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the store's upserts into one snapshot, and read that back."""
+    store = _live_store(spark, data_dir)
+    store.compact(spark)
+    return store.read(spark)
+
+
 def serve_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 60 bars of every symbol in the store, ready to serve."""
     return serving.chart_bars(_items(spark, data_dir), "latest")

@@ -2,12 +2,12 @@ WITH arrivals AS (
     SELECT *, dense_rank() OVER (ORDER BY epoch_us(arrived_at) // 3600000000) - 1 AS batch_id
     FROM ({{parts/decoded_topic}})
 ),
--- A batch turns trades away by the watermark of the batch before it, which the one before that set.
+-- A batch turns away the trades of the minutes that the batches before it have closed.
 fronts AS (
     SELECT
         batch_id,
         max(max(trade_time) FILTER ({{parts/is_usable}}))
-            OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS front_ms
+            OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front_ms
     FROM arrivals
     GROUP BY batch_id
 )

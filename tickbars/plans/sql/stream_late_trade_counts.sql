@@ -2,5 +2,4 @@ WITH trades AS ({{parts/hourly_batches}})
 SELECT batch_id, window_start, count(*) AS late_trades
 FROM trades
 WHERE dropped
-    AND window_start <= (SELECT max(window_start) FROM trades WHERE closed AND NOT dropped)
 GROUP BY batch_id, window_start

@@ -6,26 +6,28 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import HOUR
+from tickbars.functions.times import HOUR, MINUTE, floor_epoch_ms
+from tickbars.jobs.maintenance import backfill_archive
 from tickbars.operators.outliers import price_fences
 from tickbars.plans.sandbox import Sandbox
-from tickbars.schemas import BAR, BAR_KEY, TOPIC_RECORD
+from tickbars.schemas import BAR, BAR_KEY, SHARD_RECORD, TOPIC_RECORD
 from tickbars.sinks.archive import BarArchive
 from tickbars.sinks.batches import read_batches
 from tickbars.sinks.capture_files import restore_capture_files
 from tickbars.sinks.keyed_table import KeyedTable, bar_store
-from tickbars.sources.capture_files import read_capture_lines, stream_capture_lines
-from tickbars.sources.streams import folder_stream
+from tickbars.sources.capture_files import stream_capture_lines
+from tickbars.sources.streams import folder_stream, limited_folder_stream
 from tickbars.sources.tables import read_table, stream_table
 from tickbars.streaming import console, quality, trades
 from tickbars.streaming.bar_job import BarJob, archiving
 from tickbars.streaming.feed_jobs import FeedLog, feed_to_bars
 from tickbars.streaming.recordings import run_by_arrival
-from tickbars.streaming.runner import BatchReport
+from tickbars.streaming.resends import ResendFilter
 from tickbars.streaming.silence import SilenceWatch
 
 # When the recovery drill stops the job: in the middle of a minute, during the midnight rush.
 DRILL_STOP = datetime(2025, 3, 12, 0, 0, 30, tzinfo=UTC)
+_FILES_PER_FETCH = 8
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +38,32 @@ def _shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "shard_records")
 
 
+def _bar_job(sandbox: Sandbox, **settings) -> BarJob:
+    outputs = {"archive": BarArchive(sandbox / "archive"), "store": bar_store(sandbox / "store")}
+    return BarJob(sandbox / "intake", **(outputs | settings))
+
+
+def _run_and_stop(job: BarJob, sandbox: Sandbox, arrivals: DataFrame) -> None:
+    arrivals.write.parquet(sandbox / "topic", mode="append")
+    topic = folder_stream(arrivals.sparkSession, sandbox / "topic", TOPIC_RECORD)
+    sandbox.drain(job.outputs(topic))
+
+
+def _run_by_hour(spark: SparkSession, data_dir: str, purpose: str, **settings) -> BarJob:
+    sandbox = Sandbox(spark, purpose)
+    job, recorded = _bar_job(sandbox, **settings), read_table(spark, data_dir, "topic_records")
+    run_by_arrival(recorded, job.outputs, sandbox / "checkpoints", HOUR)
+    return job
+
+
+def _short_bars(spark: SparkSession, archive: BarArchive) -> DataFrame:
+    return archive.read(spark).select(*BAR.names).drop("window_end", "avg_price")
+
+
 def topic_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole bar job on the topic, and return its archive of final bars."""
     sandbox = Sandbox(spark, "topic-bars")
-    job = BarJob(
-        BarArchive(sandbox / "archive"),
-        bar_store(sandbox / "store"),
-        sandbox / "intake",
-        shown_bars=console.SHOWN_BARS,
-    )
+    job = _bar_job(sandbox, show_bars=True)
     sandbox.drain(job.outputs(_topic(spark, data_dir)))
     return job.archive.read(spark).select(*BAR.names)
 
@@ -52,18 +71,36 @@ def topic_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole bar job on the shards, and return its keyed store of live bars."""
     sandbox = Sandbox(spark, "shard-bars")
-    job = BarJob(BarArchive(sandbox / "archive"), bar_store(sandbox / "store"), sandbox / "intake")
+    job = _bar_job(sandbox)
     sandbox.drain(job.outputs(_shards(spark, data_dir)))
     return job.store.read(spark)
 
 
+def shard_catch_up_job(spark: SparkSession, data_dir: str, fetches: int = 4) -> DataFrame:
+    """Work off the shards' backlog a quarter at a time, so that no waiting trade becomes late.
+
+    Returns the archive, with the most records that any batch fetched.
+    """
+    sandbox = Sandbox(spark, "catch-up")
+    backlog = read_table(spark, data_dir, "shard_records")
+    limit = max(1, math.ceil(backlog.count() / fetches))
+    # A folder is fetched file by file, so its files must be well below the limit.
+    writer = backlog.write.option("maxRecordsPerFile", max(1, limit // _FILES_PER_FETCH))
+    writer.parquet(sandbox / "shards")
+    job = _bar_job(sandbox, fetch_limit=limit)
+    records = limited_folder_stream(spark, sandbox / "shards", SHARD_RECORD, limit)
+    job.catch_up(records, sandbox / "checkpoints")
+    largest = job.ledger.read(spark).agg(F.max("records")).scalar()
+    return _short_bars(spark, job.archive).withColumn("largest_batch", largest)
+
+
 def live_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic's live bars into a copy of the existing store, and return that store."""
     sandbox = Sandbox(spark, "live-bars")
-    store = bar_store(sandbox / "store")
-    store.load(read_table(spark, data_dir, "stored_bars"))
-    sandbox.drain(BarJob(store=store).outputs(_topic(spark, data_dir)))
-    return store.read(spark)
+    job = _bar_job(sandbox, archive=None)
+    job.store.load(read_table(spark, data_dir, "stored_bars"))
+    sandbox.drain(job.outputs(_topic(spark, data_dir)))
+    return job.store.read(spark)
 
 
 def topic_bars_restart(
@@ -71,42 +108,63 @@ def topic_bars_restart(
 ) -> DataFrame:
     """A recovery drill: stop the bar job in mid-minute, resume it, and return its archive."""
     sandbox = Sandbox(spark, "restart-drill")
-    job = BarJob(BarArchive(sandbox / "archive"))
-    recorded = read_table(spark, data_dir, "topic_records")
-
-    def run_and_stop() -> list[BatchReport]:
-        return sandbox.drain(job.outputs(folder_stream(spark, sandbox / "topic", TOPIC_RECORD)))
-
+    job, recorded = _bar_job(sandbox, store=None), read_table(spark, data_dir, "topic_records")
     for arrived in (F.col("arrived_at") < stop_at, F.col("arrived_at") >= stop_at):
-        recorded.where(arrived).write.parquet(sandbox / "topic", mode="append")
-        run_and_stop()
-    if any(report.input_rows for report in run_and_stop()):
+        _run_and_stop(job, sandbox, recorded.where(arrived))
+    if sandbox.drain(job.outputs(folder_stream(spark, sandbox / "topic", TOPIC_RECORD))):
         raise RuntimeError("the resumed job read records that it had already processed")
-    return job.archive.read(spark).select(*BAR.names).drop("window_end", "avg_price")
+    return _short_bars(spark, job.archive)
+
+
+def archive_upkeep_job(
+    spark: SparkSession, data_dir: str, stop_at: datetime = DRILL_STOP
+) -> DataFrame:
+    """Stop the bar job, backfill its closed minutes from the capture, resume it and compact."""
+    sandbox = Sandbox(spark, "archive-upkeep")
+    job, recorded = _bar_job(sandbox, store=None), read_table(spark, data_dir, "topic_records")
+    _run_and_stop(job, sandbox, recorded.where(F.col("arrived_at") < stop_at))
+
+    closed_ms = job.ledger.after(spark, job.ledger.last_batch(spark)).closed_until_ms
+    in_closed_minute = F.col("trade_time") < closed_ms - closed_ms % (1000 * MINUTE)
+    captured = read_table(spark, data_dir, "captured_trades")
+    backfill_archive(captured.where(in_closed_minute), job.archive)
+
+    _run_and_stop(job, sandbox, recorded.where(F.col("arrived_at") >= stop_at))
+    job.archive.compact(spark)
+    return _short_bars(spark, job.archive)
+
+
+def bar_job_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every record, batch by batch, when the topic arrives hour by hour."""
+    entries = _run_by_hour(spark, data_dir, "ledger").ledger.read(spark)
+    return entries.select(
+        floor_epoch_ms("first_arrival_ms", HOUR).alias("arrival_hour"),
+        "records",
+        "quarantined",
+        "late_trades",
+        "items_written",
+        "bars_archived",
+        "trades_archived",
+        "trades_open",
+    )
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final bars when the topic arrives hour by hour, so that late trades are dropped."""
-    sandbox = Sandbox(spark, "late-drop")
-    job = BarJob(BarArchive(sandbox / "archive"))
-    recorded = read_table(spark, data_dir, "topic_records")
-    run_by_arrival(recorded, job.outputs, sandbox / "checkpoints", HOUR)
+    job = _run_by_hour(spark, data_dir, "late-drop", store=None)
     return job.archive.read(spark).select(*BAR_KEY, "trade_count", "volume", "high", "low")
 
 
 def stream_late_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades each batch and minute lost when the topic arrives hour by hour."""
-    sandbox = Sandbox(spark, "late-trades")
-    job = BarJob(BarArchive(sandbox / "archive"), intake=sandbox / "intake")
-    recorded = read_table(spark, data_dir, "topic_records")
-    run_by_arrival(recorded, job.outputs, sandbox / "checkpoints", HOUR)
-    return job.late_trades(spark)
+    job = _run_by_hour(spark, data_dir, "late-trades", store=None, archive=None)
+    return job.late_trades(spark).drop("run")
 
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shards' final bars when the bar job counts resent trades only once."""
     sandbox = Sandbox(spark, "dedup-bars")
-    job = BarJob(BarArchive(sandbox / "archive"), drop_resends=True)
+    job = _bar_job(sandbox, store=None, drop_resends=True)
     sandbox.drain(job.outputs(_shards(spark, data_dir)))
     return job.archive.read(spark).select(*BAR.names)
 
@@ -130,7 +188,7 @@ def stream_feed_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_console_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the topic's newest changed bars, and return all changes with their batch."""
+    """Print the topic's changed bars, and return all changes with their batch."""
     sandbox = Sandbox(spark, "monitor")
     sandbox.drain([console.bar_monitor(_topic(spark, data_dir), sandbox / "changes")])
     return read_batches(spark, sandbox / "changes", BAR).select("batch_id", *BAR.names)
@@ -138,7 +196,10 @@ def stream_console_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shards' trades without those that were resent."""
-    return Sandbox(spark, "unique-trades").appended(trades.unique_trades(_shards(spark, data_dir)))
+    sandbox = Sandbox(spark, "unique-trades")
+    unique = ResendFilter(sandbox / "trades")
+    sandbox.drain([unique.output(_shards(spark, data_dir))])
+    return unique.read(spark)
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +238,6 @@ def stream_incremental_profile(spark: SparkSession, data_dir: str, batches: int
     """Per-symbol statistics, kept current while the capture files land in several batches."""
     sandbox = Sandbox(spark, "incremental-profile")
     restore_capture_files(read_table(spark, data_dir, "capture_lines"), sandbox / "capture")
-    files = len(read_capture_lines(spark, sandbox / "capture").inputFiles())
+    files = spark.read.load(sandbox / "capture", "binaryFile", recursiveFileLookup=True).count()
     lines = stream_capture_lines(spark, sandbox / "capture", max(1, math.ceil(files / batches)))
     return sandbox.upserted(quality.running_symbol_stats(lines), ["symbol"])

@@ -79,6 +79,8 @@ BAR_ITEM = record(
     vwap=_STORED_PRICE,
     avg_price=_STORED_PRICE,
 )
+# An item as a logged write put it into the store. A greater batch number is a later write.
+STORE_UPSERT = T.StructType([*record(batch_no=_LONG), *BAR_ITEM])
 
 CHART_REQUEST = record(request_id=_LONG, symbol=_STRING)
 WATCHLIST_ENTRY = record(entry_no=_LONG, product_id=_STRING)

@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
-from tickbars.folders import SUCCESS_MARK, Folder, marking_writer
+from tickbars.folders import Folder
 from tickbars.functions.times import utc_date
 from tickbars.schemas import BAR, BAR_KEY, record
-from tickbars.workspace import empty_frame, unique_name
+from tickbars.sinks.revisions import Kind, Revision, RevisionLog, in_few_files, newest_rows, stage
 
 DATE_COLUMN = "bar_date"
 
 _DATED_BAR = StructType([*BAR, *record(bar_date=DateType())])
-_STAGING, _APPLIED_MARK, _STREAM_LOG = "_staged", "_APPLIED", "_spark_metadata"
+_DATE_PREFIX = f"{DATE_COLUMN}="
 
 
 def with_bar_date(bars: DataFrame) -> DataFrame:
@@ -25,50 +25,56 @@ def with_bar_date(bars: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BarArchive:
-    """An archive that either one stream appends to, or batch jobs rewrite date by date."""
+    """One layout for the stream, backfills and compaction: each date is a log of revisions.
+
+    No write changes or removes a file, so a stop at any point leaves every date readable.
+    """
 
     path: str
 
     def read(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
-        """The bars with their ``bar_date``. Given ``dates``, only those folders are read."""
-        if not Folder(spark, self.path).exists():
-            return empty_frame(spark, _DATED_BAR)
-        bars = spark.read.schema(_DATED_BAR).parquet(self.path)
-        return bars if dates is None else bars.where(bars[DATE_COLUMN].isin(list(dates)))
+        """The bars with their ``bar_date``. Given ``dates``, only those folders are looked at."""
+        return self._resolve(spark, self._current(spark, dates))
+
+    def upsert(self, bars: DataFrame) -> None:
+        """Add bars with distinct keys, each in place of any with its key. A retry adds no copy."""
+        self._commit(in_few_files(with_bar_date(bars), BAR_KEY, DATE_COLUMN), "changes")
 
     def replace_dates(self, bars: DataFrame) -> None:
-        """Make these bars the whole content of their dates; they may derive from this archive.
+        """Make these bars the whole content of their dates; they may derive from this archive."""
+        self._commit(with_bar_date(bars).orderBy(DATE_COLUMN, *BAR_KEY), "snapshot")
 
-        Swapping a date's folder is not atomic, and a stop in the middle would lose its bars. So the
-        new content is first staged in full, for ``recover`` to finish from. Staged copies that are
-        marked as applied are never read again and may be expired.
+    def compact(self, spark: SparkSession) -> list[str]:
+        """Rewrite the dates that have changed into few files; return the folders released.
+
+        The stream can go on meanwhile. Released folders may be expired once the reads that began
+        before have ended.
         """
-        spark = bars.sparkSession
-        archive = Folder(spark, self.path)
-        if archive.holds(_STREAM_LOG):
-            raise ValueError(
-                f"{self.path} belongs to a stream, whose log would hide rewritten files; "
-                "compact it into another folder and change that one"
-            )
-        if archive.names(f"{DATE_COLUMN}="):
-            marking_writer(bars.select(*BAR.names)).parquet(
-                f"{self.path}/{_STAGING}/{unique_name()}"
-            )
-            self.recover(spark)
+        current = self._current(spark)
+        changed = {day: log for day, log in current.items() if log and log[-1].kind != "snapshot"}
+        if changed:
+            bars = self._resolve(spark, changed).orderBy(DATE_COLUMN, *BAR_KEY)
+            self._commit(bars, "snapshot", {day: log[-1].number for day, log in changed.items()})
+        return [path for day in current for path in self._log(spark, day).superseded()]
+
+    def _commit(self, bars: DataFrame, kind: Kind, numbers: dict[str, int] | None = None) -> None:
+        staged = stage(bars, self.path, DATE_COLUMN)
+        for day in Folder(bars.sparkSession, staged).names(_DATE_PREFIX):
+            log = self._log(bars.sparkSession, day)
+            log.commit(f"{staged}/{day}", kind, numbers[day] if numbers else log.next_number())
+
+    def _current(
+        self, spark: SparkSession, dates: Collection[date] | None = None
+    ) -> dict[str, list[Revision]]:
+        if dates is None:
+            days = Folder(spark, self.path).names(_DATE_PREFIX)
         else:
-            self._overwrite_dates(bars)
-
-    def recover(self, spark: SparkSession) -> None:
-        """Apply every rewrite that was staged in full but not finished. Call it before reading."""
-        for name in Folder(spark, f"{self.path}/{_STAGING}").names():
-            path = f"{self.path}/{_STAGING}/{name}"
-            staged = Folder(spark, path)
-            if staged.holds(SUCCESS_MARK) and not staged.holds(_APPLIED_MARK):
-                self._overwrite_dates(spark.read.schema(BAR).parquet(path))
-                staged.mark(_APPLIED_MARK)
-
-    def _overwrite_dates(self, bars: DataFrame) -> None:
-        # A range sort gives each date as few files as its size allows, each with its own symbols.
-        with_bar_date(bars).orderBy(DATE_COLUMN, *BAR_KEY).write.option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(self.path, mode="overwrite", partitionBy=DATE_COLUMN)
+            days = [f"{_DATE_PREFIX}{one.isoformat()}" for one in dates]
+        return {day: self._log(spark, day).current() for day in days}
+
+    def _log(self, spark: SparkSession, day: str) -> RevisionLog:
+        return RevisionLog(spark, f"{self.path}/{day}")
+
+    def _resolve(self, spark: SparkSession, logs: dict[str, list[Revision]]) -> DataFrame:
+        keys = [*BAR_KEY, DATE_COLUMN]
+        return newest_rows(spark, self.path, _DATED_BAR, keys, list(logs.values()))

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tickbars.folders import SUCCESS_MARK, Folder, marking_writer
+from tickbars.folders import Folder
 from tickbars.schemas import record
-from tickbars.workspace import empty_frame
+from tickbars.workspace import empty_frame, unique_name
 
 _BATCH_COLUMNS = record(run=StringType(), batch_id=LongType())
 
@@ -24,16 +24,44 @@ class Batch:
     run: str
     batch_id: int
 
+    @property
+    def previous(self) -> "Batch":
+        return Batch(self.run, self.batch_id - 1)
+
     def folder(self, path: str) -> str:
         """The batch's folder in a table. Folder names sort in the order of writing."""
         return f"{path}/run={self.run}/batch_id={self.batch_id:012d}"
 
 
 def append_batch(frame: DataFrame, path: str, batch: Batch, file_format: str = "parquet") -> None:
-    """Add a batch to a table. A finished attempt is left alone; an unfinished one is replaced."""
-    folder = batch.folder(path)
-    if not Folder(frame.sparkSession, folder).holds(SUCCESS_MARK):
-        marking_writer(frame).save(folder, format=file_format, mode="overwrite")
+    """Add a batch to a table, unless it is there already.
+
+    The files are written to a folder that batch and streaming readers skip, and then renamed into
+    place together. So no reader ever sees an attempt that a retry would repeat.
+    """
+    if not has_batch(frame.sparkSession, path, batch):
+        staged = f"{path}/_staged/{unique_name()}"
+        frame.write.save(staged, format=file_format)
+        Folder(frame.sparkSession, staged).move_to(batch.folder(path))
+
+
+def has_batch(spark: SparkSession, path: str, batch: Batch) -> bool:
+    return Folder(spark, batch.folder(path)).exists()
+
+
+def last_batch(spark: SparkSession, path: str) -> Batch | None:
+    """The batch that was written last, if there is any."""
+    for run in reversed(Folder(spark, path).names("run=")):
+        for name in Folder(spark, f"{path}/{run}").names("batch_id=")[-1:]:
+            return Batch(run.removeprefix("run="), int(name.removeprefix("batch_id=")))
+    return None
+
+
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch: Batch) -> DataFrame:
+    """The rows of one batch. The batch before a run's first has none."""
+    if batch.batch_id < 0:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(batch.folder(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,6 +6,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickbars.sinks.keyed_table import KeyedTable
+
+# The least and the most bytes in a partition key. DynamoDB fails a whole call over any other.
+_KEY_BYTES = (1, 2048)
 
 
 def open_table(name: str, region: str) -> Any:
@@ -22,13 +28,19 @@ class DynamoStore:
     """A table keyed by ``symbol`` and ``window_start``. Each task calls ``connect`` to reach it.
 
     Tasks write their own partitions. A put replaces the whole item, so a retry changes nothing.
+    Items whose symbol cannot be a key go to the ``quarantine``.
     """
 
     connect: Callable[[], Any]
+    quarantine: KeyedTable
 
     def upsert(self, rows: DataFrame) -> None:
         """Put each row as an item, leaving out the numbers that are null."""
-        rows.mapInArrow(self._put_all, rows.schema).write.save(format="noop", mode="append")
+        has_key = F.octet_length("symbol").between(*_KEY_BYTES)
+        if not (refused := rows.where(~has_key)).isEmpty():
+            self.quarantine.upsert(refused)
+        puts = rows.where(has_key).mapInArrow(self._put_all, rows.schema)
+        puts.write.save(format="noop", mode="append")
 
     def _put_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with self.connect().batch_writer() as writer:

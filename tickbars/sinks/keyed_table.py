@@ -4,15 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from tickbars.folders import SUCCESS_MARK, Folder, marking_writer
-from tickbars.schemas import BAR_ITEM, BAR_KEY, record
-from tickbars.workspace import empty_frame
+from tickbars.folders import Folder
+from tickbars.schemas import BAR_ITEM, BAR_KEY
+from tickbars.sinks.revisions import Kind, Revision, RevisionLog, in_few_files, newest_rows, stage
 
-# Folders sort by number, and a snapshot after the changes of the same number.
-_PREFIX, _CHANGES, _SNAPSHOT = "revision=", "changes", "snapshot"
+# A snapshot is rewritten once the changes since take this share of its size.
+_STALE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -20,74 +19,69 @@ class KeyedTable:
     """A table with one row per key, for one writer at a time and any number of readers.
 
     An upsert costs only as much as the rows it brings, whatever the table's size. It becomes
-    visible all at once when its folder is complete, and repeating it changes no row.
+    visible all at once, and repeating it changes no row. The writer folds older upserts together
+    whenever a read would otherwise touch more than ``max_folders`` folders.
     """
 
     path: str
     schema: StructType
     keys: Sequence[str]
+    max_folders: int = 32
 
     def upsert(self, rows: DataFrame) -> None:
         """Put rows with distinct keys into the table, each wholly replacing its key's old row."""
-        self._add_revision(rows, _CHANGES)
+        log = self._add(in_few_files(rows.select(*self.schema.names), self.keys), "changes")
+        if len(current := log.current()) > self.max_folders:
+            base_bytes, *later_bytes = (Folder(log.spark, one.path).size for one in current)
+            if current[0].kind == "snapshot" and sum(later_bytes) < _STALE_SHARE * base_bytes:
+                self._merge(log, current[1:], "fold")
+            else:
+                self._merge(log, current, "snapshot")
+
+    def upsert_batches(self, rows: DataFrame, batch_column: str) -> None:
+        """Replay logged upserts in one pass, as one revision per batch number, folding none.
+
+        Rows of the same batch and key must be copies.
+        """
+        spark, prefix = rows.sparkSession, f"{batch_column}="
+        distinct = rows.dropDuplicates([batch_column, *self.keys])
+        laid_out = in_few_files(distinct, self.keys, batch_column)
+        staged = stage(laid_out.select(batch_column, *self.schema.names), self.path, batch_column)
+        log, names = RevisionLog(spark, self.path), Folder(spark, staged).names(prefix)
+        batches = sorted(int(name.removeprefix(prefix)) for name in names)
+        for number, batch in enumerate(batches, log.next_number()):
+            log.commit(f"{staged}/{prefix}{batch}", "changes", number)
 
     def load(self, rows: DataFrame) -> None:
         """Make these rows, which have distinct keys, the table's whole content."""
-        self._add_revision(rows, _SNAPSHOT)
+        self._add(rows.select(*self.schema.names).sortWithinPartitions(*self.keys), "snapshot")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. Filters on keys reach the files, and a snapshot is not regrouped."""
-        return self._resolve(spark, self._current_revisions(spark))
+        """The current rows. Filters on keys reach the files."""
+        return self._resolve(spark, RevisionLog(spark, self.path).current())
 
     def compact(self, spark: SparkSession) -> list[str]:
-        """Fold the upserts so far into a snapshot in key order; return the folders it supersedes.
+        """Fold the upserts so far into a snapshot in key order; return the folders released.
 
         The snapshot takes the number of the last upsert in it, so the writer can go on meanwhile.
+        Released folders may be expired once the reads that began before have ended.
         """
-        current = self._current_revisions(spark)
-        if not current:
-            return []
-        snapshot = f"{current[-1].rpartition('-')[0]}-{_SNAPSHOT}"
-        if snapshot not in current:
-            rows = self._resolve(spark, current).orderBy(*self.keys)
-            marking_writer(rows).parquet(snapshot, mode="overwrite")
-        folders = [f"{self.path}/{name}" for name in Folder(spark, self.path).names(_PREFIX)]
-        return [folder for folder in folders if folder < snapshot]
-
-    def _resolve(self, spark: SparkSession, current: Sequence[str]) -> DataFrame:
-        if len(current) <= 1:
-            return self._scan(spark, current).drop("revision")
-        base, changes = self._scan(spark, current[:1]), self._scan(spark, current[1:])
-        values = F.struct(*[name for name in self.schema.names if name not in self.keys])
-        newest = changes.groupBy(*self.keys).agg(F.max_by(values, "revision").alias("values"))
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        return (
-            base.join(changes, same_key, "left_anti")
-            .drop("revision")
-            .unionByName(newest.select(*self.keys, "values.*"))
-        )
-
-    def _add_revision(self, rows: DataFrame, kind: str) -> None:
-        taken = Folder(rows.sparkSession, self.path).names(_PREFIX)
-        number = int(taken[-1].removeprefix(_PREFIX).partition("-")[0]) + 1 if taken else 0
-        folder = f"{self.path}/{_PREFIX}{number:012d}-{kind}"
-        marking_writer(rows.select(*self.schema.names)).parquet(folder)
-
-    def _current_revisions(self, spark: SparkSession) -> list[str]:
-        """The complete revisions from the newest snapshot on, oldest first."""
-        table, current = Folder(spark, self.path), []
-        for name in reversed(table.names(_PREFIX)):
-            if table.holds(f"{name}/{SUCCESS_MARK}"):
-                current.append(f"{self.path}/{name}")
-                if name.endswith(_SNAPSHOT):
-                    break
-        return current[::-1]
-
-    def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        layout = StructType([*self.schema, *record(revision=StringType())])
-        if not folders:
-            return empty_frame(spark, layout)
-        return spark.read.schema(layout).option("basePath", self.path).parquet(*folders)
+        log = RevisionLog(spark, self.path)
+        if (current := log.current()) and current[-1].kind != "snapshot":
+            self._merge(log, current, "snapshot")
+        return log.superseded()
+
+    def _add(self, rows: DataFrame, kind: Kind) -> RevisionLog:
+        log = RevisionLog(rows.sparkSession, self.path)
+        log.commit(stage(rows, self.path), kind, log.next_number())
+        return log
+
+    def _merge(self, log: RevisionLog, revisions: Sequence[Revision], kind: Kind) -> None:
+        rows = self._resolve(log.spark, revisions).orderBy(*self.keys)
+        log.commit(stage(rows, self.path), kind, revisions[-1].number)
+
+    def _resolve(self, spark: SparkSession, revisions: Sequence[Revision]) -> DataFrame:
+        return newest_rows(spark, self.path, self.schema, self.keys, [revisions])
 
 
 def bar_store(path: str) -> KeyedTable:

@@ -16,6 +16,8 @@ from tickbars.workspace import save_table
 
 # What the service takes in one call.
 MAX_CALL_RECORDS, MAX_CALL_BYTES = 500, 5 * 2**20
+# The least and the most characters in a key. Kinesis fails a whole call over any other.
+KINESIS_KEY_LENGTHS = (1, 256)
 
 # An accepted record, with the size of the call that first carried it and how often it was refused.
 RECEIPT = T.StructType(
@@ -81,13 +83,15 @@ class ShardStream:
     """A stream to send to. Each task calls ``connect`` once to get its own client.
 
     Refused records, and only those, are sent again after a pause. The pause doubles while calls get
-    nothing through, and after ``patience`` such calls in a row the task fails.
+    nothing through, and after ``patience`` such calls in a row the task fails. If the stream
+    takes only certain ``key_lengths``, jobs quarantine the records with other keys.
     """
 
     name: str
     connect: Callable[[], ShardClient]
     pause_seconds: float = 0.1
     patience: int = 10
+    key_lengths: tuple[int, int] | None = None
 
     def send(self, records: DataFrame, receipts_path: str) -> DataFrame:
         """Send rows of ``partition_key`` and ``payload``; return the saved receipts.

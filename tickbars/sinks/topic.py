@@ -63,6 +63,7 @@ class KafkaTopic:
     topic: str
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     records_per_wave: int = 5_000_000
+    connector: str = "kafka"
 
     def options(self) -> dict[str, str]:
         return {
@@ -74,11 +75,7 @@ class KafkaTopic:
         }
 
     def publish(self, records: DataFrame, batch: Batch) -> None:
-        saved = checkpoint(records)
-        if saved.count() <= self.records_per_wave:
-            self._send_wave(saved)
-            return
-        spark = records.sparkSession
+        spark, saved = records.sparkSession, checkpoint(records)
         wave = F.expr(f"(send_order - 1) div {self.records_per_wave}")
         with scratch_folder(spark, "waves") as path:
             _with_send_order(saved).withColumn("wave", wave).write.parquet(path, partitionBy="wave")
@@ -87,7 +84,7 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame) -> None:
         """Write rows of ``key`` and ``value``, each partition in its order."""
-        messages.write.save(format="kafka", mode="append", **self.options())
+        messages.write.save(format=self.connector, mode="append", **self.options())
 
     def _send_wave(self, records: DataFrame) -> None:
         self.send(

@@ -21,6 +21,22 @@ def folder_stream(
     return file_stream(spark, path, "parquet", schema, files_per_batch)
 
 
+def limited_folder_stream(
+    spark: SparkSession, path: str, schema: StructType, fetch_limit: int | None
+) -> DataFrame:
+    """A ``folder_stream`` that takes at most ``fetch_limit`` records a batch and defers the rest.
+
+    Files are taken whole: as many as would fit if all were as large as the largest one now.
+    """
+    if fetch_limit is None:
+        return folder_stream(spark, path, schema)
+    files = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    largest = files.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+    if (largest or 0) > fetch_limit:
+        raise ValueError(f"{path} has a file of {largest} records, more than one fetch may take")
+    return folder_stream(spark, path, schema, fetch_limit // largest if largest else 1)
+
+
 def file_stream(
     spark: SparkSession,
     path: str,
@@ -40,7 +56,10 @@ def file_stream(
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """A Kafka topic. ``starting_offsets`` applies only to a first start without a checkpoint."""
+    """A Kafka topic. ``starting_offsets`` applies only to a first start without a checkpoint.
+
+    With a ``fetch_limit``, a batch takes at most so many records and defers the rest.
+    """
 
     servers: str
     topic: str
@@ -48,9 +67,11 @@ class KafkaSource:
     fail_on_data_loss: bool = True
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    fetch_limit: int | None = None
 
     def options(self) -> dict[str, str]:
         return {
+            **({"maxOffsetsPerTrigger": str(self.fetch_limit)} if self.fetch_limit else {}),
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": self.starting_offsets,
@@ -78,16 +99,22 @@ class KafkaSource:
 
 @dataclass(frozen=True)
 class KinesisSource:
-    """A Kinesis stream. Credentials come from the cluster, or from ``extra_options``."""
+    """A Kinesis stream. Credentials come from the cluster, or from ``extra_options``.
+
+    The connector applies a ``fetch_limit`` to each shard.
+    """
 
     stream_name: str
     region: str
     starting_position: str = "LATEST"
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kinesis"
+    fetch_limit: int | None = None
 
     def options(self) -> dict[str, str]:
+        limit = {"kinesis.executor.maxFetchRecordsPerShard": str(self.fetch_limit)}
         return {
+            **(limit if self.fetch_limit else {}),
             "streamName": self.stream_name,
             "endpointUrl": f"https://kinesis.{self.region}.amazonaws.com",
             "kinesisRegion": self.region,

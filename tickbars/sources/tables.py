@@ -1,7 +1,5 @@
 """A data folder: recorded Parquet tables, each a file or a folder named ``<table>.parquet``."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars import schemas
@@ -15,35 +13,17 @@ TABLES = {
     "shard_records": schemas.SHARD_RECORD,
     "archived_bars": schemas.BAR,
     "stored_bars": schemas.BAR_ITEM,
+    "store_upserts": schemas.STORE_UPSERT,
     "chart_requests": schemas.CHART_REQUEST,
     "watchlist": schemas.WATCHLIST_ENTRY,
 }
 
-# Spark does not split files finer than 4 MB, but that much compressed JSON takes seconds to decode.
-_LEAST_SPLIT_BYTES, _LEAST_DECODING_BYTES = 4 * 2**20, 200 * 2**10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer it."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON texts in enough tasks to decode it quickly."""
-    table = read_table(spark, data_dir, name)
-    return _spread_if_small(table, table)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_for_decoding``, but as a stream whose rows are all waiting."""
-    stream = folder_stream(spark, f"{data_dir}/{name}.parquet", TABLES[name])
-    return _spread_if_small(stream, read_table(spark, data_dir, name))
-
-
-def _spread_if_small(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Shuffle a table that is too small to give most cores a split. A larger one stays in place."""
-    stored_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _LEAST_DECODING_BYTES)
-    splits = math.ceil(stored_bytes / _LEAST_SPLIT_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
+    """The table as a stream whose rows are all waiting."""
+    return folder_stream(spark, f"{data_dir}/{name}.parquet", TABLES[name])

@@ -1,59 +1,85 @@
-"""The main job: from streamed records to an archive of final bars and a store of live ones."""
+"""The main job: from streamed records to an archive of final bars and a store of live ones.
 
-from dataclasses import dataclass
+It is one streaming query. Each batch is read and parsed once, condensed by a hash aggregate, and
+merged with the bars that the batch before left open. The merged bars are saved, and archive, store
+and ledger all derive from that one table, so they cannot disagree about a late trade.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+import math
+import time
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-from tickbars.functions.times import floor_epoch_ms
+from tickbars.functions.times import MINUTE, add_seconds, floor_time
 from tickbars.operators.bars import (
     DEFAULT_LATENESS_SECONDS,
     DEFAULT_WIDTH_SECONDS,
-    build_bars,
+    PIECE,
+    bar_numbers,
+    condense,
+    merged_piece,
     store_items,
-    with_event_time,
 )
-from tickbars.operators.decoding import usable_trades, validate_records
-from tickbars.schemas import record
-from tickbars.sinks.archive import DATE_COLUMN, BarArchive, with_bar_date
-from tickbars.sinks.batches import Batch, append_batch, read_batches
+from tickbars.operators.decoding import validate_records
+from tickbars.schemas import BAR, TRADE, record
+from tickbars.session import concurrently
+from tickbars.sinks.archive import BarArchive
+from tickbars.sinks.batches import Batch, append_batch, read_batch, read_batches
 from tickbars.sinks.dynamo import DynamoStore
 from tickbars.sinks.keyed_table import KeyedTable
+from tickbars.streaming import latency
 from tickbars.streaming.console import show_changed_bars
-from tickbars.streaming.latency import observe_arrivals
-from tickbars.streaming.runner import Output
-from tickbars.streaming.trades import without_resends
+from tickbars.streaming.ledger import Ledger, LedgerEntry
+from tickbars.streaming.resends import ResendFilter
+from tickbars.streaming.runner import Output, RunSettings, run
 from tickbars.workspace import persisted
 
-_TALLY = record(window_start=TimestampType(), trades=LongType())
+log = logging.getLogger(__name__)
+
+# A bar after a batch. ``added`` counts the batch's own trades in it. A ``late`` row sums up trades
+# that came for a closed window, and goes nowhere.
+_MERGED = StructType([*PIECE, *record(added=LongType(), late=BooleanType())])
+# Sources round a limit down per partition, so a fetch this close to it was probably cut short.
+_FULL_FETCH = 0.9
 
 
 def archiving(bars: DataFrame, archive: BarArchive) -> Output:
-    """Append each bar to an archive, once, when the watermark has passed its end."""
-    return Output.appending("archive", with_bar_date(bars), archive.path, [DATE_COLUMN])
+    """Add each bar of a watermarked stream to an archive when the watermark has passed its end."""
+    return Output.on_batches(
+        "archive", bars, lambda final, batch: archive.upsert(final), owns=archive.path
+    )
 
 
 @dataclass(frozen=True)
 class BarJob:
-    """What to build and where to put it. An output that is not given is not run.
-
-    A bar is final once a trade of any symbol is ``lateness_seconds`` past its end. It then goes to
-    the ``archive``, its state is released, and trades that still come for it are dropped. Until
-    then every change is rounded and upserted into the ``store``, and the newest ``shown_bars`` are
-    printed. The ``intake`` folder accounts for every record: those that cannot be used are kept
-    with their reason, and the others are tallied for ``late_trades``.
-
-    Final and changing bars need different output modes, so each output is a query of its own.
+    """What to build and where to put it. An output that is not given is left out.
+
+    A batch closes, for all symbols, every window that ends ``lateness_seconds`` or more before the
+    newest trade so far. Its bars then go to the ``archive``, and trades that later batches bring
+    for it are dropped and counted. Until then each change is rounded and upserted into the
+    ``store``, and printed with ``show_bars``.
+
+    The ``intake`` folder holds the quarantine, the ledger and the open bars, so it belongs with the
+    checkpoint. ``drop_resends`` counts each symbol and trade id once. ``max_lead_seconds``
+    quarantines trades dated that far after their arrival, one of which would close all windows
+    until then. ``fetch_limit`` is the source's limit on a batch, if it has one: a batch that
+    reaches it closes nothing, because the records that it deferred must not become late.
     """
 
+    intake: str
     archive: BarArchive | None = None
     store: KeyedTable | DynamoStore | None = None
-    intake: str | None = None
-    shown_bars: int = 0
+    show_bars: bool = False
+    most_shown: int | None = None
     width_seconds: int = DEFAULT_WIDTH_SECONDS
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS
     drop_resends: bool = False
+    max_lead_seconds: int | None = None
+    fetch_limit: int | None = None
     measure_latency: bool = False
 
     @property
@@ -61,59 +87,169 @@ class BarJob:
         return f"{self.intake}/quarantine"
 
     @property
-    def tally_path(self) -> str:
-        return f"{self.intake}/tallies"
+    def ledger(self) -> Ledger:
+        return Ledger(f"{self.intake}/ledger")
 
     def outputs(self, records: DataFrame) -> list[Output]:
-        """The job's queries over a stream of topic or shard records."""
-        trades, outputs = usable_trades(records), []
-        if self.archive:
-            outputs.append(archiving(self._bars(trades), self.archive))
-        if self.store:
-            watched = observe_arrivals(trades) if self.measure_latency else trades
-            outputs.append(Output.on_changes("store", self._bars(watched), self._publish))
-        if self.intake:
-            outputs.append(Output.on_batches("intake", records, self._account))
-        return outputs
+        """The job over a stream of topic or shard records."""
+        owned = self.archive.path if self.archive else None
+        return [Output.on_batches("bars", records, self._process, owns=owned)]
 
-    def late_trades(self, spark: SparkSession) -> DataFrame:
-        """How many trades came too late for each archived window, and in which batch of the intake.
+    def catch_up(self, records: DataFrame, checkpoints: str) -> None:
+        """Work off all that is waiting, in the source's batches, and close windows only then.
 
-        Whatever a window received beyond the trades in its archived bars was dropped. If the job
-        ran with ``drop_resends``, that includes the resent copies.
+        After a stop, call it again.
         """
-        bars = self.archive.read(spark)
-        archived = bars.groupBy("window_start").agg(F.sum("trade_count").alias("archived"))
-        closed = F.col("window_start") <= bars.agg(F.max("window_start")).scalar()
-        received = F.sum("trades").over(
-            Window.partitionBy("window_start").orderBy("run", "batch_id")
-        )
-        surplus = F.least("trades", received - F.coalesce("archived", F.lit(0)))
+        spark, holding = records.sparkSession, replace(self, fetch_limit=0)
+        run(spark, holding.outputs(records), RunSettings(checkpoints, trigger=None))
+        batch = self.ledger.last_batch(spark)
+        before = self.ledger.after(spark, batch)
+        bars = self._open_bars(spark, batch, before)
+        entry = self._tally(bars, before, closes=True)
+        if entry.closed_until_ms > before.closed_until_ms:
+            self._publish(bars, batch, entry)
+            self.ledger.add_closing(spark, batch, entry)
+
+    def late_trades(self, spark: SparkSession) -> DataFrame:
+        """How many trades each batch dropped for each window that was already closed."""
         return (
-            read_batches(spark, self.tally_path, _TALLY)
-            .where(closed)
-            .join(archived, "window_start", "left")
-            .select("batch_id", "window_start", surplus.alias("late_trades"))
-            .where(F.col("late_trades") > 0)
+            read_batches(spark, self._merged_path, _MERGED)
+            .where("late")
+            .groupBy("run", "batch_id", F.col("event_time").alias("window_start"))
+            .agg(F.sum("added").alias("late_trades"))
         )
 
-    def _bars(self, trades: DataFrame) -> DataFrame:
-        timed = without_resends if self.drop_resends else with_event_time
-        return build_bars(timed(trades, self.lateness_seconds), self.width_seconds)
+    def latency_summary(self, spark: SparkSession) -> DataFrame:
+        """Throughput and delays of the batches that ran with ``measure_latency``."""
+        return latency.latency_summary(self.ledger.read(spark), self._arrivals_path)
+
+    def merge(self, trades: DataFrame, open_bars: DataFrame, closed_until_ms: int) -> DataFrame:
+        """The open bars with a batch of trades added. Only condensed pieces are ever sorted."""
+        return (
+            condense(trades, math.gcd(self.width_seconds, MINUTE))
+            .withColumn("event_time", floor_time("event_time", self.width_seconds))
+            .withColumn("added", F.col("trade_count"))
+            .unionByName(open_bars.drop("late"))
+            .groupBy("symbol", "event_time")
+            .agg(*merged_piece(), F.sum("added").alias("added"))
+            .withColumn("late", self._ends_by(closed_until_ms))
+        )
 
-    def _publish(self, bars: DataFrame, batch: Batch) -> None:
-        self.store.upsert(store_items(bars))
-        if self.shown_bars:
-            show_changed_bars(bars, batch, self.shown_bars)
+    def _process(self, records: DataFrame, batch: Batch) -> None:
+        spark, started_ms = records.sparkSession, _now_ms()
+        if self.ledger.has(spark, batch):
+            return
+        before = self.ledger.after(spark, batch.previous)
+        counts = self._take_in(records, batch, before)
+
+        bars = read_batch(spark, self._merged_path, _MERGED, batch)
+        was_cut = self.fetch_limit is not None and counts.records >= _FULL_FETCH * self.fetch_limit
+        entry = self._tally(bars, before, closes=not was_cut)
+        self._publish(bars, batch, entry)
+
+        taken = entry.late_trades + entry.trades_archived + entry.trades_open - before.trades_open
+        resent = counts.records - counts.quarantined - taken if self.drop_resends else 0
+        times = {"started_ms": started_ms, "stored_ms": _now_ms()}
+        entry = replace(entry, resent=resent, **counts.asDict(), **times)
+        self.ledger.add(spark, batch, entry)
+        log.log(
+            logging.WARNING if entry.late_trades else logging.INFO,
+            "batch %(batch_id)d: %(records)d records, %(quarantined)d quarantined, %(late_trades)d "
+            "late; %(items_written)d items written, %(bars_archived)d bars archived",
+            asdict(entry) | asdict(batch),
+        )
 
-    def _account(self, records: DataFrame, batch: Batch) -> None:
-        valid = F.isnull("reason")
-        verdicts = validate_records(records).select(
-            F.when(~valid, F.struct(*records.columns, "reason")).alias("rejected"),
-            F.when(valid, floor_epoch_ms("trade_time", self.width_seconds)).alias("window_start"),
+    def _take_in(self, records: DataFrame, batch: Batch, before: LedgerEntry) -> Row:
+        """Parse the batch, save its quarantine and its merged bars, and count its records."""
+        spark = records.sparkSession
+        rejected = F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason"))
+        parsed = validate_records(records, self.max_lead_seconds).select(
+            *TRADE.names, "arrived_at", rejected.alias("rejected")
         )
-        with persisted(verdicts):
-            rejected = verdicts.where(F.isnull("window_start")).select("rejected.*")
-            append_batch(rejected, self.quarantine_path, batch)
-            tallies = verdicts.groupBy("window_start").agg(F.count("*").alias("trades")).dropna()
-            append_batch(tallies, self.tally_path, batch)
+        usable = parsed.where(F.isnull("rejected"))
+
+        def save_bars() -> None:
+            trades = usable
+            if self.drop_resends:
+                # One window more than is open, for a copy whose time has moved to the next.
+                horizon = before.closed_until_ms - 2000 * self.width_seconds
+                trades = ResendFilter(f"{self.intake}/trades").first_copies(trades, batch, horizon)
+            open_bars = self._open_bars(spark, batch.previous, before)
+            merged = self.merge(trades, open_bars, before.closed_until_ms)
+            append_batch(merged, self._merged_path, batch)
+
+        def save_records() -> None:
+            if counts.quarantined:
+                unusable = parsed.where(F.isnotnull("rejected")).select("rejected.*")
+                append_batch(unusable.hint("rebalance"), self.quarantine_path, batch)
+            if self.measure_latency:
+                latency.note_arrivals(usable, self._arrivals_path, batch)
+
+        with persisted(parsed):
+            counts = parsed.agg(
+                F.count("*").alias("records"),
+                F.count("rejected").alias("quarantined"),
+                F.unix_millis(F.min("arrived_at")).alias("first_arrival_ms"),
+            ).first()
+            concurrently(spark, save_bars, save_records)
+        return counts
+
+    def _tally(self, bars: DataFrame, before: LedgerEntry, closes: bool) -> LedgerEntry:
+        """How far windows are closed now, and what that makes of the merged bars."""
+        newest = F.greatest(F.max("last.trade_time"), F.lit(before.newest_trade_ms))
+        newest_ms, closed_ms = bars.agg(newest).first()[0], before.closed_until_ms
+        if closes:
+            closed_ms = max(closed_ms, newest_ms - 1000 * self.lateness_seconds)
+        late, is_over = F.col("late"), self._ends_by(closed_ms)
+
+        def trades_where(condition: Column) -> Column:
+            return F.zeroifnull(F.sum(F.when(condition, F.col("trade_count"))))
+
+        figures = bars.agg(
+            trades_where(late).alias("late_trades"),
+            F.count_if(_is_changed()).alias("items_written"),
+            F.count_if(~late & is_over).alias("bars_archived"),
+            trades_where(~late & is_over).alias("trades_archived"),
+            trades_where(~is_over).alias("trades_open"),
+        ).first()
+        return LedgerEntry(newest_trade_ms=newest_ms, closed_until_ms=closed_ms, **figures.asDict())
+
+    def _publish(self, bars: DataFrame, batch: Batch, entry: LedgerEntry) -> None:
+        final = self._as_bars(bars.where(~F.col("late") & self._ends_by(entry.closed_until_ms)))
+        changed, steps = self._as_bars(bars.where(_is_changed())), []
+        if self.archive and entry.bars_archived:
+            steps.append(lambda: self.archive.upsert(final))
+        if self.store and entry.items_written:
+            steps.append(lambda: self.store.upsert(store_items(changed)))
+        if self.show_bars and entry.items_written:
+            steps.append(lambda: show_changed_bars(changed, batch, self.most_shown))
+        if steps:
+            concurrently(bars.sparkSession, *steps)
+
+    def _open_bars(self, spark: SparkSession, batch: Batch, after: LedgerEntry) -> DataFrame:
+        bars = read_batch(spark, self._merged_path, _MERGED, batch)
+        still_open = bars.where(~self._ends_by(after.closed_until_ms))
+        return still_open.withColumn("added", F.lit(0).cast("long"))
+
+    def _as_bars(self, merged: DataFrame) -> DataFrame:
+        end = add_seconds("event_time", self.width_seconds)
+        return merged.select("symbol", "event_time", end, *bar_numbers()).toDF(*BAR.names)
+
+    def _ends_by(self, millis: int) -> Column:
+        return F.unix_millis("event_time") <= millis - 1000 * self.width_seconds
+
+    @property
+    def _merged_path(self) -> str:
+        return f"{self.intake}/bars"
+
+    @property
+    def _arrivals_path(self) -> str:
+        return f"{self.intake}/arrivals"
+
+
+def _is_changed() -> Column:
+    return ~F.col("late") & (F.col("added") > 0)
+
+
+def _now_ms() -> int:
+    return time.time_ns() // 1_000_000

@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, build_bars, with_event_time
+from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, build_bars, with_watermark
 from tickbars.operators.decoding import usable_trades
+from tickbars.printing import print_rows
 from tickbars.sinks.batches import Batch, append_batch
 from tickbars.streaming.runner import Output
 
 MONITOR_TRIGGER = "30 seconds"
-SHOWN_BARS = 20
 
 
-def show_changed_bars(bars: DataFrame, batch: Batch, rows: int = SHOWN_BARS) -> None:
-    """Print a screenful of a batch's newest bars, with no value cut short.
+def show_changed_bars(bars: DataFrame, batch: Batch, most: int | None = None) -> None:
+    """Print a batch's bars with no value cut short: all of them, or the ``most`` newest.
 
     Spark's console sink would first gather the whole batch in one process.
     """
-    print(f"Bars changed by batch {batch.batch_id}, newest first:")
-    bars.orderBy(F.desc("window_start"), "symbol").show(rows, truncate=False)
+    print(f"Bars changed by batch {batch.batch_id}:")
+    print_rows(bars if most is None else bars.orderBy(F.desc("window_start"), "symbol"), most)
 
 
 def bar_monitor(
-    records: DataFrame, history_path: str | None = None, rows: int = SHOWN_BARS
+    records: DataFrame, history_path: str | None = None, most: int | None = None
 ) -> Output:
     """Show changed bars batch by batch; with ``history_path``, also keep every change there."""
 
     def show(bars: DataFrame, batch: Batch) -> None:
-        show_changed_bars(bars, batch, rows)
+        show_changed_bars(bars, batch, most)
         if history_path:
             append_batch(bars, history_path, batch)
 
-    live_bars = build_bars(with_event_time(usable_trades(records), DEFAULT_LATENESS_SECONDS))
+    live_bars = build_bars(with_watermark(usable_trades(records), DEFAULT_LATENESS_SECONDS))
     return Output.on_changes("monitor", live_bars, show)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.folders import Folder
 from tickbars.operators import feed
-from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, build_bars, with_event_time
+from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, build_bars, with_watermark
 from tickbars.operators.decoding import trade_json
 from tickbars.sinks.batches import Batch, append_batch
 from tickbars.sinks.capture_files import append_captured_trades
@@ -60,10 +60,10 @@ def feed_to_topic(
 
 
 def feed_to_capture(messages: DataFrame, capture_path: str, feed_log: FeedLog) -> list[Output]:
-    """Append every trade, stamped with its time of receipt, to JSON-lines files in that order."""
+    """Append every trade, stamped with its time of receipt, to JSON-lines files, each in order."""
 
     def capture(normalised: DataFrame, batch: Batch) -> None:
-        trades = feed.accepted_trades(normalised).orderBy(*_RECEIPT_ORDER)
+        trades = feed.accepted_trades(normalised).sortWithinPartitions(*_RECEIPT_ORDER)
         append_captured_trades(trades, capture_path, batch)
 
     # Readers can then be started before the first trade has come.
@@ -79,7 +79,7 @@ def feed_to_bars(
 ) -> list[Output]:
     """Keep unrounded one-minute bars current in a keyed table, with no broker in between."""
     normalised = feed.normalise_messages(messages)
-    trades = with_event_time(feed.accepted_trades(normalised), lateness_seconds)
+    trades = with_watermark(feed.accepted_trades(normalised), lateness_seconds)
     return [
         Output.upserting("bars", build_bars(trades), bars),
         feed_log.output("log", normalised.where(feed.is_worth_logging())),

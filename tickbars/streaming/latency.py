@@ -1,58 +1,49 @@
 """The bar job's throughput, and the delay from a trade's arrival until its bar is in the store."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tickbars.streaming.runner import BatchReport
+from tickbars.operators.profiling import side_by_side
+from tickbars.operators.quantiles import quantiles
+from tickbars.schemas import record
+from tickbars.sinks.batches import Batch, append_batch, read_batches
 
-DELAY_QUANTILES = {"p50_delay_ms": 0.5, "p95_delay_ms": 0.95, "p99_delay_ms": 0.99}
+DELAY_PERCENTILES = {
+    "p50_delay_ms": 50,
+    "p95_delay_ms": 95,
+    "p99_delay_ms": 99,
+    "max_delay_ms": 100,
+}
 
-_OBSERVATION = "arrivals"
-# A batch's arrival times are summarised by this many points, each for an equal share of its trades.
-_POINTS = 200
-_BATCH = "trades long, started_at timestamp, stored_at timestamp, oldest long, points array<long>"
+_ARRIVALS = record(arrived_ms=LongType(), trades=LongType())
 
 
-def observe_arrivals(trades: DataFrame) -> DataFrame:
-    """Have each batch report its trades' arrival times, as a by-product of its one pass."""
-    arrived_ms = F.unix_millis("arrived_at")
-    shares = [(point + 0.5) / _POINTS for point in range(_POINTS)]
-    return trades.observe(
-        _OBSERVATION,
-        F.count(arrived_ms).alias("trades"),
-        F.min(arrived_ms).alias("oldest"),
-        F.percentile_approx(arrived_ms, shares, 5 * _POINTS).alias("points"),
-    )
+def note_arrivals(trades: DataFrame, path: str, batch: Batch) -> None:
+    """Save how many of a batch's trades arrived in each millisecond."""
+    per_millisecond = trades.groupBy(F.unix_millis("arrived_at")).count().toDF(*_ARRIVALS.names)
+    append_batch(per_millisecond.dropna(), path, batch)
 
 
-def latency_summary(spark: SparkSession, reports: Iterable[BatchReport]) -> DataFrame:
-    """One row for the reports of a bar job that ran with ``measure_latency``.
+def latency_summary(ledger: DataFrame, arrivals_path: str) -> DataFrame:
+    """One row with exact percentiles of the delay, from the ledger and the noted arrivals.
 
-    A trade counts as stored when its batch has committed. ``trades_per_minute`` is the rate while
-    batches were running: what the job can sustain, not what the market happened to send.
+    A trade counts as stored when its batch has written all outputs. ``trades_per_minute`` is the
+    rate while batches were running: what the job can sustain, not what the market happened to send.
     """
-    batches = [
-        (seen.trades, report.started_at, report.finished_at, seen.oldest, seen.points)
-        for report in reports
-        if (seen := report.observed.get(_OBSERVATION)) and seen.trades
-    ]
-    stored_ms = F.unix_millis("stored_at")
-    busy_seconds = F.sum(stored_ms - F.unix_millis("started_at")) / _POINTS / 1000
-    trades = F.coalesce(F.sum("trades") / _POINTS, F.lit(0)).cast("long")
-    return (
-        spark.createDataFrame(batches, _BATCH)
-        .withColumn("point", F.explode("points"))
-        .agg(
-            trades.alias("trades"),
-            (F.count("*") / _POINTS).cast("long").alias("batches"),
-            busy_seconds.alias("busy_seconds"),
-            F.try_divide(60 * trades, busy_seconds).alias("trades_per_minute"),
-            *[
-                F.percentile(stored_ms - F.col("point"), share, F.col("trades")).alias(name)
-                for name, share in DELAY_QUANTILES.items()
-            ],
-            F.max(stored_ms - F.col("oldest")).cast("double").alias("max_delay_ms"),
-        )
+    arrivals = read_batches(ledger.sparkSession, arrivals_path, _ARRIVALS)
+    timed = arrivals.join(ledger.dropna(subset="stored_ms"), ["run", "batch_id"])
+    delays = timed.select((F.col("stored_ms") - F.col("arrived_ms")).alias("delay"), "trades")
+    batches = timed.groupBy("run", "batch_id", "started_ms", "stored_ms").agg(
+        F.sum("trades").alias("trades")
+    )
+    trades = F.zeroifnull(F.sum("trades"))
+    busy_seconds = F.sum(F.col("stored_ms") - F.col("started_ms")) / 1000
+    rate = batches.agg(
+        trades.alias("trades"),
+        F.count("*").alias("batches"),
+        busy_seconds.alias("busy_seconds"),
+        F.try_divide(60 * trades, busy_seconds).alias("trades_per_minute"),
     )
+    percentiles = quantiles(delays, [], "delay", DELAY_PERCENTILES, weight="trades")
+    return side_by_side([], rate, percentiles.select(*DELAY_PERCENTILES))

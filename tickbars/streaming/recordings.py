@@ -1,15 +1,18 @@
 """Running a streaming job over a recording, cut into the batches in which it once arrived."""
 
+import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickbars.folders import Folder
 from tickbars.functions.times import period_no
 from tickbars.sources.streams import folder_stream
-from tickbars.streaming.runner import BatchReport, Output, RunSettings, run
+from tickbars.streaming.runner import Output, RunSettings, running
 from tickbars.workspace import scratch_folder
 
+BACK_TO_BACK = "0 seconds"
 # A batch reads one period only, so its files are made finely splittable to keep all cores busy.
 _ROW_GROUP_BYTES = 4 * 2**20
 
@@ -19,23 +22,29 @@ def run_by_arrival(
     job: Callable[[DataFrame], Sequence[Output]],
     checkpoints: str,
     period_seconds: int,
-) -> list[BatchReport]:
+) -> None:
     """Give a job one batch for each period of ``arrived_at`` that has records, in order.
 
     Taken as one backlog a recording has no late trades; taken like this it has those it had live.
-    One pass lays the periods out, each in as many files as it needs. The job then resumes from its
-    checkpoints for one period after another, and closes what it can after the last.
+    One pass lays the periods out, each in as many files as it needs. The job is started once, and
+    a period enters its source folder when the one before has been processed.
     """
     spark = records.sparkSession
     dated = records.withColumn("period", period_no("arrived_at", period_seconds))
-    reports = []
     with scratch_folder(spark, "arrivals") as path:
         writer = dated.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(path, partitionBy="period")
-        folders = Folder(spark, path).names("period=")
-        periods = sorted(int(name.removeprefix("period=")) for name in folders)
-        for period in periods:
-            stream = folder_stream(spark, f"{path}/period={period}", records.schema)
-            settings = RunSettings(checkpoints, trigger=None, close_when_idle=period == periods[-1])
-            reports += run(spark, job(stream), settings)
-    return reports
+        writer.parquet(f"{path}/waiting", partitionBy="period")
+        folders = Folder(spark, f"{path}/waiting").names("period=")
+        Folder(spark, f"{path}/source").create()
+        outputs = job(folder_stream(spark, f"{path}/source", records.schema))
+        with running(spark, outputs, RunSettings(checkpoints, BACK_TO_BACK)) as live:
+            for name in sorted(folders, key=lambda folder: int(folder.removeprefix("period="))):
+                released = f"{path}/source/released-{time.time_ns() // 1000}"
+                Folder(spark, f"{path}/waiting/{name}").move_to(released)
+                live.catch_up()
+
+
+def released_at() -> Column:
+    """On the stream of ``run_by_arrival``: when the record became visible to the job."""
+    micros = F.regexp_extract("_metadata.file_path", r"/released-(\d+)/[^/]*$", 1)
+    return F.timestamp_micros(micros.cast("long"))

@@ -2,13 +2,11 @@
 
 import logging
 import threading
-from collections import deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -26,7 +24,6 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 
 # A query copies the session's settings when it starts, so jobs start one at a time.
 _STARTING = threading.Lock()
-_REPORTS_KEPT = 10_000
 _POLL_SECONDS = 1
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
@@ -38,12 +35,6 @@ _STATE_SETTINGS = {
     # Without this, every trade of a symbol would be shuffled to the task that owns its sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk the default manager starts several processes for each file that it renames.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
 
 
 @dataclass(frozen=True)
@@ -51,13 +42,11 @@ class RunSettings:
     """Where a job keeps its checkpoints, and how often it takes a batch.
 
     Without a ``trigger`` the job processes what is waiting and ends. A later run with the same
-    checkpoints goes on from there, unfinished aggregates included. With ``close_when_idle`` a
-    window is closed as soon as the watermark allows, and not only when more records come.
+    checkpoints goes on from there, unfinished aggregates included.
     """
 
     checkpoints: str
     trigger: str | None = DEFAULT_TRIGGER
-    close_when_idle: bool = True
 
 
 @dataclass(frozen=True)
@@ -72,16 +61,13 @@ class Output:
     writer: Callable[[str], DataStreamWriter]
 
     @classmethod
-    def appending(
-        cls, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()
-    ) -> "Output":
+    def appending(cls, name: str, rows: DataFrame, path: str) -> "Output":
         """Append each final row exactly once to a Parquet table."""
 
         def writer(run: str) -> DataStreamWriter:
             # Spark would take a new checkpoint's batches for ones it has written, and skip them.
-            if _first_claim(Folder(rows.sparkSession, f"{path}/_run"), run) != run:
-                raise ValueError(f"{path} belongs to another checkpoint; use that or a new table")
-            return rows.writeStream.format("parquet").options(path=path).partitionBy(*partition_by)
+            _claim(rows.sparkSession, path, run)
+            return rows.writeStream.format("parquet").options(path=path)
 
         return cls(name, writer)
 
@@ -97,18 +83,29 @@ class Output:
         def unless_empty(changed: DataFrame, batch: Batch) -> None:
             with persisted(changed):
                 # Counting runs every partition, and each has to run to save its state.
-                if changed.count():
+                if count := changed.count():
                     handler(changed, batch)
+                    log.info("%s, batch %d: %d rows changed", name, batch.batch_id, count)
 
         return cls.on_batches(name, rows, unless_empty, mode="update")
 
     @classmethod
     def on_batches(
-        cls, name: str, rows: DataFrame, handler: BatchHandler, mode: str = "append"
+        cls,
+        name: str,
+        rows: DataFrame,
+        handler: BatchHandler,
+        mode: str = "append",
+        owns: str | None = None,
     ) -> "Output":
-        """Hand each batch to a function, which must cope with getting a batch again."""
+        """Hand each batch to a function, which must cope with getting a batch again.
+
+        The table that it ``owns`` is refused to any other checkpoint, which would lack its state.
+        """
 
         def writer(run: str) -> DataStreamWriter:
+            if owns:
+                _claim(rows.sparkSession, owns, run)
             return rows.writeStream.outputMode(mode).foreachBatch(
                 lambda batch_rows, batch_id: handler(batch_rows, Batch(run, batch_id))
             )
@@ -129,31 +126,24 @@ class BatchReport:
     input_rows: int
     late_drops: int
     released_state_rows: int
-    started_at: datetime
-    finished_at: datetime
-    observed: Mapping[str, Row]
 
     @classmethod
     def of(cls, output: str, progress: StreamingQueryProgress) -> "BatchReport":
-        started_at = datetime.fromisoformat(progress.timestamp)
         return cls(
             output,
             progress.batchId,
             progress.numInputRows,
             sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
             sum(state.numRowsRemoved for state in progress.stateOperators),
-            started_at,
-            started_at + timedelta(milliseconds=progress.batchDuration),
-            progress.observedMetrics,
         )
 
 
 class RunningJob:
-    """The started queries of a job, and the reports of their most recent batches."""
+    """The started queries of a job. Each batch is logged, and handed to ``on_report``."""
 
     def __init__(self) -> None:
         self.queries: dict[str, StreamingQuery] = {}
-        self.reports: deque[BatchReport] = deque(maxlen=_REPORTS_KEPT)
+        self.on_report: Callable[[BatchReport], None] = lambda report: None
         self._last_reported: dict[str, int] = {}
 
     def wait(self) -> None:
@@ -168,6 +158,8 @@ class RunningJob:
     def catch_up(self) -> None:
         """Block until every output has processed what is waiting now."""
         for query in self.queries.values():
+            # The first call may be answered by a look at the source that began before it.
+            query.processAllAvailable()
             query.processAllAvailable()
         self._inspect()
 
@@ -187,7 +179,7 @@ class RunningJob:
 
     def _report(self, report: BatchReport) -> None:
         self._last_reported[report.output] = report.batch_id
-        self.reports.append(report)
+        self.on_report(report)
         log.log(
             logging.WARNING if report.late_drops else logging.INFO,
             "%(output)s, batch %(batch_id)d: %(input_rows)d rows read, "
@@ -204,7 +196,7 @@ def running(
     job = RunningJob()
     trigger = {"processingTime": settings.trigger} if settings.trigger else {"availableNow": True}
     try:
-        with _STARTING, default_settings(spark, _stream_defaults(spark, settings)):
+        with _STARTING, default_settings(spark, _STATE_SETTINGS):
             for output in outputs:
                 location = f"{settings.checkpoints}/{output.name}"
                 run_name = _first_claim(Folder(spark, f"{location}/run"), unique_name())
@@ -217,20 +209,18 @@ def running(
 
 
 def run(spark: SparkSession, outputs: Sequence[Output], settings: RunSettings) -> list[BatchReport]:
-    """Run a job until it ends or fails, logging every batch."""
+    """Run a job until it ends or fails. One that ends by itself returns all its reports."""
+    reports: list[BatchReport] = []
     with running(spark, outputs, settings) as job:
+        if settings.trigger is None:
+            job.on_report = reports.append
         job.wait()
-    return list(job.reports)
+    return reports
 
 
-def _stream_defaults(spark: SparkSession, settings: RunSettings) -> dict[str, str]:
-    idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(settings.close_when_idle)}
-    context = spark.sparkContext
-    if not (context.master.startswith("local") and Folder(spark, settings.checkpoints).is_local):
-        return {**_STATE_SETTINGS, **idle}
-    # Partitions of state are never coalesced, and Spark's default of 200 would swamp one machine.
-    cores = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    return {**_STATE_SETTINGS, **idle, **_LOCAL_DISK_SETTINGS, **cores}
+def _claim(spark: SparkSession, path: str, run: str) -> None:
+    if _first_claim(Folder(spark, f"{path}/_run"), run) != run:
+        raise ValueError(f"{path} belongs to another checkpoint; use that or a new table")
 
 
 def _first_claim(folder: Folder, name: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tickbars.functions.times import MINUTE, period_no
-from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, with_event_time
+from tickbars.operators.bars import DEFAULT_LATENESS_SECONDS, with_event_time, with_watermark
 from tickbars.operators.decoding import decode_records
 from tickbars.operators.ordering import with_next
 from tickbars.schemas import record
@@ -36,8 +36,8 @@ class SilenceWatch:
         # Half a millisecond more makes a pause of exactly the limit no silence.
         gap = f"{self.silence_seconds} seconds 500 microseconds"
         alerts = (
-            with_event_time(trades, self.lateness_seconds)
-            .groupBy("symbol", F.session_window("event_time", gap))
+            with_watermark(trades, self.lateness_seconds)
+            .groupBy("symbol", F.session_window("stream_time", gap))
             .agg(F.max("trade_time").alias("last_trade_ms"))
             .select(*_ALERT.names)
         )

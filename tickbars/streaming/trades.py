@@ -3,42 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import MINUTE, from_epoch_ms
+from tickbars.functions.times import MINUTE
 from tickbars.operators.bars import (
     DEFAULT_LATENESS_SECONDS,
     DEFAULT_WIDTH_SECONDS,
+    stream_window,
     trade_pieces,
     window_bars,
-    with_event_time,
+    with_watermark,
+    with_window_bounds,
 )
-from tickbars.operators.decoding import decode_records, usable_trades
-from tickbars.operators.duplicates import thin_copies
+from tickbars.operators.decoding import usable_trades
 from tickbars.operators.transport import both_routes
-from tickbars.schemas import TRADE, TRADE_KEY
-
-
-def without_resends(trades: DataFrame, memory_seconds: int) -> DataFrame:
-    """Pass on one copy of each trade, with its ``event_time`` and a watermark.
-
-    A trade is remembered for ``memory_seconds`` of trade time. Whatever comes later than that is
-    dropped as late, first copies too. Trades without an id are told apart by their content.
-    """
-    content = F.when(F.isnull("trade_id"), F.struct("trade_time", "price", "quantity"))
-    # The first watermark is the epoch itself, which would make a trade time of 0 late at once.
-    event_ms = F.when(F.col("trade_time") == 0, 1).otherwise(F.col("trade_time"))
-    return (
-        thin_copies(trades)
-        .withColumns({"event_time": from_epoch_ms(event_ms), "content": content})
-        .withWatermark("event_time", f"{memory_seconds} seconds")
-        .dropDuplicatesWithinWatermark([*TRADE_KEY, "content"])
-        .drop("content")
-    )
-
-
-def unique_trades(records: DataFrame, memory_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """The records' trades that have a symbol, an id and a time, each once."""
-    identified = decode_records(records).dropna(subset=[*TRADE_KEY, "trade_time"])
-    return without_resends(identified, memory_seconds).select(*TRADE.names)
+from tickbars.schemas import TRADE_KEY
 
 
 def merged_bars(
@@ -52,14 +29,13 @@ def merged_bars(
     Copies are merged by a windowed aggregate and not by ``dropDuplicates``. That collapses them
     before the shuffle, and accepts a trade for exactly as long as its bar is open.
     """
-    width = f"{width_seconds} seconds"
     trades = usable_trades(both_routes(topic_records, shard_records))
     distinct = (
-        with_event_time(trades, lateness_seconds)
-        .groupBy(F.window("event_time", width), *TRADE_KEY, "trade_time", "price", "quantity")
+        with_watermark(trades, lateness_seconds)
+        .groupBy(stream_window(width_seconds), *TRADE_KEY, "trade_time", "price", "quantity")
         .count()
     )
-    return window_bars(trade_pieces(distinct, "window"), F.window("window", width))
+    return window_bars(trade_pieces(distinct, "window"), stream_window(width_seconds, of="window"))
 
 
 def sliding_vwap(
@@ -69,24 +45,18 @@ def sliding_vwap(
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
 ) -> DataFrame:
     """Each symbol's volume-weighted price over overlapping windows."""
-    window = F.window("event_time", f"{width_seconds} seconds", f"{step_seconds} seconds")
     volume = F.sum("quantity")
-    return (
-        with_event_time(usable_trades(records), lateness_seconds)
-        .groupBy("symbol", window)
+    windows = (
+        with_watermark(usable_trades(records), lateness_seconds)
+        .groupBy("symbol", stream_window(width_seconds, step_seconds))
         .agg(
             F.count("*").alias("trade_count"),
             volume.alias("volume"),
             F.try_divide(F.sum(F.col("price") * F.col("quantity")), volume).alias("vwap"),
         )
-        .select(
-            "symbol",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "trade_count",
-            "volume",
-            "vwap",
-        )
+    )
+    return with_window_bounds(windows).select(
+        "symbol", "window_start", "window_end", "trade_count", "volume", "vwap"
     )
 
 
