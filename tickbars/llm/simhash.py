@@ -119,10 +119,13 @@ def near_links(distinct: DataFrame, max_distance: int, shard_size: int) -> DataF
     ).repartition("bucket", "shard", F.col("probes")[0])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = (search(*batch.columns, max_distance) for batch in batches)
-        return contracted(itertools.chain.from_iterable(searches))
+        found = (search(*batch.columns, max_distance) for batch in batches)
+        return contracted(itertools.chain.from_iterable(found))
 
-    return trees.join_to(probes).select("nodes", "edges", "probes").mapInArrow(links, LINK_SCHEMA)
+    # Which links a task keeps depends on the order of its rows. They are saved before any shuffle,
+    # so that the outputs of two attempts are never mixed.
+    searches = trees.join_to(probes).select("nodes", "edges", "probes")
+    return checkpoint(searches.mapInArrow(links, LINK_SCHEMA))
 
 
 def _shard_trees(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
