@@ -9,6 +9,8 @@ All stages but the last return the columns that they were given, whatever those
 length in full.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.llm.line_dedup import dedup_lines
@@ -18,6 +20,7 @@ from tickbars.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table
 from tickbars.llm.simhash import drop_near_duplicates
 from tickbars.llm.suffix_dedup import remove_repeated_passages
 from tickbars.llm.vocabularies import vocabulary_path
+from tickbars.session import build_session
 from tickbars.workspace import new_folder, save_table, scratch_folder
 
 
@@ -71,11 +74,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Only the last one's table is left behind."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``.
+
+    Only the last stage's table is left behind: at ``output``, or else in the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with scratch_folder(spark, "corpus") as folder:
         for name, stage in earlier:
             docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return save_table(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))
+        return save_table(last_stage(spark, docs, sf_dir), output or new_folder(spark, last_name))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, de-duplicate and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="table of packed pieces to write")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
