@@ -34,7 +34,7 @@ def data_files(folder):
 @contextmanager
 def stopping_before_commit(after=0):
     """The job in the block dies when it has written its files and renamed ``after`` folders."""
-    left, move = iter(range(after)), Folder.move_to
+    left, move = iter(range(after)), Folder.commit_to
 
     def move_or_die(folder, path):
         if next(left, None) is None:
@@ -42,7 +42,7 @@ def stopping_before_commit(after=0):
         move(folder, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move_to", move_or_die)
+        patch.setattr(Folder, "commit_to", move_or_die)
         yield
 
 
@@ -155,6 +155,18 @@ def test_a_streaming_reader_gets_a_retried_batch_once(spark, tmp_path):
     assert read == [("a", 1)]
 
 
+def test_a_rename_that_an_object_store_left_half_done_is_finished(spark, tmp_path):
+    path, batch = str(tmp_path / "log"), Batch("run", 0)
+    rows = pairs(spark, ("a", 1), ("b", 2)).repartitionByRange(2, "key")
+    with stopping_before_commit():
+        append_batch(rows, path, batch)
+    moved, _ = data_files(tmp_path)
+    Path(batch.folder(path)).mkdir(parents=True)
+    moved.rename(Path(batch.folder(path), moved.name))
+    append_batch(rows, path, batch)
+    assert_rows(read_batches(spark, path, PAIR).select(*PAIR.names), [("a", 1), ("b", 2)])
+
+
 def test_sketches_add_up_over_loads_with_late_trades(spark, tmp_path):
     first = [*(trade(0, trade_id=n) for n in range(100)), trade(0, symbol="B")]
     second = [*(trade(7200, trade_id=n) for n in range(100, 110)), trade(1, trade_id=110)]

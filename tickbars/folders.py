@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_COMMIT_MARK = "_COMMITTED"
+
 
 class Folder:
     """A folder, reached with the session's own file-system settings and credentials."""
@@ -24,6 +26,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    @property
+    def is_committed(self) -> bool:
+        return self._files.exists(self._path_type(self._path, _COMMIT_MARK))
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,12 +43,22 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def move_to(self, path: str) -> None:
-        """Rename this folder to an unused path. That is one step, but not on flat object stores."""
+    def commit_to(self, path: str) -> None:
+        """Rename this folder of finished files to ``path``, and mark it there as committed.
+
+        An object store renames file by file. If that was cut short, calling this again finishes it.
+        """
         target = self._path_type(path)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._path, target):
-            raise OSError(f"could not put {path} in place; is another job writing there?")
+        if self._files.exists(target):
+            both = (self._path, target)
+            moves = [[self._path_type(folder, name) for folder in both] for name in self.names()]
+        else:
+            self._files.mkdirs(target.getParent())
+            moves = [[self._path, target]]
+        for source, place in moves:
+            if not self._files.exists(place) and not self._files.rename(source, place):
+                raise OSError(f"could not put {place.toString()} in place")
+        self._files.createNewFile(self._path_type(target, _COMMIT_MARK))
 
     @contextmanager
     def temporary_child(self, purpose: str) -> Iterator[str]:

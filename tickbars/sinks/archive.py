@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructType
 from tickbars.folders import Folder
 from tickbars.functions.times import utc_date
 from tickbars.schemas import BAR, BAR_KEY, record
+from tickbars.sinks.keyed_table import KeyedTable
 from tickbars.sinks.revisions import Kind, Revision, RevisionLog, in_few_files, newest_rows, stage
 
 DATE_COLUMN = "bar_date"
@@ -38,7 +39,8 @@ class BarArchive:
 
     def upsert(self, bars: DataFrame) -> None:
         """Add bars with distinct keys, each in place of any with its key. A retry adds no copy."""
-        self._commit(in_few_files(with_bar_date(bars), BAR_KEY, DATE_COLUMN), "changes")
+        for day in self._commit(in_few_files(with_bar_date(bars), BAR_KEY, DATE_COLUMN), "changes"):
+            KeyedTable(f"{self.path}/{day}", BAR, BAR_KEY).fold_if_long(bars.sparkSession)
 
     def replace_dates(self, bars: DataFrame) -> None:
         """Make these bars the whole content of their dates; they may derive from this archive."""
@@ -57,11 +59,16 @@ class BarArchive:
             self._commit(bars, "snapshot", {day: log[-1].number for day, log in changed.items()})
         return [path for day in current for path in self._log(spark, day).superseded()]
 
-    def _commit(self, bars: DataFrame, kind: Kind, numbers: dict[str, int] | None = None) -> None:
+    def _commit(
+        self, bars: DataFrame, kind: Kind, numbers: dict[str, int] | None = None
+    ) -> list[str]:
+        """Write all dates in one pass, commit each to its own log, and return their folders."""
         staged = stage(bars, self.path, DATE_COLUMN)
-        for day in Folder(bars.sparkSession, staged).names(_DATE_PREFIX):
+        days = Folder(bars.sparkSession, staged).names(_DATE_PREFIX)
+        for day in days:
             log = self._log(bars.sparkSession, day)
             log.commit(f"{staged}/{day}", kind, numbers[day] if numbers else log.next_number())
+        return days
 
     def _current(
         self, spark: SparkSession, dates: Collection[date] | None = None

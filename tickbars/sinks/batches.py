@@ -39,21 +39,28 @@ def append_batch(frame: DataFrame, path: str, batch: Batch, file_format: str = "
     The files are written to a folder that batch and streaming readers skip, and then renamed into
     place together. So no reader ever sees an attempt that a retry would repeat.
     """
-    if not has_batch(frame.sparkSession, path, batch):
-        staged = f"{path}/_staged/{unique_name()}"
-        frame.write.save(staged, format=file_format)
-        Folder(frame.sparkSession, staged).move_to(batch.folder(path))
+    spark, attempts = frame.sparkSession, batch.folder(f"{path}/_staged")
+    if has_batch(spark, path, batch):
+        return
+    if not Folder(spark, batch.folder(path)).exists():
+        attempt = f"{attempts}/{unique_name()}"
+        frame.write.save(f"{attempt}/files", format=file_format)
+        Folder(spark, attempt).mark("written")
+    last_attempt = Folder(spark, attempts).names()[-1]
+    Folder(spark, f"{attempts}/{last_attempt}/files").commit_to(batch.folder(path))
 
 
 def has_batch(spark: SparkSession, path: str, batch: Batch) -> bool:
-    return Folder(spark, batch.folder(path)).exists()
+    return Folder(spark, batch.folder(path)).is_committed
 
 
 def last_batch(spark: SparkSession, path: str) -> Batch | None:
     """The batch that was written last, if there is any."""
     for run in reversed(Folder(spark, path).names("run=")):
-        for name in Folder(spark, f"{path}/{run}").names("batch_id=")[-1:]:
-            return Batch(run.removeprefix("run="), int(name.removeprefix("batch_id=")))
+        for name in reversed(Folder(spark, f"{path}/{run}").names("batch_id=")):
+            batch = Batch(run.removeprefix("run="), int(name.removeprefix("batch_id=")))
+            if has_batch(spark, path, batch):
+                return batch
     return None
 
 

@@ -30,13 +30,19 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Put rows with distinct keys into the table, each wholly replacing its key's old row."""
-        log = self._add(in_few_files(rows.select(*self.schema.names), self.keys), "changes")
-        if len(current := log.current()) > self.max_folders:
-            base_bytes, *later_bytes = (Folder(log.spark, one.path).size for one in current)
-            if current[0].kind == "snapshot" and sum(later_bytes) < _STALE_SHARE * base_bytes:
-                self._merge(log, current[1:], "fold")
-            else:
-                self._merge(log, current, "snapshot")
+        self._add(in_few_files(rows.select(*self.schema.names), self.keys), "changes")
+        self.fold_if_long(rows.sparkSession)
+
+    def fold_if_long(self, spark: SparkSession) -> None:
+        """Keep reads within ``max_folders``, rewriting the snapshot only if it is stale enough."""
+        log = RevisionLog(spark, self.path)
+        if len(current := log.current()) <= self.max_folders:
+            return
+        base_bytes, *later_bytes = (Folder(spark, one.path).size for one in current)
+        if current[0].kind == "snapshot" and sum(later_bytes) < _STALE_SHARE * base_bytes:
+            self._merge(log, current[1:], "fold")
+        else:
+            self._merge(log, current, "snapshot")
 
     def upsert_batches(self, rows: DataFrame, batch_column: str) -> None:
         """Replay logged upserts in one pass, as one revision per batch number, folding none.
@@ -71,10 +77,9 @@ class KeyedTable:
             self._merge(log, current, "snapshot")
         return log.superseded()
 
-    def _add(self, rows: DataFrame, kind: Kind) -> RevisionLog:
+    def _add(self, rows: DataFrame, kind: Kind) -> None:
         log = RevisionLog(rows.sparkSession, self.path)
         log.commit(stage(rows, self.path), kind, log.next_number())
-        return log
 
     def _merge(self, log: RevisionLog, revisions: Sequence[Revision], kind: Kind) -> None:
         rows = self._resolve(log.spark, revisions).orderBy(*self.keys)

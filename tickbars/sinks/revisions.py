@@ -1,7 +1,7 @@
 """The numbered folders of a keyed table, and which of them a reader needs.
 
-A revision is written out of sight and then renamed into place, so it appears whole or not at all.
-It never changes afterwards. It is one of three kinds:
+A revision is written out of sight and then committed in its place, so it is read whole or not at
+all. It never changes afterwards. It is one of three kinds:
 
 - *changes* are the rows of one upsert;
 - a *fold* stands for all changes between the last snapshot and its own number;
@@ -10,11 +10,12 @@ It never changes afterwards. It is one of three kinds:
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tickbars.folders import Folder
 from tickbars.schemas import record
@@ -25,7 +26,7 @@ Kind = Literal["changes", "fold", "snapshot"]
 # Changes lie on shelves of this many, so that no listing grows with the table's age by the batch.
 _SHELF_SIZE = 128
 _SHELF, _REVISION = "shelf=", "revision="
-_PLACE = record(shelf=StringType(), revision=LongType())
+_PLACE = record(shelf=StringType(), revision=StringType())
 
 
 class Revision(NamedTuple):
@@ -46,21 +47,28 @@ class RevisionLog:
         needed: list[Revision] = []
         for kind in ("snapshot", "fold", "changes"):
             later = self._listed(kind, after=needed[-1].number if needed else -1)
-            needed += later if kind == "changes" else later[-1:]
+            if kind == "changes":
+                needed += filter(self._is_committed, later)
+            else:
+                needed += islice(filter(self._is_committed, reversed(later)), 1)
         return needed
 
     def superseded(self) -> list[str]:
         """The folders that no new read will touch."""
         every = [one for kind in ("snapshot", "fold", "changes") for one in self._listed(kind, -1)]
         needed = set(self.current())
-        return [one.path for one in every if one not in needed]
+        return [one.path for one in every if one not in needed and self._is_committed(one)]
 
     def next_number(self) -> int:
         return max((one.number for one in self.current()), default=-1) + 1
 
     def commit(self, staged: str, kind: Kind, number: int) -> None:
         shelf = f"changes-{number // _SHELF_SIZE:010d}" if kind == "changes" else kind
-        Folder(self.spark, staged).move_to(f"{self.path}/{_SHELF}{shelf}/{_REVISION}{number:012d}")
+        name = f"{_REVISION}{number:012d}-{unique_name()}"
+        Folder(self.spark, staged).commit_to(f"{self.path}/{_SHELF}{shelf}/{name}")
+
+    def _is_committed(self, revision: Revision) -> bool:
+        return Folder(self.spark, revision.path).is_committed
 
     def _listed(self, kind: Kind, after: int) -> list[Revision]:
         shelves = [f"{_SHELF}{kind}"]
@@ -69,7 +77,7 @@ class RevisionLog:
             every = Folder(self.spark, self.path).names(f"{_SHELF}changes-")
             shelves = [shelf for shelf in every if shelf >= first]
         found = (
-            Revision(int(name.removeprefix(_REVISION)), kind, f"{self.path}/{shelf}/{name}")
+            Revision(_number_in(name), kind, f"{self.path}/{shelf}/{name}")
             for shelf in shelves
             for name in Folder(self.spark, f"{self.path}/{shelf}").names(_REVISION)
         )
@@ -117,3 +125,7 @@ def newest_rows(
     same_key = [base[key].eqNullSafe(newest[key]) for key in keys]
     untouched = base.join(newest, same_key, "left").where(F.isnull("values")).select(base["*"])
     return untouched.unionByName(newest.select(*keys, "values.*"))
+
+
+def _number_in(name: str) -> int:
+    return int(name.removeprefix(_REVISION).partition("-")[0])

@@ -105,7 +105,7 @@ class BarJob:
         batch = self.ledger.last_batch(spark)
         before = self.ledger.after(spark, batch)
         bars = self._open_bars(spark, batch, before)
-        entry = self._tally(bars, before, closes=True)
+        entry = self._tally(bars, before, before.newest_trade_ms, closes=True)
         if entry.closed_until_ms > before.closed_until_ms:
             self._publish(bars, batch, entry)
             self.ledger.add_closing(spark, batch, entry)
@@ -144,7 +144,7 @@ class BarJob:
 
         bars = read_batch(spark, self._merged_path, _MERGED, batch)
         was_cut = self.fetch_limit is not None and counts.records >= _FULL_FETCH * self.fetch_limit
-        entry = self._tally(bars, before, closes=not was_cut)
+        entry = self._tally(bars, before, counts.newest_trade_ms, closes=not was_cut)
         self._publish(bars, batch, entry)
 
         taken = entry.late_trades + entry.trades_archived + entry.trades_open - before.trades_open
@@ -185,19 +185,22 @@ class BarJob:
             if self.measure_latency:
                 latency.note_arrivals(usable, self._arrivals_path, batch)
 
+        newest = F.max(F.when(F.isnull("rejected"), F.col("trade_time")))
         with persisted(parsed):
             counts = parsed.agg(
                 F.count("*").alias("records"),
                 F.count("rejected").alias("quarantined"),
                 F.unix_millis(F.min("arrived_at")).alias("first_arrival_ms"),
+                F.greatest(newest, F.lit(before.newest_trade_ms)).alias("newest_trade_ms"),
             ).first()
             concurrently(spark, save_bars, save_records)
         return counts
 
-    def _tally(self, bars: DataFrame, before: LedgerEntry, closes: bool) -> LedgerEntry:
+    def _tally(
+        self, bars: DataFrame, before: LedgerEntry, newest_ms: int, closes: bool
+    ) -> LedgerEntry:
         """How far windows are closed now, and what that makes of the merged bars."""
-        newest = F.greatest(F.max("last.trade_time"), F.lit(before.newest_trade_ms))
-        newest_ms, closed_ms = bars.agg(newest).first()[0], before.closed_until_ms
+        closed_ms = before.closed_until_ms
         if closes:
             closed_ms = max(closed_ms, newest_ms - 1000 * self.lateness_seconds)
         late, is_over = F.col("late"), self._ends_by(closed_ms)

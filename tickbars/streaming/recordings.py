@@ -40,7 +40,7 @@ def run_by_arrival(
         with running(spark, outputs, RunSettings(checkpoints, BACK_TO_BACK)) as live:
             for name in sorted(folders, key=lambda folder: int(folder.removeprefix("period="))):
                 released = f"{path}/source/released-{time.time_ns() // 1000}"
-                Folder(spark, f"{path}/waiting/{name}").move_to(released)
+                Folder(spark, f"{path}/waiting/{name}").commit_to(released)
                 live.catch_up()
 
 
