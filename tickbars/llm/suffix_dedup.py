@@ -11,9 +11,9 @@ groups of a few megabytes. Groups and buckets then exchange packed messages:
 3. Groups cut the spans out of their texts.
 
 Hashes only decide where bytes meet; every match is between the bytes themselves. Three things keep
-a hot passage from flooding a bucket. A group sends a segment for just one of its documents. The
-windows of a very frequent anchor are dealt out one by one. And a bucket that still overflows
-searches what it has, and goes on without the segments that were matched in full.
+a hot passage from flooding a bucket. A group that has a segment many times sends it only for the
+first of those documents. The windows of a very frequent anchor are dealt out one by one. And a
+bucket that still overflows searches what it has, and goes on without the segments matched in full.
 """
 
 import math
@@ -56,6 +56,7 @@ _LANES_PER_GROUP, _KNOWN_LANE = 16, 255
 # Fewer buckets make longer messages. This many groups' segments fit a task if all text is shared.
 _GROUPS_PER_BUCKET = 4
 _SEGMENT_BYTES_PER_TEXT_BYTE = 6
+_MANY_COPIES = 4
 # What a row takes besides its text, so that no number of empty texts can swell a group.
 _ROW_BYTES = 128
 
@@ -221,10 +222,11 @@ class _Steps:
         return (segments.anchor >> 32) % self.n_buckets << 32 | segments.anchor & 0xFFFFFFFF
 
     def _fold_copies(self, group: _Group, segments: Segments) -> tuple[Segments, Segments]:
-        """The segments to send, and those that an earlier document of the group has as a whole."""
+        """The segments to send, and the later copies of those that the group has many times."""
         same = segments.contents(group.data, self.width).dictionary_encode().indices.to_numpy()
         doc_ids = group.doc_ids[segments.row]
         is_copy = doc_ids > doc_ids[np.unique(same, return_index=True)[1]][same]
+        is_copy &= np.bincount(same)[same] >= _MANY_COPIES
         return segments.select(~is_copy), segments.select(is_copy)
 
     def _post(self, key: tuple, group: _Group, segments: Segments) -> pa.Table:
