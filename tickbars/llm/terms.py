@@ -21,6 +21,8 @@ _LONGEST_ENDING, _SHORTEST_STEM = 4, 3
 # A term's density is its count per 200 words, in the text padded with 100 neutral ones.
 _PER_WORDS, _PADDING_WORDS = 200, 100
 _ANY_WORD = -1
+# Hashing a word is cheap, so a smaller cache than a tokenizer's will do.
+_CACHE_BYTES = 32 * 2**20
 
 
 def distinct_terms(spark: SparkSession, text: Column) -> Column:
@@ -64,7 +66,7 @@ def _word_cache(translate: Callable[[list[str]], bytes]) -> WordCache:
     def translate_all(stretches: list[str]) -> list[bytes]:
         return [translate(_WORDS.findall(stretch.lower())) for stretch in stretches]
 
-    return WordCache(translate_all, between(~SEPARATORS[:, None] & SEPARATORS))
+    return WordCache(translate_all, between(~SEPARATORS[:, None] & SEPARATORS), _CACHE_BYTES)
 
 
 def _hashes(words: list[str]) -> list[int]:
