@@ -92,8 +92,12 @@ class BarJob:
 
     def outputs(self, records: DataFrame) -> list[Output]:
         """The job over a stream of topic or shard records."""
+        rejected = F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason"))
+        parsed = validate_records(records, self.max_lead_seconds).select(
+            *TRADE.names, "arrived_at", rejected.alias("rejected")
+        )
         owned = self.archive.path if self.archive else None
-        return [Output.on_batches("bars", records, self._process, owns=owned)]
+        return [Output.on_batches("bars", parsed, self._process, owns=owned)]
 
     def catch_up(self, records: DataFrame, checkpoints: str) -> None:
         """Work off all that is waiting, in the source's batches, and close windows only then.
@@ -135,12 +139,12 @@ class BarJob:
             .withColumn("late", self._ends_by(closed_until_ms))
         )
 
-    def _process(self, records: DataFrame, batch: Batch) -> None:
-        spark, started_ms = records.sparkSession, _now_ms()
+    def _process(self, parsed: DataFrame, batch: Batch) -> None:
+        spark, started_ms = parsed.sparkSession, _now_ms()
         if self.ledger.has(spark, batch):
             return
         before = self.ledger.after(spark, batch.previous)
-        counts = self._take_in(records, batch, before)
+        counts = self._take_in(parsed, batch, before)
 
         bars = read_batch(spark, self._merged_path, _MERGED, batch)
         was_cut = self.fetch_limit is not None and counts.records >= _FULL_FETCH * self.fetch_limit
@@ -159,14 +163,9 @@ class BarJob:
             asdict(entry) | asdict(batch),
         )
 
-    def _take_in(self, records: DataFrame, batch: Batch, before: LedgerEntry) -> Row:
-        """Parse the batch, save its quarantine and its merged bars, and count its records."""
-        spark = records.sparkSession
-        rejected = F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason"))
-        parsed = validate_records(records, self.max_lead_seconds).select(
-            *TRADE.names, "arrived_at", rejected.alias("rejected")
-        )
-        usable = parsed.where(F.isnull("rejected"))
+    def _take_in(self, parsed: DataFrame, batch: Batch, before: LedgerEntry) -> Row:
+        """Save the batch's quarantine and its merged bars, and count its records."""
+        spark, usable = parsed.sparkSession, parsed.where(F.isnull("rejected"))
 
         def save_bars() -> None:
             trades = usable
