@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.rows import NAN, at, bar, bars_frame, ms, trade, trades_frame
-from tickbars.jobs.sketch_tables import update_id_sketches, update_size_sketches
+from tickbars.jobs.sketch_tables import add_id_sketches, add_size_sketches
 from tickbars.models import symbol_tiers, trade_anomalies
 from tickbars.models.volume_forecast import backtest_latest_date
 from tickbars.operators import sketches
@@ -113,10 +113,10 @@ def test_planted_anomalies_are_found_among_held_out_trades(spark):
 def test_id_sketches_of_separate_runs_combine_without_double_counting(spark, tmp_path):
     for seconds, ids in ((0, range(3)), (0, range(20_000)), (600, range(10_000, 30_000))):
         rows = [trade(seconds, trade_id=n) for n in [*ids, None]]
-        saved = update_id_sketches(trades_frame(spark, rows), str(tmp_path / "ids"))
+        saved = add_id_sketches(trades_frame(spark, rows), str(tmp_path / "ids"), f"to-{ids.stop}")
     estimates = {row.period_name: row for row in sketches.estimate_unique_trades(saved).collect()}
-    one_date = (20_000, 20_000)
-    expected = {"2024-05-06": one_date, "2024-05-07": one_date, "all": (40_000, 30_000)}
+    dates = {"2024-05-06": (20_003, 20_000), "2024-05-07": (20_000, 20_000)}
+    expected = {**dates, "all": (40_003, 30_000)}
     assert estimates.keys() == expected.keys()
     for period, (records, unique) in expected.items():
         assert estimates[period].records == records
@@ -126,7 +126,7 @@ def test_id_sketches_of_separate_runs_combine_without_double_counting(spark, tmp
 def test_size_sketches_of_separate_hours_combine(spark, tmp_path):
     for seconds, sizes in ((0, range(-5, 10_001)), (600, range(10_001, 20_001))):
         rows = [trade(seconds, quantity=float(size)) for size in [*sizes, NAN]]
-        saved = update_size_sketches(trades_frame(spark, rows), str(tmp_path / "sizes"))
+        saved = add_size_sketches(trades_frame(spark, rows), str(tmp_path), f"at-{seconds}")
     _, trades, hours, *percentiles = sketches.estimate_size_percentiles(saved).first()
     assert (trades, hours) == (20_000, 2)
     assert percentiles == pytest.approx([10_000, 19_000, 19_800], abs=200)
