@@ -1,4 +1,6 @@
+import itertools
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.corpora import bag, frame, odd_rows, prose, with_clashing_columns
 from tickbars.llm import bk_trees, queries
+from tickbars.llm.bit_buckets import shared_buckets
 from tickbars.llm.components import LINK_SCHEMA, connected_components
 from tickbars.llm.salting import SaltedGroups
 from tickbars.llm.simhash import near_duplicate_groups, near_links
@@ -47,6 +50,21 @@ def test_a_crowded_bucket_is_sharded_without_losing_links(spark, radius):
     assert plain.components(prints, links) == plain.near_components(prints, radius)
 
 
+def test_a_cloud_of_near_copies_is_divided_into_small_buckets_that_part_no_near_pair(spark):
+    chance = random.Random(0)
+    unsteady_bits = [-(2**63), *(1 << place for place in range(1, 24, 2))]
+    prints = {sum(bit for bit in unsteady_bits if chance.random() < 0.4) for _ in range(1500)}
+    distinct = frame(spark, [(one,) for one in prints], "fingerprint long")
+    members = shared_buckets(distinct, max_distance=2, most_rows=40).collect()
+
+    sizes, buckets_of = Counter(row.bucket for row in members), defaultdict(set)
+    for value, bucket, n_rows in members:
+        assert 1 < n_rows == sizes[bucket] <= 40
+        buckets_of[value].add(bucket)
+    for one, other in itertools.combinations(prints, 2):
+        assert ((one ^ other) % 2**64).bit_count() > 2 or buckets_of[one] & buckets_of[other]
+
+
 @given(
     st.lists(st.lists(st.integers(-200, 200), min_size=1, unique=True), min_size=1, max_size=4),
     st.lists(st.integers(-200, 200), unique=True),

@@ -1,11 +1,11 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), searched in BK-trees.
 
 1. Equal fingerprints are folded, so any number of copies enters the search as one.
-2. Fingerprints within r bits agree in two of r + 2 bit blocks. Each choice of two blocks gives a
-   bucket, and only buckets with several fingerprints go on.
-3. A bucket is cut into shards of bounded size, and each shard becomes a BK-tree. The trees are
-   broadcast to the bucket's fingerprints as far as they fit the measured broadcast budget, the
-   largest first. The other trees meet their probes by a shuffle.
+2. Fingerprints go into buckets of bounded size, such that near ones share at least one (see
+   ``bit_buckets``). Only buckets with several fingerprints go on.
+3. A bucket is cut into a few shards, and each shard becomes a BK-tree. The trees are broadcast to
+   the bucket's fingerprints as far as they fit the measured broadcast budget. The other trees meet
+   their probes by a shuffle.
 4. The links that the searches find are joined into connected components.
 """
 
@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbars.llm.bit_buckets import BITS, shared_buckets
 from tickbars.llm.bk_trees import build_edges, search
 from tickbars.llm.components import LINK_SCHEMA, connected_components, contracted
 from tickbars.llm.documents import doc_id, keyed_documents, row_key, text_or_empty
@@ -25,8 +26,9 @@ from tickbars.llm.salting import SaltedGroups
 from tickbars.operators.summaries import GroupSummary
 from tickbars.workspace import checkpoint
 
-_BITS = 64
 _HASH_SEED = 42
+# So many trees at most does a fingerprint probe in one bucket.
+_SHARDS_PER_BUCKET = 8
 _SHINGLES_AT_ONCE = 2**16 - 1
 
 
@@ -106,8 +108,6 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
 
 def near_links(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Links that connect distinct ``fingerprint`` values just as all their near pairs would."""
-    if not 0 <= max_distance <= _BITS - 2:
-        raise ValueError(f"max_distance must lie between 0 and {_BITS - 2}")
     trees = GroupSummary.of(
         _shard_trees(distinct, max_distance, shard_size), ["bucket", "shard"], weight="n_nodes"
     )
@@ -130,13 +130,9 @@ def near_links(distinct: DataFrame, max_distance: int, shard_size: int) -> DataF
 
 def _shard_trees(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     value = F.col("fingerprint")
-    buckets = [F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in _masks(max_distance)]
-    members = distinct.select(value, F.explode(F.array(*buckets)).alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     shard = F.pmod(F.xxhash64(value), F.ceil(F.col("n_rows") / shard_size))
     return (
-        SaltedGroups.of(crowded, ["bucket"])
-        .join_to(members, ["fingerprint"])
+        shared_buckets(distinct, max_distance, _SHARDS_PER_BUCKET * shard_size)
         .groupBy("bucket", shard.alias("shard"))
         .agg(F.sort_array(F.collect_list(value)).alias("nodes"))
         .withColumn("edges", F.arrow_udf(build_edges, "array<int>")("nodes"))
@@ -144,22 +140,14 @@ def _shard_trees(distinct: DataFrame, max_distance: int, shard_size: int) -> Dat
     )
 
 
-def _masks(max_distance: int) -> list[int]:
-    """Every choice of two among ``max_distance + 2`` interleaved blocks, as signed longs."""
-    n_blocks = max_distance + 2
-    blocks = [sum(1 << bit for bit in range(first, _BITS, n_blocks)) for first in range(n_blocks)]
-    unsigned = [one | other for one, other in itertools.combinations(blocks, 2)]
-    return np.array(unsigned, np.uint64).view(np.int64).tolist()
-
-
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     width = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(words[shift:] for shift in range(width))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
+    votes = np.zeros(BITS, np.int64)
     for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
         part = hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8)
-        votes += np.unpackbits(part, bitorder="little").reshape(-1, _BITS).sum(0, np.uint16)
+        votes += np.unpackbits(part, bitorder="little").reshape(-1, BITS).sum(0, np.uint16)
     majority = np.packbits(2 * votes > len(hashes), bitorder="little")
     return int.from_bytes(majority.tobytes(), "little", signed=True)
