@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 
 from tests.llm.corpora import bag, frame
 from tickbars.llm import queries
-from tickbars.llm.top_k_search import PostingLists, quantize, top_k_search
+from tickbars.llm.top_k_search import PostingLists, block_count, quantize, top_k_search
 
 WEIGHTS = "vec_id long, weights array<long>"
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -45,6 +45,14 @@ def test_ties_and_large_weights_over_several_shards_and_blocks(spark, largest):
     assert bag(found) == bag(brute_force(vectors, range(0, 3000, 100), 7))
 
 
+@pytest.mark.parametrize(
+    ("n_queries", "wanted", "expected"),
+    [(0, 8, 1), (100, 400, 1), (50_000, 8, 8), (50_000, 400, 98), (2**24, 1, 2**10)],
+)
+def test_candidates_are_copied_no_more_often_than_needed(n_queries, wanted, expected):
+    assert block_count(n_queries, 2**14, wanted) == expected
+
+
 def test_odd_vectors(spark):
     usable = [(0, [0.5, -0.01]), (1, [0.0, 0.0]), (2, []), (3, [-1.0]), (4, [1.0, 1.0, 1.0])]
     unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [1e30]]

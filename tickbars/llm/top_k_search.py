@@ -2,7 +2,8 @@
 
 A vector's components are its terms. The candidates are dealt into shards and the queries into
 blocks, both of bounded size, so neither side has to fit anywhere as a whole. One task searches one
-shard for one block, and a window merges the shards' lists.
+shard for one block, and a window merges the shards' lists. Every block costs a copy of the
+candidates, so the queries are cut no finer than memory and the wish to fill the cluster demand.
 """
 
 import math
@@ -17,6 +18,8 @@ from tickbars.workspace import checkpoint_measuring
 
 # A shard is traversed in stretches that grow by this factor; the threshold rises after each.
 _FIRST_STRETCH, _STRETCH_GROWTH = 1024, 6
+# Fewer queries than this do not repay the copy of a shard.
+_LEAST_BLOCK_ROWS = 2**9
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -37,7 +40,7 @@ def top_k_search(
     candidates: DataFrame,
     k: int = 20,
     shard_rows: int = 2**15,
-    block_rows: int = 2**9,
+    block_rows: int = 2**14,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -50,8 +53,11 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    blocks, n_blocks = _dealt(queries, "block", block_rows)
-    shards, n_shards = _dealt(candidates, "shard", shard_rows)
+    (queries, n_queries), (candidates, n_candidates) = _one_per_id(queries), _one_per_id(candidates)
+    n_shards = max(1, math.ceil(n_candidates / shard_rows))
+    n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = block_count(n_queries, block_rows, wanted=math.ceil(2 * n_tasks / n_shards))
+    blocks, shards = _dealt(queries, "block", n_blocks), _dealt(candidates, "shard", n_shards)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("vec_id"), k)
@@ -66,6 +72,12 @@ def top_k_search(
     return lists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def block_count(n_queries: int, block_rows: int, wanted: int) -> int:
+    """As near to ``wanted`` as blocks of at most ``block_rows`` allow that are worth their copy."""
+    worthwhile = min(wanted, math.ceil(n_queries / _LEAST_BLOCK_ROWS))
+    return max(1, worthwhile, math.ceil(n_queries / block_rows))
+
+
 class PostingLists:
     """For a stretch of candidates in id order: each term's weights, and their range."""
 
@@ -136,12 +148,15 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     return matrices
 
 
-def _dealt(vectors: DataFrame, name: str, part_rows: int) -> tuple[DataFrame, int]:
-    """One vector per id, dealt by hash into parts of about ``part_rows``; and the part count."""
+def _one_per_id(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """One vector per id, saved; and their number."""
     unique = vectors.groupBy("vec_id").agg(F.min("weights").alias("weights")).dropna()
     saved, measured = checkpoint_measuring(unique, rows=F.count("*"))
-    n_parts = max(1, math.ceil(measured["rows"] / part_rows))
-    return saved.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")), n_parts
+    return saved, measured["rows"]
+
+
+def _dealt(vectors: DataFrame, name: str, n_parts: int) -> DataFrame:
+    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int"))
 
 
 def _copied(rows: DataFrame, name: str, copies: int) -> DataFrame:
