@@ -10,7 +10,8 @@ of cutoffs, and the labelled documents choose among them:
 3. The relaxations are nested, so testing them from the laxest on spends no extra error, and the
    error is divided among the strata (Bonferroni). A stratum gets the strictest one that passes.
 
-Only built-in functions are used. Texts are measured once and never shuffled.
+Only built-in functions are used. Texts are measured once. Judging shuffles none of them, and
+filtering at most once, which costs far less than measuring them again.
 """
 
 from collections.abc import Sequence
