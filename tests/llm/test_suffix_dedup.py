@@ -3,6 +3,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +75,31 @@ def test_a_bucket_that_overflows_loses_no_match(spark, monkeypatch):
     assert found == bag(plain.without_shared_passages(rows, 12))
 
 
+def test_rating_anchors_early_loses_no_match(spark, monkeypatch):
+    rows = [(n, prose(0, 20) + (prose(n // 80, 15) if n % 40 == 1 else "")) for n in range(300)]
+    monkeypatch.setattr(suffix_dedup, "_ANCHOR_BYTES_PER_TEXT_BYTE", 0)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = removals(frame(spark, rows), group_bytes=3000, frequent_above=20)
+    assert found == bag(plain.without_shared_passages(rows))
+
+
+def test_a_bucket_holds_few_messages_about_an_anchor_that_every_group_has():
+    limits = {"anchor_bytes": 200, "segment_bytes": 0, "frequent_above": 5}
+    steps = suffix_dedup._Steps(width=50, n_buckets=1, n_lanes=1, cut_schema=None, **limits)
+    asked = {group: [7] for group in range(500)} | {0: [7, 8, 9], 499: [7, 8]}
+    answered = {}
+
+    def mail():
+        for group, anchors in asked.items():
+            assert group - len(answered) < 20
+            body, counts = np.array(anchors, np.uint32).tobytes(), b"\1" * len(anchors)
+            yield pa.record_batch({"source": [group], "body": [body], "content": [counts]})
+
+    for answers in steps.rate_anchors((pa.scalar(0),), mail()):
+        answered.update(zip(answers["target"].to_pylist(), answers["body"].to_pylist()))
+    assert answered == dict.fromkeys(asked, b"\2") | {0: b"\2\1\0", 499: b"\2\1"}
+
+
 def test_the_text_loses_the_rest_of_a_character_that_is_cut(spark):
     shared = prose(0, 20)
     docs = frame(spark, [(1, f"ä{shared}é"), (2, f"<Ĥ{shared}è>"), (3, None)])

@@ -13,7 +13,8 @@ groups of a few megabytes. Groups and buckets then exchange packed messages:
 Hashes only decide where bytes meet; every match is between the bytes themselves. Three things keep
 a hot passage from flooding a bucket. A group that has a segment many times sends it only for the
 first of those documents. The windows of a very frequent anchor are dealt out one by one. And a
-bucket that still overflows searches what it has, and goes on without the segments matched in full.
+bucket that still overflows answers what is settled already, and goes on without it: the anchors
+known to be frequent, and the segments matched in full.
 """
 
 import math
@@ -55,7 +56,7 @@ _UNIQUE, _SHARED, _FREQUENT = 0, 1, 2
 _LANES_PER_GROUP, _KNOWN_LANE = 16, 255
 # Fewer buckets make longer messages. This many groups' segments fit a task if all text is shared.
 _GROUPS_PER_BUCKET = 4
-_SEGMENT_BYTES_PER_TEXT_BYTE = 6
+_ANCHOR_BYTES_PER_TEXT_BYTE, _SEGMENT_BYTES_PER_TEXT_BYTE = 1, 6
 _MANY_COPIES = 4
 # What a row takes besides its text, so that no number of empty texts can swell a group.
 _ROW_BYTES = 128
@@ -94,26 +95,20 @@ def remove_repeated_passages(
         width=min_bytes,
         n_buckets=n_buckets,
         n_lanes=_LANES_PER_GROUP * n_groups // n_buckets,
-        bucket_bytes=group_bytes * _GROUPS_PER_BUCKET * _SEGMENT_BYTES_PER_TEXT_BYTE,
+        anchor_bytes=group_bytes * _GROUPS_PER_BUCKET * _ANCHOR_BYTES_PER_TEXT_BYTE,
+        segment_bytes=group_bytes * _GROUPS_PER_BUCKET * _SEGMENT_BYTES_PER_TEXT_BYTE,
         frequent_above=frequent_above,
         cut_schema=to_arrow_schema(cut_schema),
     )
 
-    def find_matches(
-        key: tuple[pa.Scalar, ...], mail: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        return steps.find_matches(key, mail)
-
     def in_groups(messages: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         delivered = groups.cogroup(messages.groupBy("target"))
         return delivered.applyInArrow(lambda key, own, mail: step(key, own, mail), schema)
 
     anchors = groups.applyInArrow(lambda key, own: steps.send_anchors(key, own), _MESSAGE_SCHEMA)
-    ratings = anchors.groupBy("target").applyInArrow(
-        lambda key, mail: steps.rate_anchors(key, mail), _MESSAGE_SCHEMA
-    )
+    ratings = _in_buckets(anchors, steps.rate_anchors)
     segments = in_groups(ratings, steps.send_segments, _MESSAGE_SCHEMA)
-    matches = segments.groupBy("target").applyInArrow(find_matches, _MESSAGE_SCHEMA)
+    matches = _in_buckets(segments, steps.find_matches)
     cut = in_groups(matches, steps.cut_spans, cut_schema)
 
     document = F.col("document")
@@ -123,6 +118,17 @@ def remove_repeated_passages(
     return cut.select("doc_id", "n_bytes", "spans", "kept", rewritten.alias("document"))
 
 
+def _in_buckets(messages: DataFrame, step: Callable) -> DataFrame:
+    """Hand each bucket its messages batch by batch, which Spark infers from the type hints."""
+
+    def deliver(
+        key: tuple[pa.Scalar, ...], mail: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return step(key, mail)
+
+    return messages.groupBy("target").applyInArrow(deliver, _MESSAGE_SCHEMA)
+
+
 class _Group:
     """A group's documents in an order that every pass and every repeated task arrives at."""
 
@@ -144,7 +150,8 @@ class _Steps:
     width: int
     n_buckets: int
     n_lanes: int
-    bucket_bytes: int
+    anchor_bytes: int
+    segment_bytes: int
     frequent_above: int
     cut_schema: pa.Schema
 
@@ -159,13 +166,21 @@ class _Steps:
         names = names[first]
         return _messages(key, names >> 32, names.astype(np.uint32), counts.astype(np.uint8))
 
-    def rate_anchors(self, key: tuple, messages: pa.Table) -> pa.Table:
+    def rate_anchors(self, key: tuple, mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Answer each message with one rating for each anchor in it."""
-        anchors, offsets = flat_values(messages["body"], np.uint32)
-        _, same = np.unique(anchors, return_inverse=True)
-        totals = np.bincount(same, flat_bytes(messages["content"])[0])
-        ratings = (totals > 1).astype(np.uint8) + (totals > self.frequent_above)
-        return _messages(key, messages["source"].to_numpy()[owners(offsets)], ratings[same])
+        waiting, size, limit, frequent = [], 0, self.anchor_bytes, np.empty(0, np.uint32)
+        for messages in mail:
+            if size > limit:
+                held = pa.concat_batches(waiting)
+                answers, settled, frequent = self._rate(key, held, frequent)
+                yield from answers.filter(settled).to_batches()
+                waiting = [held.filter(~settled)]
+                size = waiting[0].nbytes
+                limit = max(limit, 2 * size)
+            waiting.append(messages)
+            size += messages.nbytes
+        answers, _, _ = self._rate(key, pa.concat_batches(waiting), frequent)
+        yield from answers.to_batches()
 
     def send_segments(self, key: tuple, docs: pa.Table, messages: pa.Table) -> pa.Table:
         group = _Group(docs)
@@ -184,7 +199,7 @@ class _Steps:
         return pa.concat_tables(sent)
 
     def find_matches(self, key: tuple, mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, text, limit = np.empty(0, _HEAD), np.empty(0, np.uint8), self.bucket_bytes
+        heads, text, limit = np.empty(0, _HEAD), np.empty(0, np.uint8), self.segment_bytes
         for messages in mail:
             if heads.nbytes + text.nbytes > limit:
                 places, heads, text = self._search(heads, text)
@@ -221,6 +236,19 @@ class _Steps:
         """The anchor's bucket in the high half, and in the low half what the bucket calls it."""
         return (segments.anchor >> 32) % self.n_buckets << 32 | segments.anchor & 0xFFFFFFFF
 
+    def _rate(
+        self, key: tuple, messages: pa.RecordBatch, frequent: np.ndarray
+    ) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """The answers, which of them no later message can change, and all ``frequent`` anchors."""
+        anchors, offsets = flat_values(messages["body"], np.uint32)
+        names, same = np.unique(anchors, return_inverse=True)
+        totals = np.bincount(same, flat_bytes(messages["content"])[0])
+        frequent = np.union1d(frequent, names[totals > self.frequent_above])
+        ratings = np.select([np.isin(names, frequent), totals > 1], [_FREQUENT, _SHARED], _UNIQUE)
+        ratings = ratings.astype(np.uint8)[same]
+        answers = _messages(key, messages["source"].to_numpy()[owners(offsets)], ratings)
+        return answers, np.minimum.reduceat(ratings, offsets[:-1]) == _FREQUENT, frequent
+
     def _fold_copies(self, group: _Group, segments: Segments) -> tuple[Segments, Segments]:
         """The segments to send, and the later copies of those that the group has many times."""
         same = segments.contents(group.data, self.width).dictionary_encode().indices.to_numpy()
