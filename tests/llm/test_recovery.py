@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 from py4j.protocol import Py4JJavaError
 
+import corpus_pipeline
 from tests.llm.corpora import bag
 from tickbars.llm import queries
 
@@ -51,7 +52,10 @@ def losing_shuffle_files(spark):
         queries.nearest_vectors,
         queries.token_file_contents,
         queries.quality_verdicts,
+        queries.packed_pieces,
+        queries.toxicity_scores,
         queries.repeated_passage_removal,
+        corpus_pipeline.run,
     ],
 )
 def test_lost_shuffle_files_change_no_result(spark, data_dir, query):
@@ -59,3 +63,10 @@ def test_lost_shuffle_files_change_no_result(spark, data_dir, query):
     with losing_shuffle_files(spark) as lost:
         assert bag(query(spark, data_dir)) == undisturbed
     assert lost
+
+
+@pytest.mark.parametrize("query", [queries.unigram_token_counts, queries.piece_round_trips])
+def test_tokenizing_has_no_shuffle_files_to_lose(spark, data_dir, query, capsys):
+    query(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
