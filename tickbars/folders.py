@@ -7,13 +7,15 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _COMMIT_MARK = "_COMMITTED"
+# Looked up by its whole name: each step of a dotted path would search the class path again.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
 class Folder:
     """A folder, reached with the session's own file-system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, _PATH_CLASS)
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 

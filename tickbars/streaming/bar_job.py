@@ -217,10 +217,10 @@ class BarJob:
         return LedgerEntry(newest_trade_ms=newest_ms, closed_until_ms=closed_ms, **figures.asDict())
 
     def _publish(self, bars: DataFrame, batch: Batch, entry: LedgerEntry) -> None:
-        final = self._as_bars(bars.where(~F.col("late") & self._ends_by(entry.closed_until_ms)))
+        final = bars.where(~F.col("late") & self._ends_by(entry.closed_until_ms))
         changed, steps = self._as_bars(bars.where(_is_changed())), []
         if self.archive and entry.bars_archived:
-            steps.append(lambda: self.archive.upsert(final))
+            steps.append(lambda: self.archive.upsert(self._as_bars(final)))
         if self.store and entry.items_written:
             steps.append(lambda: self.store.upsert(store_items(changed)))
         if self.show_bars and entry.items_written:
