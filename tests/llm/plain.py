@@ -1,6 +1,7 @@
 """What the operators must compute, by brute force on (doc_id, text) pairs."""
 
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -109,6 +110,17 @@ def base_measures(text):
     )
 
 
+def further_measures(text):
+    """n_lines, n_capitals, n_letters and n_doubled_words."""
+    tokens, categories = words(text), list(map(unicodedata.category, text or ""))
+    return (
+        sum(bool(words(line)) for line in (text or "").split("\n")),
+        categories.count("Lu"),
+        sum(category[0] in "LM" for category in categories),
+        sum(word == before for before, word in zip(tokens, tokens[1:])),
+    )
+
+
 def token_ids(rows, tokenizer_name, end_id):
     """Per row: doc_id and the ids as bytes, by the library on the whole text."""
     tokenizer = Tokenizer.from_file(vocabulary_path(tokenizer_name))

@@ -1,4 +1,5 @@
 import math
+import random
 from fractions import Fraction
 
 import pytest
@@ -17,6 +18,7 @@ from tickbars.llm.quality_rules import (
 )
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+FURTHER = ("n_lines", "n_capitals", "n_letters", "n_doubled_words")
 LABELS = "doc_id long, quality int"
 
 
@@ -49,6 +51,15 @@ def test_query_measures_match_brute_force(spark, data_dir, recorded):
     assert bag(found) == bag((doc_id, *plain.base_measures(text)) for doc_id, text in recorded)
 
 
+def test_all_measures_of_odd_texts_and_of_windows_that_reach_the_end(spark):
+    chance = random.Random(8)
+    few_words = (" ".join(chance.choices(["a", "aa"], [5, 1], k=n % 25)) for n in range(200))
+    rows = [*odd_rows(), *enumerate(few_words, 1000)]
+    docs = frame(spark, rows).withColumn("lang", F.lit("any"))
+    expected = [(n, *plain.base_measures(text), *plain.further_measures(text)) for n, text in rows]
+    assert bag(measure(docs, RiskControl()).select("doc_id", *BASE, *FURTHER)) == bag(expected)
+
+
 def test_verdicts_on_documents_whose_labels_were_withheld(spark, data_root):
     docs, labels = (
         queries.read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels")

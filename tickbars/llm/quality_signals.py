@@ -9,6 +9,8 @@ from tickbars.llm.documents import WORD_PATTERN
 
 # The characters of markup, tables and code that count as symbols.
 _SYMBOLS = "[#*$%&|<>]"
+# Most of any prose. It is taken out in long runs, so that only the rest is searched by class.
+_SMALL_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D]+"
 _WINDOW_WORDS = 8
 
 
@@ -23,29 +25,27 @@ def text_measures(text: Column) -> Column:
     """
     all_words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
+    all_others = F.regexp_replace(text, _SMALL_LETTERS_AND_SPACE, "")
 
-    def measures(words: Column, hashes: Column, lines: Column) -> Column:
-        doubled = F.filter(hashes, lambda word, place: word == F.get(hashes, place - 1))
+    def measures(parts: Column) -> Column:
+        words, lines, others = parts["words"], parts["lines"], parts["others"]
+        word_chars = F.length(F.array_join(words, ""))
+        doubled = F.filter(words, lambda word, place: word == F.get(words, place - 1))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": _characters_in(text, _SYMBOLS),
+            "word_chars": word_chars,
+            "n_symbols": _characters_in(others, _SYMBOLS),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_window_hashes(hashes), _words_in_repeated_windows),
+            "n_repeat_words": _let(_window_hashes(words), _words_in_repeated_windows),
             "n_lines": F.size(lines),
-            "n_capitals": _characters_in(text, r"\p{Lu}"),
-            "n_letters": _characters_in(text, r"[\p{L}\p{M}]"),
+            "n_capitals": _characters_in(others, r"\p{Lu}"),
+            "n_letters": word_chars - _characters_in(others, r"[^\p{L}\p{M}]"),
             "n_doubled_words": F.size(doubled),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    def of_words(words: Column) -> Column:
-        all_hashes = F.transform(words, lambda word: F.xxhash64(word))
-        return _let(
-            all_hashes, lambda hashes: _let(all_lines, lambda lines: measures(words, hashes, lines))
-        )
-
-    return _let(all_words, of_words)
+    parts = F.struct(all_words.alias("words"), all_lines.alias("lines"), all_others.alias("others"))
+    return _let(parts, measures)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -57,13 +57,15 @@ def _characters_in(text: Column, character_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
-def _window_hashes(hashes: Column, width: int = 1) -> Column:
-    """Hashes of all windows of ``_WINDOW_WORDS``, by doubling the width of the hashed windows."""
+def _window_hashes(windows: Column, width: int = 1) -> Column:
+    """Hashes of all windows of ``_WINDOW_WORDS``, from the words by doubling the width.
+
+    The windows that run over the end of the text are cut off last.
+    """
     if width == _WINDOW_WORDS:
-        return hashes
-    count = F.greatest(F.size(hashes) - width, F.lit(0))
-    firsts, seconds = F.slice(hashes, 1, count), F.slice(hashes, 1 + width, count)
-    doubled = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+        return F.slice(windows, 1, F.greatest(F.size(windows) - (width - 1), F.lit(0)))
+    following = F.slice(windows, 1 + width, F.size(windows))
+    doubled = F.zip_with(windows, following, lambda first, second: F.xxhash64(first, second))
     return _let(doubled, lambda wider: _window_hashes(wider, 2 * width))
 
 
