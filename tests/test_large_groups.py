@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
+from tickbars.operators.gaps import trade_id_gaps
 from tickbars.operators.ordering import number_places, with_next, with_places
 from tickbars.operators.quantiles import (
     interpolated_quantiles,
@@ -109,3 +110,19 @@ def test_successors_are_found_across_blocks_of_every_width(spark):
         linked.select("key", "x", F.col("next.x").alias("following")),
         [(key, *pair) for key, xs in groups.items() for pair in pairwise([*sorted(xs), None])],
     )
+
+
+def test_the_copies_of_a_hot_trade_beside_a_gap_are_split_over_tasks(spark, capsys):
+    trades = spark.range(30_000, numPartitions=6).selectExpr(
+        "'A' AS symbol", "if(id % 3 = 0, -5, id div 3) AS trade_id", "id AS trade_time"
+    )
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, small_tasks):
+        found = trade_id_gaps(trades)
+        assert found.collect() == [("A", -4, -1, 4, 29_997, 1)]
+        found.explain()
+    assert "ShuffledHashJoin(skew=true)" in capsys.readouterr().out

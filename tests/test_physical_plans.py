@@ -32,6 +32,12 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffled_columns(plan):
+    """The names of the columns that each shuffle carries, from the scan upwards."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 @pytest.mark.parametrize("name", ["trade_bars_1m", "trade_bars_by_width", "order_flow_bars"])
 def test_trades_are_hashed_and_not_sorted_before_their_first_shuffle(plan_of, name):
     plan = plan_of(name)
@@ -80,6 +86,13 @@ def test_offset_gaps_are_found_without_reading_payloads(plan_of):
     assert "payload" not in plan_of("topic_offset_gaps")
 
 
+def test_id_gaps_shuffle_the_times_once_and_broadcast_nothing(plan_of):
+    plan = plan_of("trade_id_gaps")
+    timed = [names for names in shuffled_columns(plan) if re.search("_time|_ms", " ".join(names))]
+    assert [set(names) for names in timed] == [{"symbol", "trade_id", "trade_time"}]
+    assert "ShuffledHashJoin" in operators(plan) and "Broadcast" not in plan
+
+
 def test_a_look_up_reaches_every_file_of_the_store(spark, plan_of, tmp_path):
     store = bar_store(str(tmp_path / "store"))
     for minute in range(3):

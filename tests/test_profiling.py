@@ -2,6 +2,7 @@ import json
 import math
 import random
 import statistics
+from itertools import pairwise
 
 from tests.comparing import assert_rows
 from tests.rows import INF, NAN, at, ms, trade, trades_frame
@@ -134,6 +135,38 @@ def test_id_gaps_carry_the_times_on_either_side(spark):
     )
 
 
+def test_id_gaps_equal_brute_force_when_ids_and_their_copies_are_scattered(spark):
+    chance = random.Random(5)
+    unbroken, alone, patchy = range(-640, -256), [-128, 127, 129, 256], range(300, 1500)
+    ids = [*unbroken, *alone, *sorted(chance.sample(patchy, 1000))]
+    times = {n: chance.choices(range(100), k=chance.randint(1, 3)) for n in ids}
+    rows = [trade(seconds, trade_id=n) for n in ids for seconds in times[n]]
+    assert_rows(
+        gaps.trade_id_gaps(trades_frame(spark, rows).repartition(5)),
+        [
+            ("A", low + 1, high - 1, high - low - 1, ms(max(times[low])), ms(min(times[high])))
+            for low, high in pairwise(ids)
+            if high - low > 1
+        ],
+    )
+
+
+def test_id_gaps_pass_over_nulls_and_hold_for_ids_of_any_size(spark):
+    least, most = -(2**63), 2**63 - 1
+    keyless = [trade(0, trade_id=None), trade(0, symbol=None), trade(0, trade_id=9, symbol=None)]
+    timeless = [trade(None), trade(1), trade(None, trade_id=3), trade(None, trade_id=3)]
+    extreme = [trade(2, trade_id=n, symbol="") for n in (least, least + 2, most - 1, most)]
+    assert_rows(
+        gaps.trade_id_gaps(trades_frame(spark, keyless + timeless + extreme)),
+        [
+            ("A", 2, 2, 1, ms(1), None),
+            ("", least + 1, least + 1, 1, ms(2), ms(2)),
+            ("", least + 3, most - 2, None, ms(2), ms(2)),
+        ],
+    )
+    assert_rows(gaps.trade_id_gaps(trades_frame(spark, [])), [])
+
+
 def test_the_profile_survives_corrupt_lines_and_skips_an_absent_lag(spark, tmp_path, capsys):
     (tmp_path / "capture").mkdir()
     (tmp_path / "capture" / "empty.jsonl").touch()

Find trade_id_gaps from runs of ids, so trades are shuffled once

Symptom: trade_id_gaps wrote and read 94 MB of shuffle for 41 MB of trades (2 million rows).
Evidence: Every id crossed two shuffles with its times, 39 MB to merge copies and 54 MB to meet its neighbour, though only 11,194 gaps came out.
Fix: Find the gaps between runs of consecutive ids, without times, then fetch the times beside each gap with a shuffled hash join; nothing is broadcast.
Effect: at 1 GB of input CPU 284 -> 308 s, shuffle 0.94 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.24 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 235 -> 36 MB; at 6 GB of input CPU 1037 -> 729 s, shuffle 5.73 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.44 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 403 -> 38 MB; with hot keys, at 1 GB of input CPU 416 -> 463 s, shuffle 1.32 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.24 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -8,21 +8,34 @@ from pyspark.sql import functions as F
 from tickbars.operators.ordering import with_next
 from tickbars.schemas import TOPIC_POSITION, TRADE_KEY
 
+# Ids are gathered in blocks of this many, so that an id's place in its block is a tinyint.
+_BLOCK_IDS = 128
+
 
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
-    """The ranges of ids that each symbol lacks, and the trade times on either side of them."""
-    ids = (
-        trades.where(F.isnotnull("symbol") & F.isnotnull("trade_id"))
-        .groupBy(*TRADE_KEY)
-        .agg(F.min("trade_time").alias("earliest_ms"), F.max("trade_time").alias("latest_ms"))
-    )
-    return _rows_before_gaps(ids, ["symbol"], "trade_id", "earliest_ms").select(
+    """The ranges of ids that each symbol lacks, and the trade times on either side of them.
+
+    A first pass finds the gaps between runs of ids, and a second looks up the times beside them.
+    So the trades are shuffled once, and the windows get one row per run instead of one per id.
+    """
+    at, time = F.col("trade_id"), F.col("trade_time")
+    known = trades.where(F.isnotnull("symbol") & F.isnotnull("trade_id")).select(*TRADE_KEY, time)
+    gaps = _rows_before_gaps(_id_runs(known), ["symbol"], "first_id", "last_id").select(
         "symbol",
         F.col("first_missing").alias("first_missing_id"),
         F.col("last_missing").alias("last_missing_id"),
         F.col("missing").alias("missing_trades"),
-        F.col("latest_ms").alias("before_ms"),
-        F.col("next.earliest_ms").alias("after_ms"),
+    )
+    before, after = F.col("first_missing_id") - 1, F.col("last_missing_id") + 1
+    sides = gaps.withColumn("trade_id", F.explode(F.array(before, after)))
+    # Gaps grow with the capture, so they are not broadcast. Hashing them spares the trades a sort.
+    return (
+        known.join(sides.hint("shuffle_hash"), list(TRADE_KEY))
+        .groupBy(*gaps.columns)
+        .agg(
+            F.max(F.when(at == before, time)).alias("before_ms"),
+            F.min(F.when(at == after, time)).alias("after_ms"),
+        )
     )
 
 
@@ -30,7 +43,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that each topic partition lacks, and the arrivals on either side."""
     *partition, offset = TOPIC_POSITION
     arrivals = records.select(*TOPIC_POSITION, "arrived_at")
-    return _rows_before_gaps(arrivals, partition, offset, "arrived_at").select(
+    return _rows_before_gaps(arrivals, partition, offset, offset, carry=["arrived_at"]).select(
         *partition,
         F.col("first_missing").alias("first_missing_offset"),
         F.col("last_missing").alias("last_missing_offset"),
@@ -40,9 +53,30 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def _rows_before_gaps(frame: DataFrame, keys: Sequence[str], position: str, time: str) -> DataFrame:
-    at, last_missing = F.col(position), F.col("next")[position] - 1
-    return with_next(frame, keys, position, keep=last_missing > at, carry=[time]).withColumns(
+def _id_runs(trades: DataFrame) -> DataFrame:
+    """The ``first_id`` and ``last_id`` of each symbol's runs of consecutive ids.
+
+    Runs are also cut where a block ends, which bounds every set however large a symbol is.
+    """
+    place = F.pmod("trade_id", _BLOCK_IDS)
+    blocks = trades.groupBy("symbol", (F.col("trade_id") - place).alias("start")).agg(
+        F.sort_array(F.collect_set(place.cast("tinyint"))).alias("places")
+    )
+    firsts = F.array_except("places", F.transform("places", lambda n: n + 1)).alias("first")
+    lasts = F.array_except("places", F.transform("places", lambda n: n - 1)).alias("last")
+    return blocks.select("symbol", "start", F.inline(F.arrays_zip(firsts, lasts))).select(
+        "symbol",
+        (F.col("start") + F.col("first")).alias("first_id"),
+        (F.col("start") + F.col("last")).alias("last_id"),
+    )
+
+
+def _rows_before_gaps(
+    frame: DataFrame, keys: Sequence[str], first: str, last: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Of rows that each cover the positions ``first`` to ``last``, those that a gap follows."""
+    at, last_missing = F.col(last), F.col("next")[first] - 1
+    return with_next(frame, keys, first, keep=last_missing > at, carry=carry).withColumns(
         {
             "first_missing": at + 1,
             "last_missing": last_missing,
