@@ -93,6 +93,12 @@ def test_id_gaps_shuffle_the_times_once_and_broadcast_nothing(plan_of):
     assert "ShuffledHashJoin" in operators(plan) and "Broadcast" not in plan
 
 
+def test_copies_are_hashed_into_one_narrow_row_before_they_are_shuffled(plan_of):
+    plan = plan_of("profile_duplicates")
+    assert shuffled_columns(plan)[0][2:] == ["count"] * 3 + ["min"] * 4 + ["max"] * 4
+    assert "Sort" not in plan and operators(plan).count("Scan") == 1
+
+
 def test_a_look_up_reaches_every_file_of_the_store(spark, plan_of, tmp_path):
     store = bar_store(str(tmp_path / "store"))
     for minute in range(3):

@@ -2,7 +2,7 @@ import json
 import math
 import random
 import statistics
-from itertools import pairwise
+from itertools import pairwise, product
 
 from tests.comparing import assert_rows
 from tests.rows import INF, NAN, at, ms, trade, trades_frame
@@ -76,6 +76,35 @@ def test_only_copies_that_differ_in_content_conflict(spark):
     assert_rows(report, [("A", 7, 3, 4, 400 / 7, 3, 1)])
 
 
+def test_any_two_odd_values_of_a_field_conflict_unless_they_count_as_equal(spark):
+    numbers = [[None, NAN, INF, -INF], [0.0, -0.0], [5e-324], [-1.7e308], [1.7e308]]
+    equal_values = {
+        "price": numbers,
+        "quantity": numbers,
+        "trade_time": [[None], [0], [-(2**63)], [2**63 - 2], [2**63 - 1]],
+        "buyer_maker": [[None], [False], [True]],
+    }
+    full, blank = trade(0), trade(None, None, None, buyer_maker=None)
+    rows, expected = [], []
+    for base, (name, kinds) in product([full, blank], equal_values.items()):
+        values = [(kind, value) for kind, equal in enumerate(kinds) for value in equal]
+        for (kind, value), (other_kind, other) in product(values, repeat=2):
+            symbol = f"{len(expected)}: {name} {value}, {other}"
+            rows += [{**base, "symbol": symbol, name: x} for x in (value, other)]
+            expected.append((symbol, 2, 1, 1, 50.0, 2, int(kind != other_kind)))
+    assert_rows(duplicates.duplicate_report(trades_frame(spark, rows).repartition(3)), expected)
+
+
+def test_null_keys_are_copies_of_each_other_and_an_empty_capture_has_no_report(spark):
+    blank = trade(None, None, None, None, None, buyer_maker=None)
+    rows = [blank] * 3 + [trade(0, symbol=None), trade(1, symbol=None), trade(0, symbol="")]
+    assert_rows(
+        duplicates.duplicate_report(trades_frame(spark, rows)),
+        [(None, 5, 2, 3, 60.0, 3, 1), ("", 1, 1, 0, 0.0, 1, 0)],
+    )
+    assert_rows(duplicates.duplicate_report(trades_frame(spark, [])), [])
+
+
 def test_a_price_on_the_fence_is_no_outlier(spark, either_join):
     spread = [trade(0, price) for price in (-1.0, 2.0, 2.0, 3.0, 4.0, 4.0, 7.0, 7.5, NAN)]
     pegged = [trade(0, price, symbol="B") for price in (1.0, 1.0, 1.0, 1.01)]

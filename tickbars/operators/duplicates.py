Shuffle a smaller row per trade in profile_duplicates

Symptom: profile_duplicates wrote and read 109 MB of shuffle for 41 MB of trades (2 million rows).
Evidence: Nearly all of it is the first aggregate, which sends 1,984,114 rows of 13 buffers each, with a count, minimum and maximum interleaved for every field.
Fix: Let NaN stand for null in the already finite price and quantity, which drops two counts, and put the id first and all minima before all maxima, so that the row compresses better.
Effect: at 1 GB of input CPU 247 -> 254 s, shuffle 1.12 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 770 -> 760 s, shuffle 6.77 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 252 -> 247 s, shuffle 1.08 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,5 +1,8 @@
 """Repeated trades. Rows that share symbol and trade id are one trade; null equals null in both."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +68,13 @@ def distinct_trade_ids(trades: DataFrame) -> DataFrame:
 
 def duplicate_report(trades: DataFrame) -> DataFrame:
     """Per symbol: how many rows are repeats, and how many trades have copies that disagree."""
-    disagree = any_of(map(_varies, TRADE_CONTENT))
+    # Among finite numbers NaN can stand for null, so only the other fields shuffle a null count.
+    partly_null = any_of(map(_partly_null, ("trade_time", "buyer_maker")))
+    disagree = partly_null | _varies(TRADE_CONTENT)
     per_trade = (
         with_finite_numbers(trades)
-        .groupBy(*TRADE_KEY)
+        .fillna(math.nan, ["price", "quantity"])
+        .groupBy("trade_id", "symbol")
         .agg(F.count("*").alias("copies"), disagree.alias("disagree"))
     )
     records, duplicates = F.sum("copies"), F.sum("copies") - F.count("*")
@@ -82,6 +88,14 @@ def duplicate_report(trades: DataFrame) -> DataFrame:
     )
 
 
-def _varies(name: str) -> Column:
-    partly_null = F.count(name).between(1, F.count("*") - 1)
-    return partly_null | ~F.min(name).eqNullSafe(F.max(name))
+def _partly_null(name: str) -> Column:
+    return F.count(name).between(1, F.count("*") - 1)
+
+
+def _varies(names: Sequence[str]) -> Column:
+    """Whether any of the columns has more than one value in the group, nulls aside.
+
+    All minima come before all maxima. For a trade whose copies agree, the maxima are then a single
+    repeat of the minima, which the shuffle's compression all but removes.
+    """
+    return F.struct(*map(F.min, names)) != F.struct(*map(F.max, names))
